@@ -1,0 +1,51 @@
+"""The few file operations that Spark's readers and writers do not offer.
+
+They go through the session's Hadoop file systems, so every location that Spark can write to works here too.
+"""
+
+from contextlib import closing
+
+from pyspark.sql import SparkSession
+
+
+def join_path(folder: str, *names: str) -> str:
+    """Join a local path or URI with further names."""
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that serves a path, and the path as a Hadoop object."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside a folder; none if it does not exist."""
+    file_system, location = locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    file_system, location = locate(spark, folder)
+    file_system.mkdirs(location)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file, replacing what it held."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()

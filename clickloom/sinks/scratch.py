@@ -1,0 +1,64 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+Everything lies under ``<spark.checkpoint.dir>/clickloom-<application id>``. Results are read lazily from there,
+so the folder must stay until the application has ended; it can be removed at any time after that. Jobs that
+store their results elsewhere use ``scratch_scope`` to clear up as they go.
+"""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from clickloom.sinks.folders import join_path, locate
+
+_scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master.split("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="clickloom-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    application = f"clickloom-{spark.sparkContext.applicationId}"
+    folder = join_path(_shared_folder(spark), application, f"{label}-{uuid.uuid4().hex}")
+    if (scope := _scoped_folders.get()) is not None:
+        scope.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the folders that ``new_folder`` handed out inside the block, and no others."""
+    folders: list[str] = []
+    token = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in folders:
+            file_system, location = locate(spark, folder)
+            file_system.delete(location, True)
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` now, store them as Parquet and return a scan of the stored table.
+
+    This cuts lineage in a way that survives the loss of executors. It also tells Spark the table's real size, so
+    a later join broadcasts it only if it is small and can split hot keys if it is not.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, label)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
