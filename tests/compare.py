@@ -41,11 +41,13 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | It
     assert len(actual) == len(expected), f"got {len(actual)} rows, wanted {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
-    """The same column names, types and rows as a query over the folder's tables."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> int:
+    """The same column names, types and rows as a query over the folder's tables. Returns the number of rows."""
     with open_tables(data_dir) as tables:
         expected = tables.sql(sql)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         columns = list(zip(expected.columns, types, strict=True))
         assert result.dtypes == columns, f"got {result.dtypes}, wanted {columns}"
-        assert_rows(result, expected.fetchall())
+        rows = expected.fetchall()
+    assert_rows(result, rows)
+    return len(rows)
