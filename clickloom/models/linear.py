@@ -8,9 +8,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from math import log
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,13 +47,20 @@ def _examples(rows: DataFrame, label: Column, features: Features, weight: Column
     return rows.select(vector.alias("features"), label.cast("double").alias("label"), weight.alias("weight"))
 
 
-def fit_logistic(rows: DataFrame, outcome: Column, features: Features, penalty: float = 0.001) -> LinearModel:
-    """The log-odds of a boolean outcome. Without examples of both outcomes this is a smoothed constant."""
+def _named(fitted: LogisticRegressionModel | LinearRegressionModel, features: Features) -> LinearModel:
+    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True)))
+
+
+def fit_logistic(rows: DataFrame, outcome: Column, features: Features) -> LinearModel:
+    """The log-odds of a boolean outcome. Without examples of both outcomes this is a smoothed constant.
+
+    Each coefficient has a standard normal prior, so features should be of the order of 1.
+    """
     positives, negatives = rows.agg(F.count_if(outcome), F.count_if(~outcome)).first()
     if not positives or not negatives:
         return LinearModel(log((positives + 1) / (negatives + 1)))
-    fitted = LogisticRegression(regParam=penalty, tol=1e-4).fit(_examples(rows, outcome, features, F.lit(1)))
-    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True)))
+    regression = LogisticRegression(regParam=1 / (positives + negatives), standardization=False, tol=1e-4)
+    return _named(regression.fit(_examples(rows, outcome, features, F.lit(1))), features)
 
 
 def fit_ridge(rows: DataFrame, target: Column, features: Features, weight: Column, prior_weight: float) -> LinearModel:
@@ -65,5 +72,4 @@ def fit_ridge(rows: DataFrame, target: Column, features: Features, weight: Colum
     mean, mean_square = rows.agg(*[F.sum(weight * target**power) / total_weight for power in (1, 2)]).first()
     penalty = prior_weight / total_weight * max(mean_square - mean**2, 0) ** 0.5
     regression = LinearRegression(regParam=penalty, standardization=False, solver="normal", weightCol="weight")
-    fitted = regression.fit(_examples(rows, target, features, weight))
-    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True)))
+    return _named(regression.fit(_examples(rows, target, features, weight)), features)

@@ -95,6 +95,6 @@ def repeat_order_prediction(events: DataFrame, orders: DataFrame, cutoff: date,
     days = materialize(days, "user-days")
     features = {name: F.log1p(name) for name in ("order_days", "active_days", "latest_active_days")}
     training = materialize(_customers_at(days, cutoff - timedelta(days=horizon_days), horizon_days), "customers")
-    model = fit_logistic(training, F.col("reordered"), features, penalty=0.01)
+    model = fit_logistic(training, F.col("reordered"), features)
     score = sigmoid(model.predict(features)).alias("score")
     return _customers_at(days, cutoff, horizon_days).select("user_id", "prior_orders", "reordered", score)

@@ -48,8 +48,9 @@ class TouchModel:
 
     @classmethod
     def fit(cls, exposures: DataFrame) -> "TouchModel":
-        """Learn from ``journey_exposures``. Rare referrers get the effect that all referrers have in common."""
-        referrers = {"any": F.lit(1.0)} | indicators(exposures, ["referrer"])
+        """Learn from ``journey_exposures``. All rare referrers share one effect."""
+        common = indicators(exposures, ["referrer"])
+        referrers = common | {"rare": 1 - sum(common.values(), F.lit(0.0))}
         doses = F.array(*[F.sum(is_referrer * F.log1p("touches")) for is_referrer in referrers.values()])
         journeys = materialize(exposures.groupBy(*SESSION_KEY, "orders").agg(doses.alias("doses")), "journey-features")
         features = {name: F.col("doses")[position] for position, name in enumerate(referrers)}
