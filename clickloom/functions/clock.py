@@ -4,6 +4,7 @@ Spark's ``unix_timestamp`` and ``date_trunc`` first convert to the session's tim
 a daylight-saving change. These expressions measure from a fixed origin instead, so no result depends on the zone.
 """
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -16,23 +17,35 @@ DAY = timedelta(days=1)
 WEEK = timedelta(weeks=1)
 TICK = timedelta(microseconds=1)
 
+# Early enough that even a lookback from the placeholder date 0001-01-01 stays after it.
+_ORIGIN = "-9999-01-01"
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def _origin() -> Column:
+    return F.lit(_ORIGIN).cast("timestamp_ntz")
+
+
 def moment(when: date) -> Column:
     """A zone-less timestamp literal from a naive datetime, or midnight of a date."""
     return F.lit(when.isoformat()).cast("timestamp_ntz")
 
 
+def calendar_day(day: date) -> Column:
+    """A date literal. ``lit`` fails on years before 1000, which placeholder dates have."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def elapsed(time: Column | str) -> Column:
-    """The interval since the start of year 1. Unlike a timestamp it can be negated to reverse an ordering."""
-    return _column(time) - moment(date.min)
+    """The interval since the origin. Unlike a timestamp it can be negated to reverse an ordering."""
+    return _column(time) - _origin()
 
 
 def whole_seconds(time: Column | str) -> Column:
-    """Seconds since the start of year 1, with the fraction cut off."""
+    """Seconds since the origin, with the fraction cut off."""
     return elapsed(time).cast("long")
 
 
@@ -51,7 +64,7 @@ def slot_number(time: Column | str, width: timedelta) -> Column:
 
 def slot_start(number: Column | str, width: timedelta) -> Column:
     """The first instant of a slot; the inverse of ``slot_number``."""
-    return moment(date.min) + F.lit(width) * _column(number)
+    return _origin() + F.lit(width) * _column(number)
 
 
 def floor_time(time: Column | str, width: timedelta) -> Column:
@@ -67,3 +80,14 @@ def week_start(time: Column | str) -> Column:
 def month_start(time: Column | str) -> Column:
     """The first day of the month of a time or date."""
     return F.trunc(F.to_date(time), "month")
+
+
+def month_number(time: Column | str) -> Column:
+    """The month of a time or date as a number such as 202403."""
+    return F.year(time) * 100 + F.month(time)
+
+
+def days_around(days: Iterable[date], before: int = 0, after: int = 0) -> set[date]:
+    """Some days and their neighbours, as far as the calendar goes."""
+    ordinals = {day.toordinal() + offset for day in days for offset in range(-before, after + 1)}
+    return {date.fromordinal(ordinal) for ordinal in ordinals if 1 <= ordinal <= date.max.toordinal()}

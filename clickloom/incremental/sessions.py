@@ -1,11 +1,12 @@
 """A stored session table that late events can extend and merge."""
 
 from datetime import date, timedelta
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.clock import SECOND
+from clickloom.functions.clock import DAY, SECOND, calendar_day, days_around
 from clickloom.functions.stages import stage_counts
 from clickloom.operators.sessions import TIMEOUT, activity_spans, identified, merge_spans, number_spans
 from clickloom.sinks.partitioned import BatchId, MergeTable
@@ -30,14 +31,15 @@ class SessionTable:
 
     def _days_in_reach(self, spans: DataFrame) -> set[date]:
         """The days around new pieces of sessions, and the end days of stored sessions that run through those."""
-        margin = F.lit(self.timeout + SECOND)
-        around = F.sequence(F.to_date(F.col("session_start") - margin), F.to_date(F.col("session_end") + margin))
-        days = self.table.partitions_of(spans.select(F.explode(around).alias("end_date")))
+        reach = ceil((self.timeout + SECOND) / DAY)
+        ends = spans.select(F.explode(F.array(F.to_date("session_start"), F.to_date("session_end"))).alias("end_date"))
+        days = days_around(self.table.partitions_of(ends), before=reach, after=reach)
         later = [day for day in self.table.stored_days() if day not in days and day > min(days, default=date.max)]
         if not later:
             return days
         covered = F.sequence(F.to_date("session_start"), "end_date")
-        return days | self.table.partitions_of(self.table.read(later).where(F.arrays_overlap(covered, F.lit(list(days)))))
+        runs_through = F.arrays_overlap(covered, F.array(*map(calendar_day, days)))
+        return days | self.table.partitions_of(self.table.read(later).where(runs_through))
 
     def apply(self, batch_id: BatchId, events: DataFrame) -> None:
         """Merge a batch of events into the stored sessions. A batch id seen before changes nothing."""

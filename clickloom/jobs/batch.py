@@ -13,12 +13,13 @@ from clickloom.operators.anomalies import flag_anomalies
 from clickloom.operators.attribution import last_touch
 from clickloom.operators.funnel import daily_funnel
 from clickloom.operators.kpis import events_by_type, kpi_snapshot
-from clickloom.operators.products import sales, top_products
+from clickloom.operators.products import preview_ranking, sales, top_products
+from clickloom.session import run_together
 from clickloom.sinks.folders import join_path
 from clickloom.sinks.results import ResultStore
 from clickloom.sinks.scratch import materialize, scratch_scope
-from clickloom.sources.layouts import CATALOG, EVENTS, ORDERS
-from clickloom.sources.tsv import load_catalog, load_events, load_orders
+from clickloom.sources.layouts import LAYOUTS, Layout
+from clickloom.sources.tsv import open_files, typed_rows
 
 logger = logging.getLogger(__name__)
 
@@ -73,24 +74,30 @@ def run_batch(
     columns it needs. ``store_settings`` are further fields of ``ResultStore``. After a stop, run the job again.
     """
     store = ResultStore(output_location, prefix, **store_settings)
-    with scratch_scope(spark):
-        events = load_events(spark, join_path(input_folder, EVENTS.file_name)).drop("session_id")
-        orders = load_orders(spark, join_path(input_folder, ORDERS.file_name))
-        catalog = load_catalog(spark, join_path(input_folder, CATALOG.file_name))
-        store.export(compute_results(*[materialize(rows, "input") for rows in (events, orders, catalog)], run_time))
-    for name in CONTROL_COLUMNS:
+
+    def load(layout: Layout) -> DataFrame:
+        rows = typed_rows(open_files(spark, join_path(input_folder, layout.file_name)), layout)
+        return materialize(rows.drop("session_id"), layout.name)
+
+    def head(name: str) -> str:
         stored = store.read(spark, name)
-        report(preview(name, stored.orderBy(F.desc("sold_count"), "product_id") if name == "top_products" else stored))
+        return preview(name, preview_ranking(stored) if name == "top_products" else stored)
+
+    with scratch_scope(spark):
+        store.export(spark, compute_results(*run_together(spark, load, LAYOUTS), run_time))
+    for text in run_together(spark, head, CONTROL_COLUMNS):
+        report(text)
     return store
 
 
 def control_totals(spark: SparkSession, store: ResultStore) -> DataFrame:
     """Read the six tables back and give each one's ``row_count`` and ``control_total``, for reconciliation."""
-    return stack(
-        store.read(spark, name).agg(
+
+    def totals(name: str) -> DataFrame:
+        return store.read(spark, name).agg(
             F.lit(name).alias("result_name"),
             F.count("*").alias("row_count"),
-            money_total(F.col(column).cast("double")).alias("control_total"),
+            money_total(F.col(CONTROL_COLUMNS[name]).cast("double")).alias("control_total"),
         )
-        for name, column in CONTROL_COLUMNS.items()
-    )
+
+    return stack(run_together(spark, totals, CONTROL_COLUMNS))

@@ -34,7 +34,7 @@ def category_demand_forecast(
     day, past = F.col("day"), daily.where(F.col("day") < 0)
     is_recent = day >= -7 * history_weeks
 
-    since = F.greatest(F.min("day"), F.lit(-7 * history_weeks))
+    since = F.least(F.greatest(F.min("day"), F.lit(-7 * history_weeks)), F.lit(-7))
     calendar = past.agg(since.alias("since")).select(F.explode(F.sequence("since", F.lit(-1))).alias("day"))
     weekdays = (
         calendar.join(past.groupBy("day").agg(F.sum("actual").alias("sold")), "day", "left")

@@ -57,7 +57,8 @@ def session_purchase_propensity(events: DataFrame, cutoff: date, timeout: timede
 
     is_past = F.col("session_start") < moment(cutoff)
     features = {name: F.col(name) for name in history} | indicators(sessions.where(is_past), _ENTRY_COLUMNS)
-    model = fit_logistic(sessions.where(is_past), F.col("purchased") & (F.col("purchase_ts") < moment(cutoff)), features)
+    known_purchase = F.col("purchased") & (F.col("purchase_ts") < moment(cutoff))
+    model = fit_logistic(sessions.where(is_past), known_purchase, features)
     score = sigmoid(model.predict(features)).alias("score")
     return sessions.where(~is_past).select("user_id", "session_start", "purchased", score)
 
@@ -81,7 +82,7 @@ def _customers_at(days: DataFrame, day: date, horizon_days: int) -> DataFrame:
 
 
 def repeat_order_prediction(events: DataFrame, orders: DataFrame, cutoff: date, horizon_days: int = 28) -> DataFrame:
-    """The chance that each earlier customer orders again within ``horizon_days`` of ``cutoff``, beside whether they did.
+    """Each earlier customer's chance of ordering within ``horizon_days`` of ``cutoff``, beside whether they did.
 
     The model learns from the customers as they stood one horizon earlier, whose outcome was known by the cutoff.
     Days of activity fade with age, so the features mean the same on both dates although the history has grown.

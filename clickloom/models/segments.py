@@ -32,7 +32,8 @@ def shopper_segments(events: DataFrame, segments: int = 5, seed: int = 0, timeou
         return users.withColumn("segment", F.lit(0))
 
     points = users.withColumn("features", array_to_vector(F.array(*axes)))
-    model = KMeans(k=segments, seed=seed, maxIter=200, tol=0.005).fit(points)
+    # Unlike the block solver, the row solver copes with fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=200, tol=0.005, solver="row").fit(points)
     centres = model.clusterCenters()
     by_activity = sorted(range(len(centres)), key=lambda cluster: centres[cluster].sum())
     segment = F.array_position(F.lit(by_activity), F.col("prediction")) - 1

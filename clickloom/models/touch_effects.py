@@ -22,13 +22,18 @@ def journey_exposures(events: DataFrame, orders: DataFrame, lookback: timedelta
     """Per journey and referrer, the number of ``touches``, with the whole journey's ``orders`` and ``revenue``."""
     touches = events.where(is_touch() & ~is_type(PURCHASE)).select("user_id", "event_ts", "referrer")
     placed = orders.select("user_id", F.col("order_ts").alias("event_ts"), "order_ts", "total_amount")
-    steps = materialize(sessionize(identified(touches.unionByName(placed, allowMissingColumns=True)), lookback), "journeys")
+    steps = identified(touches.unionByName(placed, allowMissingColumns=True))
+    steps = materialize(sessionize(steps, lookback), "journeys")
 
     is_order = F.col("order_ts").isNotNull()
     outcomes = (
         steps.where(is_order)
         .groupBy(*SESSION_KEY)
-        .agg(F.max("order_ts").alias("until"), F.count("*").alias("orders"), money_total("total_amount").alias("revenue"))
+        .agg(
+            F.max("order_ts").alias("until"),
+            F.count("*").alias("orders"),
+            money_total("total_amount").alias("revenue"),
+        )
     )
     return (
         join_groups(steps.where(~is_order), outcomes, SESSION_KEY, "left")
@@ -57,7 +62,7 @@ class TouchModel:
         return cls(referrers, fit_logistic(journeys, F.col("orders") > 0, features))
 
     def score(self, exposures: DataFrame) -> DataFrame:
-        """Add the referrer's ``effect``, the journey's ``chance``, and the ``uplift`` over the journey without the referrer."""
+        """Add the referrer's ``effect``, the journey's ``chance``, and the referrer's ``uplift`` of that chance."""
         base = self._model.intercept
         push = F.col("effect") * F.log1p("touches")
         log_odds = base + F.sum(push).over(Window.partitionBy(*SESSION_KEY))

@@ -62,10 +62,12 @@ def summarize_lookback(
 
 
 def checkouts(orders: DataFrame, *extra_keys: str) -> DataFrame:
-    """Order rows reduced to their number (``orders``) and ``revenue`` per user and order time."""
-    return orders.groupBy(*CHECKOUT, *extra_keys).agg(
-        F.count("*").alias("orders"), money_total("total_amount").alias("revenue")
-    )
+    """Order rows reduced to their number (``orders``) and ``revenue`` per user and order time.
+
+    The table is stored, because later steps read it more than once and group by its sums.
+    """
+    totals = [F.count("*").alias("orders"), money_total("total_amount").alias("revenue")]
+    return materialize(orders.groupBy(*CHECKOUT, *extra_keys).agg(*totals), "checkouts")
 
 
 def best_credit(credits: DataFrame) -> DataFrame:

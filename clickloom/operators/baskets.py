@@ -7,7 +7,7 @@ that are too rare are dropped before anything is combined, and no list of produc
 
 from collections.abc import Iterator, Sequence
 from datetime import timedelta
-from itertools import islice
+from itertools import islice, permutations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,8 +49,9 @@ def _candidates(split: Split) -> DataFrame:
     overlaps = large.join(large.withColumnRenamed("basket", "other_basket"), ["prefix", "last"])
     shared = _combine(overlaps.where(F.col("basket") < F.col("other_basket")), ["basket", "other_basket", "prefix"])
     wanted = stack(sets.select("prefix", "last", "next") for sets in (found, shared)).distinct()
-    holders = wanted.join(large, ["prefix", "last"])
-    return found.unionByName(holders.join(large.withColumnRenamed("last", "next"), ["basket", "prefix", "next"], "semi"))
+    has_last = wanted.join(large, ["prefix", "last"])
+    has_both = has_last.join(large.withColumnRenamed("last", "next"), ["basket", "prefix", "next"], "semi")
+    return found.unionByName(has_both)
 
 
 def _frequent_occurrences(items: DataFrame, min_baskets: int) -> Iterator[DataFrame]:
@@ -98,8 +99,8 @@ def bought_together(items: DataFrame, min_baskets: int = 2) -> DataFrame:
     items = materialize(items, "basket-items")
     singles, pairs = (level.drop("basket").distinct() for level in islice(_frequent_occurrences(items, min_baskets), 2))
 
-    first, second = F.col("prefix")[0], F.col("last")
-    orders = [F.struct(a.alias("product_id"), b.alias("other_product_id")) for a, b in [(first, second), (second, first)]]
+    both_ways = permutations([F.col("prefix")[0], F.col("last")])
+    orders = [F.struct(one.alias("product_id"), other.alias("other_product_id")) for one, other in both_ways]
     confidence = F.col("baskets") / F.col("own")
     lift = confidence / (F.col("other") / items.agg(F.count_distinct("basket")).scalar())
     return (

@@ -64,7 +64,9 @@ def cohort_retention(events: DataFrame, orders: DataFrame) -> DataFrame:
     )
     week_no = (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_no")
     weeks = user_weeks.groupBy("cohort_week", week_no).agg(
-        F.count("*").alias("active_users"), F.count_if("bought").alias("buyers"), money_total("revenue").alias("revenue")
+        F.count("*").alias("active_users"),
+        F.count_if("bought").alias("buyers"),
+        money_total("revenue").alias("revenue"),
     )
     so_far = Window.partitionBy("cohort_week").orderBy("week_no")
     cohort_users = F.first("active_users").over(so_far)

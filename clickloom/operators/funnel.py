@@ -62,14 +62,24 @@ def funnel_cube(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """The funnel and its exact distinct users for every subset of category, device, referrer and week.
 
     ``rolled_up`` tells subtotals from real nulls: it adds 8, 4, 2 and 1 for the dimensions left out, in that order.
-    Events are reduced to one row per user and cell before they are copied into the 16 subsets.
+    Events are reduced to one row per user and cell, and each user's rows are rolled up where they lie. So unlike
+    with ``cube`` and a distinct count, the 16 copies are never shuffled, and no user brings a task more rows than
+    the result has.
     """
     dimensions = [*SEGMENT, "week_start"]
     per_user = count_stages(events, catalog, [*SEGMENT, week_start("event_ts").alias("week_start"), "user_id"])
-    cells = per_user.cube(*dimensions).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        *merged(stage_counts()),
-        F.count_distinct("user_id").alias("users"),
+    kept = {
+        name: F.when(F.bit_get("rolled_up", F.lit(bit)) == 0, F.col(name))
+        for bit, name in enumerate(reversed(dimensions))
+    }
+    cells = (
+        per_user.repartition("user_id")
+        .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(dimensions))))))
+        .withColumns(kept)
+        .groupBy("user_id", "rolled_up", *dimensions)
+        .agg(*merged(stage_counts()))
+        .groupBy("rolled_up", *dimensions)
+        .agg(*merged(stage_counts()), F.count("user_id").alias("users"))
     )
     return cells.withColumns(step_rates()).select("rolled_up", *dimensions, *STAGES, *step_rates(), "users")
 

@@ -27,6 +27,10 @@ def sales_rank(*group: str) -> Column:
     return F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("sold_count"), "product_id"))
 
 
+def _best_first() -> list[Column | str]:
+    return [F.desc("sold_count"), "product_id", "product_name", "category", "price"]
+
+
 def top_products(sold: DataFrame, catalog: DataFrame) -> DataFrame:
     """Rank products by their rows in ``sold``, best first, with one row per listing.
 
@@ -34,14 +38,13 @@ def top_products(sold: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     listings = catalog.select("product_id", F.col("brand").alias("product_name"), "category", "price")
     counts = sold.groupBy("product_id").agg(F.count("*").alias("sold_count"))
-    return listings.join(counts, "product_id", "right").orderBy(F.desc("sold_count"), "product_id")
+    return listings.join(counts, "product_id", "right").orderBy(*_best_first())
 
 
 def preview_ranking(ranking: DataFrame, rows: int = 20) -> DataFrame:
-    """The first rows of ``top_products``, numbered from 1 in an order that leaves no ties to chance."""
-    order = [F.desc("sold_count"), "product_id", "product_name", "category", "price"]
-    leaders = ranking.orderBy(*order).limit(rows)
-    return leaders.select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")
+    """The first rows of ``top_products``, numbered from 1."""
+    leaders = ranking.orderBy(*_best_first()).limit(rows)
+    return leaders.select(F.row_number().over(Window.orderBy(*_best_first())).alias("row_no"), "*")
 
 
 def weekly_category_leaders(events: DataFrame, catalog: DataFrame, places: int = 3) -> DataFrame:

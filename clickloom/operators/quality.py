@@ -97,7 +97,7 @@ def reconcile_purchases(events: DataFrame, orders: DataFrame, tolerance: timedel
         .groupBy("user_id", F.col("event_ts").alias("time"))
         .agg(F.count("*").alias("purchases"))
     )
-    booked, tracked = materialize(booked, "checkouts"), materialize(tracked, "purchases")
+    tracked = materialize(tracked, "purchases")
 
     def with_match(rows: DataFrame, others: DataFrame) -> DataFrame:
         return summarize_ranges(

@@ -11,7 +11,8 @@ from clickloom.sources.tables import read_catalog, read_events, read_orders
 def approx_funnel_users(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store daily summaries of the users at each funnel stage, and estimate weekly and overall users from them."""
     store = ResultStore(location or new_folder(spark, "sketches"))
-    store.write("daily_users", sketches.daily_user_sketches(read_events(spark, data_dir), read_catalog(spark, data_dir)))
+    daily = sketches.daily_user_sketches(read_events(spark, data_dir), read_catalog(spark, data_dir))
+    store.write("daily_users", daily)
     return sketches.funnel_users(store.read(spark, "daily_users"))
 
 

@@ -13,10 +13,11 @@ from clickloom.plans.files import LOAD_CATALOG_SQL, LOAD_EVENTS_SQL, LOAD_ORDERS
 from clickloom.plans.funnels import DAILY_FUNNEL_SQL
 from clickloom.plans.kpis import EVENTS_BY_TYPE_SQL, KPI_SNAPSHOT_SQL, RUN_TIME
 from clickloom.plans.products import TOP_PRODUCTS_SQL
+from clickloom.session import run_together
 from clickloom.sinks.folders import join_path
 from clickloom.sinks.results import ResultStore
 from clickloom.sinks.scratch import materialize, new_folder, scratch_scope
-from clickloom.sources.layouts import LAYOUTS
+from clickloom.sources.layouts import LAYOUTS, Layout
 from clickloom.sources.line_archive import restore_files
 from clickloom.sources.tables import read_catalog, read_events, read_line_archive, read_orders
 
@@ -42,8 +43,11 @@ def analytics_batch_run(
     location = location or new_folder(spark, "batch-results")
     with scratch_scope(spark):
         input_folder = new_folder(spark, "batch-inputs")
-        for layout in LAYOUTS:
+
+        def restore(layout: Layout) -> None:
             restore_files(read_line_archive(spark, data_dir, layout), join_path(input_folder, layout.file_name))
+
+        run_together(spark, restore, LAYOUTS)
         store = run_batch(spark, input_folder, location, prefix, run_time)
     return control_totals(spark, store)
 
@@ -71,12 +75,12 @@ def export_results_restart(
         return control_totals(spark, store).select(F.lit(export_no).alias("export_no"), "*")
 
     earlier = F.col("load_date") < earlier_than
-    store.export(compute_results(events.where(earlier), orders.where(earlier), catalog, RUN_TIME))
+    store.export(spark, compute_results(events.where(earlier), orders.where(earlier), catalog, RUN_TIME))
     first_totals = materialize(totals_after(1), "control-totals")
 
     results = compute_results(events, orders, catalog, RUN_TIME)
-    store.export(dict(islice(results.items(), 3)))
-    store.export(results)
+    store.export(spark, dict(islice(results.items(), 3)))
+    store.export(spark, results)
     return first_totals.union(totals_after(3))
 
 

@@ -109,7 +109,8 @@ def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 PEAK_CONCURRENT_SESSIONS_SQL = f"""
 WITH {SESSIONS},
 open_seconds AS (
-    SELECT user_id, sid, unnest(generate_series(date_trunc('second', session_start), session_end, INTERVAL 1 SECOND)) AS ts
+    SELECT user_id, sid,
+           unnest(generate_series(date_trunc('second', session_start), session_end, INTERVAL 1 SECOND)) AS ts
     FROM sessions
 ),
 levels AS (SELECT date_trunc('hour', ts) AS hour_start, ts, count(*) AS level FROM open_seconds GROUP BY ts),
@@ -140,7 +141,8 @@ moves AS (
     SELECT previous_type AS from_type, event_type AS to_type FROM neighbours
     UNION ALL SELECT event_type, NULL FROM neighbours WHERE next_type IS NULL
 )
-SELECT from_type, to_type, count(*) AS transitions, count(*) / sum(count(*)) OVER (PARTITION BY from_type) AS probability
+SELECT from_type, to_type, count(*) AS transitions,
+       count(*) / sum(count(*)) OVER (PARTITION BY from_type) AS probability
 FROM moves GROUP BY from_type, to_type
 """
 

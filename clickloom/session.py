@@ -1,8 +1,10 @@
 """A Spark session with the settings these jobs are tuned for. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
-from pyspark import SparkConf
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -30,3 +32,13 @@ def build_session(
     if master is not None:
         conf.setMaster(master)
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+def run_together[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """Run independent Spark jobs side by side, so that small ones use the cores that large ones leave idle.
+
+    They keep the caller's job group and scratch scope. A failure is raised once all of them have ended.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
+    return [future.result() for future in running]

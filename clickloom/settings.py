@@ -27,7 +27,7 @@ class Threshold:
 SPLIT_SORT_ABOVE = Threshold("spark.clickloom.splitSortAbove", 50_000)
 
 # Time ranges of one key and period that are joined to their events pair by pair.
-SWEEP_RANGES_ABOVE = Threshold("spark.clickloom.sweepRangesAbove", 32)
+SWEEP_RANGES_ABOVE = Threshold("spark.clickloom.sweepRangesAbove", 100)
 
 # Products in one basket whose combinations are listed directly.
 INTERSECT_BASKETS_ABOVE = Threshold("spark.clickloom.intersectBasketsAbove", 200)

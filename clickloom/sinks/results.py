@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.session import run_together
 from clickloom.sinks.folders import join_path
 
 
@@ -36,11 +37,10 @@ class ResultStore:
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.format(self.format).options(**self.options_for(name)).load()
 
-    def export(self, results: Mapping[str, DataFrame]) -> None:
-        """Write the results one after another.
+    def export(self, spark: SparkSession, results: Mapping[str, DataFrame]) -> None:
+        """Write all results, side by side.
 
         There is no transaction across tables. In overwrite mode each is replaced whole, so an export that stopped
         partway is repaired by running it again.
         """
-        for name, rows in results.items():
-            self.write(name, rows)
+        run_together(spark, lambda name: self.write(name, results[name]), results)

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.functions.clock import calendar_day
 from clickloom.functions.frames import stack
 
 BATCHES = 3
@@ -23,7 +24,7 @@ class Delivery(NamedTuple):
         return f"{self.first}_{self.last}"
 
     def rows_of(self, table: DataFrame) -> DataFrame:
-        return table.where(F.col("load_date").between(self.first, self.last))
+        return table.where(F.col("load_date").between(calendar_day(self.first), calendar_day(self.last)))
 
 
 def split_deliveries(*tables: DataFrame, batches: int = BATCHES) -> list[Delivery]:

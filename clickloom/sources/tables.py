@@ -3,30 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.sinks.folders import join_path
-from clickloom.sources.layouts import Layout
+from clickloom.sources.layouts import CATALOG, EVENTS, ORDERS, Layout
 
 _LINE_ARCHIVES = {"events": "event_file_lines", "orders": "order_file_lines", "catalog": "catalog_file_lines"}
 
 
-def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(join_path(data_dir, f"{table}.parquet"))
+def _read(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(join_path(data_dir, f"{table}.parquet"))
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event columns and ``load_date``, the day on which the row was delivered."""
-    return _read(spark, data_dir, "shop_events")
+    return _read(spark, data_dir, "shop_events", f"{EVENTS.ddl}, load_date date")
 
 
 def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order columns and ``load_date``, with one row for each delivered version of an order."""
-    return _read(spark, data_dir, "shop_orders")
+    return _read(spark, data_dir, "shop_orders", f"{ORDERS.ddl}, load_date date")
 
 
 def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per listing; a product can have several."""
-    return _read(spark, data_dir, "shop_catalog")
+    return _read(spark, data_dir, "shop_catalog", CATALOG.ddl)
 
 
 def read_line_archive(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     """The raw lines of one input's files."""
-    return _read(spark, data_dir, _LINE_ARCHIVES[layout.name])
+    return _read(spark, data_dir, _LINE_ARCHIVES[layout.name], "file_name string, line_no bigint, line_text string")

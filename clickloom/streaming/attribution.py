@@ -6,7 +6,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.clock import DAY
+from clickloom.functions.clock import DAY, days_around
 from clickloom.incremental.orders import IDS_PER_BUCKET, order_bucket
 from clickloom.operators.attribution import LOOKBACK, ORDER_COLUMNS, best_credit, is_touch, last_touch_credits
 from clickloom.sinks.partitioned import AppendTable, MergeTable
@@ -44,8 +44,7 @@ class LiveAttribution(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.history.append(batch_id, batch)
         reach = ceil(self.lookback / DAY)
-        days = self.history.partitions_of(batch)
-        known = self.history.read({day + offset * DAY for day in days for offset in range(-reach, reach + 1)})
+        known = self.history.read(days_around(self.history.partitions_of(batch), before=reach, after=reach))
         earlier = known.where(F.col("batch_id") != str(batch_id))
 
         for_new_orders = last_touch_credits(touches=known, orders=batch, lookback=self.lookback)
@@ -54,7 +53,8 @@ class LiveAttribution(StreamJob):
         def keep_best(stored: DataFrame, candidates: DataFrame) -> DataFrame:
             return best_credit(stored.unionByName(candidates)).withColumn("bucket", self._bucket)
 
-        self.credits.merge(batch_id, for_new_orders.union(from_new_touches).withColumn("bucket", self._bucket), keep_best)
+        found = for_new_orders.union(from_new_touches).withColumn("bucket", self._bucket)
+        self.credits.merge(batch_id, found, keep_best)
 
     def read(self) -> DataFrame:
         return self.credits.read().drop("bucket")

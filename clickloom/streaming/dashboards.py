@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.clock import HOUR, floor_time, month_start
+from clickloom.functions.clock import HOUR, floor_time, month_number
 from clickloom.operators.kpis import KPI_COLUMNS, kpi_ratios, kpi_totals, ledger
 from clickloom.operators.products import sales, sales_rank
 from clickloom.sinks.partitioned import MergeTable
@@ -17,7 +17,7 @@ class HourlyKpis(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self.kpis = MergeTable(spark, self.path("kpis"), f"hour_start timestamp_ntz, {KPI_COLUMNS}, month date", "month")
+        self.kpis = MergeTable(spark, self.path("kpis"), f"hour_start timestamp_ntz, {KPI_COLUMNS}, month int", "month")
 
     def transform(self, events: DataFrame, orders: DataFrame) -> DataFrame:
         return (
@@ -25,7 +25,7 @@ class HourlyKpis(StreamJob):
             .where(F.col("time").isNotNull())
             .groupBy(floor_time("time", HOUR).alias("hour_start"))
             .agg(*kpi_totals())
-            .withColumns({**kpi_ratios(), "month": month_start("hour_start")})
+            .withColumns({**kpi_ratios(), "month": month_number("hour_start")})
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -52,13 +52,13 @@ class TrendingProducts(StreamJob):
         super().__init__(spark, location)
         self.places = places
         self._window = F.window("event_ts", window, slide)
-        columns = "window_start timestamp_ntz, sales_rank int, product_id bigint, sold_count bigint, month date"
+        columns = "window_start timestamp_ntz, sales_rank int, product_id bigint, sold_count bigint, month int"
         self.ranking = MergeTable(spark, self.path("ranking"), columns, "month")
 
     def transform(self, events: DataFrame) -> DataFrame:
         counts = sales(events).groupBy(self._window, "product_id").agg(F.count("*").alias("sold_count"))
         start = F.col("window.start")
-        return counts.select(start.alias("window_start"), "product_id", "sold_count", month_start(start).alias("month"))
+        return counts.withColumns({"window_start": start, "month": month_number(start)}).drop("window")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         def rerank(stored: DataFrame, changed: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.clock import month_start
+from clickloom.functions.clock import calendar_day, month_start
 from clickloom.incremental.funnel import FunnelTable
 from clickloom.operators.anomalies import flag_anomalies
 from clickloom.sinks.partitioned import MergeTable
@@ -64,7 +64,7 @@ class ConversionAlerts(StreamJob):
         def change() -> tuple[set[date], DataFrame]:
             since = batch.agg(month_start(F.min("event_ts"))).first()[0] or date.max
             months = {day.replace(day=1) for day in self.funnel.table.stored_days() if day >= since}
-            alerts = flag_anomalies(self.funnel.read()).where(F.col("event_date") >= since)
+            alerts = flag_anomalies(self.funnel.read()).where(F.col("event_date") >= calendar_day(since))
             return months, alerts.withColumn("month", month_start("event_date"))
 
         self.alerts.replace(batch_id, change)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.parsing import percent_decode
 from clickloom.operators.funnel import event_date
-from clickloom.operators.skew import join_groups
 from clickloom.sinks.partitioned import AppendTable, PartitionedTable
 from clickloom.sinks.scratch import materialize
 from clickloom.sources.layouts import EVENTS
@@ -75,8 +74,9 @@ class EventDeduplication(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         seen = self.events.read(self.events.partitions_of(batch)).where(F.col("batch_id") != str(batch_id))
-        new = join_groups(batch.distinct(), seen.select(*EVENTS.columns), list(EVENTS.columns), "anti")
-        self.events.append(batch_id, new)
+        both = seen.unionByName(batch, allowMissingColumns=True)
+        events = both.groupBy(*batch.columns).agg(F.count("batch_id").alias("stored"))
+        self.events.append(batch_id, events.where(F.col("stored") == 0))
 
     def read(self) -> DataFrame:
         return self.events.read().select(*EVENTS.columns)

@@ -1,11 +1,12 @@
 """Live reminders for products that wait in a cart."""
 
 from datetime import date, datetime, timedelta
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.clock import DAY, HOUR, floor_time, moment
+from clickloom.functions.clock import DAY, HOUR, calendar_day, days_around, floor_time, moment
 from clickloom.functions.measures import Measure, aggregated, greatest, least, merged
 from clickloom.functions.stages import ADD_TO_CART, PURCHASE, is_type, time_of
 from clickloom.sinks.partitioned import AppendTable, MergeTable
@@ -60,12 +61,13 @@ class CartReminders(StreamJob):
         by_slot = Window.partitionBy("user_id", "product_id").orderBy("slot")
         cancelled = (F.col("last_purchase") >= F.col("added_ts")) | (F.col("next_action") <= F.col("due_ts"))
         return (
-            self.activity.read(days | {day + DAY for day in days})
+            self.activity.read(days_around(days, after=1))
             .groupBy(*_SLOT_KEY)
             .agg(*merged(_slot_measures()))
             .withColumn("next_action", F.lead("first_action").over(by_slot))
             .withColumns({"added_ts": F.col("last_add"), "due_ts": F.col("last_add") + F.lit(self.wait)})
-            .where(F.col("day").isin(list(days)) & (F.col("due_ts") < moment(now)) & ~cancelled.eqNullSafe(True))
+            .where(F.col("day").isin([calendar_day(day) for day in days]))
+            .where((F.col("due_ts") < moment(now)) & ~cancelled.eqNullSafe(True))
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -73,15 +75,15 @@ class CartReminders(StreamJob):
         slots = batch.where(is_type(ADD_TO_CART, PURCHASE)).withColumns({"slot": slot, "day": F.to_date(slot)})
         slots = materialize(slots.groupBy(*_SLOT_KEY).agg(*aggregated(_slot_measures())), "cart-activity")
         self.activity.append(batch_id, slots)
-        before, now = self._advance_clock(batch, batch_id)
+        previous, now = self._advance_clock(batch, batch_id)
         if now is None:
             return
 
         def change() -> tuple[set[date], DataFrame]:
-            days = {day - back * DAY for day in self.activity.partitions_of(slots) for back in (0, 1)}
-            if before is not None:
+            days = days_around(self.activity.partitions_of(slots), before=1)
+            if previous is not None:
                 # The adds that were still waiting lie in the last two slots before the old clock.
-                days |= {(before - back * self.wait).date() for back in (0, 1, 2)}
+                days |= days_around([previous.date()], before=ceil(2 * self.wait / DAY))
             return days, self._due(days, now)
 
         self.reminders.replace(batch_id, change)

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
@@ -41,6 +42,12 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | It
     assert len(actual) == len(expected), f"got {len(actual)} rows, wanted {len(expected)}"
 
 
+def _plain_rows(table: pa.Table) -> list[tuple]:
+    """Times become text, since Python's own types do not reach beyond the years 1 to 9999."""
+    columns = [column.cast(pa.string()) if pa.types.is_temporal(column.type) else column for column in table.columns]
+    return list(zip(*[column.to_pylist() for column in columns], strict=True))
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> int:
     """The same column names, types and rows as a query over the folder's tables. Returns the number of rows."""
     with open_tables(data_dir) as tables:
@@ -48,6 +55,6 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> int
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         columns = list(zip(expected.columns, types, strict=True))
         assert result.dtypes == columns, f"got {result.dtypes}, wanted {columns}"
-        rows = expected.fetchall()
-    assert_rows(result, rows)
+        rows = _plain_rows(expected.to_arrow_table())
+    assert_rows(_plain_rows(result.toArrow()), rows)
     return len(rows)

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from clickloom import settings
 from clickloom.session import build_session
-from tests.shops import Shop, awkward_shop
+from tests.shops import Shop, awkward_shop, placeholder_shop
 
 
 @pytest.fixture(scope="session")
@@ -66,6 +66,11 @@ def awkward_dir(awkward, tmp_path_factory) -> str:
     return awkward.write(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def placeholder_dir(tmp_path_factory) -> str:
+    return placeholder_shop().write(tmp_path_factory.mktemp("placeholder"))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return Shop().write(tmp_path_factory.mktemp("empty"))

@@ -189,3 +189,13 @@ def awkward_shop(seed: int) -> Shop:
         _awkward_files(rng, "orders", order_fields),
         _awkward_files(rng, "catalog", catalog_fields) + typed,
     )
+
+
+def placeholder_shop() -> Shop:
+    """A shop whose times are the placeholders that source systems use: the ends of the calendar and around 1970."""
+    shop = Shop(shop_catalog=[Listing()])
+    for time in (datetime.min, datetime(1969, 12, 31, 23, 59, 59, 500000), datetime(1970, 1, 1), START, datetime.max):
+        actions = [(1, "view"), (1, "purchase"), (2, "add_to_cart")]
+        shop.shop_events += [Event(user, time, kind, load_date=time.date()) for user, kind in actions]
+        shop.shop_orders += [Order(time.year, 1, time, amount, time.date()) for amount in (1.0, 2.0)]
+    return shop

@@ -56,7 +56,8 @@ def test_lookback_and_eligibility_can_be_changed(spark):
 
 
 def test_multi_touch_rules_across_midnight(either_spark):
-    events = [Event(event_ts=at(hours=hours), referrer=name) for hours, name in [(12, "a"), (18, "b"), (24, "b"), (30, None)]]
+    touches = [(12, "a"), (18, "b"), (24, "b"), (30, None)]
+    events = [Event(event_ts=at(hours=hours), referrer=name) for hours, name in touches]
     orders = [Order(order_ts=at(hours=hours), total_amount=75.0) for hours in (30, 31)]
     expected = [("a", 2, 37.5, 10.0, 60.0), ("b", 4, 75.0, 60.0, 30.0), (None, 2, 37.5, 80.0, 60.0)]
     assert_rows(multi_touch(frame(either_spark, events), frame(either_spark, orders)), expected)

@@ -31,7 +31,7 @@ def test_a_rerun_after_a_stop_completes_all_tables(spark, input_folder, tmp_path
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(ResultStore, "write", stop_at_the_funnel)
         run_batch(spark, input_folder, tmp_path, "nightly", RUN_TIME)
-    assert len(list(tmp_path.iterdir())) == 3
+    assert (tmp_path / "nightly_kpi_snapshot").exists() and not (tmp_path / "nightly_funnel").exists()
 
     reports = []
     store = run_batch(spark, input_folder, tmp_path, "nightly", RUN_TIME, report=reports.append)

@@ -41,7 +41,14 @@ def test_funnel_can_be_segmented_by_other_columns_and_counts_each_listing(spark)
 
 
 def test_session_funnel_needs_the_stages_in_order(spark):
-    reached = {"VAP": (1, 1, 1), "VPA": (1, 1, 0), "AVP": (1, 0, 0), "AP": (0, 0, 0), "AVAPA": (1, 1, 1), "AVPA": (1, 1, 0)}
+    reached = {
+        "VAP": (1, 1, 1),
+        "VPA": (1, 1, 0),
+        "AVP": (1, 0, 0),
+        "AP": (0, 0, 0),
+        "AVAPA": (1, 1, 1),
+        "AVPA": (1, 1, 0),
+    }
     types = {"V": "view", "A": "add_to_cart", "P": "purchase"}
     events = [
         Event(user, at(minutes=25 * step), types[letter], referrer=path)

@@ -15,7 +15,8 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = random.Random(0).sample(range(300), 300)
     links = [*pairwise(chain), *[(2000, leaf) for leaf in range(1000, 1050)], (-1, -2), (-2, -1), (7000, 7000)]
     expected = [(node, 0) for node in chain] + [(node, 1000) for node in [2000, *range(1000, 1050)]]
-    assert_rows(connected_components(spark.createDataFrame(links, "src long, dst long")), [*expected, (-1, -2), (-2, -2)])
+    components = connected_components(spark.createDataFrame(links, "src long, dst long"))
+    assert_rows(components, [*expected, (-1, -2), (-2, -2)])
 
 
 def exact_pagerank(weights: Counter) -> dict[int, float]:
@@ -29,7 +30,8 @@ def exact_pagerank(weights: Counter) -> dict[int, float]:
 
 def test_pagerank_converges_on_a_chain_into_a_trap(spark):
     weights = Counter([*pairwise(range(12)), (11, 10), (0, 50), (0, 50), *[(leaf, 0) for leaf in range(20, 30)]])
-    links = spark.createDataFrame([(*link, weight) for link, weight in weights.items()], "src long, dst long, weight long")
+    rows = [(*link, weight) for link, weight in weights.items()]
+    links = spark.createDataFrame(rows, "src long, dst long, weight long")
     assert dict(pagerank(links).collect()) == pytest.approx(exact_pagerank(weights), rel=0.009)
 
 
@@ -65,7 +67,7 @@ def test_frequent_sets_agree_with_counting_all_subsets(either_spark):
     rng = random.Random(2)
     baskets = [sorted(rng.sample(range(-3, 12), rng.choice([1, 2, 2, 3, 6]))) for _ in range(40)] + [[2, 9, 10, 11]] * 2
     counts = Counter(subset for basket in baskets for size in range(2, 7) for subset in combinations(basket, size))
-    expected = [(",".join(map(str, subset)), len(subset), n, n / len(baskets)) for subset, n in counts.items() if n >= 2]
+    expected = [(",".join(map(str, ids)), len(ids), n, n / len(baskets)) for ids, n in counts.items() if n >= 2]
     assert_rows(frequent_sets(items_of(either_spark, baskets), min_baskets=2), expected)
 
 

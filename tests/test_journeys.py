@@ -31,8 +31,9 @@ def journeys(events, orders) -> list[tuple[list[str], bool]]:
         if order.order_ts is not None:
             order_times[order.user_id].append(order.order_ts)
     for event in events:
-        usable = None not in (event.user_id, event.event_ts, event.referrer) and event.event_type not in (None, "direct")
-        if usable and all(event.event_ts <= time for time in order_times[event.user_id]):
+        if None in (event.user_id, event.event_ts, event.referrer) or event.event_type in (None, "direct"):
+            continue
+        if all(event.event_ts <= time for time in order_times[event.user_id]):
             touches[event.user_id].append((event.event_ts, event.referrer))
     return [([referrer for _, referrer in sorted(steps)], bool(order_times[user])) for user, steps in touches.items()]
 

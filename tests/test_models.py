@@ -18,7 +18,7 @@ from clickloom.plans import models
 from clickloom.plans.shared_sql import SESSIONS, funnel_rows
 from clickloom.sources.tables import read_events, read_orders
 from tests.compare import assert_matches_sql, assert_rows, open_tables
-from tests.shops import Event, Order, at, day, frame
+from tests.shops import Event, Listing, Order, at, day, frame
 
 CUTOFF = date(2024, 3, 11)
 
@@ -74,7 +74,8 @@ def test_recommendations(spark, data_dir, is_learnable):
     users = met[met.earlier].product_id.value_counts().to_dict()
     popular = sorted(users, key=lambda product: (-users[product], product))
 
-    lists = models.product_recommendations(spark, data_dir).toPandas().sort_values("rec_rank").groupby("user_id").agg(list)
+    rows = models.product_recommendations(spark, data_dir).toPandas()
+    lists = rows.sort_values("rec_rank").groupby("user_id").agg(list)
     assert set(lists.index) == {user for user, products in seen.items() if len(products) < len(popular)}
     hits = popular_hits = 0
     for user, ranks, products, scores in lists.itertuples():
@@ -129,6 +130,11 @@ def test_category_demand_forecast(spark, data_dir, is_learnable):
         assert (rows.forecast - rows.actual).abs().sum() < 0.95 * (rows.baseline - rows.actual).abs().sum()
 
 
+def test_every_day_is_forecast_even_from_one_day_of_history(spark):
+    events = frame(spark, [Event(event_type="purchase")])
+    assert baselines.category_demand_forecast(events, frame(spark, [Listing()]), day(1)).count() == 14
+
+
 def test_expected_conversion(spark, data_dir, is_learnable):
     result = models.expected_conversion_model(spark, data_dir)
     sql = f"""WITH {funnel_rows()} SELECT category, device, referrer, event_date, adds, purchases
@@ -140,7 +146,8 @@ def test_expected_conversion(spark, data_dir, is_learnable):
         earlier = funnel_rows("event_ts < '2024-03-11'")
         with open_tables(data_dir) as tables:
             [(constant,)] = tables.sql(f"WITH {earlier} SELECT sum(purchases) / sum(adds) FROM funnel").fetchall()
-        errors = [(rows.adds * (rows.purchases / rows.adds - rate) ** 2).sum() for rate in (rows.expected_rate, constant)]
+        actual = rows.purchases / rows.adds
+        errors = [(rows.adds * (actual - rate) ** 2).sum() for rate in (rows.expected_rate, constant)]
         assert errors[0] <= 0.95 * errors[1]
 
 
@@ -150,20 +157,29 @@ def test_an_effect_seen_with_the_prior_weight_is_halved(spark):
     assert (model.intercept, model.coefficients["x"]) == pytest.approx((0.3, 0.3), abs=0.001)
 
 
-PREDICTIONS = {
-    "repeat orders": lambda events, orders, _: propensity.repeat_order_prediction(events, orders, CUTOFF, 4).drop("reordered"),
-    "recommendations": lambda events, *_: recommend_products(events, CUTOFF),
-    "demand": lambda events, _, catalog: baselines.category_demand_forecast(events, catalog, CUTOFF).drop("actual"),
-    "conversion": lambda events, _, catalog: baselines.expected_conversion(daily_funnel(events, catalog), CUTOFF).drop("purchases"),
-}
+def repeat_order_scores(events, orders, catalog):
+    return propensity.repeat_order_prediction(events, orders, CUTOFF, horizon_days=4).drop("reordered")
+
+
+def recommendations(events, orders, catalog):
+    return recommend_products(events, CUTOFF)
+
+
+def demand_forecasts(events, orders, catalog):
+    return baselines.category_demand_forecast(events, catalog, CUTOFF).drop("actual")
+
+
+def expected_rates(events, orders, catalog):
+    return baselines.expected_conversion(daily_funnel(events, catalog), CUTOFF).drop("purchases")
 
 
-@pytest.mark.parametrize("name", PREDICTIONS)
-def test_later_outcomes_do_not_change_a_prediction(spark, awkward, name):
-    events, orders, catalog = (frame(spark, rows) for rows in (awkward.shop_events, awkward.shop_orders, awkward.shop_catalog))
+@pytest.mark.parametrize("predict", [repeat_order_scores, recommendations, demand_forecasts, expected_rates])
+def test_later_outcomes_do_not_change_a_prediction(spark, awkward, predict):
+    events, orders = frame(spark, awkward.shop_events), frame(spark, awkward.shop_orders)
+    catalog = frame(spark, awkward.shop_catalog)
     later_purchase = (F.col("event_type") == "purchase") & (F.col("event_ts") >= CUTOFF)
-    blind = PREDICTIONS[name](events.where(~later_purchase.eqNullSafe(True)), orders.where(F.col("order_ts") < CUTOFF), catalog)
-    assert_rows(blind, PREDICTIONS[name](events, orders, catalog))
+    blind = predict(events.where(~later_purchase.eqNullSafe(True)), orders.where(F.col("order_ts") < CUTOFF), catalog)
+    assert_rows(blind, predict(events, orders, catalog))
 
 
 def test_a_session_is_scored_without_its_own_later_events(spark, awkward):
@@ -180,7 +196,8 @@ def test_a_session_is_scored_without_its_own_later_events(spark, awkward):
 
 
 def test_learned_attribution_credits_the_referrer_that_matters_rather_than_the_last(spark):
-    rng, events, orders = random.Random(5), [Event(None), Event(-1, None), Event(-2, referrer=None)], [Order(user_id=-3)]
+    rng = random.Random(5)
+    events, orders = [Event(None), Event(-1, None), Event(-2, referrer=None)], [Order(user_id=-3)]
     for user in range(1500):
         mailed = rng.random() < 0.5
         events += [Event(user, at(hours=23), referrer="mail")] * mailed

@@ -47,7 +47,9 @@ HOT_JOINS = {
     "funnel": lambda events, orders, catalog: daily_funnel(events, catalog),
     "last touch": lambda events, orders, catalog: last_touch(events, orders),
     "journeys": lambda events, orders, catalog: journey_touches(events, orders),
-    "backfill": lambda events, orders, catalog: backfill_anonymous(events.union(events.withColumn("user_id", F.lit(None)))),
+    "backfill": lambda events, orders, catalog: backfill_anonymous(
+        events.union(events.withColumn("user_id", F.lit(None)))
+    ),
 }
 
 

@@ -1,4 +1,4 @@
-"""Every ready-made query runs on sample, awkward and empty tables, and agrees with its SQL where it has any."""
+"""Every ready-made query runs on sample tables and on difficult ones, and agrees with its SQL where it has any."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -32,6 +32,9 @@ SPLITTING = [
 CASES = [(name, setting) for setting in ("sample", "awkward", "empty") for name in PLANS]
 CASES += [(name, "splitting") for name in SPLITTING]
 
+# The SQL for hourly traffic lists every hour between the first event and the last, too many for ten thousand years.
+CASES += [(name, "placeholder") for name in PLANS if name != "hourly_traffic_anomalies"]
+
 
 def check(name, session, data_dir) -> int:
     plan = PLANS[name]
@@ -41,13 +44,14 @@ def check(name, session, data_dir) -> int:
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark, splitting_spark, sample_dir, awkward_dir, empty_dir):
+def checks(request, spark, splitting_spark, sample_dir, awkward_dir, placeholder_dir, empty_dir):
     """The selected cases, running several at a time: on tables this small one query cannot keep the cores busy."""
     zoned = spark.newSession()
     zoned.conf.set("spark.sql.session.timeZone", "America/New_York")
     settings = {
         "sample": (spark, sample_dir),
         "awkward": (zoned, awkward_dir),
+        "placeholder": (zoned, placeholder_dir),
         "empty": (spark, empty_dir),
         "splitting": (splitting_spark, awkward_dir),
     }
@@ -60,7 +64,7 @@ def checks(request, spark, splitting_spark, sample_dir, awkward_dir, empty_dir):
 @pytest.mark.parametrize("case", CASES, ids="-".join)
 def test_query(checks, case):
     rows = checks[case].result()
-    assert rows > 0 or case[1] == "empty"
+    assert rows > 0 or case[1] in ("placeholder", "empty")
 
 
 def test_every_query_says_what_it_does():

@@ -63,7 +63,8 @@ def test_entry_ties_go_to_the_greatest_referrer_then_device(spark):
         Event(referrer="mail", device="desktop"),
         Event(event_ts=at(seconds=1.5), event_type="purchase", referrer="zzz", product_id=2),
     ]
-    assert_rows(session_summary(frame(spark, events)), [(1, 1, at(), at(seconds=1.5), 1, "mail", "desktop", 4, 3, 0, 1, 2)])
+    expected = [(1, 1, at(), at(seconds=1.5), 1, "mail", "desktop", 4, 3, 0, 1, 2)]
+    assert_rows(session_summary(frame(spark, events)), expected)
 
 
 def test_timeout_sweep_agrees_with_sessionizing_for_each_timeout(spark, awkward):
@@ -80,7 +81,12 @@ def test_a_session_is_open_in_its_last_second_and_across_the_hour(spark):
 
 def test_copies_of_an_event_are_transitions_to_itself(either_spark):
     events = [Event()] * 20 + [Event(event_ts=at(minutes=20), event_type="purchase")]
-    expected = [(None, "view", 1, 1.0), ("view", "view", 19, 0.95), ("view", "purchase", 1, 0.05), ("purchase", None, 1, 1.0)]
+    expected = [
+        (None, "view", 1, 1.0),
+        ("view", "view", 19, 0.95),
+        ("view", "purchase", 1, 0.05),
+        ("purchase", None, 1, 1.0),
+    ]
     assert_rows(event_transitions(frame(either_spark, events)), expected)
 
 

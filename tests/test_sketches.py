@@ -1,5 +1,6 @@
 """Estimates against exact answers."""
 
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -50,7 +51,9 @@ def test_order_value_quantiles(spark, data_dir):
 
 
 def assert_heavy_products(rows, counts):
-    totals = {stage: sum(n for (other, _), n in counts.items() if other == stage) for stage in {key[0] for key in counts}}
+    totals = Counter()
+    for (stage, _), count in counts.items():
+        totals[stage] += count
     listed = {(row.stage, row.product_id) for row in rows}
     assert len(listed) == len(rows)
     assert listed >= {key for key, count in counts.items() if count >= 0.002 * totals[key[0]]}

@@ -74,7 +74,7 @@ def test_range_summaries_agree_with_checking_every_pair(either_spark, minutes):
 
 def test_ranges_of_a_hot_key_are_summarized_without_forming_their_billions_of_pairs(spark):
     seconds = 150_000
-    ticks = spark.range(seconds).select(F.lit(1).alias("key"), (moment(at()) + F.lit(SECOND) * F.col("id")).alias("time"))
+    ticks = spark.range(seconds).select(F.lit(1), moment(at()) + F.lit(SECOND) * F.col("id")).toDF("key", "time")
     time = F.col("time")
     summary = summarize_ranges(ticks, ticks, keys=["key"], start=time, length=DAY, time=time, measures={"n": tally()})
     assert summary.agg(F.sum("n")).first()[0] == sum(min(86_401, seconds - start) for start in range(seconds))

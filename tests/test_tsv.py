@@ -71,7 +71,8 @@ def test_times(spark, tmp_path):
 def test_files_on_disk_can_be_checked_and_explored(spark, tmp_path):
     path = write_lines(tmp_path / "catalog.csv", "product_id\tprice", "1\t2.5", "x\t3", "4")
     files = tsv.open_files(spark, path)
-    assert_rows(tsv.rejected_lines(files, CATALOG).select("reason", "line_text"), [("bad_number", "x\t3"), ("field_count", "4")])
+    rejected = tsv.rejected_lines(files, CATALOG).select("reason", "line_text")
+    assert_rows(rejected, [("bad_number", "x\t3"), ("field_count", "4")])
     assert_rows(tsv.infer_types(files).drop("file_name"), [(1, "product_id", "string"), (2, "price", "double")])
     assert tsv.explore_tsv(spark, path).dtypes == [("product_id", "string"), ("price", "double")]
 
