@@ -108,15 +108,10 @@ def duration_seconds() -> Column:
 
 def session_summary(events: DataFrame, timeout: timedelta = TIMEOUT) -> DataFrame:
     """One row per session with its times, entry referrer and device, stage counts and distinct products."""
-    measures = _span_measures({"entry": entry_event("referrer", "device"), **stage_counts()})
-    sessions = (
-        sessionize(identified(events), timeout)
-        .groupBy(*SESSION_KEY, "product_id")
-        .agg(*aggregated(measures))
-        .groupBy(*SESSION_KEY)
-        .agg(*merged(measures), F.count("product_id").alias("products"))
-    )
-    return sessions.select(
+    sessions = session_table(events, timeout, {"entry": entry_event("referrer", "device"), **stage_counts()})
+    numbered = sessionize(identified(events), timeout)
+    products = numbered.groupBy(*SESSION_KEY).agg(F.count_distinct("product_id").alias("products"))
+    return sessions.join(products, list(SESSION_KEY)).select(
         *SESSION_KEY,
         "session_start",
         "session_end",

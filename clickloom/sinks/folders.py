@@ -24,6 +24,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
     file_system, location = locate(spark, folder)
@@ -32,11 +37,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    file_system, location = locate(spark, folder)
-    file_system.mkdirs(location)
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file, replacing what it held."""
     file_system, location = locate(spark, path)

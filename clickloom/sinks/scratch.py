@@ -1,8 +1,8 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
-Everything lies under ``<spark.checkpoint.dir>/clickloom-<application id>``. Results are read lazily from there,
-so the folder must stay until the application has ended; it can be removed at any time after that. Jobs that
-store their results elsewhere use ``scratch_scope`` to clear up as they go.
+Each application makes a folder of its own inside ``spark.checkpoint.dir``. Results are read lazily from there, so
+it is kept until the application ends. Jobs that store their results elsewhere use ``scratch_scope`` to clear up
+as they go.
 """
 
 import tempfile
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.sinks.folders import join_path, locate
 
+_RUN_ID = uuid.uuid4().hex[:12]
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
 
 
@@ -29,10 +30,18 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _own_folder(spark: SparkSession) -> str:
+    folder = join_path(_shared_folder(spark), f"clickloom-{spark.sparkContext.applicationId}-{_RUN_ID}")
+    file_system, location = locate(spark, folder)
+    if not file_system.exists(location):
+        file_system.mkdirs(location)
+        file_system.deleteOnExit(location)
+    return folder
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    application = f"clickloom-{spark.sparkContext.applicationId}"
-    folder = join_path(_shared_folder(spark), application, f"{label}-{uuid.uuid4().hex}")
+    folder = join_path(_own_folder(spark), f"{label}-{uuid.uuid4().hex}")
     if (scope := _scoped_folders.get()) is not None:
         scope.append(folder)
     return folder

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.parsing import is_decimal, parse_integer, parse_number, parse_time
+from clickloom.sinks.folders import is_file
 from clickloom.sinks.scratch import materialize
 from clickloom.sources.layouts import CATALOG, EVENTS, INTEGER, NUMBER, ORDERS, TEXT, TIME, Layout
 
@@ -53,21 +54,29 @@ def scanned_lines(text: DataFrame) -> DataFrame:
     )
 
 
+def _with_headers(scanned: DataFrame, headers: DataFrame) -> RawFiles:
+    """Scanned lines have no numbers, so a line that repeats its file's header counts as a header too."""
+    return RawFiles(scanned.drop("in_first_block"), headers, F.col("line_text") == F.col("header_text"))
+
+
 def find_headers(scanned: DataFrame) -> RawFiles:
-    """Take each file's first line as its header. A large file is still read by many tasks."""
+    """Take each file's first line as its header, in one pass over the text that parses nothing."""
     headers = (
         scanned.where("in_first_block")
         .withColumn("position", F.monotonically_increasing_id())
         .groupBy("file_name")
         .agg(F.min_by("line_text", "position").alias("header_text"))
     )
-    is_header = F.col("line_text") == F.col("header_text")
-    return RawFiles(scanned.drop("in_first_block"), materialize(headers, "headers"), is_header)
+    return _with_headers(scanned, materialize(headers, "headers"))
 
 
 def open_files(spark: SparkSession, path: str) -> RawFiles:
-    """A file, or all files under a folder or glob. Compressed files are recognised by their suffix."""
-    return find_headers(scanned_lines(spark.read.text(str(path), recursiveFileLookup=True)))
+    """A file, or all files under a folder or glob. A large file is read by many tasks unless it is compressed."""
+    scanned = scanned_lines(spark.read.text(str(path), recursiveFileLookup=True))
+    if not is_file(spark, str(path)):
+        return find_headers(scanned)
+    first_line = scanned.where("in_first_block").select("file_name", F.col("line_text").alias("header_text")).limit(1)
+    return _with_headers(scanned, spark.createDataFrame(first_line.toArrow()))
 
 
 def parse_lines(files: RawFiles, layout: Layout) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Live figures that are running aggregates. Spark holds the totals and hands over those that a micro-batch changed."""
+"""Live figures that are running aggregates."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,16 +7,14 @@ from clickloom.functions.clock import HOUR, floor_time, month_number
 from clickloom.operators.kpis import KPI_COLUMNS, kpi_ratios, kpi_totals, ledger
 from clickloom.operators.products import sales, sales_rank
 from clickloom.sinks.partitioned import MergeTable
-from clickloom.streaming.job import StreamJob
+from clickloom.streaming.job import AggregatingJob
 
 
-class HourlyKpis(StreamJob):
+class HourlyKpis(AggregatingJob):
     """Keep the five KPIs per clock hour in ``kpis``. Rows without a time are ignored."""
 
-    output_mode = "update"
-
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location)
+    def __init__(self, spark: SparkSession, location: str, state_partitions: int = 4):
+        super().__init__(spark, location, state_partitions)
         self.kpis = MergeTable(spark, self.path("kpis"), f"hour_start timestamp_ntz, {KPI_COLUMNS}, month int", "month")
 
     def transform(self, events: DataFrame, orders: DataFrame) -> DataFrame:
@@ -38,18 +36,22 @@ class HourlyKpis(StreamJob):
         return self.kpis.read().drop("month")
 
 
-class TrendingProducts(StreamJob):
+class TrendingProducts(AggregatingJob):
     """Keep the best-selling products of every sliding window in ``ranking``.
 
     Counts only grow, so a window's new leaders are among its old leaders and the products whose count changed.
     """
 
-    output_mode = "update"
-
     def __init__(
-        self, spark: SparkSession, location: str, places: int = 10, window: str = "24 hours", slide: str = "6 hours"
+        self,
+        spark: SparkSession,
+        location: str,
+        places: int = 10,
+        window: str = "24 hours",
+        slide: str = "6 hours",
+        state_partitions: int | None = None,
     ):
-        super().__init__(spark, location)
+        super().__init__(spark, location, state_partitions)
         self.places = places
         self._window = F.window("event_ts", window, slide)
         columns = "window_start timestamp_ntz, sales_rank int, product_id bigint, sold_count bigint, month int"

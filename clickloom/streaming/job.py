@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from clickloom.session import temporary_setting
 from clickloom.sinks.folders import join_path
 from clickloom.sinks.scratch import new_folder, scratch_scope
 from clickloom.sources.deliveries import BATCHES, split_deliveries
@@ -40,11 +41,6 @@ class StreamJob(ABC):
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):
-            if self.output_mode == "update":
-                # State is committed only if the whole batch is computed, even when the tables already have it.
-                folder = new_folder(self.spark, "updates")
-                batch.write.parquet(folder)
-                batch = self.spark.read.schema(batch.schema).parquet(folder)
             self.store(batch, batch_id)
 
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -67,3 +63,29 @@ class StreamJob(ABC):
                     streams.append(self.spark.readStream.schema(table.schema).parquet(landing))
                 self.start(*streams).awaitTermination()
         return self.read()
+
+
+class AggregatingJob(StreamJob):
+    """A job whose ``transform`` aggregates. Spark holds the totals, and ``store`` gets those that changed.
+
+    Every partition of the state writes a checkpoint in every micro-batch and none is ever merged with another, so
+    the session's number of shuffle partitions is usually far too many. By default there is one per core. The
+    number is fixed when the job first starts.
+    """
+
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, location: str, state_partitions: int | None = None):
+        super().__init__(spark, location)
+        self.state_partitions = state_partitions or spark.sparkContext.defaultParallelism
+
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # State is committed only if the whole batch is computed, even when the tables already have it.
+        with scratch_scope(self.spark):
+            folder = new_folder(self.spark, "updates")
+            batch.write.parquet(folder)
+            self.store(self.spark.read.schema(batch.schema).parquet(folder), batch_id)
+
+    def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
+        with temporary_setting(self.spark, "spark.sql.shuffle.partitions", str(self.state_partitions)):
+            return super().start(*streams, interval=interval)

@@ -139,3 +139,20 @@ def test_a_job_can_keep_running(spark, tmp_path):
     finally:
         query.stop()
     assert_rows(job.read().select("events"), [(2,)])
+
+
+def test_micro_batches_keep_adaptive_execution_for_hot_keys(spark, tmp_path):
+    settings = []
+
+    class Observed(HourlyFunnel):
+        def store(self, batch, batch_id):
+            settings.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+    deliver(Observed(spark, tmp_path, frame(spark, [Listing()])), frame(spark, [Event()]))
+    assert settings == ["true"]
+
+
+def test_state_has_its_own_number_of_partitions(spark, tmp_path):
+    deliver(TrendingProducts(spark, tmp_path, state_partitions=2), frame(spark, [Event(event_type="purchase")]))
+    assert {path.name for path in (tmp_path / "checkpoint" / "state" / "0").glob("[0-9]*")} == {"0", "1"}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
