@@ -121,3 +121,28 @@ def customer_rfm(orders: DataFrame, bands: int = 5) -> DataFrame:
             for score, metric in scores.items()
         ],
     )
+
+
+def repeat_order_curve(orders: DataFrame) -> DataFrame:
+    """The share of customers who have ordered on a second day within so many ``days`` of their first order.
+
+    Recent customers have had less time to return, so a plain share would be too low. This is the Kaplan-Meier
+    estimate, in which a customer is ``at_risk`` until they return or the orders end.
+    """
+    by_day = Window.partitionBy("user_id").orderBy("day")
+    days = orders.select("user_id", F.to_date("order_ts").alias("day")).dropna()
+    until = F.coalesce("next_day", days.agg(F.max("day")).scalar())
+    waits = (
+        days.distinct()
+        .withColumns({"next_day": F.lead("day").over(by_day), "is_first": F.lag("day").over(by_day).isNull()})
+        .where("is_first")
+        .withColumn("days", F.datediff(until, "day"))
+        .groupBy("days")
+        .agg(F.count("*").alias("customers"), F.count("next_day").alias("returned"))
+    )
+    still_away = F.product(1 - F.col("returned") / F.col("at_risk")).over(Window.orderBy("days"))
+    return (
+        waits.withColumn("at_risk", F.sum("customers").over(Window.orderBy(F.desc("days"))))
+        .where(F.col("returned") > 0)
+        .select("days", "at_risk", "returned", (1 - still_away).alias("returned_share"))
+    )

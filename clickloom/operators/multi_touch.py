@@ -3,6 +3,7 @@
 Everything here starts from one row per order and referrer, never from one per order and touch.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -14,6 +15,8 @@ from clickloom.functions.money import money_total
 from clickloom.operators.attribution import CHECKOUT, LOOKBACK, checkouts, is_touch, summarize_lookback
 from clickloom.operators.paths import SEPARATOR
 
+RULES = ("first_touch", "last_touch", "linear", "decay", "position")
+
 # A weight of 2 to the power of more half-lives than this would come close to overflowing a double.
 _MAX_HALF_LIVES = 500
 
@@ -22,18 +25,20 @@ def _per_referrer(touches: DataFrame, orders: DataFrame, lookback: timedelta, me
     return summarize_lookback(checkouts(orders), touches.where(is_touch()), lookback, measures, by=["referrer"])
 
 
-def multi_touch(
+def revenue_by_rule(
     events: DataFrame,
     orders: DataFrame,
+    rules: Sequence[str] = RULES,
     lookback: timedelta = LOOKBACK,
     half_life: timedelta = timedelta(hours=6),
     end_share: float = 0.4,
 ) -> DataFrame:
-    """Each referrer's revenue when every order is shared among its touches, under three rules.
+    """Each referrer's ``touches``, and its ``<rule>_revenue`` when every order row is shared among its touches.
 
-    ``linear`` shares equally. ``decay`` halves a touch's weight with every ``half_life`` of age. ``position``
-    gives ``end_share`` each to the first and the last touch and shares the rest among those between them; one
-    or two touches share equally.
+    ``first_touch`` and ``last_touch`` give everything to one end. ``linear`` shares equally. ``decay`` halves a
+    touch's weight with every ``half_life`` of age. ``position`` gives ``end_share`` to each end and shares the
+    rest among the touches between them; one or two touches share equally. Touches are ordered by time, then by
+    referrer with null first.
     """
     if lookback / half_life > _MAX_HALF_LIVES:
         raise ValueError(f"the lookback may span at most {_MAX_HALF_LIVES} half-lives")
@@ -58,19 +63,20 @@ def multi_touch(
     shares = _per_referrer(events, orders, lookback, measures).withColumns(
         {
             "all_touches": F.sum("touches").over(order),
-            "ends": (first == F.min(first).over(order)).cast("int") + (last == F.max(last).over(order)).cast("int"),
+            "first_touch": (first == F.min(first).over(order)).cast("int"),
+            "last_touch": (last == F.max(last).over(order)).cast("int"),
             "decay": decayed / F.sum(decayed).over(order),
         }
     )
 
-    touches, all_touches, ends = F.col("touches"), F.col("all_touches"), F.col("ends")
+    touches, all_touches, ends = F.col("touches"), F.col("all_touches"), F.col("first_touch") + F.col("last_touch")
     linear = touches / all_touches
     middle = F.try_divide(touches - ends, all_touches - 2)
     position = F.when(all_touches <= 2, linear).otherwise(end_share * ends + (1 - 2 * end_share) * middle)
-    rules = {"linear": linear, "decay": F.col("decay"), "position": position}
+    shares = shares.withColumns({"linear": linear, "position": position})
     return shares.groupBy("referrer").agg(
         F.sum(touches * F.col("orders")).alias("touches"),
-        *[F.sum(share * F.col("revenue")).alias(f"{rule}_revenue") for rule, share in rules.items()],
+        *[F.sum(F.col(rule) * F.col("revenue")).alias(f"{rule}_revenue") for rule in rules],
     )
 
 

@@ -1,12 +1,21 @@
 """Best sellers. Orders name no product, so the sales are the purchase events, one row per piece."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.clock import week_start
+from clickloom.functions.measures import total
 from clickloom.functions.stages import PURCHASE, is_type
+from clickloom.operators.attribution import checkouts
 from clickloom.operators.funnel import product_categories
+from clickloom.operators.ranges import summarize_nearby
 from clickloom.operators.skew import join_groups
+from clickloom.sinks.scratch import materialize
+
+# How far apart the tracker and the order system may time the same checkout.
+CHECKOUT_LAG = timedelta(minutes=5)
 
 
 def sales(events: DataFrame) -> DataFrame:
@@ -65,3 +74,31 @@ def weekly_category_leaders(events: DataFrame, catalog: DataFrame, places: int =
     return join_groups(leaders, totals, group).select(
         *group, "sales_rank", "product_id", "sold_count", share, "previous_count"
     )
+
+
+def product_revenue(
+    events: DataFrame, orders: DataFrame, catalog: DataFrame, tolerance: timedelta = CHECKOUT_LAG
+) -> DataFrame:
+    """Per product, the pieces sold, those that an order accounts for (``booked_count``), and their booked revenue.
+
+    Each order row's amount is shared among its user's sales within ``tolerance`` of it, in proportion to their
+    highest list price; a product without a positive price weighs 1. So discounts and refunds reach the products.
+    """
+    prices = catalog.where(F.col("price") > 0).groupBy("product_id").agg(F.max("price").alias("price"))
+    pieces = sales(events).groupBy("user_id", F.col("event_ts").alias("time"), "product_id").count()
+    weight = F.col("count") * F.coalesce("price", F.lit(1.0))
+    pieces = materialize(join_groups(pieces, prices, ["product_id"], "left").withColumn("weight", weight), "pieces")
+
+    booked = checkouts(orders).withColumnRenamed("order_ts", "time")
+    booked = summarize_nearby(booked, pieces, tolerance, {"basket_weight": total(F.col("weight"))})
+    rate = {"revenue_per_weight": total(F.col("revenue") / F.col("basket_weight"))}
+    return (
+        summarize_nearby(pieces, booked, tolerance, rate)
+        .groupBy("product_id")
+        .agg(
+            F.sum("count").alias("sold_count"),
+            F.sum(F.when(F.col("revenue_per_weight").isNotNull(), F.col("count"))).alias("booked_count"),
+            F.sum(F.col("weight") * F.col("revenue_per_weight")).alias("revenue"),
+        )
+        .fillna(0)
+    )

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.clock import MINUTE, slot_number
@@ -12,8 +12,10 @@ from clickloom.functions.measures import greatest
 from clickloom.functions.money import money_total
 from clickloom.functions.stages import PURCHASE, is_type
 from clickloom.operators.attribution import checkouts
+from clickloom.operators.kpis import ledger
 from clickloom.operators.overlaps import peak_overlap
-from clickloom.operators.ranges import summarize_ranges
+from clickloom.operators.products import CHECKOUT_LAG
+from clickloom.operators.ranges import summarize_nearby
 from clickloom.operators.sessions import identified
 from clickloom.sinks.scratch import materialize
 
@@ -86,7 +88,7 @@ def input_quality_report(events: DataFrame, orders: DataFrame, catalog: DataFram
     )
 
 
-def reconcile_purchases(events: DataFrame, orders: DataFrame, tolerance: timedelta = 5 * MINUTE) -> DataFrame:
+def reconcile_purchases(events: DataFrame, orders: DataFrame, tolerance: timedelta = CHECKOUT_LAG) -> DataFrame:
     """Per day, the orders without a tracked purchase and the purchases without a booked order.
 
     The two match if they have the same user and lie at most ``tolerance`` apart. Rows without a time are left out.
@@ -100,16 +102,7 @@ def reconcile_purchases(events: DataFrame, orders: DataFrame, tolerance: timedel
     tracked = materialize(tracked, "purchases")
 
     def with_match(rows: DataFrame, others: DataFrame) -> DataFrame:
-        return summarize_ranges(
-            rows,
-            others,
-            keys=["user_id"],
-            start=F.col("time") - F.lit(tolerance),
-            length=2 * tolerance,
-            time=F.col("time"),
-            measures={"matched": greatest(F.lit(True))},
-            keep_empty=True,
-        )
+        return summarize_nearby(rows, others, tolerance, {"matched": greatest(F.lit(True))})
 
     def unmatched(column: str) -> Column:
         return F.when(F.col("matched").isNull(), F.col(column))
@@ -155,3 +148,27 @@ def robot_users(events: DataFrame, per_minute: int = 30, per_day: int = 300) ->
         .where(busy_day | (F.col("peak_minute_events") >= per_minute))
         .select("user_id", "events", "peak_day_events", "peak_minute_events", share.alias("event_share"))
     )
+
+
+def clean_events(events: DataFrame) -> DataFrame:
+    """The events without those of ``robot_users``, and with tracker retries counted once. Drops ``load_date``."""
+    robots = materialize(robot_users(events).select("user_id"), "robots")
+    return events.join(robots, "user_id", "anti").drop("load_date").distinct()
+
+
+def delivery_lag_profile(events: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per source and ``lag_days`` from a row's own day to its delivery: the rows, and the share delivered by then.
+
+    This says how long to wait before a day's figures can be trusted. Rows without a time are left out.
+    """
+    lags = (
+        ledger(events, orders, "load_date")
+        .where(F.col("time").isNotNull())
+        .groupBy(
+            F.when(F.col("is_order"), "orders").otherwise("events").alias("source"),
+            F.datediff("load_date", F.to_date("time")).alias("lag_days"),
+        )
+        .agg(F.count("*").alias("delivered_rows"))
+    )
+    source, rows = Window.partitionBy("source"), F.sum("delivered_rows")
+    return lags.withColumn("complete_share", rows.over(source.orderBy("lag_days")) / rows.over(source))

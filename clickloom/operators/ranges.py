@@ -111,3 +111,17 @@ def summarize_ranges(
     if keep_empty:
         parts = parts.unionByName(ranges, allowMissingColumns=True)
     return parts.groupBy(*grain).agg(*merged(measures))
+
+
+def summarize_nearby(rows: DataFrame, others: DataFrame, tolerance: timedelta, measures: Measures) -> DataFrame:
+    """Add to distinct rows the measures of the others with their ``user_id`` and a ``time`` within ``tolerance``."""
+    return summarize_ranges(
+        rows,
+        others,
+        keys=["user_id"],
+        start=F.col("time") - F.lit(tolerance),
+        length=2 * tolerance,
+        time=F.col("time"),
+        measures=measures,
+        keep_empty=True,
+    )

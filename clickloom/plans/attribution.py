@@ -113,12 +113,12 @@ FROM changes GROUP BY load_date
 """
 
 
-def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue per referrer when each order is shared among its touches by linear, decay and position rules."""
-    return multi_touch.multi_touch(*_inputs(spark, data_dir))
+def attribution_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each referrer's revenue under five attribution rules side by side, to see how much the choice matters."""
+    return multi_touch.revenue_by_rule(*_inputs(spark, data_dir))
 
 
-MULTI_TOUCH_ATTRIBUTION_SQL = f"""
+ATTRIBUTION_RULE_COMPARISON_SQL = f"""
 WITH {touches()},
 shares AS (
     SELECT referrer, coalesce(total_amount, 0) AS amount, count(*) OVER (PARTITION BY order_row) AS n,
@@ -126,7 +126,8 @@ shares AS (
            pow(0.5, epoch(order_ts - event_ts) / 21600) AS weight, sum(weight) OVER (PARTITION BY order_row) AS weights
     FROM touches
 )
-SELECT referrer, count(*) AS touches, sum(amount / n) AS linear_revenue,
+SELECT referrer, count(*) AS touches, sum(if(place = 1, amount, 0)) AS first_touch_revenue,
+       sum(if(place = n, amount, 0)) AS last_touch_revenue, sum(amount / n) AS linear_revenue,
        sum(amount * weight / weights) AS decay_revenue,
        sum(amount * CASE WHEN n <= 2 THEN 1 / n WHEN place IN (1, n) THEN 0.4 ELSE 0.2 / (n - 2) END)
            AS position_revenue
@@ -134,6 +135,16 @@ FROM shares GROUP BY referrer
 """
 
 
+def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per referrer when each order is shared among its touches by linear, decay and position rules."""
+    return multi_touch.revenue_by_rule(*_inputs(spark, data_dir), rules=("linear", "decay", "position"))
+
+
+MULTI_TOUCH_ATTRIBUTION_SQL = f"""
+SELECT * EXCLUDE (first_touch_revenue, last_touch_revenue) FROM ({ATTRIBUTION_RULE_COMPARISON_SQL})
+"""
+
+
 def assisted_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that each referrer closes and assists, and how often its buyers switch devices."""
     return multi_touch.assisted_conversions(*_inputs(spark, data_dir))

@@ -1,7 +1,7 @@
 """Backfills of the incrementally maintained tables.
 
 Each feeds the stored deliveries, oldest first, into a table at ``location``, by default a new scratch folder, and
-returns that table.
+returns that table. Run again on the same location, it adds only the deliveries that the table still lacks.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +21,10 @@ from clickloom.sources.tables import read_catalog, read_events, read_orders
 def orders_upsert(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The current version of every order, after merging each delivery of new, repeated and corrected orders."""
     orders = read_orders(spark, data_dir)
-    table = OrderTable(spark, location or new_folder(spark, "orders"))
-    for delivery in split_deliveries(orders):
-        table.apply(delivery.batch_id, delivery.rows_of(orders))
-    return table.read()
+    current = OrderTable(spark, location or new_folder(spark, "orders"))
+    for delivery in split_deliveries(orders, done=current.table.applied_batches()):
+        current.apply(delivery.batch_id, delivery.rows_of(orders))
+    return current.read()
 
 
 ORDERS_UPSERT_SQL = """
@@ -38,10 +38,10 @@ QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY
 def funnel_incremental(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The daily funnel, built up delivery by delivery without recomputing history."""
     events, catalog = read_events(spark, data_dir), read_catalog(spark, data_dir)
-    table = FunnelTable(spark, location or new_folder(spark, "funnel"))
-    for delivery in split_deliveries(events):
-        table.apply(delivery.batch_id, delivery.rows_of(events), catalog)
-    return table.read()
+    funnel = FunnelTable(spark, location or new_folder(spark, "funnel"))
+    for delivery in split_deliveries(events, done=funnel.table.applied_batches()):
+        funnel.apply(delivery.batch_id, delivery.rows_of(events), catalog)
+    return funnel.read()
 
 
 FUNNEL_INCREMENTAL_SQL = DAILY_FUNNEL_SQL
@@ -50,10 +50,10 @@ FUNNEL_INCREMENTAL_SQL = DAILY_FUNNEL_SQL
 def sessions_incremental(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The session table, built up delivery by delivery, with sessions merged where late events close a gap."""
     events = read_events(spark, data_dir)
-    table = SessionTable(spark, location or new_folder(spark, "sessions"))
-    for delivery in split_deliveries(events):
-        table.apply(delivery.batch_id, delivery.rows_of(events))
-    return table.read_numbered().select(*SESSION_KEY, "session_start", "session_end", "events")
+    sessions = SessionTable(spark, location or new_folder(spark, "sessions"))
+    for delivery in split_deliveries(events, done=sessions.table.applied_batches()):
+        sessions.apply(delivery.batch_id, delivery.rows_of(events))
+    return sessions.read_numbered().select(*SESSION_KEY, "session_start", "session_end", "events")
 
 
 SESSIONS_INCREMENTAL_SQL = f"""

@@ -151,3 +151,27 @@ SELECT *, {_score_sql("recency_days DESC")} AS r_score, {_score_sql("frequency")
        {_score_sql("spent_cents")} AS m_score
 FROM customers
 """
+
+
+def repeat_order_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon first-time customers order again, allowing for those who have not had the time yet."""
+    return customers.repeat_order_curve(read_orders(spark, data_dir))
+
+
+REPEAT_ORDER_CURVE_SQL = """
+WITH customers AS (
+    SELECT list_sort(list(DISTINCT CAST(order_ts AS DATE))) AS order_days
+    FROM shop_orders WHERE user_id IS NOT NULL AND order_ts IS NOT NULL GROUP BY user_id
+),
+waits AS (
+    SELECT len(order_days) > 1 AS came_back,
+           coalesce(order_days[2], max(order_days[-1]) OVER ()) - order_days[1] AS wait
+    FROM customers
+),
+steps AS (
+    SELECT days, count(*) AS at_risk, count(*) FILTER (came_back AND wait = days) AS returned
+    FROM (SELECT DISTINCT CAST(wait AS INTEGER) AS days FROM waits WHERE came_back) JOIN waits ON wait >= days
+    GROUP BY days
+)
+SELECT *, 1 - product(1 - returned / at_risk) OVER (ORDER BY days) AS returned_share FROM steps
+"""

@@ -67,6 +67,30 @@ WINDOW category_week AS (PARTITION BY w.week_start, category)
 QUALIFY sales_rank <= 3
 """
 
+
+def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Booked order revenue per product, shared out over the purchase events around each order."""
+    events, orders, catalog = read_events(spark, data_dir), read_orders(spark, data_dir), read_catalog(spark, data_dir)
+    return products.product_revenue(events, orders, catalog)
+
+
+PRODUCT_REVENUE_SQL = """
+WITH pieces AS MATERIALIZED (
+    SELECT row_number() OVER () AS piece, user_id, event_ts, product_id,
+           coalesce((SELECT max(price) FROM shop_catalog c WHERE c.product_id = e.product_id AND price > 0), 1)
+               AS weight
+    FROM shop_events e WHERE event_type = 'purchase' AND product_id IS NOT NULL
+),
+shares AS (
+    SELECT piece, total_amount * (weight / sum(weight) OVER (PARTITION BY order_row)) AS share
+    FROM (SELECT row_number() OVER () AS order_row, * FROM shop_orders) JOIN pieces USING (user_id)
+    WHERE event_ts BETWEEN order_ts - INTERVAL 5 MINUTE AND order_ts + INTERVAL 5 MINUTE
+)
+SELECT product_id, count(DISTINCT p.piece) AS sold_count, count(DISTINCT s.piece) AS booked_count,
+       coalesce(sum(share), 0) AS revenue
+FROM pieces p LEFT JOIN shares s USING (piece) GROUP BY product_id
+"""
+
 _BASKET_ITEMS = f"""{session_events()},
 items AS (
     SELECT DISTINCT user_id, sid, product_id FROM session_events

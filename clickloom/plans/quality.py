@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.operators import identity, quality
-from clickloom.plans.shared_sql import EVENT_COLUMNS
+from clickloom.operators import funnel, identity, quality
+from clickloom.plans.funnels import DAILY_FUNNEL_SQL
+from clickloom.plans.shared_sql import EVENT_COLUMNS, LEDGER
 from clickloom.sources.tables import read_catalog, read_events, read_orders
 
 
@@ -82,6 +83,34 @@ FROM counted GROUP BY user_id HAVING peak_minute_events >= 30 OR peak_day_events
 """
 
 
+def clean_daily_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily funnel without robots, tracker retries and the double counts from repeated listings."""
+    listings = funnel.product_categories(read_catalog(spark, data_dir))
+    return funnel.daily_funnel(quality.clean_events(read_events(spark, data_dir)), listings)
+
+
+CLEAN_DAILY_FUNNEL_SQL = f"""
+WITH kept AS (SELECT DISTINCT {EVENT_COLUMNS} FROM shop_events ANTI JOIN ({ROBOT_USERS_SQL}) USING (user_id)),
+     listings AS (SELECT DISTINCT product_id, category FROM shop_catalog)
+SELECT * FROM (WITH shop_events AS (FROM kept), shop_catalog AS (FROM listings) FROM ({DAILY_FUNNEL_SQL}))
+"""
+
+
+def delivery_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete a day's events and orders are after each day of waiting."""
+    return quality.delivery_lag_profile(read_events(spark, data_dir), read_orders(spark, data_dir))
+
+
+DELIVERY_LAG_PROFILE_SQL = f"""
+WITH {LEDGER}
+SELECT DISTINCT CASE WHEN is_order THEN 'orders' ELSE 'events' END AS source,
+       CAST(load_date - CAST(ts AS DATE) AS INTEGER) AS lag_days,
+       count(*) OVER (PARTITION BY is_order, lag_days) AS delivered_rows,
+       cume_dist() OVER (PARTITION BY is_order ORDER BY lag_days) AS complete_share
+FROM ledger WHERE ts IS NOT NULL
+"""
+
+
 def anonymous_event_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event, with logged-out ones assigned to the account seen under the same tracker session."""
     return identity.backfill_anonymous(read_events(spark, data_dir).drop("load_date"))

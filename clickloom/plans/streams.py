@@ -1,6 +1,7 @@
 """Replays of stored history through the streaming jobs.
 
 Each runs a job at ``location``, by default a new scratch folder, over all deliveries and returns its final table.
+Run again on the same location, it resumes where it stopped.
 """
 
 from math import ceil
@@ -10,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from clickloom.plans.attribution import ATTRIBUTION_TOUCHES_SQL
 from clickloom.plans.files import PARSED_LINES
 from clickloom.plans.shared_sql import EVENT_COLUMNS, KPIS, LEDGER, SESSIONS, STAGE_COUNTS, STEP_RATES, scored_funnel
-from clickloom.sinks.scratch import new_folder, scratch_scope
+from clickloom.sinks.folders import exists
+from clickloom.sinks.scratch import new_folder
 from clickloom.sources.deliveries import BATCHES
 from clickloom.sources.layouts import EVENTS
 from clickloom.sources.line_archive import archived_name, restore_files
@@ -33,10 +35,9 @@ def stream_ingest_events(spark: SparkSession, data_dir: str, location: str | Non
     lines = read_line_archive(spark, data_dir, EVENTS)
     job = EventIngest(spark, location or new_folder(spark, "ingest"), archived_name)
     files_per_batch = max(1, ceil(lines.select("file_name").distinct().count() / BATCHES))
-    with scratch_scope(spark):
-        landing = new_folder(spark, "landing")
-        restore_files(lines, landing)
-        job.start(watch_files(spark, landing, files_per_batch)).awaitTermination()
+    if not exists(spark, job.path("checkpoint")):
+        restore_files(lines, job.path("landing"))
+    job.start(watch_files(spark, job.path("landing"), files_per_batch)).awaitTermination()
     return job.read()
 
 

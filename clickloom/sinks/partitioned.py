@@ -6,7 +6,7 @@ Both kinds are ordinary tables that any Parquet reader can open. Each expects on
 import json
 from collections.abc import Callable, Iterable
 from datetime import date
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,6 +87,11 @@ class MergeTable(PartitionedTable):
     def _applied_marker(self, batch_id: BatchId) -> str:
         return self._work_path("applied", quote(str(batch_id), safe=""))
 
+    def applied_batches(self) -> list[str]:
+        """The ids of the batches that have changed the table."""
+        self._finish_pending()
+        return [unquote(name) for name in list_names(self.spark, self._work_path("applied"))]
+
     def merge(self, batch_id: BatchId, delta: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``delta`` has rows for by ``combine(their stored rows, delta)``."""
 

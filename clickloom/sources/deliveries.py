@@ -1,5 +1,7 @@
 """Cut stored history back into batches in the order of delivery, to backfill incremental and streaming jobs."""
 
+from bisect import bisect
+from collections.abc import Collection
 from datetime import date
 from itertools import pairwise
 from typing import NamedTuple
@@ -27,9 +29,14 @@ class Delivery(NamedTuple):
         return table.where(F.col("load_date").between(calendar_day(self.first), calendar_day(self.last)))
 
 
-def split_deliveries(*tables: DataFrame, batches: int = BATCHES) -> list[Delivery]:
-    """Share the tables' delivery days evenly among ascending batches. Only the list of days is collected."""
+def split_deliveries(*tables: DataFrame, batches: int = BATCHES, done: Collection[str] = ()) -> list[Delivery]:
+    """Share the tables' delivery days evenly among ascending batches. Only the list of days is collected.
+
+    ``done`` holds the batch ids of an earlier run. The days that they cover are left out, so a backfill can be
+    resumed, or continued when the tables have grown.
+    """
     load_dates = stack(table.select("load_date") for table in tables)
     days = sorted(row.load_date for row in load_dates.distinct().collect())
-    cuts = sorted({len(days) * batch // batches for batch in range(batches + 1)})
+    covered = max((bisect(days, date.fromisoformat(batch_id.split("_")[-1])) for batch_id in done), default=0)
+    cuts = sorted({max(len(days) * batch // batches, covered) for batch in range(batches + 1)})
     return [Delivery(days[start], days[end - 1]) for start, end in pairwise(cuts)]

@@ -18,7 +18,7 @@ def archived_files(lines: DataFrame) -> RawFiles:
 
 
 def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = _LINES_PER_PIECE) -> None:
-    """Add the archived files to a folder as text files, to put them through a job that reads files.
+    """Write the archived files out as a folder of text files, to put them through a job that reads files.
 
     A long file is written as several pieces that each start with its header, so no task writes a whole file.
     Files whose header is missing are left out, since their first line would be taken for one.
@@ -33,7 +33,7 @@ def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = _LINES_P
         .repartition("file", "piece")
         .sortWithinPartitions("file", "piece", F.asc_nulls_first("line_no"))
         .select("file", "piece", "line_text")
-        .write.mode("append")
+        .write.mode("overwrite")
         .partitionBy("file", "piece")
         .text(folder)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.session import temporary_setting
-from clickloom.sinks.folders import join_path
+from clickloom.sinks.folders import join_path, list_names, write_text
 from clickloom.sinks.scratch import new_folder, scratch_scope
 from clickloom.sources.deliveries import BATCHES, split_deliveries
 
@@ -24,8 +24,8 @@ class StreamJob(ABC):
         self.spark = spark
         self.location = str(location)
 
-    def path(self, name: str) -> str:
-        return join_path(self.location, name)
+    def path(self, *names: str) -> str:
+        return join_path(self.location, *names)
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
@@ -50,18 +50,29 @@ class StreamJob(ABC):
         return writer.option("checkpointLocation", self.path("checkpoint")).start()
 
     def replay(self, *tables: DataFrame, batches: int = BATCHES) -> DataFrame:
-        """Stream stored tables through a new job in order of ``load_date``, and return the result.
+        """Stream stored tables through the job in order of ``load_date``, and return the result.
 
-        Each delivery is landed as files, and the job is started from its checkpoint to pick them up.
+        Each delivery is written to ``landing``, and the job is started from its checkpoint to pick it up. A replay
+        that stopped can be run again: it lands only the deliveries that are still missing.
         """
-        with scratch_scope(self.spark):
-            landings = [new_folder(self.spark, "landing") for _ in tables]
-            for delivery in split_deliveries(*tables, batches=batches):
-                streams = []
-                for table, landing in zip(tables, landings, strict=True):
-                    delivery.rows_of(table).write.parquet(landing, mode="append")
-                    streams.append(self.spark.readStream.schema(table.schema).parquet(landing))
-                self.start(*streams).awaitTermination()
+        landings = {self.path("landing", f"input{number}"): table for number, table in enumerate(tables)}
+
+        def catch_up() -> None:
+            streams = [
+                self.spark.readStream.schema(table.schema).parquet(landing, recursiveFileLookup=True)
+                for landing, table in landings.items()
+            ]
+            self.start(*streams).awaitTermination()
+
+        landed = list_names(self.spark, self.path("landing", "complete"))
+        missing = split_deliveries(*tables, batches=batches, done=landed)
+        if landed and not missing:
+            catch_up()
+        for delivery in missing:
+            for landing, table in landings.items():
+                delivery.rows_of(table).write.parquet(join_path(landing, str(delivery.first)), mode="overwrite")
+            write_text(self.spark, self.path("landing", "complete", delivery.batch_id), "")
+            catch_up()
         return self.read()
 
 

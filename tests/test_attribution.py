@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickloom.operators.attribution import last_touch
-from clickloom.operators.multi_touch import multi_touch
+from clickloom.operators.multi_touch import revenue_by_rule
 from tests.compare import assert_rows
 from tests.shops import Event, Order, at, frame
 
@@ -60,4 +60,5 @@ def test_multi_touch_rules_across_midnight(either_spark):
     events = [Event(event_ts=at(hours=hours), referrer=name) for hours, name in touches]
     orders = [Order(order_ts=at(hours=hours), total_amount=75.0) for hours in (30, 31)]
     expected = [("a", 2, 37.5, 10.0, 60.0), ("b", 4, 75.0, 60.0, 30.0), (None, 2, 37.5, 80.0, 60.0)]
-    assert_rows(multi_touch(frame(either_spark, events), frame(either_spark, orders)), expected)
+    rules = ["linear", "decay", "position"]
+    assert_rows(revenue_by_rule(frame(either_spark, events), frame(either_spark, orders), rules), expected)

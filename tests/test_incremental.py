@@ -1,5 +1,6 @@
 """Stored tables take every batch once, touch only what they must, and survive a stop at any point."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -10,11 +11,14 @@ from clickloom.incremental.funnel import FunnelTable
 from clickloom.incremental.kpi_history import KpiHistory
 from clickloom.incremental.orders import OrderTable
 from clickloom.incremental.sessions import SessionTable
+from clickloom.plans import plan_sql
+from clickloom.plans.incremental import funnel_incremental
+from clickloom.plans.streams import stream_ingest_events, stream_sessions
 from clickloom.sinks import partitioned
 from clickloom.sinks.partitioned import AppendTable, MergeTable
 from clickloom.sinks.scratch import materialize, scratch_scope
 from clickloom.sources.deliveries import split_deliveries
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql, assert_rows
 from tests.shops import Event, Listing, Order, at, day, frame
 
 COUNTS = "day date, count bigint"
@@ -137,6 +141,14 @@ def test_deliveries_cover_all_tables_in_order(spark):
     assert split_deliveries(orders) == [(day(0), day(0))]
 
 
+@pytest.mark.parametrize("plan", [funnel_incremental, stream_sessions, stream_ingest_events])
+def test_a_backfill_continues_when_the_tables_have_grown(spark, awkward, awkward_dir, tmp_path, plan):
+    earlier = replace(awkward, shop_events=[event for event in awkward.shop_events if event.load_date < day(65)])
+    plan(spark, earlier.write(tmp_path), tmp_path / "stored")
+    plan(spark, awkward_dir, tmp_path / "stored")
+    assert_matches_sql(plan(spark, awkward_dir, tmp_path / "stored"), plan_sql(plan), awkward_dir)
+
+
 def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
     def files(rows):
         return [Path(name.removeprefix("file:")) for name in rows.inputFiles()]

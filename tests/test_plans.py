@@ -15,6 +15,7 @@ SPLITTING = [
     "assisted_conversions",
     "attribution_lookback_sweep",
     "attribution_restatements",
+    "attribution_rule_comparison",
     "attribution_touches",
     "conversion_paths",
     "event_transitions",
@@ -23,6 +24,7 @@ SPLITTING = [
     "last_non_direct_attribution",
     "last_touch_attribution",
     "multi_touch_attribution",
+    "product_revenue",
     "products_bought_together",
     "purchase_order_reconciliation",
     "referrer_revenue_daily",
