@@ -1,7 +1,7 @@
 """The batch job: three tab-separated inputs in, six result tables out."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from clickloom.operators.anomalies import flag_anomalies
 from clickloom.operators.attribution import last_touch
 from clickloom.operators.funnel import daily_funnel
 from clickloom.operators.kpis import events_by_type, kpi_snapshot
-from clickloom.operators.products import preview_ranking, sales, top_products
+from clickloom.operators.products import best_first, product_sales, sales
 from clickloom.session import run_together
 from clickloom.sinks.folders import join_path
 from clickloom.sinks.results import ResultStore
@@ -37,15 +37,24 @@ CONTROL_COLUMNS = {
 def compute_results(
     events: DataFrame, orders: DataFrame, catalog: DataFrame, run_time: datetime | None = None
 ) -> dict[str, DataFrame]:
-    """The six results by name. The funnel is computed once, for itself and for the anomalies."""
-    funnel = materialize(daily_funnel(events, catalog), "funnel")
+    """The six results by name.
+
+    All passes over the inputs are made here, into scratch tables. So if one fails, no stored result has been
+    touched yet, and an export is a short copy.
+    """
+    builders = {
+        "kpi_snapshot": lambda: kpi_snapshot(events, orders, run_time),
+        "events_by_type": lambda: events_by_type(events),
+        "top_products": lambda: product_sales(sales(events), catalog),
+        "funnel": lambda: daily_funnel(events, catalog),
+        "attribution": lambda: last_touch(events, orders),
+    }
+    tables = run_together(events.sparkSession, lambda name: materialize(builders[name](), name), builders)
+    results = dict(zip(builders, tables, strict=True))
     return {
-        "kpi_snapshot": kpi_snapshot(events, orders, run_time),
-        "events_by_type": events_by_type(events),
-        "top_products": top_products(sales(events), catalog),
-        "funnel": funnel,
-        "attribution": last_touch(events, orders),
-        "anomalies": flag_anomalies(funnel),
+        **results,
+        "top_products": results["top_products"].orderBy(*best_first()),
+        "anomalies": flag_anomalies(results["funnel"]),
     }
 
 
@@ -79,14 +88,11 @@ def run_batch(
         rows = typed_rows(open_files(spark, join_path(input_folder, layout.file_name)), layout)
         return materialize(rows.drop("session_id"), layout.name)
 
-    def head(name: str) -> str:
-        stored = store.read(spark, name)
-        return preview(name, preview_ranking(stored) if name == "top_products" else stored)
-
     with scratch_scope(spark):
-        store.export(spark, compute_results(*run_together(spark, load, LAYOUTS), run_time))
-    for text in run_together(spark, head, CONTROL_COLUMNS):
-        report(text)
+        results = compute_results(*run_together(spark, load, LAYOUTS), run_time)
+        store.export(spark, results)
+        for text in run_together(spark, lambda name: preview(name, results[name]), results):
+            report(text)
     return store
 
 

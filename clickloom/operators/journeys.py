@@ -99,22 +99,24 @@ def markov_attribution(events: DataFrame, orders: DataFrame) -> DataFrame:
     # The converting journeys that arrive at a referrer and do not move on are its wins.
     flows = [moves.select("dst", "moves", "converting"), onward.select("src", F.lit(0), -F.col("converting"))]
     states = (
-        stack(flow.toDF("state", "traffic", "wins") for flow in flows)
-        .groupBy("state")
+        stack(flow.toDF("referrer", "traffic", "wins") for flow in flows)
+        .groupBy("referrer")
         .agg(F.sum("traffic").alias("traffic"), F.sum("wins").alias("wins"))
     )
-    states = materialize(states, "states")
+    states = materialize(states.withColumn("state", F.monotonically_increasing_id()), "states")
     steps = (
         onward.select("src", "dst", "moves")
-        .union(states.select("state", F.lit(None), "wins"))
-        .join(states.select(F.col("state").alias("src"), "traffic"), "src")
-        .select("src", "dst", (F.col("moves") / F.col("traffic")).alias("value"))
+        .union(states.select("referrer", F.lit(None), "wins"))
+        .join(states.select("referrer", "state", "traffic").toDF("src", "from_state", "traffic"), "src")
+        .join(states.select("referrer", "state").toDF("dst", "to_state"), "dst", "left")
+        .select("from_state", "to_state", F.col("moves") / F.col("traffic"))
+        .toDF("src", "dst", "value")
     )
 
     lost = F.col("traffic") / F.col("visits") * F.col("success")
     losses = materialize(states.join(solve_chain(states, steps), "state").withColumn("lost", lost), "losses")
     return losses.select(
-        F.col("state").alias("referrer"),
+        "referrer",
         F.try_divide("lost", losses.agg(F.sum("wins")).scalar()).alias("removal_effect"),
         F.try_divide("lost", losses.agg(F.sum("lost")).scalar()).alias("credit_share"),
     )

@@ -38,7 +38,7 @@ def _sum_of_powers(identity: DataFrame, matrix: DataFrame) -> DataFrame:
     return total
 
 
-def _dense_sum_of_powers(states: list[str], matrix: DataFrame) -> DataFrame:
+def _dense_sum_of_powers(states: list[int], matrix: DataFrame) -> DataFrame:
     """The same for a matrix among the given states, with null as a further state that leads nowhere."""
     labels = [*states, None]
     index = {label: position for position, label in enumerate(labels)}
@@ -47,16 +47,16 @@ def _dense_sum_of_powers(states: list[str], matrix: DataFrame) -> DataFrame:
         dense[index[src], index[dst]] -= value
     inverse = np.linalg.inv(dense)[:-1]
     rows, columns = np.nonzero(inverse)
-    names = pa.array(labels, pa.string())
-    cells = pa.table({"src": names.take(rows), "dst": names.take(columns), "value": inverse[rows, columns]})
+    ids = pa.array(labels, pa.int64())
+    cells = pa.table({"src": ids.take(rows), "dst": ids.take(columns), "value": inverse[rows, columns]})
     return matrix.sparkSession.createDataFrame(cells)
 
 
 def solve_chain(states: DataFrame, steps: DataFrame) -> DataFrame:
     """For a walk from each ``state``: the chance of ``success``, and the expected ``visits`` to that same state.
 
-    ``states`` has ``state`` and its ``traffic``. ``steps`` is the matrix of step chances, in which a null ``dst``
-    is success and whatever a state's chances lack from 1 is failure. Every walk must be able to end.
+    ``states`` has a whole-number ``state`` and its ``traffic``. ``steps`` is the matrix of step chances, in which
+    a null ``dst`` is success and whatever a state's chances lack from 1 is failure. Every walk must be able to end.
     """
     limit = SPARSE_STATES_ABOVE.of(states.sparkSession)
     ranked = [row.state for row in states.orderBy(F.desc("traffic"), "state").take(limit + 1)]
@@ -68,7 +68,7 @@ def solve_chain(states: DataFrame, steps: DataFrame) -> DataFrame:
     )
 
 
-def _eliminate(states: DataFrame, steps: DataFrame, hubs: list[str]) -> DataFrame:
+def _eliminate(states: DataFrame, steps: DataFrame, hubs: list[int]) -> DataFrame:
     """Terms that add up to the diagonal and the success column of the sum of powers of ``steps``."""
     from_hub, to_hub = F.col("src").isin(hubs), F.col("dst").isNull() | F.col("dst").isin(hubs)
     identity = states.select("state", "state", F.lit(1.0)).toDF("src", "dst", "value").where(~from_hub)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from clickloom.operators.sequences import with_previous_step
 from clickloom.operators.sessions import SESSION_KEY, TIMEOUT, assign_sessions, continues, identified
-from clickloom.operators.skew import join_groups
 from clickloom.settings import SPLIT_SORT_ABOVE
 from clickloom.sinks.scratch import materialize
 

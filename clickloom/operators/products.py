@@ -36,24 +36,30 @@ def sales_rank(*group: str) -> Column:
     return F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("sold_count"), "product_id"))
 
 
-def _best_first() -> list[Column | str]:
+def best_first() -> list[Column | str]:
+    """The order of the product ranking, which leaves no ties to chance."""
     return [F.desc("sold_count"), "product_id", "product_name", "category", "price"]
 
 
-def top_products(sold: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Rank products by their rows in ``sold``, best first, with one row per listing.
+def product_sales(sold: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each product's number of rows in ``sold``, once for each of its listings.
 
     ``product_name`` is the brand. A product that the catalog lacks is kept, with null attributes.
     """
     listings = catalog.select("product_id", F.col("brand").alias("product_name"), "category", "price")
     counts = sold.groupBy("product_id").agg(F.count("*").alias("sold_count"))
-    return listings.join(counts, "product_id", "right").orderBy(*_best_first())
+    return listings.join(counts, "product_id", "right")
+
+
+def top_products(sold: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``product_sales`` with the best sellers first."""
+    return product_sales(sold, catalog).orderBy(*best_first())
 
 
 def preview_ranking(ranking: DataFrame, rows: int = 20) -> DataFrame:
     """The first rows of ``top_products``, numbered from 1."""
-    leaders = ranking.orderBy(*_best_first()).limit(rows)
-    return leaders.select(F.row_number().over(Window.orderBy(*_best_first())).alias("row_no"), "*")
+    leaders = ranking.orderBy(*best_first()).limit(rows)
+    return leaders.select(F.row_number().over(Window.orderBy(*best_first())).alias("row_no"), "*")
 
 
 def weekly_category_leaders(events: DataFrame, catalog: DataFrame, places: int = 3) -> DataFrame:

@@ -33,4 +33,4 @@ SWEEP_RANGES_ABOVE = Threshold("spark.clickloom.sweepRangesAbove", 100)
 INTERSECT_BASKETS_ABOVE = Threshold("spark.clickloom.intersectBasketsAbove", 200)
 
 # States of a Markov chain that are solved as one dense matrix.
-SPARSE_STATES_ABOVE = Threshold("spark.clickloom.sparseStatesAbove", 500)
+SPARSE_STATES_ABOVE = Threshold("spark.clickloom.sparseStatesAbove", 100)

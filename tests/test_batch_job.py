@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from clickloom.cli import main
+from clickloom.jobs import batch
 from clickloom.jobs.batch import CONTROL_COLUMNS, compute_results, run_batch
 from clickloom.sinks.results import ResultStore
 from clickloom.sources.synthetic import SyntheticShop
@@ -43,6 +44,13 @@ def test_a_rerun_after_a_stop_completes_all_tables(spark, input_folder, tmp_path
     assert "2024-07-01T12:00:00Z" in reports[0] and max(len(text.splitlines()) for text in reports) == 22
 
 
+def test_a_failed_computation_leaves_the_stored_tables_alone(spark, input_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch, "last_touch", lambda events, orders: orders.selectExpr("order_id / 0 AS broken"))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        run_batch(spark, input_folder, tmp_path)
+    assert not list(tmp_path.iterdir())
+
+
 def test_the_batch_command_passes_on_format_and_options(spark, input_folder, tmp_path, capsys):
     main(["batch", input_folder, str(tmp_path), "--format=csv", "--option=header=true", "--run-time=2024-07-01T12:00"])
     assert "conversion_rate" in capsys.readouterr().out
