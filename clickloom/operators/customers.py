@@ -127,7 +127,8 @@ def repeat_order_curve(orders: DataFrame) -> DataFrame:
     """The share of customers who have ordered on a second day within so many ``days`` of their first order.
 
     Recent customers have had less time to return, so a plain share would be too low. This is the Kaplan-Meier
-    estimate, in which a customer is ``at_risk`` until they return or the orders end.
+    estimate, in which a customer is ``at_risk`` until they return or the orders end. Its running totals work on
+    one row per number of days.
     """
     by_day = Window.partitionBy("user_id").orderBy("day")
     days = orders.select("user_id", F.to_date("order_ts").alias("day")).dropna()

@@ -100,7 +100,10 @@ def daily_kpis(events: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def monthly_closes(events: DataFrame, orders: DataFrame) -> DataFrame:
-    """For each month with a delivery, the KPIs over everything delivered up to its last day, ``as_of_date``."""
+    """For each month with a delivery, the KPIs over everything delivered up to its last day, ``as_of_date``.
+
+    The running sums work on one row per month.
+    """
     month_end = F.last_day("load_date").alias("as_of_date")
     monthly = ledger(events, orders, "load_date").groupBy(month_end).agg(*kpi_totals())
     so_far = Window.orderBy("as_of_date")

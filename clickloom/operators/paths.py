@@ -72,7 +72,9 @@ def top_session_paths(events: DataFrame, limit: int = 100, timeout: timedelta =
     steps = assign_sessions(changes.select("user_id", "event_ts", "event_type"), actions, timeout)
     steps = materialize(steps, "path-steps")
     lengths = steps.groupBy(*SESSION_KEY).agg(F.sum(F.length("event_type") + len(SEPARATOR)).alias("length"))
-    long_sessions = materialize(lengths.where(F.col("length") > SPLIT_SORT_ABOVE.of(events.sparkSession)), "long-paths")
+    # A path has at most as many steps as characters, so a short one is within what a task may sort.
+    is_long = F.col("length") > SPLIT_SORT_ABOVE.of(events.sparkSession)
+    long_sessions = materialize(lengths.where(is_long), "long-paths")
 
     ranking = [F.desc("sessions"), "path"]
     leaders = _count_paths(steps.join(long_sessions, list(SESSION_KEY), "anti")).orderBy(*ranking).limit(limit)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.parsing import percent_decode
 from clickloom.operators.funnel import event_date
+from clickloom.operators.skew import join_groups
 from clickloom.sinks.partitioned import AppendTable, PartitionedTable
 from clickloom.sinks.scratch import materialize
 from clickloom.sources.layouts import EVENTS
@@ -74,7 +75,10 @@ class EventDeduplication(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         seen = self.events.read(self.events.partitions_of(batch)).where(F.col("batch_id") != str(batch_id))
-        both = seen.unionByName(batch, allowMissingColumns=True)
+        # A small batch is broadcast here, so that the stored days are only scanned and not shuffled.
+        instant = ["user_id", "event_ts"]
+        suspects = join_groups(seen, batch.select(*instant).distinct(), instant, "semi")
+        both = suspects.unionByName(batch, allowMissingColumns=True)
         events = both.groupBy(*batch.columns).agg(F.count("batch_id").alias("stored"))
         self.events.append(batch_id, events.where(F.col("stored") == 0))
 
