@@ -5,12 +5,21 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 from threading import RLock
+from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+T = TypeVar("T")
+R = TypeVar("R")
+
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -23,8 +32,6 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every column expression takes longer than building it.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _settings_lock = RLock()
@@ -33,11 +40,17 @@ _settings_lock = RLock()
 def build_session(
     app_name: str = "clickloom", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or create a session. Without ``master`` the choice is left to ``spark-submit``."""
-    conf = SparkConf().setAppName(app_name).setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
-    if master is not None:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Get or create a session. Without ``master`` the choice is left to ``spark-submit``.
+
+    The recommended settings apply only where neither ``settings`` nor the cluster's configuration has a value.
+    """
+    builder = SparkSession.builder.appName(app_name).config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder if master is None else builder.master(master)).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for key, value in RECOMMENDED_SETTINGS.items():
+        if not configured.contains(key) and key not in (settings or {}):
+            spark.conf.set(key, value)
+    return spark
 
 
 @contextmanager
@@ -52,7 +65,7 @@ def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[Non
             spark.conf.set(key, before)
 
 
-def run_together[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
+def run_together(spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run independent Spark jobs side by side, so that small ones use the cores that large ones leave idle.
 
     They keep the caller's job group and scratch scope. A failure is raised once all of them have ended.
