@@ -1,11 +1,23 @@
 """Small helpers on whole DataFrames."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames with the same column names."""
     return reduce(lambda upper, lower: upper.unionByName(lower), frames)
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to facts about their group, treating null as a key like any other.
+
+    Use this wherever a key can be hot. Adaptive execution will not split a join that shares its partitioning with
+    an aggregate or window before or after it, and the null-safe comparison keeps the join's partitioning its own.
+    """
+    aliases = {key: f"_group_{key}" for key in keys}
+    same_group = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return rows.join(groups.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())

@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.functions.frames import join_groups
 from clickloom.models.linear import fit_ridge, indicators
 from clickloom.operators.funnel import SEGMENT, product_categories
 from clickloom.operators.products import sales
-from clickloom.operators.skew import join_groups
 from clickloom.sinks.scratch import materialize
 
 _BASELINE_DAYS = 28

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.clock import moment
+from clickloom.functions.frames import join_groups
 from clickloom.functions.measures import tally
 from clickloom.functions.stages import STAGES, is_type
 from clickloom.operators.sessions import identified
@@ -80,7 +81,7 @@ def recommend_products(
     )
     seen = materialize(seen, "seen")
     users = materialize(seen.groupBy("user_id").agg(F.count("*").alias("history")), "users")
-    related = materialize(_related_products(seen.join(users, "user_id"), reach, neighbours), "related")
+    related = materialize(_related_products(join_groups(seen, users, ["user_id"]), reach, neighbours), "related")
     popular = materialize(_popular_products(seen), "popular")
 
     # Even if a user has seen only the most popular products, this many of them leave enough that are new.

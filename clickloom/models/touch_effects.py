@@ -9,12 +9,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickloom.functions.frames import join_groups
 from clickloom.functions.money import money_total
 from clickloom.functions.stages import PURCHASE, is_type
 from clickloom.models.linear import Features, LinearModel, fit_logistic, indicators, sigmoid
 from clickloom.operators.attribution import LOOKBACK, is_touch
 from clickloom.operators.sessions import SESSION_KEY, identified, sessionize
-from clickloom.operators.skew import join_groups
 from clickloom.sinks.scratch import materialize
 
 

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.clock import HOUR, elapsed, slot_number
+from clickloom.functions.frames import join_groups
 from clickloom.functions.measures import Measure, Measures, greatest, total
 from clickloom.functions.money import money_total
 from clickloom.operators.ranges import join_ranges, summarize_ranges
-from clickloom.operators.skew import join_groups, repeat_rows, split_crowded, with_preceding
+from clickloom.operators.skew import repeat_rows, split_crowded, with_preceding
 from clickloom.settings import SPLIT_SORT_ABOVE
 from clickloom.sinks.scratch import materialize
 

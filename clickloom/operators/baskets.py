@@ -12,7 +12,7 @@ from itertools import islice, permutations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.frames import stack
+from clickloom.functions.frames import join_groups, stack
 from clickloom.functions.stages import VIEW, is_type
 from clickloom.operators.graphs import pagerank
 from clickloom.operators.products import sales
@@ -22,6 +22,8 @@ from clickloom.operators.skew import Split, join_groups, split_crowded
 from clickloom.settings import INTERSECT_BASKETS_ABOVE
 from clickloom.sinks.scratch import materialize
 
+_OVERLAP_LOTS = 64
+
 
 def basket_items(events: DataFrame, timeout: timedelta = TIMEOUT) -> DataFrame:
     """One row per ``basket`` and ``product_id`` in it."""
@@ -30,9 +32,14 @@ def basket_items(events: DataFrame, timeout: timedelta = TIMEOUT) -> DataFrame:
     return bought.select(F.struct(*SESSION_KEY).alias("basket"), "product_id").distinct()
 
 
-def _combine(members: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Each ``last`` product of a group with each greater one as ``next``."""
+def _combine(members: DataFrame, group: Sequence[str], lots: int = 1) -> DataFrame:
+    """Each ``last`` product of a group with each greater one as ``next``, in ``lots`` tasks per group."""
     greater = members.select(*group, F.col("last").alias("next"))
+    if lots > 1:
+        group = [*group, "lot"]
+        tasks = max(lots, members.sparkSession.sparkContext.defaultParallelism)
+        members = members.withColumn("lot", F.pmod(F.hash("last"), F.lit(lots))).repartition(tasks, *group)
+        greater = greater.withColumn("lot", F.explode(F.sequence(F.lit(0), F.lit(lots - 1))))
     return members.join(greater, list(group)).where(F.col("last") < F.col("next"))
 
 
@@ -47,7 +54,8 @@ def _candidates(split: Split) -> DataFrame:
         return found
     large = materialize(split.crowded, "large-baskets")
     overlaps = large.join(large.withColumnRenamed("basket", "other_basket"), ["prefix", "last"])
-    shared = _combine(overlaps.where(F.col("basket") < F.col("other_basket")), ["basket", "other_basket", "prefix"])
+    overlaps = overlaps.where(F.col("basket") < F.col("other_basket"))
+    shared = _combine(overlaps, ["basket", "other_basket", "prefix"], lots=_OVERLAP_LOTS)
     wanted = stack(sets.select("prefix", "last", "next") for sets in (found, shared)).distinct()
     has_last = wanted.join(large, ["prefix", "last"])
     has_both = has_last.join(large.withColumnRenamed("last", "next"), ["basket", "prefix", "next"], "semi")

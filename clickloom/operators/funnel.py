@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.clock import week_start
+from clickloom.functions.frames import join_groups
 from clickloom.functions.measures import aggregated, merged
 from clickloom.functions.stages import STAGES, stage_counts, step_rates
 from clickloom.operators.order_statistics import band_edges, band_of
 from clickloom.operators.sessions import TIMEOUT, sessionize
-from clickloom.operators.skew import join_groups
 from clickloom.sinks.scratch import materialize
 
 SEGMENT = ("category", "device", "referrer")

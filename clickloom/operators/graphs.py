@@ -7,7 +7,7 @@ executor costs only the current step.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.operators.skew import join_groups
+from clickloom.functions.frames import join_groups
 from clickloom.sinks.scratch import materialize
 
 _STEPS_PER_CHECK = 4

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.functions.frames import join_groups
 from clickloom.operators.graphs import connected_components
-from clickloom.operators.skew import join_groups
 from clickloom.sinks.scratch import materialize
 
 

@@ -9,12 +9,11 @@ from math import comb
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.frames import stack
+from clickloom.functions.frames import join_groups, stack
 from clickloom.operators.attribution import is_touch
 from clickloom.operators.markov import solve_chain
 from clickloom.operators.sequences import with_previous_step
 from clickloom.operators.sessions import identified
-from clickloom.operators.skew import join_groups
 from clickloom.sinks.scratch import materialize
 
 

@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.functions.frames import join_groups
 from clickloom.functions.measures import total
-from clickloom.operators.skew import join_groups, with_preceding
+from clickloom.operators.skew import with_preceding
 
 _BLOCKS_PER_LOG_UNIT = 256
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.clock import WEEK, seconds_between
-from clickloom.functions.frames import stack
+from clickloom.functions.frames import join_groups, stack
 from clickloom.functions.measures import greatest, least
 from clickloom.functions.stages import ADD_TO_CART, PURCHASE, VIEW, is_type, time_of
 from clickloom.operators.funnel import product_categories
@@ -21,7 +21,6 @@ from clickloom.operators.sessions import (
     session_slot,
     session_table,
 )
-from clickloom.operators.skew import join_groups
 from clickloom.sinks.scratch import materialize
 
 

@@ -9,6 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickloom.functions.frames import join_groups
 from clickloom.operators.sequences import with_previous_step
 from clickloom.operators.sessions import SESSION_KEY, TIMEOUT, assign_sessions, continues, identified
 from clickloom.settings import SPLIT_SORT_ABOVE
@@ -77,12 +78,12 @@ def top_session_paths(events: DataFrame, limit: int = 100, timeout: timedelta =
     long_sessions = materialize(lengths.where(is_long), "long-paths")
 
     ranking = [F.desc("sessions"), "path"]
-    leaders = _count_paths(steps.join(long_sessions, list(SESSION_KEY), "anti")).orderBy(*ranking).limit(limit)
+    leaders = _count_paths(join_groups(steps, long_sessions, SESSION_KEY, "anti")).orderBy(*ranking).limit(limit)
     if not long_sessions.isEmpty():
         leaders = materialize(leaders, "leading-paths")
         needed = leaders.agg(F.when(F.count("*") == limit, F.min("sessions")).otherwise(0)).first()[0]
         shared_lengths = long_sessions.groupBy("length").count().where(F.col("count") >= needed)
-        contenders = steps.join(long_sessions.join(shared_lengths, "length", "semi"), list(SESSION_KEY), "semi")
+        contenders = join_groups(steps, long_sessions.join(shared_lengths, "length", "semi"), SESSION_KEY, "semi")
         leaders = leaders.union(_count_paths(contenders)).orderBy(*ranking).limit(limit)
 
     share = F.col("sessions") / lengths.agg(F.count("*")).scalar()

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.clock import week_start
+from clickloom.functions.frames import join_groups
 from clickloom.functions.measures import total
 from clickloom.functions.stages import PURCHASE, is_type
 from clickloom.operators.attribution import checkouts
 from clickloom.operators.funnel import product_categories
 from clickloom.operators.ranges import summarize_nearby
-from clickloom.operators.skew import join_groups
 from clickloom.sinks.scratch import materialize
 
 # How far apart the tracker and the order system may time the same checkout.

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.clock import MINUTE, slot_number
-from clickloom.functions.frames import stack
+from clickloom.functions.frames import join_groups, stack
 from clickloom.functions.measures import greatest
 from clickloom.functions.money import money_total
 from clickloom.functions.stages import PURCHASE, is_type
@@ -140,8 +140,8 @@ def robot_users(events: DataFrame, per_minute: int = 30, per_day: int = 300) ->
     busy_day = F.col("peak_day_events") >= per_day
     suspects = materialize(users.where(busy_day | (2 * F.col("clock_minute_events") >= per_minute)), "suspects")
 
-    time = F.col("event_ts")
-    peaks = peak_overlap(events.join(suspects, "user_id", "semi"), ["user_id"], time, time + F.lit(MINUTE), 15 * MINUTE)
+    time, suspect_events = F.col("event_ts"), join_groups(events, suspects, ["user_id"], "semi")
+    peaks = peak_overlap(suspect_events, ["user_id"], time, time + F.lit(MINUTE), 15 * MINUTE)
     share = F.col("events") / events.agg(F.count("*")).scalar()
     return (
         suspects.join(peaks.groupBy("user_id").agg(F.max("peak").alias("peak_minute_events")), "user_id")
@@ -153,7 +153,7 @@ def robot_users(events: DataFrame, per_minute: int = 30, per_day: int = 300) ->
 def clean_events(events: DataFrame) -> DataFrame:
     """The events without those of ``robot_users``, and with tracker retries counted once. Drops ``load_date``."""
     robots = materialize(robot_users(events).select("user_id"), "robots")
-    return events.join(robots, "user_id", "anti").drop("load_date").distinct()
+    return join_groups(events, robots, ["user_id"], "anti").drop("load_date").distinct()
 
 
 def delivery_lag_profile(events: DataFrame, orders: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.clock import elapsed, slot_number
+from clickloom.functions.frames import join_groups
 from clickloom.functions.measures import Measure, Measures, merged, row_values
 from clickloom.operators.skew import split_crowded, with_preceding
 from clickloom.settings import SWEEP_RANGES_ABOVE
@@ -51,9 +52,9 @@ def _sweep(
     halves = ranges.select(*ranges.drop("_period").columns, F.inline(F.array(tail, head)))
 
     sweep = [*keys, "_period", "_direction"]
-    reached = points.join(halves.select(*sweep).distinct(), [*keys, "_period"])
+    reached = join_groups(points.dropna(subset=list(keys)), halves.select(*sweep).distinct(), [*keys, "_period"])
     instants = materialize(reached.groupBy(*sweep, *by, "_time").agg(*merged(measures)), "swept-points")
-    halves = halves.join(instants.select(*sweep, *by).distinct(), sweep)
+    halves = join_groups(halves, instants.select(*sweep, *by).distinct(), sweep)
 
     running = {name: Measure(F.col("_point")[name], measure.combine) for name, measure in measures.items()}
     running["_has_points"] = Measure(F.col("_point").isNotNull(), F.max)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.clock import HOUR, MINUTE, SECOND, floor_time, whole_seconds
+from clickloom.functions.frames import join_groups
 from clickloom.functions.measures import tally
 from clickloom.functions.stages import PURCHASE, is_type
 from clickloom.operators.order_statistics import exact_median
@@ -21,7 +22,6 @@ from clickloom.operators.sessions import (
     session_table,
     sessionize,
 )
-from clickloom.operators.skew import join_groups
 from clickloom.sinks.scratch import materialize
 
 

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.clock import elapsed, slot_number, whole_seconds
+from clickloom.functions.frames import join_groups
 from clickloom.functions.measures import Measure, Measures, aggregated, greatest, least, merged, tally
 from clickloom.functions.stages import STAGES, stage_counts
-from clickloom.operators.skew import join_groups
 
 TIMEOUT = timedelta(minutes=30)
 SESSION_KEY = ("user_id", "derived_session_id")

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickloom.functions.frames import join_groups
 from clickloom.functions.measures import Measures, merged, row_values
 from clickloom.sinks.scratch import materialize
 
@@ -17,17 +18,6 @@ class Split(NamedTuple):
     crowded: DataFrame | None
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to facts about their group, treating null as a key like any other.
-
-    A plain join to an aggregate reuses the aggregate's partitioning, which stops adaptive execution from
-    splitting a hot key. The null-safe comparison gives both sides a shuffle of their own, so this join can be split.
-    """
-    aliases = {key: f"_group_{key}" for key in keys}
-    same_group = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(groups.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
-
-
 def split_crowded(rows: DataFrame, keys: Sequence[str], above: int) -> Split:
     """Separate the rows of keys that have more than ``above`` rows; ``crowded`` is None if there is no such key.
 

@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.functions.frames import join_groups
 from clickloom.functions.parsing import is_decimal, parse_integer, parse_number, parse_time
 from clickloom.sinks.folders import is_file
 from clickloom.sinks.scratch import materialize
@@ -133,7 +134,7 @@ def infer_types(files: RawFiles) -> DataFrame:
     """
     headers = files.headers.withColumn("names", _fields("header_text"))
     fits = (
-        files.lines.join(headers, "file_name")
+        join_groups(files.lines, headers, ["file_name"])
         .where(~files.is_header)
         .select("file_name", "names", _fields("line_text").alias("fields"))
         .select("file_name", F.posexplode(F.when(F.size("fields") == F.size("names"), F.col("fields"))))

@@ -5,9 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.functions.frames import join_groups
 from clickloom.functions.parsing import percent_decode
 from clickloom.operators.funnel import event_date
-from clickloom.operators.skew import join_groups
 from clickloom.sinks.partitioned import AppendTable, PartitionedTable
 from clickloom.sinks.scratch import materialize
 from clickloom.sources.layouts import EVENTS

@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickloom.functions.clock import SECOND, moment
+from clickloom.functions.frames import join_groups
 from clickloom.operators.attribution import last_touch
 from clickloom.operators.funnel import daily_funnel
 from clickloom.operators.identity import backfill_anonymous
 from clickloom.operators.journeys import journey_touches
+from clickloom.operators.quality import clean_events, robot_users
 from clickloom.operators.sessions import sessionize
 from clickloom.plans import available_plans
 from tests.shops import at
@@ -17,7 +19,7 @@ from tests.shops import at
 
 def executed_plan(result) -> str:
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
 @pytest.mark.parametrize(
@@ -47,28 +49,35 @@ HOT_JOINS = {
     "funnel": lambda events, orders, catalog: daily_funnel(events, catalog),
     "last touch": lambda events, orders, catalog: last_touch(events, orders),
     "journeys": lambda events, orders, catalog: journey_touches(events, orders),
+    "robots": lambda events, orders, catalog: robot_users(events),
+    "cleaning": lambda events, orders, catalog: clean_events(events),
     "backfill": lambda events, orders, catalog: backfill_anonymous(
         events.union(events.withColumn("user_id", F.lit(None)))
     ),
 }
 
 
-@pytest.mark.parametrize("name", HOT_JOINS)
-def test_spark_can_split_a_join_key_that_holds_a_third_of_the_events(spark, name):
+@pytest.fixture(scope="module")
+def scaled_down_spark(spark):
+    """A session with Spark's default handling of skew, in which a few kilobytes count as a large partition."""
     session = spark.newSession()
-    scaled_down = {
-        "spark.sql.shuffle.partitions": "64",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-    }
-    for key, value in scaled_down.items():
-        session.conf.set(key, value)
-
-    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    return session
+
+
+def hot_key():
+    return F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+
+
+@pytest.mark.parametrize("name", HOT_JOINS)
+def test_spark_can_split_a_join_key_that_holds_a_third_of_the_events(scaled_down_spark, name):
+    key = hot_key()
     time = moment(at()) + F.lit(SECOND) * (F.abs(F.hash("id")) / 2**31)
-    rows = session.range(0, 60_000, numPartitions=8)
+    rows = scaled_down_spark.range(0, 60_000, numPartitions=8)
     events = rows.select(
         key.alias("user_id"),
         time.alias("event_ts"),
@@ -79,3 +88,14 @@ def test_spark_can_split_a_join_key_that_holds_a_third_of_the_events(spark, name
     orders = rows.select("id", "id", time, F.lit(1.0)).toDF("order_id", "user_id", "order_ts", "total_amount")
     catalog = rows.select(F.col("id").alias("product_id"), F.lit("books").alias("category"))
     assert "skew=true" in executed_plan(HOT_JOINS[name](events, orders, catalog))
+
+
+def test_join_groups_can_be_split_between_two_aggregates_on_its_key(scaled_down_spark):
+    rows = scaled_down_spark.range(0, 60_000, numPartitions=8).withColumn("key", hot_key())
+    sizes = rows.groupBy("key").count()
+
+    def is_split(joined):
+        return "skew=true" in executed_plan(joined.groupBy("key", "id").sum("count"))
+
+    assert not is_split(rows.join(sizes, "key"))
+    assert is_split(join_groups(rows, sizes, ["key"]))

@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickloom.functions.clock import DAY, SECOND, moment
+from clickloom.functions.frames import join_groups
 from clickloom.functions.measures import greatest, tally, total
 from clickloom.operators.order_statistics import band_edges, band_of, exact_median
 from clickloom.operators.ranges import summarize_ranges
-from clickloom.operators.skew import join_groups, repeat_rows, split_crowded, with_preceding
+from clickloom.operators.skew import repeat_rows, split_crowded, with_preceding
 from tests.compare import assert_rows
 from tests.shops import at
 
