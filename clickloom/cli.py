@@ -10,9 +10,9 @@ from pyspark.sql import SparkSession
 
 from clickloom.jobs.batch import preview, run_batch
 from clickloom.plans import available_plans
+from clickloom.scratch import scratch_scope
 from clickloom.session import build_session
 from clickloom.sinks.results import ResultStore
-from clickloom.sinks.scratch import scratch_scope
 from clickloom.sinks.tsv import write_inputs
 from clickloom.sources.synthetic import SyntheticShop
 

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.folders import join_path
 from clickloom.functions.clock import month_start
 from clickloom.operators.customers import newest_version
-from clickloom.sinks.folders import join_path
 from clickloom.sinks.partitioned import AppendTable, BatchId, MergeTable
 
 IDS_PER_BUCKET = 10_000_000

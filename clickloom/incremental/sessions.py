@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from clickloom.functions.clock import DAY, SECOND, calendar_day, days_around
 from clickloom.functions.stages import stage_counts
 from clickloom.operators.sessions import TIMEOUT, activity_spans, identified, merge_spans, number_spans
+from clickloom.scratch import materialize
 from clickloom.sinks.partitioned import BatchId, MergeTable
-from clickloom.sinks.scratch import materialize
 
 _COLUMNS = """
     user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz,

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.folders import join_path
 from clickloom.functions.frames import stack
 from clickloom.functions.money import money_total
 from clickloom.operators.anomalies import flag_anomalies
@@ -14,10 +15,9 @@ from clickloom.operators.attribution import last_touch
 from clickloom.operators.funnel import daily_funnel
 from clickloom.operators.kpis import events_by_type, kpi_snapshot
 from clickloom.operators.products import best_first, product_sales, sales
+from clickloom.scratch import materialize, scratch_scope
 from clickloom.session import run_together
-from clickloom.sinks.folders import join_path
 from clickloom.sinks.results import ResultStore
-from clickloom.sinks.scratch import materialize, scratch_scope
 from clickloom.sources.layouts import LAYOUTS, Layout
 from clickloom.sources.tsv import open_files, typed_rows
 

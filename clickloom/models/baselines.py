@@ -9,7 +9,7 @@ from clickloom.functions.frames import join_groups
 from clickloom.models.linear import fit_ridge, indicators
 from clickloom.operators.funnel import SEGMENT, product_categories
 from clickloom.operators.products import sales
-from clickloom.sinks.scratch import materialize
+from clickloom.scratch import materialize
 
 _BASELINE_DAYS = 28
 

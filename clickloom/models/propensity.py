@@ -11,7 +11,7 @@ from clickloom.functions.stages import ADD_TO_CART, PURCHASE, is_type, time_of
 from clickloom.models.linear import fit_logistic, indicators, sigmoid
 from clickloom.operators.kpis import ledger
 from clickloom.operators.sessions import TIMEOUT, entry_event, session_table
-from clickloom.sinks.scratch import materialize
+from clickloom.scratch import materialize
 
 _ENTRY_COLUMNS = ["event_type", "referrer", "device"]
 

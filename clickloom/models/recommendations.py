@@ -17,8 +17,8 @@ from clickloom.functions.measures import tally
 from clickloom.functions.stages import STAGES, is_type
 from clickloom.operators.sessions import identified
 from clickloom.operators.skew import repeat_rows, with_preceding
+from clickloom.scratch import materialize
 from clickloom.settings import SPLIT_SORT_ABOVE
-from clickloom.sinks.scratch import materialize
 
 # Equally popular products, of which there can be very many, are ranked in this many separate lots.
 _TIE_LOTS = 64

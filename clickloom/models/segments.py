@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.measures import merged
 from clickloom.functions.stages import STAGES, stage_counts
 from clickloom.operators.sessions import TIMEOUT, session_table
-from clickloom.sinks.scratch import materialize
+from clickloom.scratch import materialize
 
 
 def shopper_segments(events: DataFrame, segments: int = 5, seed: int = 0, timeout: timedelta = TIMEOUT) -> DataFrame:

@@ -15,7 +15,7 @@ from clickloom.functions.stages import PURCHASE, is_type
 from clickloom.models.linear import Features, LinearModel, fit_logistic, indicators, sigmoid
 from clickloom.operators.attribution import LOOKBACK, is_touch
 from clickloom.operators.sessions import SESSION_KEY, identified, sessionize
-from clickloom.sinks.scratch import materialize
+from clickloom.scratch import materialize
 
 
 def journey_exposures(events: DataFrame, orders: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:

@@ -17,8 +17,8 @@ from clickloom.functions.measures import Measure, Measures, greatest, total
 from clickloom.functions.money import money_total
 from clickloom.operators.ranges import join_ranges, summarize_ranges
 from clickloom.operators.skew import repeat_rows, split_crowded, with_preceding
+from clickloom.scratch import materialize
 from clickloom.settings import SPLIT_SORT_ABOVE
-from clickloom.sinks.scratch import materialize
 
 LOOKBACK = timedelta(hours=24)
 DIRECT = "direct"

@@ -1,4 +1,4 @@
-"""Products that are bought or browsed together.
+"""Products that are bought together.
 
 A basket is the set of products purchased in one session. Frequent sets are grown one product at a time: two
 frequent sets in a basket that differ only in their last product make a candidate one larger. Products and sets
@@ -13,14 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.frames import join_groups, stack
-from clickloom.functions.stages import VIEW, is_type
-from clickloom.operators.graphs import pagerank
 from clickloom.operators.products import sales
-from clickloom.operators.sequences import with_previous_step
 from clickloom.operators.sessions import SESSION_KEY, TIMEOUT, assign_sessions, identified
 from clickloom.operators.skew import Split, join_groups, split_crowded
+from clickloom.scratch import materialize
 from clickloom.settings import INTERSECT_BASKETS_ABOVE
-from clickloom.sinks.scratch import materialize
 
 _OVERLAP_LOTS = 64
 
@@ -117,22 +114,3 @@ def bought_together(items: DataFrame, min_baskets: int = 2) -> DataFrame:
         .join(singles.select("last", "baskets").toDF("other_product_id", "other"), "other_product_id")
         .select("product_id", "other_product_id", "baskets", confidence.alias("confidence"), lift.alias("lift"))
     )
-
-
-def browsing_links(events: DataFrame, timeout: timedelta = TIMEOUT) -> DataFrame:
-    """How often (``weight``) a view of product ``src`` is followed in its session by a view of another, ``dst``."""
-    events = identified(events)
-    views = events.where(is_type(VIEW) & F.col("product_id").isNotNull()).select("user_id", "event_ts", "product_id")
-    views = materialize(assign_sessions(views, events, timeout), "views")
-    return (
-        with_previous_step(views, SESSION_KEY, "product_id")
-        .where(F.col("previous_value") != F.col("product_id"))
-        .groupBy(F.col("previous_value").alias("src"), F.col("product_id").alias("dst"))
-        .agg(F.count("*").alias("weight"))
-    )
-
-
-def product_pagerank(events: DataFrame, timeout: timedelta = TIMEOUT) -> DataFrame:
-    """Rank products by how central they are in shoppers' browsing from one to the next."""
-    links = materialize(browsing_links(events, timeout), "links")
-    return pagerank(links).withColumnRenamed("node", "product_id")

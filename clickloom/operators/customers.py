@@ -11,7 +11,7 @@ from clickloom.functions.money import money_total
 from clickloom.operators.kpis import ledger
 from clickloom.operators.order_statistics import band_edges, band_of
 from clickloom.operators.sessions import identified
-from clickloom.sinks.scratch import materialize
+from clickloom.scratch import materialize
 
 _ACTIVE_SPANS = {"weekly_users": 7, "monthly_users": 30}
 

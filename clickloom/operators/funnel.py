@@ -16,7 +16,7 @@ from clickloom.functions.measures import aggregated, merged
 from clickloom.functions.stages import STAGES, stage_counts, step_rates
 from clickloom.operators.order_statistics import band_edges, band_of
 from clickloom.operators.sessions import TIMEOUT, sessionize
-from clickloom.sinks.scratch import materialize
+from clickloom.scratch import materialize
 
 SEGMENT = ("category", "device", "referrer")
 

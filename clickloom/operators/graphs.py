@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.frames import join_groups
-from clickloom.sinks.scratch import materialize
+from clickloom.scratch import materialize
 
 _STEPS_PER_CHECK = 4
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.frames import join_groups
 from clickloom.operators.graphs import connected_components
-from clickloom.sinks.scratch import materialize
+from clickloom.scratch import materialize
 
 
 def _has_session() -> Column:

@@ -14,7 +14,7 @@ from clickloom.operators.attribution import is_touch
 from clickloom.operators.markov import solve_chain
 from clickloom.operators.sequences import with_previous_step
 from clickloom.operators.sessions import identified
-from clickloom.sinks.scratch import materialize
+from clickloom.scratch import materialize
 
 
 def journey_touches(events: DataFrame, orders: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.frames import stack
+from clickloom.scratch import materialize
 from clickloom.settings import SPARSE_STATES_ABOVE
-from clickloom.sinks.scratch import materialize
 
 # Paths that together have a lower chance than this vanish in the rounding of a double.
 _NEGLIGIBLE = 1e-14

@@ -21,7 +21,7 @@ from clickloom.operators.sessions import (
     session_slot,
     session_table,
 )
-from clickloom.sinks.scratch import materialize
+from clickloom.scratch import materialize
 
 
 def session_funnel(events: DataFrame, timeout: timedelta = TIMEOUT) -> DataFrame:

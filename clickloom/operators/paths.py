@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from clickloom.functions.frames import join_groups
 from clickloom.operators.sequences import with_previous_step
 from clickloom.operators.sessions import SESSION_KEY, TIMEOUT, assign_sessions, continues, identified
+from clickloom.scratch import materialize
 from clickloom.settings import SPLIT_SORT_ABOVE
-from clickloom.sinks.scratch import materialize
 
 SEPARATOR = ">"
 

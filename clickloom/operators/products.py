@@ -12,7 +12,7 @@ from clickloom.functions.stages import PURCHASE, is_type
 from clickloom.operators.attribution import checkouts
 from clickloom.operators.funnel import product_categories
 from clickloom.operators.ranges import summarize_nearby
-from clickloom.sinks.scratch import materialize
+from clickloom.scratch import materialize
 
 # How far apart the tracker and the order system may time the same checkout.
 CHECKOUT_LAG = timedelta(minutes=5)

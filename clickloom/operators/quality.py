@@ -17,7 +17,7 @@ from clickloom.operators.overlaps import peak_overlap
 from clickloom.operators.products import CHECKOUT_LAG
 from clickloom.operators.ranges import summarize_nearby
 from clickloom.operators.sessions import identified
-from clickloom.sinks.scratch import materialize
+from clickloom.scratch import materialize
 
 _MINUTES_PER_DAY = 24 * 60
 

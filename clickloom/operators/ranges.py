@@ -18,8 +18,8 @@ from clickloom.functions.clock import elapsed, slot_number
 from clickloom.functions.frames import join_groups
 from clickloom.functions.measures import Measure, Measures, merged, row_values
 from clickloom.operators.skew import split_crowded, with_preceding
+from clickloom.scratch import materialize
 from clickloom.settings import SWEEP_RANGES_ABOVE
-from clickloom.sinks.scratch import materialize
 
 _SWEEP_BLOCK = timedelta(minutes=5)
 

@@ -22,7 +22,7 @@ from clickloom.operators.sessions import (
     session_table,
     sessionize,
 )
-from clickloom.sinks.scratch import materialize
+from clickloom.scratch import materialize
 
 
 def daily_session_kpis(events: DataFrame, timeout: timedelta = TIMEOUT) -> DataFrame:

@@ -10,7 +10,7 @@ from clickloom.functions.clock import week_start
 from clickloom.functions.stages import STAGES, is_type
 from clickloom.operators.funnel import event_date, product_categories
 from clickloom.operators.sessions import identified
-from clickloom.sinks.scratch import materialize
+from clickloom.scratch import materialize
 
 # 2**14 HyperLogLog registers: at most 16 KB per summary, and a standard error of 0.8%.
 _REGISTER_BITS = 14

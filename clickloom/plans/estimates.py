@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.operators import sketches
+from clickloom.scratch import new_folder
 from clickloom.sinks.results import ResultStore
-from clickloom.sinks.scratch import new_folder
 from clickloom.sources.tables import read_catalog, read_events, read_orders
 
 

@@ -6,6 +6,7 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.folders import join_path
 from clickloom.jobs.batch import compute_results, control_totals, run_batch
 from clickloom.plans.anomalies import CONVERSION_ANOMALIES_SQL
 from clickloom.plans.attribution import LAST_TOUCH_ATTRIBUTION_SQL
@@ -13,10 +14,9 @@ from clickloom.plans.files import LOAD_CATALOG_SQL, LOAD_EVENTS_SQL, LOAD_ORDERS
 from clickloom.plans.funnels import DAILY_FUNNEL_SQL
 from clickloom.plans.kpis import EVENTS_BY_TYPE_SQL, KPI_SNAPSHOT_SQL, RUN_TIME
 from clickloom.plans.products import TOP_PRODUCTS_SQL
+from clickloom.scratch import materialize, new_folder, scratch_scope
 from clickloom.session import run_together
-from clickloom.sinks.folders import join_path
 from clickloom.sinks.results import ResultStore
-from clickloom.sinks.scratch import materialize, new_folder, scratch_scope
 from clickloom.sources.layouts import LAYOUTS, Layout
 from clickloom.sources.line_archive import restore_files
 from clickloom.sources.tables import read_catalog, read_events, read_line_archive, read_orders

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.folders import join_path
 from clickloom.functions.frames import stack
-from clickloom.sinks.folders import join_path
+from clickloom.scratch import new_folder
 from clickloom.sinks.results import ResultStore
-from clickloom.sinks.scratch import new_folder
 from clickloom.sinks.tsv import write_inputs
 from clickloom.sources import tsv
 from clickloom.sources.layouts import CATALOG, EVENTS, LAYOUTS, ORDERS, Layout

@@ -13,7 +13,7 @@ from clickloom.incremental.sessions import SessionTable
 from clickloom.operators.sessions import SESSION_KEY
 from clickloom.plans.funnels import DAILY_FUNNEL_SQL
 from clickloom.plans.shared_sql import KPIS, LEDGER, SESSIONS
-from clickloom.sinks.scratch import new_folder
+from clickloom.scratch import new_folder
 from clickloom.sources.deliveries import split_deliveries
 from clickloom.sources.tables import read_catalog, read_events, read_orders
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.operators import baskets, products
+from clickloom.operators import baskets, browsing, products
 from clickloom.plans.shared_sql import session_events
 from clickloom.sources.tables import read_catalog, read_events, read_orders
 
@@ -136,4 +136,4 @@ FROM subsets WHERE len(members) > 1 GROUP BY members HAVING count(*) >= 3
 
 def product_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products ranked by how central they are in shoppers' browsing from one product to the next."""
-    return baskets.product_pagerank(read_events(spark, data_dir))
+    return browsing.product_pagerank(read_events(spark, data_dir))

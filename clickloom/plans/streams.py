@@ -8,11 +8,11 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.folders import exists
 from clickloom.plans.attribution import ATTRIBUTION_TOUCHES_SQL
 from clickloom.plans.files import PARSED_LINES
 from clickloom.plans.shared_sql import EVENT_COLUMNS, KPIS, LEDGER, SESSIONS, STAGE_COUNTS, STEP_RATES, scored_funnel
-from clickloom.sinks.folders import exists
-from clickloom.sinks.scratch import new_folder
+from clickloom.scratch import new_folder
 from clickloom.sources.deliveries import BATCHES
 from clickloom.sources.layouts import EVENTS
 from clickloom.sources.line_archive import archived_name, restore_files

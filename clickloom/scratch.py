@@ -13,7 +13,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.sinks.folders import join_path, locate
+from clickloom.folders import join_path, locate
 
 _RUN_ID = uuid.uuid4().hex[:12]
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)

@@ -1 +1 @@
-"""Ways to store results, state and intermediate tables."""
+"""Ways to store results and the state of long-running jobs."""

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickloom.sinks.folders import exists, join_path, list_names, read_text, write_text
-from clickloom.sinks.scratch import materialize, scratch_scope
+from clickloom.folders import exists, join_path, list_names, read_text, write_text
+from clickloom.scratch import materialize, scratch_scope
 
 BatchId = int | str
 Partition = date | int | None

@@ -5,8 +5,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.folders import join_path
 from clickloom.session import run_together
-from clickloom.sinks.folders import join_path
 
 
 @dataclass(frozen=True)

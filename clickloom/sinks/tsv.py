@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.sinks.folders import join_path
+from clickloom.folders import join_path
 from clickloom.sources.layouts import LAYOUTS, TEXT, TIME, Layout
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.parsing import percent_decode
-from clickloom.sinks.scratch import materialize
+from clickloom.scratch import materialize
 from clickloom.sources.tsv import RawFiles
 
 _LINES_PER_PIECE = 250_000

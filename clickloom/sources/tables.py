@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.sinks.folders import join_path
+from clickloom.folders import join_path
 from clickloom.sources.layouts import CATALOG, EVENTS, ORDERS, Layout
 
 _LINE_ARCHIVES = {"events": "event_file_lines", "orders": "order_file_lines", "catalog": "catalog_file_lines"}

@@ -12,10 +12,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.folders import is_file
 from clickloom.functions.frames import join_groups
 from clickloom.functions.parsing import is_decimal, parse_integer, parse_number, parse_time
-from clickloom.sinks.folders import is_file
-from clickloom.sinks.scratch import materialize
+from clickloom.scratch import materialize
 from clickloom.sources.layouts import CATALOG, EVENTS, INTEGER, NUMBER, ORDERS, TEXT, TIME, Layout
 
 HEADER = "header"

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from clickloom.functions.frames import join_groups
 from clickloom.functions.parsing import percent_decode
 from clickloom.operators.funnel import event_date
+from clickloom.scratch import materialize
 from clickloom.sinks.partitioned import AppendTable, PartitionedTable
-from clickloom.sinks.scratch import materialize
 from clickloom.sources.layouts import EVENTS
 from clickloom.sources.tsv import HEADER, find_headers, parse_lines, scanned_lines
 from clickloom.streaming.job import StreamJob

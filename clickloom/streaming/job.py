@@ -5,9 +5,9 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from clickloom.folders import join_path, list_names, write_text
+from clickloom.scratch import new_folder, scratch_scope
 from clickloom.session import temporary_setting
-from clickloom.sinks.folders import join_path, list_names, write_text
-from clickloom.sinks.scratch import new_folder, scratch_scope
 from clickloom.sources.deliveries import BATCHES, split_deliveries
 
 

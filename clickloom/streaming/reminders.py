@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from clickloom.functions.clock import DAY, HOUR, calendar_day, days_around, floor_time, moment
 from clickloom.functions.measures import Measure, aggregated, greatest, least, merged
 from clickloom.functions.stages import ADD_TO_CART, PURCHASE, is_type, time_of
+from clickloom.scratch import materialize
 from clickloom.sinks.partitioned import AppendTable, MergeTable
-from clickloom.sinks.scratch import materialize
 from clickloom.streaming.job import StreamJob
 
 _ACTIVITY_COLUMNS = """

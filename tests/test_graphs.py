@@ -5,7 +5,8 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from clickloom.operators.baskets import bought_together, frequent_sets, product_pagerank
+from clickloom.operators.baskets import bought_together, frequent_sets
+from clickloom.operators.browsing import product_pagerank
 from clickloom.operators.graphs import connected_components, pagerank
 from tests.compare import assert_rows
 from tests.shops import frame

@@ -2,7 +2,6 @@
 
 from dataclasses import replace
 from datetime import date
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +15,6 @@ from clickloom.plans.incremental import funnel_incremental
 from clickloom.plans.streams import stream_ingest_events, stream_sessions
 from clickloom.sinks import partitioned
 from clickloom.sinks.partitioned import AppendTable, MergeTable
-from clickloom.sinks.scratch import materialize, scratch_scope
 from clickloom.sources.deliveries import split_deliveries
 from tests.compare import assert_matches_sql, assert_rows
 from tests.shops import Event, Listing, Order, at, day, frame
@@ -147,14 +145,3 @@ def test_a_backfill_continues_when_the_tables_have_grown(spark, awkward, awkward
     plan(spark, earlier.write(tmp_path), tmp_path / "stored")
     plan(spark, awkward_dir, tmp_path / "stored")
     assert_matches_sql(plan(spark, awkward_dir, tmp_path / "stored"), plan_sql(plan), awkward_dir)
-
-
-def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
-    def files(rows):
-        return [Path(name.removeprefix("file:")) for name in rows.inputFiles()]
-
-    outer = files(materialize(spark.range(3), "outer"))
-    with scratch_scope(spark):
-        inner = files(materialize(spark.range(3), "inner"))
-    assert all(path.exists() and path.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for path in outer)
-    assert inner and not any(path.exists() for path in inner)
