@@ -42,10 +42,14 @@ def _dense_sum_of_powers(states: list[int], matrix: DataFrame) -> DataFrame:
     """The same for a matrix among the given states, with null as a further state that leads nowhere."""
     labels = [*states, None]
     index = {label: position for position, label in enumerate(labels)}
-    dense = np.identity(len(labels))
+    paths = np.zeros((len(labels), len(labels)))
     for src, dst, value in matrix.collect():
-        dense[index[src], index[dst]] -= value
-    inverse = np.linalg.inv(dense)[:-1]
+        paths[index[src], index[dst]] += value
+    # Allow paths through one more state at a time. ``np.linalg.inv`` would give the same, but from about 100 states
+    # on it can hang in a process that has started a JVM.
+    for via in range(len(states)):
+        paths += np.outer(paths[:, via], paths[via]) / (1 - paths[via, via])
+    inverse = (np.identity(len(labels)) + paths)[:-1]
     rows, columns = np.nonzero(inverse)
     ids = pa.array(labels, pa.int64())
     cells = pa.table({"src": ids.take(rows), "dst": ids.take(columns), "value": inverse[rows, columns]})

@@ -81,6 +81,15 @@ def test_removal_effects_agree_with_removing_each_referrer(either_spark, activit
     assert_rows(markov_attribution(*[frame(either_spark, rows) for rows in activity]), expected)
 
 
+def test_more_referrers_than_are_solved_densely(spark):
+    """Each of 150 links leads to the search page, and half of all journeys convert there."""
+    events = [Event(user, at(), referrer=f"link{user}") for user in range(150)]
+    events += [Event(user, at(hours=1), referrer="search") for user in range(150)]
+    orders = [Order(user, user, at(hours=2)) for user in range(75)]
+    effects = markov_attribution(frame(spark, events), frame(spark, orders)).drop("credit_share")
+    assert_rows(effects, [("search", 1.0), *[(f"link{user}", 1 / 150) for user in range(150)]])
+
+
 def test_removal_effects_are_null_without_conversions(spark):
     events = frame(spark, [Event(referrer="mail"), Event(event_ts=at(hours=1), referrer="ads")])
     assert_rows(markov_attribution(events, frame(spark, [], Order)), [("mail", None, None), ("ads", None, None)])
