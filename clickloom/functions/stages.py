@@ -14,6 +14,7 @@ STAGES = {"views": VIEW, "adds": ADD_TO_CART, "purchases": PURCHASE}
 
 
 def is_type(*event_types: str) -> Column:
+    """Whether an event has exactly one of the given types."""
     return F.col("event_type").isin(*event_types)
 
 

@@ -141,7 +141,7 @@ def traffic_anomalies(events: DataFrame, deviations: int = 5, above_percent: int
     )
 
 
-def conversion_change_breakdown(events: DataFrame, segment: Sequence[str] = ("device", "referrer")) -> DataFrame:
+def conversion_change_drivers(events: DataFrame, segment: Sequence[str] = ("device", "referrer")) -> DataFrame:
     """Explain each week's change in the overall add-to-purchase rate by segment.
 
     A segment's ``contribution`` is its part of the change from the calendar week before. ``rate_effect`` is what

@@ -22,6 +22,7 @@ SEGMENT = ("category", "device", "referrer")
 
 
 def event_date() -> Column:
+    """The calendar day of an event."""
     return F.to_date("event_ts").alias("event_date")
 
 

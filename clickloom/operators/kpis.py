@@ -49,22 +49,27 @@ def overall_kpis(events: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def total_events(events: DataFrame) -> DataFrame:
+    """One row with the number of events."""
     return events.agg(F.count("*").alias("total_events"))
 
 
 def total_orders(orders: DataFrame) -> DataFrame:
+    """One row with the number of orders."""
     return orders.agg(F.count("*").alias("total_orders"))
 
 
 def total_revenue(orders: DataFrame) -> DataFrame:
+    """One row with the sum of the order amounts, refunds included."""
     return orders.agg(money_sum("total_amount").alias("total_revenue"))
 
 
 def average_order_value(orders: DataFrame) -> DataFrame:
+    """One row with the revenue per order."""
     return orders.agg(F.try_divide(money_sum("total_amount"), F.count("*")).alias("average_order_value"))
 
 
 def conversion_rate(events: DataFrame, orders: DataFrame) -> DataFrame:
+    """One row with the orders per event."""
     return overall_kpis(events, orders).select("conversion_rate")
 
 

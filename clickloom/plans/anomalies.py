@@ -93,16 +93,16 @@ FROM judged WHERE abs(events - baseline) > 5 * greatest(deviation, 1) AND 10 * a
 """
 
 
-def conversion_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversion_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's change in the add-to-purchase rate by device and referrer, split into rate and mix effects."""
-    return anomalies.conversion_change_breakdown(read_events(spark, data_dir))
+    return anomalies.conversion_change_drivers(read_events(spark, data_dir))
 
 
 def _effect_sql(name: str, value: str) -> str:
     return f"CASE WHEN abs({value}) < 1e-12 THEN 0 ELSE {value} END AS {name}"
 
 
-CONVERSION_CHANGE_BREAKDOWN_SQL = f"""
+CONVERSION_CHANGE_DRIVERS_SQL = f"""
 WITH dated AS (
     SELECT *, CAST(date_trunc('week', event_ts) AS DATE) AS week FROM shop_events
     WHERE event_type IN ('add_to_cart', 'purchase')

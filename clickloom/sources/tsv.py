@@ -151,14 +151,17 @@ def infer_types(files: RawFiles) -> DataFrame:
 
 
 def load_events(spark: SparkSession, path: str) -> DataFrame:
+    """Typed events from a file or folder of files, without the malformed lines."""
     return typed_rows(open_files(spark, path), EVENTS)
 
 
 def load_orders(spark: SparkSession, path: str) -> DataFrame:
+    """Typed orders from a file or folder of files, without the malformed lines."""
     return typed_rows(open_files(spark, path), ORDERS)
 
 
 def load_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """Typed listings from a file or folder of files, without the malformed lines."""
     return typed_rows(open_files(spark, path), CATALOG)
 
 

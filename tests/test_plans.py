@@ -1,6 +1,7 @@
 """Every ready-made query runs on sample tables and on difficult ones, and agrees with its SQL where it has any."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -70,4 +71,5 @@ def test_query(checks, case):
 
 
 def test_every_query_says_what_it_does():
-    assert all(plan.__doc__ for plan in PLANS.values())
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text()
+    assert [name for name, plan in PLANS.items() if not plan.__doc__ or f"- `{name}`: " not in readme] == []
