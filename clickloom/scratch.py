@@ -30,7 +30,8 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _own_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """This application's own folder, which is removed when it ends."""
     folder = join_path(_shared_folder(spark), f"clickloom-{spark.sparkContext.applicationId}-{_RUN_ID}")
     file_system, location = locate(spark, folder)
     if not file_system.exists(location):
@@ -41,12 +42,17 @@ def _own_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    folder = join_path(_own_folder(spark), f"{label}-{uuid.uuid4().hex}")
+    folder = join_path(application_folder(spark), f"{label}-{uuid.uuid4().hex}")
     if (scope := _scoped_folders.get()) is not None:
         scope.append(folder)
     return folder
 
 
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = locate(spark, own_folder)
+    file_system.delete(location, True)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """On leaving, remove the folders that ``new_folder`` handed out inside the block, and no others."""
@@ -57,8 +63,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scoped_folders.reset(token)
         for folder in folders:
-            file_system, location = locate(spark, folder)
-            file_system.delete(location, True)
+            _remove(spark, folder)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -67,7 +77,21 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts lineage in a way that survives the loss of executors. It also tells Spark the table's real size, so
     a later join broadcasts it only if it is small and can split hot keys if it is not.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, label)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _store(rows, new_folder(rows.sparkSession, label))
+
+
+class Generations:
+    """The successive states of a loop, of which only the latest is kept."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._folder: str | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, but it then removes the previous state, which must not be read again."""
+        folder = new_folder(rows.sparkSession, self._label)
+        stored = _store(rows, folder)
+        if self._folder is not None:
+            _remove(rows.sparkSession, self._folder)
+        self._folder = folder
+        return stored
