@@ -35,9 +35,13 @@ def _rows(matrix: np.ndarray) -> pa.Array:
 
 @dataclass(frozen=True)
 class FourierFeatures:
-    """A random map whose inner products approximate a Gaussian kernel, plus a constant feature."""
+    """A random map whose inner products approximate a Gaussian kernel, plus a constant feature.
 
-    centre: np.ndarray
+    The kernel knows nothing far from its examples, so each statistic is first held to the range that they span.
+    """
+
+    lowest: np.ndarray
+    highest: np.ndarray
     frequencies: np.ndarray
 
     @property
@@ -45,7 +49,7 @@ class FourierFeatures:
         return 2 * self.frequencies.shape[1] + 1
 
     def __call__(self, statistics: np.ndarray) -> np.ndarray:
-        angles = (statistics - self.centre) @ self.frequencies
+        angles = np.clip(statistics, self.lowest, self.highest) @ self.frequencies
         waves = np.hstack([np.cos(angles), np.sin(angles)]) / np.sqrt(angles.shape[1])
         return np.hstack([waves, np.ones((len(angles), 1))])
 
@@ -71,10 +75,10 @@ class QualityModel:
 def _draw_features(examples: DataFrame, frequencies: int, bandwidth: float, seed: int) -> FourierFeatures:
     """The kernel measures distance in standard deviations of each statistic."""
     columns = [F.col("features")[at] for at in range(len(STATISTICS))]
-    moments = [F.array(*(F.coalesce(moment(each), F.lit(0.0)) for each in columns)) for moment in (F.avg, F.stddev_pop)]
-    centre, spread = map(np.array, examples.agg(*moments).first())
+    summaries = [[F.coalesce(summary(each), F.lit(0.0)) for each in columns] for summary in (F.min, F.max, F.stddev_pop)]
+    lowest, highest, spread = map(np.array, examples.agg(*map(F.array, summaries)).first())
     directions = np.random.default_rng(seed).standard_normal((len(STATISTICS), frequencies))
-    return FourierFeatures(centre, directions / (bandwidth * np.maximum(spread, _LEAST_SPREAD)[:, None]))
+    return FourierFeatures(lowest, highest, directions / (bandwidth * np.maximum(spread, _LEAST_SPREAD)[:, None]))
 
 
 def _partition_equations(batches: Iterable[pa.RecordBatch], features: FourierFeatures) -> Iterator[pa.RecordBatch]:

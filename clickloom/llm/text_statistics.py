@@ -4,6 +4,7 @@ import math
 import string
 import zlib
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 
@@ -20,6 +21,8 @@ _BYTE_KINDS = {
     "symbols": string.punctuation.encode().translate(None, f"{_PROSE_MARKS}!?".encode()),
 }
 _KIND_OF_BYTE = np.array([[byte in kind for kind in _BYTE_KINDS.values()] for byte in range(256)], np.float64)
+# Word pairs are compared within stretches of this many words, or any long text would look repetitive.
+_STRETCH_WORDS = 500
 _SENTENCE_ENDS = (b".", b"?", b'"')
 
 STATISTICS = (
@@ -35,6 +38,11 @@ STATISTICS = (
 )
 
 
+def _repeated_pairs(words: list[bytes]) -> int:
+    stretches = (words[at : at + _STRETCH_WORDS + 1] for at in range(0, len(words), _STRETCH_WORDS))
+    return sum(len(stretch) - 1 - len(set(pairwise(stretch))) for stretch in stretches)
+
+
 def _statistics(values: np.ndarray) -> list[float]:
     text = values.tobytes()
     words, lines = text.split(), [line for line in map(bytes.strip, text.splitlines()) if line]
@@ -45,7 +53,7 @@ def _statistics(values: np.ndarray) -> list[float]:
         *np.bincount(values, minlength=256) @ _KIND_OF_BYTE / len(text),
         sum(len(line) for line in lines if line.endswith(_SENTENCE_ENDS)) / sum(map(len, lines)),
         1 - sum(map(len, set(lines))) / sum(map(len, lines)),
-        1 - (len(set(zip(words, words[1:]))) + 1) / len(words),
+        _repeated_pairs(words) / len(words),
         (max(Counter(words).values()) - 1) / len(words),
         np.count_nonzero(lengths <= 3) / len(words),
         max(0.0, 1 - len(zlib.compress(text, 1)) / len(text)),
