@@ -23,11 +23,11 @@ _OPEN, _CLOSE = "<|im_start|>", "<|im_end|>"
 
 def _sentence_hashes(text: Column) -> Column:
     def hashes(passage: Column) -> Column:
-        spellings = F.array_remove(F.transform(sentences(passage["text"]), lambda each: normalised(each)), "")
-        return F.transform(
-            spellings,
-            lambda each: F.struct(passage["level"].alias("level"), F.xxhash64(each).alias("hash"), F.length(each).alias("size")),
-        )
+        def describe(spelling: Column) -> Column:
+            level = passage["level"].alias("level")
+            return F.struct(level, F.xxhash64(spelling).alias("hash"), F.length(spelling).alias("size"))
+
+        return F.transform(F.array_remove(F.transform(sentences(passage["text"]), normalised), ""), describe)
 
     return F.flatten(F.transform(passages(text), hashes))
 
@@ -58,7 +58,7 @@ def _numbered(parsed: DataFrame) -> DataFrame:
     no_turn_block = F.when(F.col("turn").isNull(), F.shiftright("variant", 64 - _BLOCK_BITS))
     block = F.struct(F.shiftright("turn", _BLOCK_BITS), no_turn_block)
     counted = with_preceding(distinct, ["conv_id"], block, ["turn", "variant"], {"number": tally()})
-    return materialize(counted.select("message", "conv_id", "turn", F.coalesce("number", F.lit(0)).alias("number")), "numbers")
+    return materialize(counted.drop("variant").fillna({"number": 0}), "numbers")
 
 
 def _quoted_parents(parsed: DataFrame, numbered: DataFrame) -> DataFrame:
@@ -67,9 +67,11 @@ def _quoted_parents(parsed: DataFrame, numbered: DataFrame) -> DataFrame:
     A sentence is credited to the latest earlier message that wrote it unquoted. The outermost quote level decides,
     then the amount quoted, then the later message.
     """
-    uses = parsed.select("message", "sentences").join(numbered, "message").select("message", "conv_id", "number", F.inline("sentences"))
+    messages = parsed.select("message", "sentences").join(numbered, "message")
+    uses = messages.select("message", "conv_id", "number", F.inline("sentences"))
     writer = {"parent": greatest(F.when(F.col("level") == 0, F.col("number")))}
-    credited = with_preceding(uses, ["conv_id", "hash"], F.shiftright("number", _BLOCK_BITS), ["number", F.desc("level")], writer)
+    block, order = F.shiftright("number", _BLOCK_BITS), ["number", F.desc("level")]
+    credited = with_preceding(uses, ["conv_id", "hash"], block, order, writer)
     return (
         credited.where((F.col("level") > 0) & F.col("parent").isNotNull())
         .groupBy("message", "level", "parent")
@@ -82,7 +84,8 @@ def _quoted_parents(parsed: DataFrame, numbered: DataFrame) -> DataFrame:
 def _links(numbered: DataFrame, quoted: DataFrame) -> DataFrame:
     """Each message with its ``parent``, and whether it is the first reply and so ``continues`` that conversation."""
     previous = F.when(F.col("number") > 0, F.col("number") - 1)
-    replies = materialize(numbered.join(quoted, "message", "left").withColumn("parent", F.coalesce("quoted", previous)), "replies")
+    parent = F.coalesce("quoted", previous)
+    replies = materialize(numbered.join(quoted, "message", "left").withColumn("parent", parent), "replies")
     firsts = replies.groupBy("conv_id", "parent").agg(F.min("number").alias("first_reply"))
     continues = F.col("parent").isNotNull() & (F.col("number") == F.col("first_reply"))
     return join_groups(replies, firsts, ["conv_id", "parent"]).withColumn("continues", continues).drop("first_reply")
@@ -103,9 +106,14 @@ def _placed(links: DataFrame) -> DataFrame:
         )
     )
     while not state.where("continues").isEmpty():
-        ahead = state.select("conv_id", F.col("number").alias("branch"), F.struct("branch", "place", "continues").alias("ahead"))
+        pointer = F.struct("branch", "place", "continues").alias("ahead")
+        ahead = state.select("conv_id", F.col("number").alias("branch"), pointer)
         jumped = join_groups(state.where("continues"), ahead, ["conv_id", "branch"]).withColumns(
-            {"branch": F.col("ahead.branch"), "place": F.col("place") + F.col("ahead.place"), "continues": F.col("ahead.continues")}
+            {
+                "branch": F.col("ahead.branch"),
+                "place": F.col("place") + F.col("ahead.place"),
+                "continues": F.col("ahead.continues"),
+            }
         )
         state = generations.advance(state.where(~F.col("continues")).unionByName(jumped.drop("ahead")))
     return state
@@ -118,7 +126,7 @@ def _chatml(message: Column) -> Column:
 
 
 def thread_conversations(messages: DataFrame, part_messages: int = 256) -> DataFrame:
-    """Reply-ordered conversations from ``messages``: ``conv_id`` (the thread), ``turn`` (its order), ``role``, ``text``.
+    """Reply-ordered conversations from rows of ``conv_id`` (a thread), ``turn`` (its order), ``role`` and ``text``.
 
     Messages are numbered from 0 within their thread. The result has one row per ``conv_id``, ``branch`` (the number
     of its first message) and ``part``: a longer conversation than ``part_messages`` goes on in further rows.

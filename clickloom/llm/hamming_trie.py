@@ -132,7 +132,8 @@ def _descend(pairs: DataFrame, nodes: DataFrame, depth: int, budget: int) -> Dat
     pairs = pairs.select("swapped", F.col("left").alias("left_parent"), F.col("right").alias("right_parent"))
     for side in ("left", "right"):
         children = nodes.select("swapped", F.shiftrightunsigned("node", _STRIDE), "node", "count")
-        pairs = pairs.join(children.toDF("swapped", f"{side}_parent", side, f"{side}_size"), ["swapped", f"{side}_parent"])
+        parent = ["swapped", f"{side}_parent"]
+        pairs = pairs.join(children.toDF(*parent, side, f"{side}_size"), parent)
     once = (F.col("left_parent") != F.col("right_parent")) | (F.col("left") <= F.col("right"))
     return pairs.where(once & _within_budget(depth, budget))
 
@@ -158,7 +159,9 @@ def _with_keys(pairs: DataFrame, keys: DataFrame) -> DataFrame:
     )
 
 
-def hamming_links(fingerprints: DataFrame, max_distance: int, spanning: bool = False, node_keys: int = 1 << 15) -> DataFrame:
+def hamming_links(
+    fingerprints: DataFrame, max_distance: int, spanning: bool = False, node_keys: int = 1 << 15
+) -> DataFrame:
     """Each pair (``src`` < ``dst``) of the distinct, non-null values in ``fingerprint`` within ``max_distance`` bits.
 
     With ``spanning``, a task replaces its pairs by fewer links that connect the same fingerprints, which is all

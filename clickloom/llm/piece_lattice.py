@@ -34,7 +34,8 @@ class _PieceTrie:
             for at, byte in enumerate(spelling):
                 branches.setdefault(spelling[:at], set()).add(byte)
         size = 512 + sum(max(following) - min(following) + 1 for following in branches.values())
-        self.base, self.parent, self.piece = np.zeros(size, np.int32), np.full(size, -1, np.int32), np.full(size, -1, np.int32)
+        self.base = np.zeros(size, np.int32)
+        self.parent, self.piece = np.full((2, size), -1, np.int32)
         nodes, free = {b"": 0}, 256
         for prefix, following in branches.items():
             node, base = nodes[prefix], free - min(following)
@@ -107,7 +108,8 @@ class PieceSampler:
             return Ragged(np.empty(0, np.int32), texts.offsets)
         if self._leading_blank:
             filled = texts.lengths > 0
-            texts = Ragged(np.insert(texts.values, texts.offsets[:-1][filled], ord(" ")), texts.offsets + offsets_of(filled))
+            led = np.insert(texts.values, texts.offsets[:-1][filled], ord(" "))
+            texts = Ragged(led, texts.offsets + offsets_of(filled))
         # No edge crosses a pair of bytes that is in no piece, so the spans between such pairs are independent.
         data = texts.values
         cut = np.ones(len(data) + 1, bool)
@@ -156,7 +158,9 @@ class PieceSampler:
         cumulative = np.where(running[1:] == after, 1 << _CHANCE_BITS, running[1:] - before)
         return _Lattice(first_edge[node_of], pieces, cumulative.astype(np.uint32))
 
-    def _sample_backward(self, lattice: _Lattice, spans: Ragged, origins: np.ndarray, streams: np.ndarray) -> np.ndarray:
+    def _sample_backward(
+        self, lattice: _Lattice, spans: Ragged, origins: np.ndarray, streams: np.ndarray
+    ) -> np.ndarray:
         """For each byte, the drawn piece that ends on it, or -1. A draw is a hash of the seed and the byte's place."""
         ending_at = np.full(len(spans.values), -1, np.int32)
         starts, depth = spans.offsets[:-1], spans.lengths - 1

@@ -20,7 +20,9 @@ def _sampler(model_file: bytes, alpha: float) -> PieceSampler:
     return PieceSampler(model_file, alpha)
 
 
-def sample_pieces(text: Column | str, key: Column | str, model: str | Path, alpha: float = 0.2, seed: int = 0) -> Column:
+def sample_pieces(
+    text: Column | str, key: Column | str, model: str | Path, alpha: float = 0.2, seed: int = 0
+) -> Column:
     """The piece ids of one random segmentation of a whole text, without begin or end ids.
 
     The draw depends only on the text, the row's ``key`` and ``seed``, so retries and any partitioning give the same

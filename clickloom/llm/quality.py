@@ -75,7 +75,7 @@ class QualityModel:
 def _draw_features(examples: DataFrame, frequencies: int, bandwidth: float, seed: int) -> FourierFeatures:
     """The kernel measures distance in standard deviations of each statistic."""
     columns = [F.col("features")[at] for at in range(len(STATISTICS))]
-    summaries = [[F.coalesce(summary(each), F.lit(0.0)) for each in columns] for summary in (F.min, F.max, F.stddev_pop)]
+    summaries = [[F.coalesce(of(column), F.lit(0.0)) for column in columns] for of in (F.min, F.max, F.stddev_pop)]
     lowest, highest, spread = map(np.array, examples.agg(*map(F.array, summaries)).first())
     directions = np.random.default_rng(seed).standard_normal((len(STATISTICS), frequencies))
     return FourierFeatures(lowest, highest, directions / (bandwidth * np.maximum(spread, _LEAST_SPREAD)[:, None]))
@@ -116,7 +116,12 @@ def _calibrate(examples: DataFrame, model: QualityModel) -> Isotonic | None:
 
 
 def fit_quality(
-    docs: DataFrame, labels: DataFrame, frequencies: int = 192, bandwidth: float = 5.0, ridge: float = 0.1, seed: int = 0
+    docs: DataFrame,
+    labels: DataFrame,
+    frequencies: int = 192,
+    bandwidth: float = 5.0,
+    ridge: float = 0.1,
+    seed: int = 0,
 ) -> QualityModel:
     """Learn from all ``docs`` (``doc_id``, ``text``) that have a row in ``labels`` (``doc_id``, ``label``; 1 is good).
 

@@ -1,6 +1,6 @@
 """The corpus operators with their production settings, each a function of ``(spark, data_dir)``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.llm.packing import cut_into_pieces, pack_pieces
@@ -65,16 +65,19 @@ QUALIFY rank <= 5
 """
 
 
+def _decisions(spark: SparkSession, data_dir: str, score: Column, threshold: float) -> DataFrame:
+    scored = with_decision(read_table(spark, data_dir, "documents"), score, threshold)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance of being toxic, and whether that is enough to reject it."""
-    scored = with_decision(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir).score(), TOXIC_FROM)
-    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+    return _decisions(spark, data_dir, toxicity_model(spark, data_dir).score(), TOXIC_FROM)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance of being good prose, and whether that is enough to keep it."""
-    scored = with_decision(read_table(spark, data_dir, "documents"), quality_model(spark, data_dir).score(), GOOD_FROM)
-    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+    return _decisions(spark, data_dir, quality_model(spark, data_dir).score(), GOOD_FROM)
 
 
 def token_file_index(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -51,4 +51,5 @@ def sentences(passage: Column | str) -> Column:
 def normalised(sentence: Column | str) -> Column:
     """What survives re-wrapping and changes of case and punctuation: letters and digits, or failing those the signs."""
     letters = F.regexp_replace(F.lower(sentence), f"[^{_LETTERS_AND_DIGITS}]++", "")
-    return F.when(F.rlike(sentence, F.lit(f"[{_LETTERS_AND_DIGITS}]")), letters).otherwise(F.regexp_replace(sentence, r"\s++", ""))
+    signs = F.regexp_replace(sentence, r"\s++", "")
+    return F.when(F.rlike(sentence, F.lit(f"[{_LETTERS_AND_DIGITS}]")), letters).otherwise(signs)

@@ -77,7 +77,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     grouped = materialize(_grouped(_fingerprinted(docs, shingle_words), max_distance), "groups")
     leaders = grouped.groupBy("group").agg(F.min("identity.doc_id").alias("component_id"))
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
-    return join_groups(grouped, leaders, ["group"]).select("identity.doc_id", digits.alias("fingerprint"), "component_id")
+    members = join_groups(grouped, leaders, ["group"])
+    return members.select("identity.doc_id", digits.alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:

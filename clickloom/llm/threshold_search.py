@@ -40,7 +40,7 @@ class _Vectors(NamedTuple):
 
     @classmethod
     def of(cls, rows: pa.RecordBatch, width: int) -> Self:
-        """Vectors cut or filled with zeros to the ``width`` of the longest query, which leaves all scores as they are."""
+        """Vectors cut or filled with zeros to the ``width`` of the longest query, which changes no score."""
         lengths = rows["vector"].value_lengths().to_numpy()
         matrix = np.zeros((len(lengths), width), np.int64)
         matrix[np.arange(width) < lengths[:, None]] = pc.list_slice(rows["vector"], 0, width).flatten().to_numpy()

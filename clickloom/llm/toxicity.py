@@ -31,6 +31,7 @@ from clickloom.scratch import materialize
 _CHUNK_BYTES = 1 << 20
 _WORD = regex.compile(r"[\p{Han}\p{Hiragana}\p{Katakana}]|[^\W_\p{Han}\p{Hiragana}\p{Katakana}]+")
 _STEM_LETTERS = 5
+_LONG_TOKEN = 64
 _TERM = np.dtype("<i8")
 # The compressor finds no match at the very end of its input, and stores input that shrinks too little as it is.
 _PADDING = bytes(64)
@@ -41,7 +42,6 @@ _LEAST_G_STATISTIC = 12
 _EVEN_SURPRISE = 5.0
 
 
-@lru_cache(maxsize=1 << 18)
 def _spell(token: bytes) -> bytes:
     """The terms of one run of characters between white space."""
     spelling, folded = b"", unicodedata.normalize("NFKC", token.decode()).casefold()
@@ -52,8 +52,12 @@ def _spell(token: bytes) -> bytes:
     return spelling
 
 
+_spell_again = lru_cache(maxsize=1 << 18)(_spell)
+
+
 def _terms(text: np.ndarray) -> bytes:
-    return b"".join([_spell(token) if len(token) < 64 else _spell.__wrapped__(token) for token in text.tobytes().split()])
+    tokens = text.tobytes().split()
+    return b"".join([_spell_again(token) if len(token) < _LONG_TOKEN else _spell(token) for token in tokens])
 
 
 @lru_cache(maxsize=4)
@@ -104,7 +108,8 @@ class ToxicityModel:
 
     def score_texts(self, texts: Ragged) -> pa.Array:
         windows = self.dictionaries.suspect_windows(texts)
-        return pa.array(self.calibration(_raw_scores(windows[:, self.least_saving], windows[:, 0] * self.ordinary_rate)))
+        raw = _raw_scores(windows[:, self.least_saving], windows[:, 0] * self.ordinary_rate)
+        return pa.array(self.calibration(raw))
 
     def score(self, text: Column | str = "text") -> Column:
         """The probability that a whole text is toxic. A null or empty text scores as one with no suspect window."""
@@ -119,7 +124,8 @@ def _profiles(texts: Ragged) -> pa.Array:
         runs = np.convolve(terms, [1, 3, 5, 7, 11], "valid") if len(terms) else np.zeros(1, np.int64)
         distinct.append(np.unique(terms))
         sketches.append((runs * _SKETCH_FACTORS).min(axis=1))
-    return pa.StructArray.from_arrays([pa.array(rows, pa.list_(pa.int64())) for rows in (distinct, sketches)], ["terms", "sketch"])
+    columns = [pa.array(rows, pa.list_(pa.int64())) for rows in (distinct, sketches)]
+    return pa.StructArray.from_arrays(columns, ["terms", "sketch"])
 
 
 def _without_copies(sample: DataFrame) -> DataFrame:
@@ -133,7 +139,8 @@ def _without_copies(sample: DataFrame) -> DataFrame:
 
 def _train_dictionaries(sample: DataFrame, dictionary_terms: int, window_terms: int) -> Dictionaries:
     # A null term stands for the text itself, so that one aggregate also counts the texts of each class.
-    terms = _without_copies(sample).select("label", F.explode(F.array_append("terms", F.lit(None).cast("long"))).alias("term"))
+    term = F.explode(F.array_append("terms", F.lit(None).cast("long"))).alias("term")
+    terms = _without_copies(sample).select("label", term)
     counts = terms.groupBy("term").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary"))
     counts = materialize(counts.where(F.col("toxic") + F.col("ordinary") > 1), "term-counts")
     texts = counts.where(F.col("term").isNull()).first()
@@ -158,13 +165,18 @@ def _train_dictionaries(sample: DataFrame, dictionary_terms: int, window_terms:
         candidates.where(F.col("part") == name).orderBy(value.desc(), "term").limit(dictionary_terms // 2)
         for name, value in worth.items()
     ).collect()
-    content = {name: np.array(sorted(row.term for row in chosen if row.part == name), _TERM).tobytes() for name in worth}
-    return Dictionaries(content["toxic"] + content["common"], content["ordinary"] + content["common"], window_terms)
+    content = {name: np.sort(np.array([row.term for row in chosen if row.part == name], _TERM)) for name in worth}
+    toxic, ordinary = (content[name].tobytes() + content["common"].tobytes() for name in ("toxic", "ordinary"))
+    return Dictionaries(toxic, ordinary, window_terms)
 
 
 def _calibrate(docs: DataFrame, labels: DataFrame, dictionaries: Dictionaries) -> ToxicityModel:
     """Try every threshold on a window's saving, and keep the one whose calibrated scores fit the labels best."""
-    counted = map_texts(lambda texts: Ragged.of_matrix(dictionaries.suspect_windows(texts)).to_list(), "text", "array<long>", _CHUNK_BYTES)
+
+    def count_windows(texts: Ragged) -> pa.Array:
+        return Ragged.of_matrix(dictionaries.suspect_windows(texts)).to_list()
+
+    counted = map_texts(count_windows, "text", "array<long>", _CHUNK_BYTES)
     examples = labelled_features(docs, labels, counted)
     totals = [F.coalesce(F.sum(F.col("features")[saving]), F.lit(0)) for saving in range(_MOST_SAVING + 1)]
     ordinary = np.array(examples.where(F.col("label") == 0).agg(*totals).first())
