@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more frames with the same column names."""
-    return reduce(lambda upper, lower: upper.unionByName(lower), frames)
+def stack(frames: Iterable[DataFrame], fill: bool = False) -> DataFrame:
+    """All rows of one or more frames with the same column names or, with ``fill``, with nulls for those they lack."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=fill), frames)
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

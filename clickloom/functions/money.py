@@ -18,3 +18,8 @@ def money_sum(amount: Column | str) -> Column:
 def money_total(amount: Column | str) -> Column:
     """Like ``money_sum``, but 0 if there are no amounts."""
     return F.coalesce(money_sum(amount), F.lit(0.0))
+
+
+def cents(amount: str) -> Column:
+    """An amount in whole cents, with halves rounded away from zero; 0 for null."""
+    return F.coalesce(F.round(F.col(amount) * 100).cast("long"), F.lit(0))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.clock import week_start
-from clickloom.functions.money import money_total
+from clickloom.functions.money import cents, money_total
 from clickloom.operators.kpis import ledger
 from clickloom.operators.order_statistics import band_edges, band_of
 from clickloom.operators.sessions import identified
@@ -87,13 +87,18 @@ def newest_version() -> Column:
     return F.max(F.struct("load_date", "order_ts", "total_amount", "user_id"))
 
 
+def current_orders(orders: DataFrame) -> DataFrame:
+    """The current row of each order id. Rows without an id are left out."""
+    versions = orders.where(F.col("order_id").isNotNull()).groupBy("order_id")
+    return versions.agg(newest_version().alias("current")).select("order_id", "current.*")
+
+
 def customer_rfm(orders: DataFrame, bands: int = 5) -> DataFrame:
     """Score each customer from 1 (worst) to ``bands`` on recency, frequency and money spent.
 
     Only the current version of each order counts. Recency is measured from the latest order of anyone, and equal
     values get equal scores.
     """
-    cents = F.coalesce(F.round(F.col("total_amount") * 100).cast("long"), F.lit(0))
     customers = (
         orders.dropna(subset=["order_id", "user_id", "order_ts"])
         .groupBy("order_id")
@@ -103,7 +108,7 @@ def customer_rfm(orders: DataFrame, bands: int = 5) -> DataFrame:
         .agg(
             F.unix_date(F.to_date(F.max("order_ts"))).alias("last_day"),
             F.count("*").alias("frequency"),
-            F.sum(cents).alias("spent_cents"),
+            F.sum(cents("total_amount")).alias("spent_cents"),
         )
     )
     customers = materialize(customers, "customers")
