@@ -2,11 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.frames import join_groups
-from clickloom.models.linear import fit_ridge, indicators
+from clickloom.models.effects import fit_additive
 from clickloom.operators.funnel import SEGMENT, product_categories
 from clickloom.operators.products import sales
 from clickloom.scratch import materialize
@@ -15,13 +15,13 @@ _BASELINE_DAYS = 28
 
 
 def category_demand_forecast(
-    events: DataFrame, catalog: DataFrame, start: date, days: int = 14, history_weeks: int = 8
+    events: DataFrame, catalog: DataFrame, start: date, days: int = 14, fading_days: float = 56.0
 ) -> DataFrame:
     """Forecast each category's daily sales from ``start`` on, beside the actual sales and a flat 28-day baseline.
 
-    The whole shop's sales are forecast by the median of the same weekday in recent weeks, which one promotion or
-    outage does not move. Categories then get their recent share, because most are too small to show a weekly
-    rhythm of their own.
+    The whole shop's sales are forecast by a weighted median of the same weekday, which one promotion or outage does
+    not move. Categories then get their weighted share, because most are too small to show a weekly rhythm of their
+    own. All history counts, but a day's weight falls with its age, to a half after ``fading_days``.
     """
     daily = (
         sales(events)
@@ -32,20 +32,25 @@ def category_demand_forecast(
     )
     daily = materialize(daily, "daily-sales")
     day, past = F.col("day"), daily.where(F.col("day") < 0)
-    is_recent = day >= -7 * history_weeks
+    weight = 1 / (1 + (day / fading_days) ** 2)
 
-    since = F.least(F.greatest(F.min("day"), F.lit(-7 * history_weeks)), F.lit(-7))
+    since = F.least(F.min("day"), F.lit(-7))
     calendar = past.agg(since.alias("since")).select(F.explode(F.sequence("since", F.lit(-1))).alias("day"))
+    same_weekday = Window.partitionBy("weekday")
     weekdays = (
         calendar.join(past.groupBy("day").agg(F.sum("actual").alias("sold")), "day", "left")
-        .groupBy(F.pmod(day, F.lit(7)).alias("weekday"))
-        .agg(F.median(F.coalesce("sold", F.lit(0))).alias("shop_forecast"))
+        .fillna({"sold": 0})
+        .withColumn("weekday", F.pmod(day, F.lit(7)))
+        .withColumn("reached", F.sum(weight).over(same_weekday.orderBy("sold")) / F.sum(weight).over(same_weekday))
+        .where(F.col("reached") >= 0.5)
+        .groupBy("weekday")
+        .agg(F.min("sold").alias("shop_forecast"))
     )
     categories = past.groupBy("category").agg(
         (F.sum(F.when(day >= -_BASELINE_DAYS, F.col("actual")).otherwise(0)) / _BASELINE_DAYS).alias("baseline"),
-        F.sum(F.when(is_recent, F.col("actual"))).alias("recent"),
+        F.sum(weight * F.col("actual")).alias("weighted"),
     )
-    share = F.coalesce(F.col("recent") / categories.agg(F.sum("recent")).scalar(), F.lit(0.0))
+    share = F.col("weighted") / categories.agg(F.sum("weighted")).scalar()
     forecasts = (
         categories.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .withColumn("weekday", day % 7)
@@ -68,7 +73,6 @@ def expected_conversion(funnel: DataFrame, cutoff: date, prior_adds: float = 100
     """
     funnel = materialize(funnel.where(F.col("adds") > 0).select(*SEGMENT, "event_date", "adds", "purchases"), "funnel")
     past = funnel.where(F.col("event_date") < cutoff)
-    features = indicators(past, list(SEGMENT))
-    model = fit_ridge(past, F.col("purchases") / F.col("adds"), features, F.col("adds"), prior_adds)
-    expected = F.greatest(model.predict(features), F.lit(0.0))
-    return funnel.where(F.col("event_date") >= cutoff).withColumn("expected_rate", expected)
+    effects = fit_additive(past, SEGMENT, F.col("purchases") / F.col("adds"), F.col("adds"), prior_adds)
+    expected = F.greatest(effects.total, F.lit(0.0)).alias("expected_rate")
+    return effects.attach(funnel.where(F.col("event_date") >= cutoff)).select(*funnel.columns, expected)

@@ -8,10 +8,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from math import log
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Features = Mapping[str, Column]
@@ -31,26 +30,6 @@ def sigmoid(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def indicators(rows: DataFrame, columns: list[str], levels: int = 20) -> dict[str, Column]:
-    """A 0-or-1 feature for each of the commonest values of some text columns. Rarer values share the base level."""
-    counts = rows.unpivot([], columns, "name", "value").groupBy("name", "value").count()
-    place = F.row_number().over(Window.partitionBy("name").orderBy(F.desc("count"), "value"))
-    common = counts.withColumn("place", place).where(F.col("place") <= levels).collect()
-    return {
-        f"{row.name}={row.value!r}": F.col(row.name).eqNullSafe(row.value).cast("double")
-        for row in sorted(common, key=lambda row: (row.name, row.place))
-    }
-
-
-def _examples(rows: DataFrame, label: Column, features: Features, weight: Column) -> DataFrame:
-    vector = array_to_vector(F.array(*[feature.cast("double") for feature in features.values()]))
-    return rows.select(vector.alias("features"), label.cast("double").alias("label"), weight.alias("weight"))
-
-
-def _named(fitted: LogisticRegressionModel | LinearRegressionModel, features: Features) -> LinearModel:
-    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True)))
-
-
 def fit_logistic(rows: DataFrame, outcome: Column, features: Features) -> LinearModel:
     """The log-odds of a boolean outcome. Without examples of both outcomes this is a smoothed constant.
 
@@ -60,16 +39,6 @@ def fit_logistic(rows: DataFrame, outcome: Column, features: Features) -> Linear
     if not positives or not negatives:
         return LinearModel(log((positives + 1) / (negatives + 1)))
     regression = LogisticRegression(regParam=1 / (positives + negatives), standardization=False, tol=1e-4)
-    return _named(regression.fit(_examples(rows, outcome, features, F.lit(1))), features)
-
-
-def fit_ridge(rows: DataFrame, target: Column, features: Features, weight: Column, prior_weight: float) -> LinearModel:
-    """Weighted least squares. An indicator seen with about ``prior_weight`` keeps half of its observed effect."""
-    total_weight, least, greatest = rows.agg(F.sum(weight), F.min(target), F.max(target)).first()
-    if least == greatest:
-        return LinearModel(least or 0.0)
-    # MLlib measures the penalty against the mean squared error, and in units of the target's spread.
-    mean, mean_square = rows.agg(*[F.sum(weight * target**power) / total_weight for power in (1, 2)]).first()
-    penalty = prior_weight / total_weight * max(mean_square - mean**2, 0) ** 0.5
-    regression = LinearRegression(regParam=penalty, standardization=False, solver="normal", weightCol="weight")
-    return _named(regression.fit(_examples(rows, target, features, weight)), features)
+    vector = array_to_vector(F.array(*[feature.cast("double") for feature in features.values()]))
+    fitted = regression.fit(rows.select(vector.alias("features"), outcome.cast("double").alias("label")))
+    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True)))

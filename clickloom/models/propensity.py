@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from clickloom.functions.clock import moment, seconds_between
 from clickloom.functions.measures import least, tally
 from clickloom.functions.stages import ADD_TO_CART, PURCHASE, is_type, time_of
-from clickloom.models.linear import fit_logistic, indicators, sigmoid
+from clickloom.models.effects import fit_log_odds
+from clickloom.models.linear import fit_logistic, sigmoid
 from clickloom.operators.kpis import ledger
 from clickloom.operators.sessions import TIMEOUT, entry_event, session_table
 from clickloom.scratch import materialize
@@ -56,11 +57,12 @@ def session_purchase_propensity(events: DataFrame, cutoff: date, timeout: timede
     sessions = materialize(sessions, "session-features")
 
     is_past = F.col("session_start") < moment(cutoff)
-    features = {name: F.col(name) for name in history} | indicators(sessions.where(is_past), _ENTRY_COLUMNS)
     known_purchase = F.col("purchased") & (F.col("purchase_ts") < moment(cutoff))
-    model = fit_logistic(sessions.where(is_past), known_purchase, features)
+    entry = fit_log_odds(sessions.where(is_past), _ENTRY_COLUMNS, known_purchase)
+    features = {name: F.col(name) for name in history} | entry.features
+    model = fit_logistic(entry.attach(sessions.where(is_past)), known_purchase, features)
     score = sigmoid(model.predict(features)).alias("score")
-    return sessions.where(~is_past).select("user_id", "session_start", "purchased", score)
+    return entry.attach(sessions.where(~is_past)).select("user_id", "session_start", "purchased", score)
 
 
 def _customers_at(days: DataFrame, day: date, horizon_days: int) -> DataFrame:

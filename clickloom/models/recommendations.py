@@ -1,104 +1,125 @@
-"""Item-to-item product recommendations.
+"""Product recommendations from groups of products that appeal to the same people.
 
-The model gives every product a short list of related ones, learned from the products that users came across at
-about the same point in their history. For a user, any product scores the strength of its relations to what they
-have seen, plus a little for its overall popularity. The top of that ranking is found exactly, and users are never
-paired with the whole catalog: an unrelated product can only get there by being among the most popular.
+Implicit-feedback ALS places every product by who met it, and k-means groups the products by direction. For a user,
+a product scores its share of its group's interactions for each product of that group that they have met, plus a
+little for its overall popularity. Within a group that order is the same for everyone, so the top of each user's
+ranking is found exactly without pairing users with the catalog.
 """
 
+import json
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.clock import moment
-from clickloom.functions.frames import join_groups
+from clickloom.functions.frames import join_groups, stack
 from clickloom.functions.measures import tally
 from clickloom.functions.stages import STAGES, is_type
 from clickloom.operators.sessions import identified
 from clickloom.operators.skew import repeat_rows, with_preceding
 from clickloom.scratch import materialize
-from clickloom.settings import SPLIT_SORT_ABOVE
 
-# Equally popular products, of which there can be very many, are ranked in this many separate lots.
+_PAIR = ["user_id", "product_id"]
+# Equal counts, of which there can be very many, are ranked in this many separate lots.
 _TIE_LOTS = 64
+_INTERACTIONS_PER_BLOCK = 2_000_000
 
 
-def _related_products(seen: DataFrame, reach: int, neighbours: int) -> DataFrame:
-    """Each ``product_id``'s most ``related`` products, with a ``strength`` that sums to 1 per product.
+def _ranked(counts: DataFrame, key: str, within: Sequence[str], place: str) -> DataFrame:
+    """Add each row's ``place`` by descending ``count``, from 1."""
+    block = F.pmod(F.hash(key), F.lit(_TIE_LOTS)) - F.col("count") * _TIE_LOTS
+    ahead = with_preceding(counts, within, block, [key], {place: tally()})
+    return ahead.withColumn(place, F.coalesce(place, F.lit(0)) + 1)
+
+
+def _dot(left: Column | str, right: Column | str) -> Column:
+    return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    """The number of the centre that points most nearly in a row's ``direction``."""
+    units = [np.round(np.divide(centre, np.linalg.norm(centre) or 1), 6).tolist() for centre in centres]
+    table = F.from_json(F.lit(json.dumps(units)), "array<array<double>>")
+    closeness = F.transform(table, lambda centre: _dot(centre, "direction"))
+    return F.transform(F.array(closeness), lambda each: F.array_position(each, F.array_max(each)))[0]
 
-    Two products are related by each user who first met them at most ``reach`` products apart, the less so the more
-    that user has seen. A very long history is dealt into several lanes, which are sorted separately.
-    """
-    lanes = F.ceil(F.col("history") / SPLIT_SORT_ABOVE.of(seen.sparkSession))
-    nearby = Window.partitionBy("user_id", F.pmod(F.hash("product_id"), lanes)).orderBy("first_ts", "product_id")
-    strongest = Window.partitionBy("product_id").orderBy(F.desc("weight"), "related")
-    # Whole-number weights add up the same in any order, so ties fall the same way in every run.
-    weight = F.ceil(1_000_000 / F.sqrt("history"))
-    return (
-        seen.withColumn("nearby", F.collect_list("product_id").over(nearby.rowsBetween(-reach, reach)))
-        .withColumn("related", F.explode("nearby"))
-        .where(F.col("related") != F.col("product_id"))
-        .groupBy("product_id", "related")
-        .agg(F.sum(weight).alias("weight"))
-        .withColumn("place", F.row_number().over(strongest))
-        .where(F.col("place") <= neighbours)
-        .withColumn("strength", F.col("weight") / F.sum("weight").over(Window.partitionBy("product_id")))
-        .select("product_id", "related", "strength")
-    )
 
+def _by_direction(vectors: DataFrame, groups: int, passes: int = 4) -> DataFrame:
+    """Spherical k-means. It starts from the most popular products, so the partitioning has no say in the result."""
+    length = F.greatest(F.sqrt(_dot("features", "features")), F.lit(1e-30))
+    direction = F.transform("features", lambda x: x / F.col("length")).alias("direction")
+    directions = materialize(vectors.withColumn("length", length).select("place", direction), "directions")
+    centres = [row.direction for row in directions.orderBy("place").take(groups)]
+    total = F.array(*[F.sum(F.col("direction")[axis]) for axis in range(len(centres[0]))])
+    for _ in range(passes):
+        assigned = directions.withColumn("group", _nearest(centres))
+        centres = [centre for _, centre in sorted(assigned.groupBy("group").agg(total).collect())]
+    return materialize(directions.select("place", _nearest(centres).alias("group")), "taste-groups")
 
-def _popular_products(seen: DataFrame) -> DataFrame:
-    """Each product's ``place`` by number of users, and its ``popularity``: its share of all that users have seen."""
-    counts = seen.groupBy("product_id").agg(F.count("*").alias("users"))
-    block = F.pmod(F.hash("product_id"), F.lit(_TIE_LOTS)) - F.col("users") * _TIE_LOTS
-    return with_preceding(counts, [], block, ["product_id"], {"ahead": tally()}).select(
-        "product_id",
-        (F.coalesce("ahead", F.lit(0)) + 1).alias("place"),
-        (F.col("users") / seen.agg(F.count("*")).scalar()).alias("popularity"),
+
+def _taste_groups(seen: DataFrame, users: DataFrame, products: DataFrame, groups: int, factors: int) -> DataFrame:
+    """The ``group`` of each product, by its ``place``. The more a user has met, the less each meeting says."""
+    ratings = materialize(
+        join_groups(seen, users, ["user_id"])
+        .join(products.select("product_id", "place"), "product_id")
+        .select("user_place", "place", (1 / F.sqrt("count")).alias("rating")),
+        "ratings",
     )
+    blocks = 4 + ratings.count() // _INTERACTIONS_PER_BLOCK
+    als = ALS(rank=factors, maxIter=6, implicitPrefs=True, alpha=40.0, regParam=0.1, seed=0, checkpointInterval=-1)
+    placed = als.setUserCol("user_place").setItemCol("place").setNumBlocks(blocks).fit(ratings).itemFactors
+    return _by_direction(placed.select(F.col("id").cast("long").alias("place"), "features"), groups)
+
+
+def _grouped_products(seen: DataFrame, users: DataFrame, groups: int, factors: int) -> DataFrame:
+    """Each product's ``place`` and ``popularity`` among all, and its ``group_place`` and ``share`` in its ``group``."""
+    products = materialize(_ranked(seen.groupBy("product_id").count(), "product_id", [], "place"), "products")
+    if products.isEmpty():
+        products = products.withColumn("group", F.lit(0))
+    else:
+        products = products.join(_taste_groups(seen, users, products, groups, factors), "place")
+    totals = products.groupBy("group").agg(F.sum("count").alias("group_count"))
+    shares = {
+        "share": F.col("count") / F.col("group_count"),
+        "popularity": F.col("count") / seen.agg(F.count("*")).scalar(),
+    }
+    ranked = _ranked(products, "product_id", ["group"], "group_place")
+    return materialize(join_groups(ranked, totals, ["group"]).withColumns(shares).drop("count"), "grouped-products")
 
 
 def recommend_products(
     events: DataFrame,
     cutoff: date,
     count: int = 10,
-    reach: int = 5,
-    neighbours: int = 15,
-    popularity_weight: float = 10.0,
+    groups: int = 32,
+    factors: int = 16,
+    popularity_weight: float = 2.0,
 ) -> DataFrame:
     """The best ``count`` products for each user among those that others, but not they, had met before ``cutoff``.
 
     Views, cart adds and purchases all count as meeting a product. ``popularity_weight`` is how many products of
     history the overall popularity is worth, so it matters most for new users.
     """
-    pair = ["user_id", "product_id"]
-    seen = (
-        identified(events)
-        .where(is_type(*STAGES.values()) & F.col("product_id").isNotNull() & (F.col("event_ts") < moment(cutoff)))
-        .groupBy(*pair)
-        .agg(F.min("event_ts").alias("first_ts"))
-    )
-    seen = materialize(seen, "seen")
-    users = materialize(seen.groupBy("user_id").agg(F.count("*").alias("history")), "users")
-    related = materialize(_related_products(join_groups(seen, users, ["user_id"]), reach, neighbours), "related")
-    popular = materialize(_popular_products(seen), "popular")
-
-    # Even if a user has seen only the most popular products, this many of them leave enough that are new.
-    by_popularity = repeat_rows(users, F.col("history") + count, "place").join(popular, "place").select(*pair)
-    by_relation = seen.join(related, "product_id").select("user_id", F.col("related").alias("product_id"), "strength")
-    candidates = (
-        by_relation.unionByName(by_popularity, allowMissingColumns=True)
-        .unionByName(seen, allowMissingColumns=True)
-        .groupBy(*pair)
-        .agg(F.coalesce(F.sum("strength"), F.lit(0.0)).alias("strength"), F.min("first_ts").alias("first_ts"))
-        .where(F.col("first_ts").isNull())
-    )
-    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "place")
+    is_meeting = is_type(*STAGES.values()) & F.col("product_id").isNotNull() & (F.col("event_ts") < moment(cutoff))
+    seen = materialize(identified(events).where(is_meeting).select(*_PAIR).distinct(), "seen")
+    users = materialize(_ranked(seen.groupBy("user_id").count(), "user_id", [], "user_place"), "users")
+    products = _grouped_products(seen, users, groups, factors)
+    tastes = seen.join(products, "product_id").groupBy("user_id", "group").agg(F.count("*").alias("met"))
+    tastes = materialize(tastes, "tastes")
+
+    # Even if a user has met only the most popular products, this many of them leave enough that are new.
+    overall = repeat_rows(users, F.col("count") + count, "place").join(products, "place")
+    by_taste = repeat_rows(tastes, F.col("met") + count, "group_place").join(products, ["group", "group_place"])
+    candidates = stack(rows.select(*_PAIR) for rows in (overall, by_taste)).subtract(seen).join(products, "product_id")
+    score = F.coalesce("met", F.lit(0)) * F.col("share") + popularity_weight * F.col("popularity")
     return (
-        candidates.join(popular, "product_id")
-        .withColumn("score", F.col("strength") + popularity_weight * F.col("popularity"))
-        .withColumn("rec_rank", F.row_number().over(best_first))
+        candidates.join(tastes, ["user_id", "group"], "left")
+        .withColumn("score", score)
+        .withColumn("rec_rank", F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "place")))
         .where(F.col("rec_rank") <= count)
         .select("user_id", "rec_rank", "product_id", "score")
     )

@@ -4,7 +4,9 @@ Here a journey is a run of one user's touches and orders with no pause longer th
 holds an order. Purchase events and touches after its last order are left out, since they cannot have caused one.
 """
 
+from dataclasses import dataclass, replace
 from datetime import timedelta
+from math import log
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,10 +14,10 @@ from pyspark.sql import functions as F
 from clickloom.functions.frames import join_groups
 from clickloom.functions.money import money_total
 from clickloom.functions.stages import PURCHASE, is_type
-from clickloom.models.linear import Features, LinearModel, fit_logistic, indicators, sigmoid
+from clickloom.models.linear import fit_logistic, sigmoid
 from clickloom.operators.attribution import LOOKBACK, is_touch
 from clickloom.operators.sessions import SESSION_KEY, identified, sessionize
-from clickloom.scratch import materialize
+from clickloom.scratch import Generations, materialize
 
 
 def journey_exposures(events: DataFrame, orders: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
@@ -44,30 +46,66 @@ def journey_exposures(events: DataFrame, orders: DataFrame, lookback: timedelta
     )
 
 
+def _dose() -> Column:
+    return F.log1p("touches")
+
+
+def _journey_total(value: Column) -> Column:
+    return F.sum(value).over(Window.partitionBy(*SESSION_KEY))
+
+
+@dataclass(frozen=True)
 class TouchModel:
-    """The log-odds that a journey converts: a base, plus each referrer's effect times the logarithm of its touches."""
+    """The log-odds that a journey converts: a base, plus each referrer's effect times the logarithm of its touches.
 
-    def __init__(self, referrers: Features, model: LinearModel):
-        self._referrers = referrers
-        self._model = model
+    A referrer's effect is the ``shared`` one plus its ``own``, which is a row of the table ``referrers``.
+    """
+
+    base: float
+    shared: float
+    referrers: DataFrame
 
     @classmethod
     def fit(cls, exposures: DataFrame) -> "TouchModel":
-        """Learn from ``journey_exposures``. All rare referrers share one effect."""
-        common = indicators(exposures, ["referrer"])
-        referrers = common | {"rare": 1 - sum(common.values(), F.lit(0.0))}
-        doses = F.array(*[F.sum(is_referrer * F.log1p("touches")) for is_referrer in referrers.values()])
-        journeys = materialize(exposures.groupBy(*SESSION_KEY, "orders").agg(doses.alias("doses")), "journey-features")
-        features = {name: F.col("doses")[position] for position, name in enumerate(referrers)}
-        return cls(referrers, fit_logistic(journeys, F.col("orders") > 0, features))
+        """Learn from ``journey_exposures``. Own effects have a standard normal prior, so rare referrers get little.
+
+        They are fitted first, then scaled together with the base and the shared effect, and then adjusted again.
+        """
+        converts, generations = F.col("orders") > 0, Generations("own-effects")
+        won, lost = exposures.dropDuplicates(list(SESSION_KEY)).agg(F.count_if(converts), F.count_if(~converts)).first()
+        model = cls(log((won + 1) / (lost + 1)), 0.0, exposures.select("referrer", F.lit(0.0).alias("own")).limit(0))
+        model = model._improved(exposures, generations)
+
+        doses = {"shared": F.sum(_dose()), "own": F.sum(_dose() * F.col("own"))}
+        journeys = model.score(exposures).groupBy(*SESSION_KEY, "orders")
+        journeys = materialize(journeys.agg(*[dose.alias(name) for name, dose in doses.items()]), "doses")
+        pooled = fit_logistic(journeys, converts, {name: F.col(name) for name in doses})
+        rescaled = model.referrers.withColumn("own", F.col("own") * pooled.coefficients.get("own", 1.0))
+        return cls(pooled.intercept, pooled.coefficients.get("shared", 0.0), rescaled)._improved(exposures, generations)
+
+    def _improved(self, exposures: DataFrame, generations: Generations, passes: int = 3) -> "TouchModel":
+        """The model after some Newton steps on all own effects at once.
+
+        A journey's curvature is scaled up by its total dose, so that referrers that occur together do not overshoot.
+        """
+        model, own, chance = self, F.col("own"), F.col("chance")
+        slope = F.sum(_dose() * ((F.col("orders") > 0).cast("double") - chance)) - own
+        step = slope / (F.sum(_dose() * F.col("doses") * chance * (1 - chance)) + 1)
+        damped = step / F.greatest(F.abs(step), F.lit(1.0))
+        for _ in range(passes):
+            scored = model.score(exposures).withColumn("doses", _journey_total(_dose()))
+            moved = scored.groupBy("referrer", "own").agg((own + damped).alias("moved"))
+            model = replace(model, referrers=generations.advance(moved.drop("own").toDF("referrer", "own")))
+        return model
 
     def score(self, exposures: DataFrame) -> DataFrame:
         """Add the referrer's ``effect``, the journey's ``chance``, and the referrer's ``uplift`` of that chance."""
-        base = self._model.intercept
-        push = F.col("effect") * F.log1p("touches")
-        log_odds = base + F.sum(push).over(Window.partitionBy(*SESSION_KEY))
+        push = F.col("effect") * _dose()
+        log_odds = self.base + _journey_total(push)
         return (
-            exposures.withColumn("effect", self._model.predict(self._referrers) - base)
+            join_groups(exposures, self.referrers, ["referrer"], "left")
+            .fillna({"own": 0.0})
+            .withColumn("effect", self.shared + F.col("own"))
             .withColumn("chance", sigmoid(log_odds))
             .withColumn("uplift", F.col("chance") - sigmoid(log_odds - push))
         )
@@ -77,16 +115,17 @@ def learned_attribution(events: DataFrame, orders: DataFrame, lookback: timedelt
     """Per referrer, its learned effect and the orders and revenue credited to it.
 
     A converting journey's revenue is shared among its referrers by how much each raised its chance, or by their
-    touches if none did. So the credited revenue adds up to that of all journeys with a touch.
+    touches if none did. One more row, with ``attributed`` false, holds the orders that no touch led to, so the
+    report adds up to all order rows.
     """
     exposures = materialize(journey_exposures(events, orders, lookback), "exposures")
 
     def share_of(value: Column) -> Column:
-        return F.try_divide(value, F.sum(value).over(Window.partitionBy(*SESSION_KEY)))
+        return F.try_divide(value, _journey_total(value))
 
     share = F.coalesce(share_of(F.greatest("uplift", F.lit(0.0))), share_of(F.col("touches")))
     credited = TouchModel.fit(exposures).score(exposures).withColumn("share", share)
-    return credited.groupBy("referrer").agg(
+    report = credited.groupBy("referrer", F.lit(True).alias("attributed")).agg(
         F.count("*").alias("journeys"),
         F.count_if(F.col("orders") > 0).alias("converting_journeys"),
         F.sum("touches").alias("touches"),
@@ -95,3 +134,11 @@ def learned_attribution(events: DataFrame, orders: DataFrame, lookback: timedelt
         F.sum(F.col("share") * F.col("orders")).alias("credited_orders"),
         F.sum(F.col("share") * F.col("revenue")).alias("credited_revenue"),
     )
+    placed = exposures.select(*SESSION_KEY, "orders", "revenue").distinct().select(-F.col("orders"), -F.col("revenue"))
+    balance = orders.select(F.lit(1).alias("orders"), F.col("total_amount").alias("revenue")).union(placed)
+    rest = balance.agg(
+        F.lit(False).alias("attributed"),
+        F.sum("orders").cast("double").alias("credited_orders"),
+        money_total("revenue").alias("credited_revenue"),
+    )
+    return report.unionByName(rest.where(F.col("credited_orders") > 0), allowMissingColumns=True)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickloom.models import baselines, propensity
-from clickloom.models.linear import fit_ridge
+from clickloom.models.effects import fit_additive, fit_log_odds
 from clickloom.models.recommendations import recommend_products
 from clickloom.models.segments import shopper_segments
 from clickloom.models.touch_effects import TouchModel, journey_exposures, learned_attribution
@@ -152,9 +152,42 @@ def test_expected_conversion(spark, data_dir, is_learnable):
 
 
 def test_an_effect_seen_with_the_prior_weight_is_halved(spark):
-    rows = spark.createDataFrame([(0.0, 0.2, 5e5), (0.0, 0.4, 5e5), (1.0, 0.9, 50.0)], "x double, y double, w double")
-    model = fit_ridge(rows, F.col("y"), {"x": F.col("x")}, F.col("w"), prior_weight=50)
-    assert (model.intercept, model.coefficients["x"]) == pytest.approx((0.3, 0.3), abs=0.001)
+    rows = spark.createDataFrame([("a", 0.2, 5e5), ("a", 0.4, 5e5), ("b", 0.9, 50.0)], "x string, y double, w double")
+    model = fit_additive(rows, ["x"], F.col("y"), F.col("w"), prior_weight=50)
+    assert (model.base, dict(model.tables["x"].collect())["b"]) == pytest.approx((0.3, 0.3), abs=0.001)
+
+
+def many_referrers():
+    """Forty referrers, each with its own users. Only those of the rarest one tend to buy."""
+    for user in range(3960):
+        number, turn = divmod(user, 100)
+        yield user, f"site{number}", turn % 10 < (9 if number == 39 else 1)
+
+
+def test_the_rarest_of_many_values_gets_its_own_effect(spark):
+    rows = spark.createDataFrame(list(many_referrers()), "user long, referrer string, bought boolean")
+    additive = fit_additive(rows, ["referrer"], F.col("bought").cast("double"), F.lit(1), prior_weight=10)
+    for model in (additive, fit_log_odds(rows, ["referrer"], F.col("bought"))):
+        effects = dict(model.tables["referrer"].collect())
+        assert effects.pop("site39") > 0.5 and max(effects.values()) < 0
+
+
+def test_learned_attribution_tells_many_referrers_apart(spark):
+    events = frame(spark, [Event(user, referrer=referrer) for user, referrer, _ in many_referrers()])
+    orders = frame(spark, [Order(user, user) for user, _, bought in many_referrers() if bought])
+    effects = {row.referrer: row.effect for row in learned_attribution(events, orders).collect()}
+    assert effects.pop("site39") > max(effects.values()) + 2
+
+
+def test_recommendations_do_not_depend_on_tuning_settings(spark, splitting_spark, sample_dir):
+    assert_rows(*[models.product_recommendations(session, sample_dir) for session in (spark, splitting_spark)])
+
+
+def test_an_old_sale_still_counts_in_the_forecast(spark):
+    events = [Event(1, at(), "purchase", 2), *[Event(1, at(days=days), "purchase") for days in range(200)]]
+    catalog = frame(spark, [Listing(1), Listing(2, "toys")])
+    forecasts = baselines.category_demand_forecast(frame(spark, events), catalog, day(200)).where("category = 'toys'")
+    assert all(0 < row.forecast < 0.01 for row in forecasts.collect()) and forecasts.count() == 14
 
 
 def repeat_order_scores(events, orders, catalog):
@@ -205,7 +238,9 @@ def test_learned_attribution_credits_the_referrer_that_matters_rather_than_the_l
         if rng.random() < (0.7 if mailed else 0.05):
             orders.append(Order(user, user, at(hours=26)))
             events.append(Event(user, at(hours=27), referrer="receipt"))
-    report = {row.referrer: row for row in learned_attribution(frame(spark, events), frame(spark, orders)).collect()}
+    rows = learned_attribution(frame(spark, events), frame(spark, orders)).collect()
+    assert [(row.credited_orders, row.credited_revenue) for row in rows if not row.attributed] == [(1, 10)]
+    report = {row.referrer: row for row in rows if row.attributed}
     revenue = 10.0 * (len(orders) - 1)
     assert set(report) == {"mail", "ads", "search", None}
     assert sum(row.credited_revenue for row in report.values()) == pytest.approx(revenue)
