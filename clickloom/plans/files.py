@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from clickloom.folders import join_path
 from clickloom.functions.frames import stack
 from clickloom.scratch import new_folder
+from clickloom.session import run_together
 from clickloom.sinks.results import ResultStore
 from clickloom.sinks.tsv import write_inputs
-from clickloom.sources import tsv
-from clickloom.sources.layouts import CATALOG, EVENTS, LAYOUTS, ORDERS, Layout
+from clickloom.sources import inference, tsv
+from clickloom.sources.layouts import CATALOG, EVENTS, LAYOUTS, ORDERS, TIME, Layout
 from clickloom.sources.line_archive import archived_files
 from clickloom.sources.tables import read_catalog, read_events, read_line_archive, read_orders
 
@@ -129,13 +130,13 @@ SELECT * FROM (
 def tsv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each field of each input file, which shows the files that drift from the expected layout."""
     return stack(
-        tsv.infer_types(_files(spark, data_dir, layout)).select(F.lit(layout.name).alias("source"), "*")
+        inference.infer_types(_files(spark, data_dir, layout)).select(F.lit(layout.name).alias("source"), "*")
         for layout in LAYOUTS
     )
 
 
-TSV_INFER_SCHEMA_SQL = f"""
-WITH lines AS (
+_CELLS = """
+lines AS (
     SELECT *, string_split(line_text, chr(9)) AS fields FROM (
         SELECT 'events' AS source, * FROM event_file_lines
         UNION ALL SELECT 'orders', * FROM order_file_lines
@@ -145,7 +146,10 @@ cells AS (
     SELECT source, file_name, line_no, len(fields) AS width,
            unnest(fields) AS text, generate_subscripts(fields, 1) AS field_no
     FROM lines
-)
+)"""
+
+TSV_INFER_SCHEMA_SQL = f"""
+WITH {_CELLS}
 SELECT h.source, h.file_name, CAST(h.field_no AS INTEGER) AS field_no, h.text AS column_name,
        CASE WHEN count(v.text) = 0 THEN 'string'
             WHEN count(TRY_CAST({_integer_sql("v.text")} AS INTEGER)) = count(*) THEN 'int'
@@ -159,6 +163,33 @@ GROUP BY h.source, h.file_name, h.field_no, h.text
 """
 
 
+def tsv_load_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of every input line, unknown columns included, typed by what its own file holds."""
+
+    def cells(layout: Layout) -> DataFrame:
+        times = [layout.field_name(name) for name, kind in layout.columns.items() if kind == TIME]
+        rows = inference.inferred_rows(_files(spark, data_dir, layout), times)
+        return rows.select(F.lit(layout.name).alias("source"), "file_name", "line_no", F.inline("cells"))
+
+    return stack(run_together(spark, cells, LAYOUTS))
+
+
+TSV_LOAD_INFERRED_SQL = f"""
+WITH {_CELLS},
+types AS (
+    SELECT *, max(field_no) OVER (PARTITION BY source, file_name) AS width,
+           if(source <> 'catalog' AND column_name = 'timestamp', 'timestamp', inferred_type) AS value_type
+    FROM ({TSV_INFER_SCHEMA_SQL})
+)
+SELECT source, file_name, line_no, types.field_no, column_name, value_type,
+       CASE WHEN value_type IN ('int', 'bigint') THEN {_integer_sql("text")} END AS long_value,
+       CASE WHEN value_type = 'double' THEN TRY_CAST(text AS DOUBLE) END AS double_value,
+       CASE WHEN value_type = 'timestamp' THEN {_time_sql("text")} END AS time_value,
+       CASE WHEN value_type = 'string' THEN nullif(text, '') END AS text_value
+FROM cells JOIN types USING (source, file_name, width, field_no) WHERE line_no <> 1
+"""
+
+
 def tsv_export_roundtrip(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Write events, orders and catalog as an input folder for the batch job, and load the events back from it."""
     location = location or new_folder(spark, "tsv-export")

@@ -1,21 +1,21 @@
 """Replays of stored history through the streaming jobs.
 
 Each runs a job at ``location``, by default a new scratch folder, over all deliveries and returns its final table.
-Run again on the same location, it resumes where it stopped.
+Run again on the same location, it resumes where it stopped and takes in what is new.
 """
 
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.folders import exists
+from clickloom.folders import join_path
 from clickloom.plans.attribution import ATTRIBUTION_TOUCHES_SQL
 from clickloom.plans.files import PARSED_LINES
 from clickloom.plans.shared_sql import EVENT_COLUMNS, KPIS, LEDGER, SESSIONS, STAGE_COUNTS, STEP_RATES, scored_funnel
 from clickloom.scratch import new_folder
 from clickloom.sources.deliveries import BATCHES
 from clickloom.sources.layouts import EVENTS
-from clickloom.sources.line_archive import archived_name, restore_files
+from clickloom.sources.line_archive import RestoredArchive
 from clickloom.sources.tables import read_catalog, read_events, read_line_archive, read_orders
 from clickloom.streaming.attribution import LiveAttribution
 from clickloom.streaming.dashboards import HourlyKpis, TrendingProducts
@@ -32,12 +32,11 @@ def _events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 def stream_ingest_events(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Event files loaded as they land into a typed table stored by day, each line exactly once."""
-    lines = read_line_archive(spark, data_dir, EVENTS)
-    job = EventIngest(spark, location or new_folder(spark, "ingest"), archived_name)
-    files_per_batch = max(1, ceil(lines.select("file_name").distinct().count() / BATCHES))
-    if not exists(spark, job.path("checkpoint")):
-        restore_files(lines, job.path("landing"))
-    job.start(watch_files(spark, job.path("landing"), files_per_batch)).awaitTermination()
+    location = location or new_folder(spark, "ingest")
+    landing = RestoredArchive(spark, join_path(location, "landing"))
+    new_files = landing.update(read_line_archive(spark, data_dir, EVENTS))
+    job = EventIngest(spark, location, landing.with_archived_names)
+    job.start(watch_files(spark, landing.files_folder, max(1, ceil(new_files / BATCHES)))).awaitTermination()
     return job.read()
 
 

@@ -25,6 +25,11 @@ class Layout:
         """The columns as a Spark schema string."""
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
+    @property
+    def numeric(self) -> list[str]:
+        """The columns in which a value that is not a number makes its line malformed."""
+        return [name for name, kind in self.columns.items() if kind in (INTEGER, NUMBER)]
+
     def field_name(self, column: str) -> str:
         """A column's name in a file header."""
         return "timestamp" if self.columns[column] == TIME else column

@@ -1,35 +1,40 @@
 """Input files kept as a table with one row per line: ``file_name``, ``line_no`` from 1, and ``line_text``."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.parsing import percent_decode
+from clickloom.folders import join_path, list_names, write_text
+from clickloom.functions.frames import join_groups
 from clickloom.scratch import materialize
 from clickloom.sources.tsv import RawFiles
 
 _LINES_PER_PIECE = 250_000
+_LINE = ["file_name", "line_no"]
 
 
 def archived_files(lines: DataFrame) -> RawFiles:
     """The archived files, ready to be parsed in place. Line 1 is the header."""
-    is_header = F.col("line_no") == 1
-    headers = lines.where(is_header).select("file_name", F.col("line_text").alias("header_text"))
-    return RawFiles(lines, materialize(headers, "headers"), is_header)
+    headers = lines.where(F.col("line_no") == 1).select("file_name", F.col("line_text").alias("header_text"))
+    return RawFiles(lines, materialize(headers, "headers"))
 
 
-def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = _LINES_PER_PIECE) -> None:
-    """Write the archived files out as a folder of text files, to put them through a job that reads files.
+def _file_key() -> Column:
+    """A folder name for a file, however long or odd its own name is."""
+    return F.sha2("file_name", 256).alias("file")
+
+
+def restore_files(files: RawFiles, folder: str, lines_per_piece: int = _LINES_PER_PIECE) -> None:
+    """Write archived files out as a folder of text files, to put them through a job that reads files.
 
     A long file is written as several pieces that each start with its header, so no task writes a whole file.
     Files whose header is missing are left out, since their first line would be taken for one.
     """
-    files = archived_files(lines)
-    body = lines.where(~files.is_header).withColumn("piece", F.floor(F.col("line_no") / lines_per_piece))
+    body = files.lines.where(~files.is_header).withColumn("piece", F.floor(F.col("line_no") / lines_per_piece))
     heads = body.select("file_name", "piece").distinct().join(files.headers, "file_name")
     (
         body.join(files.headers, "file_name", "semi")
         .unionByName(heads.withColumnRenamed("header_text", "line_text"), allowMissingColumns=True)
-        .withColumn("file", F.concat("file_name", F.lit(".restored")))
+        .select("*", _file_key())
         .repartition("file", "piece")
         .sortWithinPartitions("file", "piece", F.asc_nulls_first("line_no"))
         .select("file", "piece", "line_text")
@@ -39,6 +44,37 @@ def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = _LINES_P
     )
 
 
-def archived_name(path: Column) -> Column:
-    """The archive's ``file_name`` for the path of a piece that ``restore_files`` wrote."""
-    return percent_decode(F.regexp_extract(path, r"/file=([^/]*)\.restored/", 1))
+class RestoredArchive:
+    """A folder of text files that follows a growing archive: every archived line is written to it exactly once."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self._folder = str(folder)
+        self.files_folder = join_path(folder, "files")
+
+    def _recorded(self, kind: str) -> DataFrame:
+        return self.spark.read.parquet(*[join_path(self._folder, kind, update) for update in self._updates()])
+
+    def _updates(self) -> list[str]:
+        return list_names(self.spark, join_path(self._folder, "complete"))
+
+    def update(self, lines: DataFrame) -> int:
+        """Write the lines that are not there yet, of new and of known files. Returns the number of their files."""
+        files, earlier = archived_files(lines), self._updates()
+        missing = lines.join(files.headers, "file_name", "semi")
+        if earlier:
+            missing = materialize(missing.join(self._recorded("lines"), _LINE, "anti"), "new-lines")
+            if missing.isEmpty():
+                return 0
+        update = f"{len(earlier):08d}"
+        restore_files(files._replace(lines=missing), join_path(self.files_folder, update))
+        for kind, rows in {"lines": missing.select(*_LINE), "names": missing.select("file_name").distinct()}.items():
+            rows.write.parquet(join_path(self._folder, kind, update), mode="overwrite")
+        write_text(self.spark, join_path(self._folder, "complete", update), "")
+        return self.spark.read.parquet(join_path(self._folder, "names", update)).count()
+
+    def with_archived_names(self, rows: DataFrame) -> DataFrame:
+        """Replace each row's ``file_name``, the path of a written piece, by its file's name in the archive."""
+        keyed = rows.withColumn("file", F.regexp_extract("file_name", r".*/file=([0-9a-f]{64})/", 1)).drop("file_name")
+        names = self._recorded("names").distinct().select("file_name", _file_key())
+        return join_groups(keyed, names, ["file"]).select(*rows.columns)

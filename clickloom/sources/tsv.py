@@ -13,36 +13,44 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.folders import is_file
-from clickloom.functions.frames import join_groups
-from clickloom.functions.parsing import is_decimal, parse_integer, parse_number, parse_time
+from clickloom.functions.parsing import parse_integer, parse_number, parse_time
+from clickloom.operators.skew import repeat_rows
 from clickloom.scratch import materialize
 from clickloom.sources.layouts import CATALOG, EVENTS, INTEGER, NUMBER, ORDERS, TEXT, TIME, Layout
 
-HEADER = "header"
-
 _PARSERS = {INTEGER: parse_integer, NUMBER: parse_number, TIME: parse_time, TEXT: lambda text: text}
 
-# Types that can be inferred, narrowest first, each with the test that a value must pass.
-_TYPE_TESTS = {
-    "int": lambda text: parse_integer(text).between(-(2**31), 2**31 - 1),
-    "bigint": lambda text: parse_integer(text).isNotNull(),
-    "double": is_decimal,
-    "timestamp": lambda text: parse_time(text).isNotNull(),
-}
-
 
 class RawFiles(NamedTuple):
-    """Unparsed files: all their ``lines``, their ``headers``, and how to tell a header among the lines.
+    """Unparsed files: all their ``lines`` and their ``headers``.
 
-    Both tables have ``file_name``; the lines add ``line_text`` and the headers ``header_text``.
+    Both tables have ``file_name``. The headers add ``header_text``, and the lines ``line_text`` and, unless they
+    are scanned from disk, ``line_no``.
     """
 
     lines: DataFrame
     headers: DataFrame
-    is_header: Column
 
+    @property
+    def numbered(self) -> bool:
+        return "line_no" in self.lines.columns
+
+    @property
+    def is_header(self) -> Column:
+        """Whether a line, joined to its header, is that header. Without numbers this also holds for copies of it."""
+        return F.col("line_no") == 1 if self.numbered else F.col("line_text").eqNullSafe(F.col("header_text"))
+
+    def without_headers(self, rows: DataFrame) -> DataFrame:
+        """Drop each file's first line, and only that, from rows that have the column ``is_header``."""
+        body = rows.where(~F.col("is_header"))
+        if self.numbered:
+            return body
+        equal_lines = rows.where("is_header").groupBy(*rows.columns).agg(F.count("*").alias("_lines"))
+        return body.union(repeat_rows(equal_lines, F.col("_lines") - 1, "_copy").select(*rows.columns))
 
-def _fields(text: str) -> Column:
+
+def split_fields(text: str) -> Column:
+    """The fields of a line, trailing empty ones included."""
     return F.split(text, "\t")
 
 
@@ -55,11 +63,6 @@ def scanned_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def _with_headers(scanned: DataFrame, headers: DataFrame) -> RawFiles:
-    """Scanned lines have no numbers, so a line that repeats its file's header counts as a header too."""
-    return RawFiles(scanned.drop("in_first_block"), headers, F.col("line_text") == F.col("header_text"))
-
-
 def find_headers(scanned: DataFrame) -> RawFiles:
     """Take each file's first line as its header, in one pass over the text that parses nothing."""
     headers = (
@@ -68,7 +71,7 @@ def find_headers(scanned: DataFrame) -> RawFiles:
         .groupBy("file_name")
         .agg(F.min_by("line_text", "position").alias("header_text"))
     )
-    return _with_headers(scanned, materialize(headers, "headers"))
+    return RawFiles(scanned.drop("in_first_block"), materialize(headers, "headers"))
 
 
 def open_files(spark: SparkSession, path: str) -> RawFiles:
@@ -77,30 +80,29 @@ def open_files(spark: SparkSession, path: str) -> RawFiles:
     if not is_file(spark, str(path)):
         return find_headers(scanned)
     first_line = scanned.where("in_first_block").select("file_name", F.col("line_text").alias("header_text")).limit(1)
-    return _with_headers(scanned, spark.createDataFrame(first_line.toArrow()))
+    return RawFiles(scanned.drop("in_first_block"), spark.createDataFrame(first_line.toArrow()))
 
 
 def parse_lines(files: RawFiles, layout: Layout) -> DataFrame:
-    """Every line with the layout's typed columns and a ``reason``, which is null if the line is a good row.
+    """Every line with the layout's typed columns, ``is_header`` and a ``reason``, which is null if it is well-formed.
 
-    The reasons are ``no_header``, ``header``, ``field_count`` and ``bad_number``. Empty and absent fields become
-    null, and so does a bad time, which does not reject its line.
+    The reasons are ``no_header``, ``field_count`` and ``bad_number``. Empty and absent fields become null, and
+    so does a bad time, which does not reject its line.
     """
+    header = split_fields("header_text")
     bindings = files.headers.select(
         "file_name",
         "header_text",
-        F.size(_fields("header_text")).alias("width"),
+        F.size(header).alias("width"),
         *[
-            (F.array_position(_fields("header_text"), layout.field_name(name)) - 1).cast("int").alias(f"{name}_at")
+            (F.array_position(header, layout.field_name(name)) - 1).cast("int").alias(f"{name}_at")
             for name in layout.columns
         ],
     )
     texts = {name: F.nullif(F.get("fields", F.col(f"{name}_at")), F.lit("")) for name in layout.columns}
-    numeric = [name for name, kind in layout.columns.items() if kind in (INTEGER, NUMBER)]
-    bad_number = reduce(or_, [texts[name].isNotNull() & F.isnull(name) for name in numeric], F.lit(False))
+    bad_number = reduce(or_, [texts[name].isNotNull() & F.isnull(name) for name in layout.numeric], F.lit(False))
     reason = (
         F.when(F.col("header_text").isNull(), "no_header")
-        .when(files.is_header, HEADER)
         .when(F.size("fields") != F.col("width"), "field_count")
         .when(bad_number, "bad_number")
     )
@@ -108,48 +110,29 @@ def parse_lines(files: RawFiles, layout: Layout) -> DataFrame:
     # line would be split again for every mention of a field.
     return (
         files.lines.join(bindings, "file_name", "left")
-        .withColumn("fields", _fields("line_text"))
+        .withColumn("fields", split_fields("line_text"))
         .withColumns({name: _PARSERS[kind](texts[name]) for name, kind in layout.columns.items()})
-        .withColumn("reason", reason)
-        .select(*files.lines.columns, *layout.columns, F.explode(F.array("reason")).alias("reason"))
+        .withColumns({"reason": reason, "is_header": files.is_header})
+        .select(*files.lines.columns, *layout.columns, "is_header", F.explode(F.array("reason")).alias("reason"))
     )
 
 
 def typed_rows(files: RawFiles, layout: Layout) -> DataFrame:
     """The well-formed lines as typed rows, repeats included."""
-    return parse_lines(files, layout).where(F.col("reason").isNull()).select(*layout.columns)
+    rows = parse_lines(files, layout).where(F.col("reason").isNull())
+    # A copy of a header that names a numeric field is malformed, so there is then no need to look for copies.
+    names_a_number = F.arrays_overlap(split_fields("header_text"), F.lit(layout.numeric))
+    no_copies = files.numbered or files.headers.where(~names_a_number).isEmpty()
+    return (rows.where(~F.col("is_header")) if no_copies else files.without_headers(rows)).select(*layout.columns)
 
 
 def rejected_lines(files: RawFiles, layout: Layout) -> DataFrame:
     """The lines that are neither a header nor in ``typed_rows``, with their ``source`` and ``reason``."""
     place = files.lines.drop("line_text").columns
-    rejected = parse_lines(files, layout).where(F.col("reason") != HEADER)
+    rejected = files.without_headers(parse_lines(files, layout).where(F.col("reason").isNotNull()))
     return rejected.select(F.lit(layout.name).alias("source"), *place, "reason", "line_text")
 
 
-def infer_types(files: RawFiles) -> DataFrame:
-    """Per file and header field, the narrowest type that fits all its non-empty values; ``string`` without any.
-
-    Lines with the wrong number of fields are ignored.
-    """
-    headers = files.headers.withColumn("names", _fields("header_text"))
-    fits = (
-        join_groups(files.lines, headers, ["file_name"])
-        .where(~files.is_header)
-        .select("file_name", "names", _fields("line_text").alias("fields"))
-        .select("file_name", F.posexplode(F.when(F.size("fields") == F.size("names"), F.col("fields"))))
-        .where(F.col("col") != "")
-        .groupBy("file_name", "pos")
-        .agg(*[F.every(test(F.col("col")).eqNullSafe(True)).alias(kind) for kind, test in _TYPE_TESTS.items()])
-    )
-    narrowest = F.coalesce(*[F.when(F.col(kind), kind) for kind in _TYPE_TESTS], F.lit(TEXT))
-    return (
-        headers.select("file_name", F.posexplode("names").alias("pos", "column_name"))
-        .join(fits, ["file_name", "pos"], "left")
-        .select("file_name", (F.col("pos") + 1).alias("field_no"), "column_name", narrowest.alias("inferred_type"))
-    )
-
-
 def load_events(spark: SparkSession, path: str) -> DataFrame:
     """Typed events from a file or folder of files, without the malformed lines."""
     return typed_rows(open_files(spark, path), EVENTS)
@@ -163,8 +146,3 @@ def load_orders(spark: SparkSession, path: str) -> DataFrame:
 def load_catalog(spark: SparkSession, path: str) -> DataFrame:
     """Typed listings from a file or folder of files, without the malformed lines."""
     return typed_rows(open_files(spark, path), CATALOG)
-
-
-def explore_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """A quick look at files of unknown layout that share one header, with Spark's own type inference."""
-    return spark.read.csv(str(path), sep="\t", header=True, quote="", inferSchema=True, mode="DROPMALFORMED")

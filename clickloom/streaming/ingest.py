@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.frames import join_groups
@@ -11,7 +11,7 @@ from clickloom.operators.funnel import event_date
 from clickloom.scratch import materialize
 from clickloom.sinks.partitioned import AppendTable, PartitionedTable
 from clickloom.sources.layouts import EVENTS
-from clickloom.sources.tsv import HEADER, find_headers, parse_lines, scanned_lines
+from clickloom.sources.tsv import find_headers, parse_lines, scanned_lines
 from clickloom.streaming.job import StreamJob
 
 
@@ -26,12 +26,14 @@ def watch_files(spark: SparkSession, folder: str, files_per_batch: int | None =
 class EventIngest(StreamJob):
     """Parse event files from ``watch_files`` into ``events``, stored by day. Rejected lines go to ``quarantine``.
 
-    Both tables name each row's file. ``file_name`` turns the file's full path into that name.
+    Both tables name each row's file. That is its full path, unless ``rename`` replaces the ``file_name`` of rows.
     """
 
-    def __init__(self, spark: SparkSession, location: str, file_name: Callable[[Column], Column] = lambda path: path):
+    def __init__(
+        self, spark: SparkSession, location: str, rename: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ):
         super().__init__(spark, location)
-        self._file_name = file_name
+        self._rename = rename
         columns = f"file_name string, {EVENTS.ddl}, event_date date"
         self.events = AppendTable(spark, self.path("events"), columns, "event_date")
         rejected = "file_name string, reason string, line_text string, batch_id bigint"
@@ -41,19 +43,18 @@ class EventIngest(StreamJob):
         return scanned_lines(lines)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        reason = F.col("reason")
-        parsed = parse_lines(find_headers(batch), EVENTS).withColumns(
+        files, reason = find_headers(batch), F.col("reason")
+        parsed = parse_lines(files, EVENTS).withColumns(
             {
-                "file_name": self._file_name(percent_decode(F.col("file_name"))),
+                "file_name": percent_decode(F.col("file_name")),
                 "line_text": F.when(reason.isNotNull(), F.col("line_text")),
             }
         )
-        parsed = materialize(parsed, "parsed-lines")
-        self.events.append(batch_id, parsed.where(reason.isNull()).select("*", event_date()))
+        body = files.without_headers(materialize(self._rename(parsed), "parsed-lines"))
+        self.events.append(batch_id, body.where(reason.isNull()).select("*", event_date()))
 
-        headers = parsed.where(reason == HEADER)
-        repeated = headers.exceptAll(headers.distinct()).withColumn("reason", F.lit("repeated_header"))
-        rejected = parsed.where(reason != HEADER).union(repeated)
+        why = F.when(F.col("is_header"), "repeated_header").otherwise(reason)
+        rejected = body.where(reason.isNotNull()).withColumn("reason", why)
         self.quarantine.overwrite_partitions(rejected.withColumn("batch_id", F.lit(batch_id)))
 
     def read(self) -> DataFrame:

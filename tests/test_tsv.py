@@ -6,12 +6,12 @@ from datetime import datetime
 import pytest
 
 from clickloom.sinks.tsv import write_inputs
-from clickloom.sources import tsv
+from clickloom.sources import inference, tsv
 from clickloom.sources.layouts import CATALOG, EVENTS
 from clickloom.sources.line_archive import archived_files, restore_files
 from clickloom.sources.synthetic import SyntheticShop
 from tests.compare import assert_rows
-from tests.shops import Event, Listing, Order, at, frame
+from tests.shops import Event, Listing, Order, at, file_lines, frame
 
 ORDER_HEADER = "order_id\tuser_id\ttimestamp\ttotal_amount"
 
@@ -73,8 +73,28 @@ def test_files_on_disk_can_be_checked_and_explored(spark, tmp_path):
     files = tsv.open_files(spark, path)
     rejected = tsv.rejected_lines(files, CATALOG).select("reason", "line_text")
     assert_rows(rejected, [("bad_number", "x\t3"), ("field_count", "4")])
-    assert_rows(tsv.infer_types(files).drop("file_name"), [(1, "product_id", "string"), (2, "price", "double")])
-    assert tsv.explore_tsv(spark, path).dtypes == [("product_id", "string"), ("price", "double")]
+    assert_rows(inference.infer_types(files).drop("file_name"), [(1, "product_id", "string"), (2, "price", "double")])
+    assert inference.load_inferred(spark, path).dtypes == [("product_id", "string"), ("price", "double")]
+
+
+def test_only_the_first_line_is_a_header(spark, tmp_path):
+    lines = ["device\treferrer", "mobile\tads", "device\treferrer", "device\treferrer"]
+    archived = tsv.typed_rows(archived_files(frame(spark, file_lines("events.csv", *lines))), EVENTS)
+    assert archived.count() == 3
+    for path in (write_lines(tmp_path / "events.csv", *lines), tmp_path):
+        assert_rows(tsv.load_events(spark, path), archived)
+
+
+def test_unknown_columns_are_kept_and_typed_by_all_their_values(spark, tmp_path):
+    write_lines(tmp_path / "a.csv", "id\tsize.cm\tseen\tblank", "1\t2\t2024-01-01 00:00:00\t", "cut")
+    write_lines(tmp_path / "b.csv", "id\tsize.cm", "3000000000\t2.5")
+    rows = inference.load_inferred(spark, tmp_path)
+    assert rows.dtypes == [("id", "bigint"), ("size.cm", "double"), ("seen", "timestamp_ntz"), ("blank", "string")]
+    assert_rows(rows, [(1, 2.0, at(), None), (3_000_000_000, 2.5, None, None)])
+    assert rows.select("blank").count() == 2
+
+    sizes = inference.inferred_rows(tsv.open_files(spark, tmp_path)).selectExpr("inline(slice(cells, 2, 1))")
+    assert_rows(sizes, [(2, "size.cm", "int", 2, None, None, None), (2, "size.cm", "double", None, 2.5, None, None)])
 
 
 def test_written_inputs_load_back_and_replace_earlier_files(spark, tmp_path, awkward):
@@ -93,7 +113,7 @@ def test_written_inputs_load_back_and_replace_earlier_files(spark, tmp_path, awk
 
 def test_long_archived_files_are_restored_in_pieces(spark, tmp_path, awkward):
     lines = frame(spark, awkward.event_file_lines)
-    restore_files(lines, str(tmp_path), lines_per_piece=50)
+    restore_files(archived_files(lines), str(tmp_path), lines_per_piece=50)
     assert len(list(tmp_path.rglob("part-*"))) == 12
     assert_rows(tsv.load_events(spark, tmp_path), tsv.typed_rows(archived_files(lines), EVENTS))
 
