@@ -1,11 +1,14 @@
 """Backfills of the incrementally maintained tables.
 
 Each feeds the stored deliveries, oldest first, into a table at ``location``, by default a new scratch folder, and
-returns that table. Run again on the same location, it adds only the deliveries that the table still lacks.
+returns that table. Run again on the same location, it adds only the rows that the table still lacks.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.folders import join_path
 from clickloom.incremental.funnel import FunnelTable
 from clickloom.incremental.kpi_history import KpiHistory
 from clickloom.incremental.orders import OrderTable
@@ -14,16 +17,23 @@ from clickloom.operators.sessions import SESSION_KEY
 from clickloom.plans.funnels import DAILY_FUNNEL_SQL
 from clickloom.plans.shared_sql import KPIS, LEDGER, SESSIONS
 from clickloom.scratch import new_folder
-from clickloom.sources.deliveries import split_deliveries
+from clickloom.sinks.partitioned import MergeTable
+from clickloom.sources.deliveries import Landing
 from clickloom.sources.tables import read_catalog, read_events, read_orders
 
 
+def _missing_batches(table: MergeTable, rows: DataFrame) -> Iterator[tuple[str, DataFrame]]:
+    landing = Landing(join_path(table.path, "_landing"), rows)
+    for batch_id in landing.unapplied(table.applied_batches()):
+        yield batch_id, *landing.read(batch_id)
+
+
 def orders_upsert(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The current version of every order, after merging each delivery of new, repeated and corrected orders."""
     orders = read_orders(spark, data_dir)
     current = OrderTable(spark, location or new_folder(spark, "orders"))
-    for delivery in split_deliveries(orders, done=current.table.applied_batches()):
-        current.apply(delivery.batch_id, delivery.rows_of(orders))
+    for batch_id, delivered in _missing_batches(current.table, orders):
+        current.apply(batch_id, delivered)
     return current.read()
 
 
@@ -39,8 +49,8 @@ def funnel_incremental(spark: SparkSession, data_dir: str, location: str | None
     """The daily funnel, built up delivery by delivery without recomputing history."""
     events, catalog = read_events(spark, data_dir), read_catalog(spark, data_dir)
     funnel = FunnelTable(spark, location or new_folder(spark, "funnel"))
-    for delivery in split_deliveries(events, done=funnel.table.applied_batches()):
-        funnel.apply(delivery.batch_id, delivery.rows_of(events), catalog)
+    for batch_id, delivered in _missing_batches(funnel.table, events.drop("user_id", "session_id")):
+        funnel.apply(batch_id, delivered, catalog)
     return funnel.read()
 
 
@@ -49,10 +59,10 @@ FUNNEL_INCREMENTAL_SQL = DAILY_FUNNEL_SQL
 
 def sessions_incremental(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The session table, built up delivery by delivery, with sessions merged where late events close a gap."""
-    events = read_events(spark, data_dir)
+    events = read_events(spark, data_dir).select("user_id", "event_ts", "event_type", "load_date")
     sessions = SessionTable(spark, location or new_folder(spark, "sessions"))
-    for delivery in split_deliveries(events, done=sessions.table.applied_batches()):
-        sessions.apply(delivery.batch_id, delivery.rows_of(events))
+    for batch_id, delivered in _missing_batches(sessions.table, events):
+        sessions.apply(batch_id, delivered)
     return sessions.read_numbered().select(*SESSION_KEY, "session_start", "session_end", "events")
 
 

@@ -1,42 +1,75 @@
 """Cut stored history back into batches in the order of delivery, to backfill incremental and streaming jobs."""
 
-from bisect import bisect
-from collections.abc import Collection
+import json
+from collections.abc import Collection, Iterator
 from datetime import date
 from itertools import pairwise
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.folders import join_path, list_names, read_text, write_text
 from clickloom.functions.clock import calendar_day
 from clickloom.functions.frames import stack
 
 BATCHES = 3
 
 
-class Delivery(NamedTuple):
-    """The rows with a ``load_date`` from ``first`` to ``last``, both included."""
+def _delivered_on(days: Collection[str]) -> Column:
+    return F.col("load_date").isin([calendar_day(date.fromisoformat(day)) for day in days])
 
-    first: date
-    last: date
 
-    @property
-    def batch_id(self) -> str:
-        return f"{self.first}_{self.last}"
+class Landing:
+    """A folder into which the rows of some tables are copied batch by batch, each row exactly once.
 
-    def rows_of(self, table: DataFrame) -> DataFrame:
-        return table.where(F.col("load_date").between(calendar_day(self.first), calendar_day(self.last)))
+    Every batch records how many rows its delivery days had. When the tables are offered again, days that are new
+    are landed whole, wherever they fall, and a day whose count has changed gives the rows that it had not before.
+    Only the list of days is collected.
+    """
 
+    def __init__(self, folder: str, *tables: DataFrame):
+        self.spark = tables[0].sparkSession
+        self.folder = str(folder)
+        self.inputs = {join_path(self.folder, f"input{number}"): table for number, table in enumerate(tables)}
 
-def split_deliveries(*tables: DataFrame, batches: int = BATCHES, done: Collection[str] = ()) -> list[Delivery]:
-    """Share the tables' delivery days evenly among ascending batches. Only the list of days is collected.
+    def batch_ids(self) -> list[str]:
+        """The batches that have landed completely, in order."""
+        return list_names(self.spark, join_path(self.folder, "complete"))
 
-    ``done`` holds the batch ids of an earlier run. The days that they cover are left out, so a backfill can be
-    resumed, or continued when the tables have grown.
-    """
-    load_dates = stack(table.select("load_date") for table in tables)
-    days = sorted(row.load_date for row in load_dates.distinct().collect())
-    covered = max((bisect(days, date.fromisoformat(batch_id.split("_")[-1])) for batch_id in done), default=0)
-    cuts = sorted({max(len(days) * batch // batches, covered) for batch in range(batches + 1)})
-    return [Delivery(days[start], days[end - 1]) for start, end in pairwise(cuts)]
+    def read(self, *batch_ids: str) -> list[DataFrame]:
+        """Each table's rows in one or more landed batches."""
+        return [
+            self.spark.read.schema(table.schema).parquet(*[join_path(folder, batch_id) for batch_id in batch_ids])
+            for folder, table in self.inputs.items()
+        ]
+
+    def land(self, batches: int = BATCHES) -> Iterator[str]:
+        """Share the missing rows among up to ``batches`` batches of ascending days. Yields each id once it is there."""
+        landed, counts = self.batch_ids(), self._row_counts()
+        recorded = {}
+        for batch_id in landed:
+            recorded |= json.loads(read_text(self.spark, join_path(self.folder, "counts", batch_id)))
+        days = sorted(day for day in counts if counts[day] != recorded.get(day))
+        cuts = sorted({len(days) * batch // batches for batch in range(batches + 1)})
+        for number, (start, end) in enumerate(pairwise(cuts), len(landed)):
+            batch_id, batch_counts = f"{number:08d}", {day: counts[day] for day in days[start:end]}
+            tables = [table.where(_delivered_on(batch_counts)) for table in self.inputs.values()]
+            if changed := batch_counts.keys() & recorded.keys():
+                known = [rows.where(_delivered_on(changed)) for rows in self.read(*landed)]
+                tables = [rows.exceptAll(earlier) for rows, earlier in zip(tables, known, strict=True)]
+            for folder, rows in zip(self.inputs, tables, strict=True):
+                rows.write.parquet(join_path(folder, batch_id), mode="overwrite")
+            write_text(self.spark, join_path(self.folder, "counts", batch_id), json.dumps(batch_counts))
+            write_text(self.spark, join_path(self.folder, "complete", batch_id), "")
+            yield batch_id
+
+    def unapplied(self, applied: Collection[str], batches: int = BATCHES) -> Iterator[str]:
+        """The batches that a table still lacks: those that landed before a stop, and then the new ones."""
+        yield from (batch_id for batch_id in self.batch_ids() if batch_id not in applied)
+        yield from self.land(batches)
+
+    def _row_counts(self) -> dict[str, list[int]]:
+        numbered = list(enumerate(self.inputs.values()))
+        rows = stack(table.select("load_date", F.lit(number).alias("input")) for number, table in numbered)
+        per_input = F.array(*[F.count_if(F.col("input") == number) for number, _ in numbered])
+        return {day.isoformat(): counts for day, counts in rows.groupBy("load_date").agg(per_input).collect()}

@@ -5,10 +5,10 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from clickloom.folders import join_path, list_names, write_text
+from clickloom.folders import join_path
 from clickloom.scratch import new_folder, scratch_scope
 from clickloom.session import temporary_setting
-from clickloom.sources.deliveries import BATCHES, split_deliveries
+from clickloom.sources.deliveries import BATCHES, Landing
 
 
 class StreamJob(ABC):
@@ -53,25 +53,21 @@ class StreamJob(ABC):
         """Stream stored tables through the job in order of ``load_date``, and return the result.
 
         Each delivery is written to ``landing``, and the job is started from its checkpoint to pick it up. A replay
-        that stopped can be run again: it lands only the deliveries that are still missing.
+        can be run again after a stop or when the tables have grown: it lands only the rows that are still missing.
         """
-        landings = {self.path("landing", f"input{number}"): table for number, table in enumerate(tables)}
+        landing = Landing(self.path("landing"), *tables)
 
         def catch_up() -> None:
             streams = [
-                self.spark.readStream.schema(table.schema).parquet(landing, recursiveFileLookup=True)
-                for landing, table in landings.items()
+                self.spark.readStream.schema(table.schema).parquet(folder, recursiveFileLookup=True)
+                for folder, table in landing.inputs.items()
             ]
             self.start(*streams).awaitTermination()
 
-        landed = list_names(self.spark, self.path("landing", "complete"))
-        missing = split_deliveries(*tables, batches=batches, done=landed)
-        if landed and not missing:
+        landed_before = landing.batch_ids()
+        for _ in landing.land(batches):
             catch_up()
-        for delivery in missing:
-            for landing, table in landings.items():
-                delivery.rows_of(table).write.parquet(join_path(landing, str(delivery.first)), mode="overwrite")
-            write_text(self.spark, self.path("landing", "complete", delivery.batch_id), "")
+        if landed_before and landed_before == landing.batch_ids():
             catch_up()
         return self.read()
 
