@@ -12,7 +12,7 @@ from clickloom.jobs.batch import preview, run_batch
 from clickloom.plans import available_plans
 from clickloom.scratch import scratch_scope
 from clickloom.session import build_session
-from clickloom.sinks.results import ResultStore
+from clickloom.sinks.results import CatalogStore, ResultStore
 from clickloom.sinks.tsv import write_inputs
 from clickloom.sources.synthetic import SyntheticShop
 
@@ -30,6 +30,14 @@ def _add_store_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--mode", default=ResultStore.mode, choices=["overwrite", "append", "error", "ignore"])
     parser.add_argument("--option", type=_key_and_value, action="append", default=[], help="a data source KEY=VALUE")
     parser.add_argument("--table-option", help="the option in which a warehouse connector takes the table name")
+    parser.add_argument(
+        "--catalog",
+        dest="store_type",
+        action="store_const",
+        const=CatalogStore,
+        default=ResultStore,
+        help="take the output for a database of Spark's catalog, and write named tables",
+    )
 
 
 def _store_settings(args: argparse.Namespace) -> dict:
@@ -37,7 +45,8 @@ def _store_settings(args: argparse.Namespace) -> dict:
 
 
 def _batch(spark: SparkSession, args: argparse.Namespace) -> None:
-    run_batch(spark, args.input_folder, args.output, args.prefix, args.run_time, report=print, **_store_settings(args))
+    settings = {"report": print, "store_type": args.store_type, **_store_settings(args)}
+    run_batch(spark, args.input_folder, args.output, args.prefix, args.run_time, **settings)
 
 
 def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -46,12 +55,16 @@ def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    plan = available_plans()[args.name]
+    stored_at = {} if args.location is None else {"location": args.location}
+    if stored_at and "location" not in inspect.signature(plan).parameters:
+        raise SystemExit(f"{args.name} keeps no stored tables, so it takes no --location")
     with scratch_scope(spark):
-        result = available_plans()[args.name](spark, args.data_dir)
+        result = plan(spark, args.data_dir, **stored_at)
         if args.output is None:
             print(preview(args.name, result))
         else:
-            ResultStore(args.output, args.prefix, **_store_settings(args)).write(args.name, result)
+            args.store_type(args.output, args.prefix, **_store_settings(args)).write(args.name, result)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -75,6 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(available_plans()), metavar="name", help="see the list command")
     query.add_argument("data_dir")
     query.add_argument("--output", help="store the whole result here instead of showing its first rows")
+    query.add_argument("--location", help="where the query keeps its stored tables, so that a later run resumes them")
     _add_store_arguments(query)
     query.set_defaults(run=_query)
 

@@ -1,6 +1,6 @@
 """The batch job: three tab-separated inputs in, six result tables out."""
 
-import logging
+import sys
 from collections.abc import Callable
 from datetime import datetime
 
@@ -19,9 +19,7 @@ from clickloom.scratch import materialize, scratch_scope
 from clickloom.session import run_together
 from clickloom.sinks.results import ResultStore
 from clickloom.sources.layouts import LAYOUTS, Layout
-from clickloom.sources.tsv import open_files, typed_rows
-
-logger = logging.getLogger(__name__)
+from clickloom.sources.tsv import RawFiles, open_files, typed_rows
 
 # The six results, each with the column whose sum is its control total.
 CONTROL_COLUMNS = {
@@ -66,27 +64,33 @@ def preview(title: str, rows: DataFrame, limit: int = 20) -> str:
     return "\n".join([f"{title}:", *lines, ""])
 
 
+def _show(text: str) -> None:
+    print(text, file=sys.stderr)
+
+
 def run_batch(
     spark: SparkSession,
-    input_folder: str,
+    inputs: str | Callable[[Layout], RawFiles],
     output_location: str,
     prefix: str = "shop",
     run_time: datetime | None = None,
     *,
-    report: Callable[[str], None] = logger.info,
+    report: Callable[[str], None] = _show,
+    store_type: type[ResultStore] = ResultStore,
     **store_settings,
 ) -> ResultStore:
     """Load the inputs, overwrite the six prefixed result tables, and report the KPIs and the head of each result.
 
-    ``input_folder`` holds ``events.csv``, ``orders.csv`` and ``catalog.csv``, each a file or a folder of files.
-    They are parsed once into columnar scratch tables, so every result sees the same rows and reads only the
-    columns it needs. ``store_settings`` are further fields of ``ResultStore``. After a stop, run the job again.
+    ``inputs`` is the folder that holds ``events.csv``, ``orders.csv`` and ``catalog.csv``, each a file or a folder
+    of files, or a function that opens each input's files wherever they are kept. They are parsed once into columnar
+    scratch tables, so every result sees the same rows and reads only the columns it needs. The report goes to
+    standard error by default. ``store_settings`` are further fields of ``store_type``. After a stop, run it again.
     """
-    store = ResultStore(output_location, prefix, **store_settings)
+    store = store_type(output_location, prefix, **store_settings)
 
     def load(layout: Layout) -> DataFrame:
-        rows = typed_rows(open_files(spark, join_path(input_folder, layout.file_name)), layout)
-        return materialize(rows.drop("session_id"), layout.name)
+        files = inputs(layout) if callable(inputs) else open_files(spark, join_path(inputs, layout.file_name))
+        return materialize(typed_rows(files, layout).drop("session_id"), layout.name)
 
     with scratch_scope(spark):
         results = compute_results(*run_together(spark, load, LAYOUTS), run_time)

@@ -1,25 +1,27 @@
 """Runs of the batch job, summed up by the control totals of what they stored."""
 
+import uuid
 from datetime import date, datetime
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.folders import join_path
-from clickloom.jobs.batch import compute_results, control_totals, run_batch
+from clickloom.jobs.batch import CONTROL_COLUMNS, compute_results, control_totals, run_batch
+from clickloom.jobs.publishing import RESULT_KEYS, column_report, record_changes
 from clickloom.plans.anomalies import CONVERSION_ANOMALIES_SQL
 from clickloom.plans.attribution import LAST_TOUCH_ATTRIBUTION_SQL
 from clickloom.plans.files import LOAD_CATALOG_SQL, LOAD_EVENTS_SQL, LOAD_ORDERS_SQL
 from clickloom.plans.funnels import DAILY_FUNNEL_SQL
 from clickloom.plans.kpis import EVENTS_BY_TYPE_SQL, KPI_SNAPSHOT_SQL, RUN_TIME
 from clickloom.plans.products import TOP_PRODUCTS_SQL
-from clickloom.scratch import materialize, new_folder, scratch_scope
+from clickloom.scratch import materialize, new_folder
 from clickloom.session import run_together
-from clickloom.sinks.results import ResultStore
-from clickloom.sources.layouts import LAYOUTS, Layout
-from clickloom.sources.line_archive import restore_files
+from clickloom.sinks.results import CatalogStore, ResultStore
+from clickloom.sources.layouts import Layout
+from clickloom.sources.line_archive import archived_files
 from clickloom.sources.tables import read_catalog, read_events, read_line_archive, read_orders
+from clickloom.sources.tsv import RawFiles
 
 _CONTROL_TOTALS = f"""
 SELECT 'kpi_snapshot' AS result_name, count(*) AS row_count, coalesce(sum(total_revenue), 0) AS control_total
@@ -39,16 +41,12 @@ def analytics_batch_run(
     prefix: str = "shop",
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
-    """Restore the archived input files, run the whole batch job on them and total the six stored tables."""
-    location = location or new_folder(spark, "batch-results")
-    with scratch_scope(spark):
-        input_folder = new_folder(spark, "batch-inputs")
+    """Run the whole batch job on the archived input files, and total the six stored tables."""
 
-        def restore(layout: Layout) -> None:
-            restore_files(read_line_archive(spark, data_dir, layout), join_path(input_folder, layout.file_name))
+    def inputs(layout: Layout) -> RawFiles:
+        return archived_files(read_line_archive(spark, data_dir, layout))
 
-        run_together(spark, restore, LAYOUTS)
-        store = run_batch(spark, input_folder, location, prefix, run_time)
+    store = run_batch(spark, inputs, location or new_folder(spark, "batch-results"), prefix, run_time)
     return control_totals(spark, store)
 
 
@@ -92,3 +90,64 @@ SELECT 1 AS export_no, * FROM (
 UNION ALL
 SELECT 3, * FROM ({_CONTROL_TOTALS})
 """
+
+
+def publish_named_tables(
+    spark: SparkSession, data_dir: str, database: str | None = None, prefix: str = "shop"
+) -> DataFrame:
+    """Publish the six results as tables that SQL can query by name, and describe each column as read back.
+
+    Without a ``database`` they go to a new one in the scratch folder, which lasts as long as the application.
+    """
+    events, orders, catalog = read_events(spark, data_dir), read_orders(spark, data_dir), read_catalog(spark, data_dir)
+    store = CatalogStore(database or f"results_{uuid.uuid4().hex}", prefix)
+    store.create_database(spark, None if database else new_folder(spark, "database"))
+    store.export(spark, compute_results(events, orders, catalog, RUN_TIME))
+    return column_report(spark, store)
+
+
+def result_changes(
+    spark: SparkSession, data_dir: str, location: str | None = None, earlier_than: date = date(2024, 3, 1)
+) -> DataFrame:
+    """Store and count the result rows that the deliveries from a day on have added, removed or restated."""
+    events, orders, catalog = read_events(spark, data_dir), read_orders(spark, data_dir), read_catalog(spark, data_dir)
+    old, new = run_together(
+        spark,
+        lambda delivered: compute_results(events.where(delivered), orders.where(delivered), catalog, RUN_TIME),
+        [F.col("load_date") < earlier_than, F.lit(True)],
+    )
+    return record_changes(spark, old, new, ResultStore(location or new_folder(spark, "changes")))
+
+
+def _changes_sql(name: str, result: str, texts: str = "", numbers: str = "") -> str:
+    same_key = " AND ".join(f"o.{column} IS NOT DISTINCT FROM n.{column}" for column in RESULT_KEYS[name])
+    differences = [f"o.{column} IS DISTINCT FROM n.{column}" for column in texts.split()] + [
+        f"coalesce(abs(o.{column} - n.{column}) > 1e-9, o.{column} IS DISTINCT FROM n.{column})"
+        for column in numbers.split()
+    ]
+    return f"""
+SELECT '{name}' AS result_name, change_type, count(found) AS row_count,
+       coalesce(sum(old_amount), 0)::DOUBLE AS old_total, coalesce(sum(new_amount), 0)::DOUBLE AS new_total
+FROM (SELECT unnest(['added', 'removed', 'changed', 'unchanged']) AS change_type) LEFT JOIN (
+    SELECT CASE WHEN o.found IS NULL THEN 'added' WHEN n.found IS NULL THEN 'removed'
+                WHEN {" OR ".join(differences)} THEN 'changed' ELSE 'unchanged' END AS change_type,
+           1 AS found, o.{CONTROL_COLUMNS[name]} AS old_amount, n.{CONTROL_COLUMNS[name]} AS new_amount
+    FROM (WITH shop_events AS (FROM earlier_events), shop_orders AS (FROM earlier_orders)
+          SELECT DISTINCT *, 1 AS found FROM ({result})) o
+    FULL JOIN (SELECT DISTINCT *, 1 AS found FROM ({result})) n ON {same_key}
+) USING (change_type) GROUP BY change_type"""
+
+
+_FUNNEL_NUMBERS = "views adds purchases view_to_add_rate add_to_purchase_rate"
+_KPI_NUMBERS = "total_events total_orders total_revenue average_order_value conversion_rate"
+
+RESULT_CHANGES_SQL = f"""
+WITH earlier_events AS (SELECT * FROM shop_events WHERE load_date < DATE '2024-03-01'),
+     earlier_orders AS (SELECT * FROM shop_orders WHERE load_date < DATE '2024-03-01')
+{_changes_sql("kpi_snapshot", KPI_SNAPSHOT_SQL, numbers=_KPI_NUMBERS)}
+UNION ALL {_changes_sql("events_by_type", EVENTS_BY_TYPE_SQL, numbers="count")}
+UNION ALL {_changes_sql("top_products", TOP_PRODUCTS_SQL, numbers="sold_count")}
+UNION ALL {_changes_sql("funnel", DAILY_FUNNEL_SQL, numbers=_FUNNEL_NUMBERS)}
+UNION ALL {_changes_sql("attribution", LAST_TOUCH_ATTRIBUTION_SQL, "user_id referrer", "total_amount")}
+UNION ALL {_changes_sql("anomalies", CONVERSION_ANOMALIES_SQL, numbers=f"{_FUNNEL_NUMBERS} avg_7d delta")}
+"""

@@ -44,3 +44,30 @@ class ResultStore:
         partway is repaired by running it again.
         """
         run_together(spark, lambda name: self.write(name, results[name]), results)
+
+
+def _identifier(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+@dataclass(frozen=True)
+class CatalogStore(ResultStore):
+    """Results as the tables ``<location>.<prefix>_<name>`` of Spark's catalog, which SQL can query by name."""
+
+    def table_name(self, name: str) -> str:
+        return f"{_identifier(self.location)}.{_identifier(f'{self.prefix}_{name}')}"
+
+    def create_database(self, spark: SparkSession, folder: str | None = None) -> None:
+        """Create the database unless it exists, in ``folder`` or else in the warehouse."""
+        place = "" if folder is None else f" LOCATION {str(folder)!r}"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(self.location)}{place}")
+
+    def write(self, name: str, rows: DataFrame) -> None:
+        rows.write.format(self.format).options(**self.options).mode(self.mode).saveAsTable(self.table_name(name))
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        return spark.table(self.table_name(name))
+
+    def export(self, spark: SparkSession, results: Mapping[str, DataFrame]) -> None:
+        self.create_database(spark)
+        super().export(spark, results)

@@ -6,9 +6,12 @@ from pyspark.errors import AnalysisException
 from clickloom.cli import main
 from clickloom.jobs import batch
 from clickloom.jobs.batch import CONTROL_COLUMNS, compute_results, run_batch
-from clickloom.sinks.results import ResultStore
+from clickloom.operators.changes import compare_rows, summarize_changes
+from clickloom.plans.exports import analytics_batch_run, publish_named_tables, result_changes
+from clickloom.sinks.results import CatalogStore, ResultStore
 from clickloom.sources.synthetic import SyntheticShop
 from tests.compare import assert_rows
+from tests.shops import Event, Listing, Order, Shop, day
 
 RUN_TIME = datetime(2024, 7, 1, 12)
 SHOP = SyntheticShop(event_rows=6000, order_rows=900, products=2, users=31)
@@ -78,3 +81,53 @@ def test_save_modes(spark, tmp_path):
 def test_a_warehouse_table_is_addressed_through_an_option():
     store = ResultStore("analytics", "daily", options={"user": "loader"}, table_option="dbtable")
     assert store.options_for("funnel") == {"user": "loader", "dbtable": "analytics.daily_funnel"}
+
+
+def test_the_report_is_shown_by_default(spark, awkward_dir, capsys):
+    analytics_batch_run(spark, awkward_dir)
+    shown = capsys.readouterr().err
+    assert all(f"{name}:" in shown for name in CONTROL_COLUMNS)
+
+
+def test_named_tables_replace_their_namesakes_and_leave_others(spark, tmp_path):
+    CatalogStore("analysts").create_database(spark)
+    for name in ("daily_funnel", "budget"):
+        spark.range(5).write.saveAsTable(f"analysts.{name}")
+    shop = Shop([Event(), Event(event_type=None)], [Order(), Order(2, total_amount=None)], [Listing()])
+    report = publish_named_tables(spark, shop.write(tmp_path), "analysts", "daily")
+
+    names = {table.name for table in spark.catalog.listTables("analysts")}
+    assert names == {"budget", *[f"daily_{name}" for name in CONTROL_COLUMNS]}
+    assert spark.table("analysts.budget").count() == 5
+    assert_rows(spark.sql("SELECT category, views FROM analysts.daily_funnel"), [("books", 1)])
+    expected = [
+        (1, "order_id", "bigint", 2, 0, None),
+        (2, "user_id", "bigint", 2, 0, None),
+        (3, "referrer", "string", 2, 0, None),
+        (4, "total_amount", "double", 2, 1, 10.0),
+    ]
+    assert_rows(report.where("result_name = 'attribution'").drop("result_name"), expected)
+    unsold = report.where("column_name = 'sold_count'").select("row_count", "null_count", "control_total")
+    assert_rows(unsold, [(0, 0, 0.0)])
+
+
+def test_the_batch_command_can_write_named_tables(spark, input_folder):
+    main(["batch", input_folder, "nightly", "--catalog"])
+    assert spark.table("nightly.shop_kpi_snapshot").first().total_events == 6000
+
+
+def test_rows_are_compared_with_null_keys_and_a_tolerance(spark):
+    old = [(None, 1.0), ("noise", 1.0), ("gone", 2.0), ("filled", None), ("blank", None), ("moved", 3.0)]
+    new = [(None, 1.0), (None, 1.0), ("noise", 1 + 1e-12), ("filled", 0.0), ("blank", None), ("moved", 4.0)]
+    old, new = (spark.createDataFrame(rows, "name string, amount double") for rows in (old, new))
+    expected = [("added", 0, 0.0, 0.0), ("removed", 1, 2.0, 0.0), ("changed", 2, 3.0, 4.0), ("unchanged", 3, 2.0, 2.0)]
+    assert_rows(summarize_changes(compare_rows(old, new, ["name"]), "amount"), expected)
+
+
+def test_changed_rows_are_stored_with_their_old_and_new_values(spark, tmp_path):
+    shop = Shop([Event()], [Order(), Order(2), Order(2, total_amount=12.0, load_date=day(80))])
+    store = ResultStore(tmp_path / "changes")
+    store.write("attribution_changes", spark.range(3))
+    result_changes(spark, shop.write(tmp_path), store.location)
+    changes = store.read(spark, "attribution_changes")
+    assert_rows(changes.select("order_id", "old.total_amount", "new.total_amount"), [(2, 10.0, 12.0)])

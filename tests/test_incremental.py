@@ -6,18 +6,19 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from clickloom.cli import main
 from clickloom.incremental.funnel import FunnelTable
 from clickloom.incremental.kpi_history import KpiHistory
 from clickloom.incremental.orders import OrderTable
 from clickloom.incremental.sessions import SessionTable
 from clickloom.plans import plan_sql
-from clickloom.plans.incremental import funnel_incremental
+from clickloom.plans.incremental import funnel_incremental, orders_upsert, sessions_incremental
 from clickloom.plans.streams import stream_ingest_events, stream_sessions
 from clickloom.sinks import partitioned
 from clickloom.sinks.partitioned import AppendTable, MergeTable
-from clickloom.sources.deliveries import split_deliveries
+from clickloom.sources.deliveries import Landing
 from tests.compare import assert_matches_sql, assert_rows
-from tests.shops import Event, Listing, Order, at, day, frame
+from tests.shops import Event, Listing, Order, Shop, at, day, file_lines, frame
 
 COUNTS = "day date, count bigint"
 
@@ -133,10 +134,47 @@ def test_running_a_close_again_replaces_only_its_row(spark, tmp_path):
     assert_rows(history.read().select("as_of_date", "total_events"), [(date(2024, 1, 31), 1), (date(2024, 2, 29), 4)])
 
 
-def test_deliveries_cover_all_tables_in_order(spark):
+def test_deliveries_cover_all_tables_in_order(spark, tmp_path):
+    def landed_days(folder, *tables):
+        landing = Landing(tmp_path / folder, *tables)
+        batches = [landing.read(batch_id) for batch_id in landing.land()]
+        return [sorted(row.load_date for rows in batch for row in rows.collect()) for batch in batches]
+
     events, orders = frame(spark, [Event(load_date=day(n)) for n in (1, 1, 2, 90)]), frame(spark, [Order()])
-    assert split_deliveries(events, orders) == [(day(0), day(0)), (day(1), day(1)), (day(2), day(90))]
-    assert split_deliveries(orders) == [(day(0), day(0))]
+    assert landed_days("both", events, orders) == [[day(0)], [day(1), day(1)], [day(2), day(90)]]
+    assert landed_days("orders", orders) == [[day(0)]]
+    assert landed_days("orders", orders) == []
+    assert landed_days("orders", orders.union(orders)) == [[day(0)]]
+
+
+@pytest.mark.parametrize("plan", [orders_upsert, funnel_incremental, sessions_incremental, stream_sessions])
+def test_a_rerun_takes_in_a_day_in_between_and_more_rows_of_the_last_day(spark, tmp_path_factory, plan):
+    def shop(*load_days):
+        events = [Event(load_date=day(number)) for number in load_days]
+        orders = [Order(order_id, load_date=day(number)) for order_id, number in enumerate(load_days)]
+        return Shop(events, orders, [Listing()]).write(tmp_path_factory.mktemp("shop"))
+
+    location, grown = tmp_path_factory.mktemp("stored"), shop(1, 5, 9, 3, 9)
+    plan(spark, shop(1, 5, 9), location)
+    assert_matches_sql(plan(spark, grown, location), plan_sql(plan), grown)
+
+
+def test_a_rerun_takes_in_new_files_and_new_lines(spark, tmp_path_factory):
+    first = file_lines("deep/" * 60 + "a b%.csv", "device", "mobile", "device")
+    second = file_lines("b.csv", "user_id", "7")
+    location = tmp_path_factory.mktemp("stored")
+    for lines in (first[:2], first + second):
+        data_dir = Shop(event_file_lines=lines).write(tmp_path_factory.mktemp("shop"))
+        stored = stream_ingest_events(spark, data_dir, location)
+    assert assert_matches_sql(stored, plan_sql(stream_ingest_events), data_dir) == 3
+
+
+def test_the_command_line_resumes_at_a_location(spark, tmp_path_factory):
+    location = str(tmp_path_factory.mktemp("stored"))
+    for order_id in (1, 2):
+        shop = Shop(shop_orders=[Order(order_id, load_date=day(order_id))])
+        main(["query", "orders_upsert", shop.write(tmp_path_factory.mktemp("shop")), "--location", location])
+    assert OrderTable(spark, location).read().count() == 2
 
 
 @pytest.mark.parametrize("plan", [funnel_incremental, stream_sessions, stream_ingest_events])
