@@ -15,8 +15,8 @@ from clickloom.functions.clock import HOUR, elapsed, slot_number
 from clickloom.functions.frames import join_groups
 from clickloom.functions.measures import Measure, Measures, greatest, total
 from clickloom.functions.money import money_total
-from clickloom.operators.ranges import join_ranges, summarize_ranges
-from clickloom.operators.skew import repeat_rows, split_crowded, with_preceding
+from clickloom.operators.ranges import bound_pairs, join_ranges, summarize_ranges
+from clickloom.operators.skew import repeat_rows, with_preceding
 from clickloom.scratch import materialize
 from clickloom.settings import SPLIT_SORT_ABOVE
 
@@ -115,22 +115,22 @@ def last_non_direct(events: DataFrame, orders: DataFrame, lookback: timedelta =
 
 
 def ranked_touches(events: DataFrame, orders: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
-    """One row per order row and touch. ``touch_rank`` numbers the rows of an order id from the most recent."""
-    pairs = join_ranges(
-        orders.select(*ORDER_COLUMNS),
-        events.where(is_touch()).select("user_id", "event_ts", "referrer"),
-        keys=["user_id"],
-        start=F.col("order_ts") - F.lit(lookback),
-        length=lookback,
-        time=F.col("event_ts"),
-    )
-    pairs = materialize(pairs, "touches")
-    recency = [F.desc_nulls_last(name) for name in ("event_ts", "referrer", "user_id", "total_amount", "order_ts")]
-    ordinary, crowded = split_crowded(pairs, ["order_id"], SPLIT_SORT_ABOVE.of(pairs.sparkSession))
+    """One row per order row and touch. ``touch_rank`` numbers the rows of an order id from the most recent.
+
+    Order ids that may have too many rows for one task are found before any pair is formed, and ranked in blocks.
+    """
+    orders, touches = orders.select(*ORDER_COLUMNS), events.where(is_touch()).select("user_id", "event_ts", "referrer")
+    span = {"keys": ["user_id"], "start": F.col("order_ts") - lookback, "length": lookback, "time": F.col("event_ts")}
+    sizes = bound_pairs(orders, touches, **span).groupBy("order_id").agg(F.sum("pairs").alias("pairs"))
+    crowded_ids = sizes.where(F.col("pairs") > SPLIT_SORT_ABOVE.of(orders.sparkSession)).drop("pairs")
+    crowded_ids = materialize(crowded_ids, "crowded-orders")
 
+    recency = [F.desc_nulls_last(name) for name in ("event_ts", "referrer", "user_id", "total_amount", "order_ts")]
+    pairs = join_ranges(join_groups(orders, crowded_ids, ["order_id"], "anti"), touches, **span)
     rank = F.row_number().over(Window.partitionBy("order_id").orderBy(*recency))
-    ranked = ordinary.withColumn("touch_rank", rank.cast("long"))
-    if crowded is not None:
+    ranked = pairs.withColumn("touch_rank", rank.cast("long"))
+    if not crowded_ids.isEmpty():
+        crowded = join_ranges(join_groups(orders, crowded_ids, ["order_id"], "semi"), touches, **span)
         collapsed = crowded.groupBy(*pairs.columns).agg(F.count("*").alias("copies"))
         block = -slot_number("event_ts", _RANK_BLOCK)
         placed = with_preceding(collapsed, ["order_id"], block, recency, {"ahead": total(F.col("copies"))})

@@ -15,7 +15,7 @@ from clickloom.functions.frames import join_groups
 from clickloom.functions.measures import aggregated, merged
 from clickloom.functions.stages import STAGES, stage_counts, step_rates
 from clickloom.operators.order_statistics import band_edges, band_of
-from clickloom.operators.sessions import TIMEOUT, sessionize
+from clickloom.operators.sessions import TIMEOUT, numbered_slots, session_slot
 from clickloom.scratch import materialize
 
 SEGMENT = ("category", "device", "referrer")
@@ -36,6 +36,12 @@ def product_categories(catalog: DataFrame) -> DataFrame:
     return catalog.select("product_id", "category").distinct()
 
 
+def main_categories(catalog: DataFrame) -> DataFrame:
+    """One category per product: the one it is listed under most often, then the greatest. Null only for lack of any."""
+    listed = catalog.groupBy("product_id", "category").agg(F.count("category").alias("listings"))
+    return listed.groupBy("product_id").agg(F.max(F.struct("listings", "category"))["category"].alias("category"))
+
+
 def count_stages(
     events: DataFrame, catalog: DataFrame, grain: Sequence[Column | str], attributes: Sequence[str] = ("category",)
 ) -> DataFrame:
@@ -56,7 +62,11 @@ def daily_funnel(events: DataFrame, catalog: DataFrame, segment: Sequence[str] =
 
 def session_stage_counts(events: DataFrame, catalog: DataFrame, timeout: timedelta = TIMEOUT) -> DataFrame:
     """Stage counts per segment, day and session number, which sets first visits apart from later ones."""
-    return count_stages(sessionize(events, timeout), catalog, [*SEGMENT, event_date(), "derived_session_id"])
+    slot = ["user_id", session_slot("event_ts", timeout).alias("slot")]
+    counts = count_stages(events, catalog, [*slot, *SEGMENT, event_date()])
+    numbers = numbered_slots(events, timeout).select("user_id", "slot", "derived_session_id")
+    grain = [*SEGMENT, "event_date", "derived_session_id"]
+    return join_groups(counts, numbers, ["user_id", "slot"]).groupBy(*grain).agg(*merged(stage_counts()))
 
 
 def funnel_cube(events: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -65,7 +75,7 @@ def funnel_cube(events: DataFrame, catalog: DataFrame) -> DataFrame:
     ``rolled_up`` tells subtotals from real nulls: it adds 8, 4, 2 and 1 for the dimensions left out, in that order.
     Events are reduced to one row per user and cell, and each user's rows are rolled up where they lie. So unlike
     with ``cube`` and a distinct count, the 16 copies are never shuffled, and no user brings a task more rows than
-    the result has.
+    the result has. Logged-out rows count no user, so they are spread over all tasks.
     """
     dimensions = [*SEGMENT, "week_start"]
     per_user = count_stages(events, catalog, [*SEGMENT, week_start("event_ts").alias("week_start"), "user_id"])
@@ -74,10 +84,11 @@ def funnel_cube(events: DataFrame, catalog: DataFrame) -> DataFrame:
         for bit, name in enumerate(reversed(dimensions))
     }
     cells = (
-        per_user.repartition("user_id")
+        per_user.withColumn("lot", F.when(F.col("user_id").isNull(), F.hash(*dimensions)))
+        .repartition("user_id", "lot")
         .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(dimensions))))))
         .withColumns(kept)
-        .groupBy("user_id", "rolled_up", *dimensions)
+        .groupBy("user_id", "lot", "rolled_up", *dimensions)
         .agg(*merged(stage_counts()))
         .groupBy("rolled_up", *dimensions)
         .agg(*merged(stage_counts()), F.count("user_id").alias("users"))

@@ -33,10 +33,13 @@ def _place_points(points: DataFrame, time: Column, length: timedelta) -> DataFra
     return points.where(time.isNotNull()).withColumns({"_time": time, "_period": slot_number(time, length)})
 
 
+def _halves(ranges: DataFrame) -> DataFrame:
+    return ranges.withColumn("_period", F.explode(F.array("_period", F.col("_period") + 1)))
+
+
 def _pair_up(ranges: DataFrame, points: DataFrame, keys: Sequence[str], length: timedelta) -> DataFrame:
-    halves = ranges.withColumn("_period", F.explode(F.array("_period", F.col("_period") + 1)))
     inside = F.col("_time").between(F.col("_start"), F.col("_start") + F.lit(length))
-    return points.join(halves, [*keys, "_period"]).where(inside)
+    return points.join(_halves(ranges), [*keys, "_period"]).where(inside)
 
 
 def _sweep(
@@ -79,6 +82,18 @@ def join_ranges(
     return pairs.drop("_start", "_period", "_time")
 
 
+def bound_pairs(
+    ranges: DataFrame, points: DataFrame, *, keys: Sequence[str], start: Column, length: timedelta, time: Column
+) -> DataFrame:
+    """Rows of ``ranges`` with a number of ``pairs``, whose sum is at least a range's rows in ``join_ranges``.
+
+    It counts all points of a range's two periods, so no pair is formed.
+    """
+    sizes = _place_points(points, time, length).groupBy(*keys, "_period").agg(F.count("*").alias("pairs"))
+    halves = _halves(_place_ranges(ranges, keys, start, length))
+    return join_groups(halves, sizes, [*keys, "_period"]).select(*ranges.columns, "pairs")
+
+
 def summarize_ranges(
     ranges: DataFrame,
     points: DataFrame,

@@ -16,6 +16,7 @@ from clickloom.functions.clock import elapsed, slot_number, whole_seconds
 from clickloom.functions.frames import join_groups
 from clickloom.functions.measures import Measure, Measures, aggregated, greatest, least, merged, tally
 from clickloom.functions.stages import STAGES, stage_counts
+from clickloom.scratch import materialize
 
 TIMEOUT = timedelta(minutes=30)
 SESSION_KEY = ("user_id", "derived_session_id")
@@ -69,6 +70,11 @@ def number_spans(spans: DataFrame, timeout: timedelta = TIMEOUT) -> DataFrame:
     return numbered.drop("_opened")
 
 
+def numbered_slots(events: DataFrame, timeout: timedelta = TIMEOUT, measures: Measures | None = None) -> DataFrame:
+    """The ``activity_spans`` of events, each with its ``derived_session_id``."""
+    return number_spans(activity_spans(events, timeout, measures), timeout)
+
+
 def merge_spans(spans: DataFrame, timeout: timedelta = TIMEOUT, measures: Measures | None = None) -> DataFrame:
     """Join pieces of sessions into one row per session. Whole sessions count as pieces too."""
     return number_spans(spans, timeout).groupBy(*SESSION_KEY).agg(*merged(_span_measures(measures)))
@@ -86,7 +92,7 @@ def assign_sessions(
 
     The ``label`` is the column to add: ``derived_session_id`` or ``session_start``.
     """
-    slots = number_spans(activity_spans(events, timeout), timeout)
+    slots = numbered_slots(events, timeout)
     slots = slots.withColumn("session_start", F.min("session_start").over(Window.partitionBy(*SESSION_KEY)))
     slotted = rows.withColumn("slot", session_slot("event_ts", timeout))
     return join_groups(slotted, slots.select("user_id", "slot", label), ["user_id", "slot"]).drop("slot")
@@ -108,8 +114,11 @@ def duration_seconds() -> Column:
 
 def session_summary(events: DataFrame, timeout: timedelta = TIMEOUT) -> DataFrame:
     """One row per session with its times, entry referrer and device, stage counts and distinct products."""
-    sessions = session_table(events, timeout, {"entry": entry_event("referrer", "device"), **stage_counts()})
-    numbered = sessionize(identified(events), timeout)
+    events, measures = identified(events), {"entry": entry_event("referrer", "device"), **stage_counts()}
+    slots = materialize(numbered_slots(events, timeout, measures), "slots")
+    sessions = slots.groupBy(*SESSION_KEY).agg(*merged(_span_measures(measures)))
+    met = events.select("user_id", session_slot("event_ts", timeout).alias("slot"), "product_id")
+    numbered = join_groups(met, slots.select(*SESSION_KEY, "slot"), ["user_id", "slot"])
     products = numbered.groupBy(*SESSION_KEY).agg(F.count_distinct("product_id").alias("products"))
     return sessions.join(products, list(SESSION_KEY)).select(
         *SESSION_KEY,

@@ -40,6 +40,17 @@ def test_core_queries_shuffle_little_prune_columns_and_stay_in_the_jvm(spark, sa
     assert not [column for column in unread if f"{column}#" in plan]
 
 
+def test_touches_are_ranked_without_storing_their_pairs(spark, sample_dir):
+    touches = available_plans()["attribution_touches"](spark, sample_dir)
+    stored = [path for path in touches.inputFiles() if "/shop_" not in path]
+    assert spark.read.parquet(*stored).isEmpty()
+
+
+def test_the_session_summary_numbers_its_sessions_once(spark, sample_dir):
+    plan = executed_plan(available_plans()["session_summary"](spark, sample_dir))
+    assert "Window" not in plan and len(re.findall(r"FileScan parquet \[[^\]]*event_ts", plan)) == 1
+
+
 def test_a_line_is_split_only_once(spark, sample_dir):
     assert executed_plan(available_plans()["load_events"](spark, sample_dir)).count("split(line_text") == 1
 
