@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.clock import floor_time, seconds_between, slot_number
+from clickloom.functions.clock import elapsed, floor_time, seconds_between, slot_number
 from clickloom.functions.measures import Measures, greatest, least, tally, total
 from clickloom.functions.money import money_total
 from clickloom.operators.attribution import CHECKOUT, LOOKBACK, checkouts, is_touch, summarize_lookback
@@ -38,7 +38,7 @@ def revenue_by_rule(
     ``first_touch`` and ``last_touch`` give everything to one end. ``linear`` shares equally. ``decay`` halves a
     touch's weight with every ``half_life`` of age. ``position`` gives ``end_share`` to each end and shares the
     rest among the touches between them; one or two touches share equally. Touches are ordered by time, then by
-    referrer with null first.
+    referrer with null first, except that a tie for ``first_touch`` goes to the greatest referrer like any credit.
     """
     if lookback / half_life > _MAX_HALF_LIVES:
         raise ValueError(f"the lookback may span at most {_MAX_HALF_LIVES} half-lives")
@@ -60,16 +60,18 @@ def revenue_by_rule(
 
     order = Window.partitionBy(*CHECKOUT)
     first, last = F.struct("first_ts", "referrer"), F.struct("last_ts", "referrer")
+    earliest = F.struct(-elapsed("first_ts"), "referrer")
     shares = _per_referrer(events, orders, lookback, measures).withColumns(
         {
             "all_touches": F.sum("touches").over(order),
-            "first_touch": (first == F.min(first).over(order)).cast("int"),
+            "opens": (first == F.min(first).over(order)).cast("int"),
+            "first_touch": (earliest == F.max(earliest).over(order)).cast("int"),
             "last_touch": (last == F.max(last).over(order)).cast("int"),
             "decay": decayed / F.sum(decayed).over(order),
         }
     )
 
-    touches, all_touches, ends = F.col("touches"), F.col("all_touches"), F.col("first_touch") + F.col("last_touch")
+    touches, all_touches, ends = F.col("touches"), F.col("all_touches"), F.col("opens") + F.col("last_touch")
     linear = touches / all_touches
     middle = F.try_divide(touches - ends, all_touches - 2)
     position = F.when(all_touches <= 2, linear).otherwise(end_share * ends + (1 - 2 * end_share) * middle)

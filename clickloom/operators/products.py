@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from clickloom.functions.clock import week_start
 from clickloom.functions.frames import join_groups
 from clickloom.functions.measures import total
+from clickloom.functions.money import money_total
 from clickloom.functions.stages import PURCHASE, is_type
 from clickloom.operators.attribution import checkouts
+from clickloom.operators.customers import current_orders
 from clickloom.operators.funnel import product_categories
 from clickloom.operators.ranges import summarize_nearby
 from clickloom.scratch import materialize
@@ -87,16 +89,20 @@ def product_revenue(
 ) -> DataFrame:
     """Per product, the pieces sold, those that an order accounts for (``booked_count``), and their booked revenue.
 
-    Each order row's amount is shared among its user's sales within ``tolerance`` of it, in proportion to their
+    Each order's current amount is shared among its user's sales within ``tolerance`` of it, in proportion to their
     highest list price; a product without a positive price weighs 1. So discounts and refunds reach the products.
+    A row without an id is an order of its own. Orders near no sale are totalled in one row with a null product.
     """
     prices = catalog.where(F.col("price") > 0).groupBy("product_id").agg(F.max("price").alias("price"))
     pieces = sales(events).groupBy("user_id", F.col("event_ts").alias("time"), "product_id").count()
     weight = F.col("count") * F.coalesce("price", F.lit(1.0))
     pieces = materialize(join_groups(pieces, prices, ["product_id"], "left").withColumn("weight", weight), "pieces")
 
+    orders = current_orders(orders).unionByName(orders.where(F.col("order_id").isNull()), allowMissingColumns=True)
     booked = checkouts(orders).withColumnRenamed("order_ts", "time")
     booked = summarize_nearby(booked, pieces, tolerance, {"basket_weight": total(F.col("weight"))})
+    booked = materialize(booked, "booked")
+    unplaced = booked.where(F.col("basket_weight").isNull()).groupBy(F.lit(None).cast("long").alias("product_id"))
     rate = {"revenue_per_weight": total(F.col("revenue") / F.col("basket_weight"))}
     return (
         summarize_nearby(pieces, booked, tolerance, rate)
@@ -106,5 +112,6 @@ def product_revenue(
             F.sum(F.when(F.col("revenue_per_weight").isNotNull(), F.col("count"))).alias("booked_count"),
             F.sum(F.col("weight") * F.col("revenue_per_weight")).alias("revenue"),
         )
-        .fillna(0)
+        .unionByName(unplaced.agg(money_total("revenue").alias("revenue")), allowMissingColumns=True)
+        .fillna(0, ["sold_count", "booked_count", "revenue"])
     )

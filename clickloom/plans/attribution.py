@@ -123,10 +123,11 @@ WITH {touches()},
 shares AS (
     SELECT referrer, coalesce(total_amount, 0) AS amount, count(*) OVER (PARTITION BY order_row) AS n,
            row_number() OVER (PARTITION BY order_row ORDER BY event_ts, referrer NULLS FIRST) AS place,
+           row_number() OVER (PARTITION BY order_row ORDER BY event_ts, referrer DESC NULLS LAST) = 1 AS is_first,
            pow(0.5, epoch(order_ts - event_ts) / 21600) AS weight, sum(weight) OVER (PARTITION BY order_row) AS weights
     FROM touches
 )
-SELECT referrer, count(*) AS touches, sum(if(place = 1, amount, 0)) AS first_touch_revenue,
+SELECT referrer, count(*) AS touches, sum(if(is_first, amount, 0)) AS first_touch_revenue,
        sum(if(place = n, amount, 0)) AS last_touch_revenue, sum(amount / n) AS linear_revenue,
        sum(amount * weight / weights) AS decay_revenue,
        sum(amount * CASE WHEN n <= 2 THEN 1 / n WHEN place IN (1, n) THEN 0.4 ELSE 0.2 / (n - 2) END)

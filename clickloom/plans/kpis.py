@@ -4,9 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.operators import customers, kpis
-from clickloom.plans.shared_sql import KPIS, LEDGER
-from clickloom.sources.tables import read_events, read_orders
+from clickloom.operators import customers, kpis, profiles
+from clickloom.plans.incremental import ORDERS_UPSERT_SQL
+from clickloom.plans.shared_sql import KPIS, LEDGER, session_events
+from clickloom.sources.tables import read_catalog, read_events, read_orders
 
 # The stamp on a snapshot unless another is given, fixed so that running a query twice gives the same rows.
 RUN_TIME = datetime(2024, 4, 8)
@@ -175,3 +176,35 @@ steps AS (
 )
 SELECT *, 1 - product(1 - returned / at_risk) OVER (ORDER BY days) AS returned_share FROM steps
 """
+
+
+def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per account with its visits, first source, main device, favourite category and spending."""
+    events, orders, catalog = read_events(spark, data_dir), read_orders(spark, data_dir), read_catalog(spark, data_dir)
+    return profiles.customer_profiles(events, orders, catalog)
+
+
+CUSTOMER_PROFILES_SQL = f"""
+WITH {session_events()},
+bought AS (FROM ({ORDERS_UPSERT_SQL}) WHERE user_id IS NOT NULL AND order_ts IS NOT NULL),
+viewed AS (
+    FROM session_events JOIN (SELECT DISTINCT product_id, category FROM shop_catalog) USING (product_id)
+    WHERE event_type = 'view' AND category IS NOT NULL
+),
+accounts AS (
+    SELECT user_id AS account, min(event_ts) AS first_seen, max(event_ts) AS last_seen, max(sid) AS sessions
+    FROM (SELECT user_id, event_ts, sid FROM session_events UNION ALL SELECT user_id, order_ts, 0 FROM bought)
+    GROUP BY user_id
+)
+SELECT account AS user_id, first_seen, last_seen, sessions,
+       (SELECT referrer FROM session_events e WHERE e.user_id = account AND referrer IS NOT NULL
+        ORDER BY event_ts, referrer DESC LIMIT 1) AS first_referrer,
+       (SELECT device FROM session_events e WHERE e.user_id = account AND device IS NOT NULL
+        GROUP BY device ORDER BY count(*) DESC, device DESC LIMIT 1) AS main_device,
+       (SELECT category FROM viewed e WHERE e.user_id = account
+        GROUP BY category ORDER BY count(*) DESC, category DESC LIMIT 1) AS top_category,
+       (SELECT count(*) FROM bought o WHERE o.user_id = account) AS orders,
+       (SELECT coalesce(sum(round(total_amount * 100)::BIGINT), 0)::BIGINT FROM bought o WHERE o.user_id = account)
+           AS spent_cents
+FROM accounts
+"""

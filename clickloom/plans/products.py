@@ -81,14 +81,21 @@ WITH pieces AS MATERIALIZED (
                AS weight
     FROM shop_events e WHERE event_type = 'purchase' AND product_id IS NOT NULL
 ),
+booked AS MATERIALIZED (
+    SELECT row_number() OVER () AS order_row, * FROM shop_orders
+    QUALIFY order_id IS NULL OR row_number() OVER (PARTITION BY order_id ORDER BY
+        load_date DESC, order_ts DESC NULLS LAST, total_amount DESC NULLS LAST, user_id DESC NULLS LAST) = 1
+),
 shares AS (
-    SELECT piece, total_amount * (weight / sum(weight) OVER (PARTITION BY order_row)) AS share
-    FROM (SELECT row_number() OVER () AS order_row, * FROM shop_orders) JOIN pieces USING (user_id)
+    SELECT piece, order_row, total_amount * (weight / sum(weight) OVER (PARTITION BY order_row)) AS share
+    FROM booked JOIN pieces USING (user_id)
     WHERE event_ts BETWEEN order_ts - INTERVAL 5 MINUTE AND order_ts + INTERVAL 5 MINUTE
 )
 SELECT product_id, count(DISTINCT p.piece) AS sold_count, count(DISTINCT s.piece) AS booked_count,
        coalesce(sum(share), 0) AS revenue
 FROM pieces p LEFT JOIN shares s USING (piece) GROUP BY product_id
+UNION ALL
+SELECT NULL, 0, 0, coalesce(sum(total_amount), 0) FROM booked ANTI JOIN shares USING (order_row) HAVING count(*) > 0
 """
 
 _BASKET_ITEMS = f"""{session_events()},

@@ -85,13 +85,15 @@ FROM counted GROUP BY user_id HAVING peak_minute_events >= 30 OR peak_day_events
 
 def clean_daily_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily funnel without robots, tracker retries and the double counts from repeated listings."""
-    listings = funnel.product_categories(read_catalog(spark, data_dir))
+    listings = funnel.main_categories(read_catalog(spark, data_dir))
     return funnel.daily_funnel(quality.clean_events(read_events(spark, data_dir)), listings)
 
 
 CLEAN_DAILY_FUNNEL_SQL = f"""
 WITH kept AS (SELECT DISTINCT {EVENT_COLUMNS} FROM shop_events ANTI JOIN ({ROBOT_USERS_SQL}) USING (user_id)),
-     listings AS (SELECT DISTINCT product_id, category FROM shop_catalog)
+     listings AS (
+         SELECT product_id, category FROM shop_catalog GROUP BY product_id, category
+         QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY count(category) DESC, category DESC) = 1)
 SELECT * FROM (WITH shop_events AS (FROM kept), shop_catalog AS (FROM listings) FROM ({DAILY_FUNNEL_SQL}))
 """
 
