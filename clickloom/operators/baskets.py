@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.frames import join_groups, stack
 from clickloom.operators.products import sales
 from clickloom.operators.sessions import SESSION_KEY, TIMEOUT, assign_sessions, identified
-from clickloom.operators.skew import Split, join_groups, split_crowded
+from clickloom.operators.skew import Split, split_crowded
 from clickloom.scratch import materialize
 from clickloom.settings import INTERSECT_BASKETS_ABOVE
 
@@ -43,20 +43,20 @@ def _combine(members: DataFrame, group: Sequence[str], lots: int = 1) -> DataFra
 def _candidates(split: Split) -> DataFrame:
     """Occurrences of the sets one larger: ``basket``, ``prefix``, ``last`` and ``next``.
 
-    A very large basket is never combined with itself. A set that matters is in a second basket too, so it either
-    comes from an ordinary basket or lies in the overlap of two large ones. Large baskets are searched for just those.
+    A very large basket is never combined whole. A set that matters is in a second basket too, so it either comes
+    from an ordinary basket or consists of products that several large ones hold. A large basket is combined once
+    over those products, and searched for the ordinary baskets' other sets.
     """
     found = _combine(split.ordinary, ["basket", "prefix"])
     if split.crowded is None:
         return found
-    large = materialize(split.crowded, "large-baskets")
-    overlaps = large.join(large.withColumnRenamed("basket", "other_basket"), ["prefix", "last"])
-    overlaps = overlaps.where(F.col("basket") < F.col("other_basket"))
-    shared = _combine(overlaps, ["basket", "other_basket", "prefix"], lots=_OVERLAP_LOTS)
-    wanted = stack(sets.select("prefix", "last", "next") for sets in (found, shared)).distinct()
-    has_last = wanted.join(large, ["prefix", "last"])
-    has_both = has_last.join(large.withColumnRenamed("last", "next"), ["basket", "prefix", "next"], "semi")
-    return found.unionByName(has_both)
+    holders = split.crowded.groupBy("prefix", "last").agg((F.count("*") > 1).alias("shared"))
+    large = materialize(join_groups(split.crowded, holders, ["prefix", "last"]), "large-baskets")
+    among_large = _combine(large.where("shared"), ["basket", "prefix"], lots=_OVERLAP_LOTS)
+    has_last = found.select("prefix", "last", "next").distinct().join(large, ["prefix", "last"])
+    seconds = large.withColumnsRenamed({"last": "next", "shared": "next_shared"})
+    has_both = has_last.join(seconds, ["basket", "prefix", "next"]).where(~(F.col("shared") & F.col("next_shared")))
+    return stack(sets.select(*found.columns) for sets in (found, among_large, has_both))
 
 
 def _frequent_occurrences(items: DataFrame, min_baskets: int) -> Iterator[DataFrame]:

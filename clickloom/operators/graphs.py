@@ -1,14 +1,14 @@
 """Iterative graph algorithms on tables of links from ``src`` to ``dst``.
 
 Both run until they have converged, and store their state in the shared checkpoint folder as they go, so a lost
-executor costs only the current step.
+executor costs only the current step. Each state replaces the one before.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.frames import join_groups
-from clickloom.scratch import materialize
+from clickloom.scratch import Generations, materialize
 
 _STEPS_PER_CHECK = 4
 
@@ -49,9 +49,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond"
     (2014). They never add to the number of links, and long chains shrink by a factor with every pass.
     """
-    links = materialize(_downward(links), "links")
+    generations = Generations("links")
+    links = generations.advance(_downward(links))
     while not _only_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links), "links")), "links")
+        links = generations.advance(_small_star(generations.advance(_large_star(links))))
     return links.union(links.select("dst", "dst").distinct()).toDF("node", "component")
 
 
@@ -72,20 +73,20 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.009)
     nodes = materialize(ends.groupBy("node").agg((F.min("end") == 0).alias("links_out")), "nodes")
 
     def step(scores: DataFrame, jump: float) -> DataFrame:
-        passed = links.join(scores.withColumnRenamed("node", "src"), "src")
+        passed = join_groups(links, scores.withColumnRenamed("node", "src"), ["src"])
         inflow = passed.select(F.col("dst").alias("node"), (F.col("score") * F.col("share")).alias("score"))
         arrivals = nodes.withColumn("score", F.lit(jump)).unionByName(inflow, allowMissingColumns=True)
         return arrivals.groupBy("node").agg(F.sum("score").alias("score"), F.max("links_out").alias("links_out"))
 
     # Choosing the jump that conserves the current total removes the slowest part of the error.
     jumping = F.avg(F.when(F.col("links_out"), 1 - damping).otherwise(1.0) * F.col("score"))
-    scores = nodes.withColumn("score", F.lit(1.0))
+    scores, generations = nodes.withColumn("score", F.lit(1.0)), Generations("scores")
     jump = scores.agg(jumping).first()[0]
     while jump is not None:
         for _ in range(_STEPS_PER_CHECK):
             previous, scores = scores, step(scores, jump)
         previous = previous.select("node", F.col("score").alias("previous"))
-        scores = materialize(scores.join(previous, "node"), "scores")
+        scores = generations.advance(scores.join(previous, "node"))
         move = (F.col("score") - F.col("previous")) / jump
         low, high, jump = scores.agg(F.min(move), F.max(move), jumping).first()
         if 1 - min(low, 0) <= (1 + tolerance) * (1 - max(high, 0)):

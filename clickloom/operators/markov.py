@@ -1,24 +1,31 @@
 """Solve an absorbing Markov chain that has a few busy states and any number of rare ones.
 
 The busiest states, a fixed number at most, are solved as one small dense matrix. All others stay in Spark and are
-eliminated exactly: paths through them are folded into direct steps between the busy states (a Schur complement),
-and their own answers are recovered from the dense solution afterwards.
+eliminated exactly: paths through them are folded into direct steps between the states that remain (a Schur
+complement), and their own answers are recovered afterwards. Rare states with few neighbours go first, in layers,
+at a cost in proportion to their steps. Only a densely linked rest is solved by repeated squaring.
 
 Matrices are tables of ``src``, ``dst`` and ``value`` without their zeros.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.frames import stack
-from clickloom.scratch import materialize
+from clickloom.functions.frames import join_groups, stack
+from clickloom.scratch import Generations, materialize
 from clickloom.settings import SPARSE_STATES_ABOVE
 
 # Paths that together have a lower chance than this vanish in the rounding of a double.
 _NEGLIGIBLE = 1e-14
 
+# A state joins a layer if folding it makes at most this many steps, and a layer must take this share of rare states.
+_FEW_DETOURS = 400
+_WORTHWHILE_SHARE = 0.15
+
 
 def _add(*matrices: DataFrame) -> DataFrame:
     return stack(matrices).groupBy("src", "dst").agg(F.sum("value").alias("value"))
@@ -32,9 +39,10 @@ def _multiply(left: DataFrame, right: DataFrame) -> DataFrame:
 def _sum_of_powers(identity: DataFrame, matrix: DataFrame) -> DataFrame:
     """The inverse of ``identity - matrix``, by repeated squaring: each pass doubles the path length covered."""
     total, power = identity, matrix
+    totals, powers = Generations("chain-total"), Generations("chain-power")
     while not power.groupBy("src").sum("value").where(F.col("sum(value)") > _NEGLIGIBLE).isEmpty():
-        total = materialize(_add(total, _multiply(power, total)), "chain")
-        power = materialize(_multiply(power, power), "chain")
+        total = totals.advance(_add(total, _multiply(power, total)))
+        power = powers.advance(_multiply(power, power))
     return total
 
 
@@ -56,6 +64,53 @@ def _dense_sum_of_powers(states: list[int], matrix: DataFrame) -> DataFrame:
     return matrix.sparkSession.createDataFrame(cells)
 
 
+class _Layer(NamedTuple):
+    """States with no step between any two, so that all can be folded at once.
+
+    ``stays`` is the diagonal matrix of their expected visits in a row. The other two matrices hold the steps to and
+    from other states, each multiplied by it.
+    """
+
+    stays: DataFrame
+    arriving: DataFrame
+    leaving: DataFrame
+
+
+def _sparse_states(states: DataFrame, steps: DataFrame) -> DataFrame:
+    """Those of ``states`` that have few detours, and fewer than any neighbour among them. A hash settles ties."""
+    moves = steps.where(~F.col("src").eqNullSafe(F.col("dst")))
+    ends = moves.select(F.posexplode(F.array("src", "dst")).alias("end", "state"))
+    detours = ends.groupBy("state").agg((F.count_if(F.col("end") == 0) * F.sum("end")).alias("detours"))
+    sparse = states.join(detours, "state", "left").fillna({"detours": 0}).where(F.col("detours") <= _FEW_DETOURS)
+    ranks = sparse.select("state", F.struct("detours", F.xxhash64("state").alias("lot"), "state"))
+    rivals = moves.join(ranks.toDF("src", "src_rank"), "src").join(ranks.toDF("dst", "dst_rank"), "dst")
+    return sparse.select("state").subtract(rivals.select(F.greatest("src_rank", "dst_rank")["state"]))
+
+
+def _fold(states: DataFrame, steps: DataFrame) -> tuple[_Layer, DataFrame]:
+    """The layer of some states, and the steps among the others once all paths through it count as steps."""
+    loops = steps.where(F.col("src") == F.col("dst")).select(F.col("src").alias("state"), "value")
+    visits = 1 / (1 - F.coalesce("value", F.lit(0.0)))
+    stays = states.join(loops, "state", "left").select("state", "state", visits).toDF("src", "dst", "value")
+    moves = steps.where(~F.col("src").eqNullSafe(F.col("dst")))
+    layer = _Layer(stays, _multiply(moves, stays), _multiply(stays, moves))
+    others = steps.join(states.toDF("src"), "src", "anti").join(states.toDF("dst"), "dst", "anti")
+    return layer, materialize(_add(others, _multiply(moves, layer.leaving)), "chain")
+
+
+def _unfold(layer: _Layer, visits: DataFrame) -> DataFrame:
+    """Extend the known ``visits`` to a layer's states, by Takahashi's equations for selected entries of an inverse."""
+    to_success = layer.stays.select(F.lit(None).cast("long"), "dst", F.lit(0.0))
+    arriving = layer.arriving.union(to_success).toDF("before", "state", "arriving")
+    detours = arriving.join(layer.leaving.toDF("state", "after", "leaving"), "state")
+    loops = join_groups(detours, visits.toDF("after", "before", "back"), ["after", "before"])
+    into, back, out = F.col("arriving"), F.col("back"), F.col("leaving")
+    terms = [("state", "before", out * back), ("after", "state", back * into), ("state", "state", out * back * into)]
+    cells = [F.struct(F.col(src).alias("src"), F.col(dst).alias("dst"), by.alias("value")) for src, dst, by in terms]
+    direct_success = layer.leaving.where(F.col("dst").isNull())
+    return visits.unionByName(_add(loops.select(F.inline(F.array(*cells))), layer.stays, direct_success))
+
+
 def solve_chain(states: DataFrame, steps: DataFrame) -> DataFrame:
     """For a walk from each ``state``: the chance of ``success``, and the expected ``visits`` to that same state.
 
@@ -63,19 +118,31 @@ def solve_chain(states: DataFrame, steps: DataFrame) -> DataFrame:
     a null ``dst`` is success and whatever a state's chances lack from 1 is failure. Every walk must be able to end.
     """
     limit = SPARSE_STATES_ABOVE.of(states.sparkSession)
-    ranked = [row.state for row in states.orderBy(F.desc("traffic"), "state").take(limit + 1)]
-    hubs = ranked[:limit]
-    visits = _dense_sum_of_powers(hubs, steps) if len(ranked) <= limit else _eliminate(states, steps, hubs)
+    hubs = [row.state for row in states.orderBy(F.desc("traffic"), "state").take(limit)]
+    rare = states.select("state").where(~F.col("state").isin(hubs))
+    remaining, layers = rare.count() if len(hubs) == limit else 0, []
+    rare_states, known = Generations("rare-states"), Generations("visits")
+    while remaining > limit:
+        sparse = materialize(_sparse_states(rare, steps), "layer")
+        if (size := sparse.count()) < _WORTHWHILE_SHARE * remaining:
+            break
+        layer, steps = _fold(sparse, steps)
+        layers.append(layer)
+        rare, remaining = rare_states.advance(rare.subtract(sparse)), remaining - size
+
+    visits = _eliminate(rare, steps, hubs) if remaining else _dense_sum_of_powers(hubs, steps)
+    for layer in reversed(layers):
+        visits = known.advance(_unfold(layer, visits))
     return visits.groupBy(F.col("src").alias("state")).agg(
         F.sum(F.when(F.col("dst").isNull(), F.col("value")).otherwise(0.0)).alias("success"),
         F.sum(F.when(F.col("dst") == F.col("src"), F.col("value"))).alias("visits"),
     )
 
 
-def _eliminate(states: DataFrame, steps: DataFrame, hubs: list[int]) -> DataFrame:
-    """Terms that add up to the diagonal and the success column of the sum of powers of ``steps``."""
+def _eliminate(rare: DataFrame, steps: DataFrame, hubs: list[int]) -> DataFrame:
+    """The sum of powers of ``steps`` on its diagonal, in its success column, and against the direction of each step."""
     from_hub, to_hub = F.col("src").isin(hubs), F.col("dst").isNull() | F.col("dst").isin(hubs)
-    identity = states.select("state", "state", F.lit(1.0)).toDF("src", "dst", "value").where(~from_hub)
+    identity = rare.select("state", "state", F.lit(1.0)).toDF("src", "dst", "value")
 
     within = _sum_of_powers(identity, steps.where(~from_hub & ~to_hub))
     entering = materialize(_multiply(steps.where(from_hub & ~to_hub), within), "chain")
@@ -84,6 +151,9 @@ def _eliminate(states: DataFrame, steps: DataFrame, hubs: list[int]) -> DataFram
     hub_to_hub = _dense_sum_of_powers(hubs, _add(steps.where(from_hub & to_hub), detours))
 
     rare_to_hub = materialize(_multiply(leaving, hub_to_hub), "chain")
-    returning = rare_to_hub.join(entering.toDF("dst", "src", "back"), ["src", "dst"])
-    returning = returning.select("src", F.col("src").alias("dst"), (F.col("value") * F.col("back")).alias("value"))
-    return stack([hub_to_hub, within, leaving, rare_to_hub, returning])
+    any_to_hub = hub_to_hub.unionByName(rare_to_hub)
+    wanted = identity.select("src", "dst").union(steps.select("dst", "src")).where(~to_hub).distinct()
+    via_hub = wanted.join(any_to_hub.toDF("src", "hub", "there"), "src")
+    via_hub = via_hub.join(entering.toDF("hub", "dst", "on"), ["hub", "dst"])
+    via_hub = via_hub.select("src", "dst", (F.col("there") * F.col("on")).alias("value"))
+    return _add(any_to_hub, within, leaving.where(F.col("dst").isNull()), via_hub)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.clock import week_start
@@ -18,6 +18,9 @@ _REGISTER_BITS = 14
 # With few groups, every input task's summary would go to the same few tasks. They are merged in this many lots first.
 _MERGE_LOTS = 64
 
+# Summaries travel to their pairs in hashed blocks of about this many.
+_BLOCK_SUMMARIES = 64
+
 
 def _users_sketch() -> Column:
     return F.hll_sketch_agg("user_id", _REGISTER_BITS).alias("sketch")
@@ -88,7 +91,7 @@ def heavy_products(events: DataFrame, share: float = 0.002) -> DataFrame:
 def referrer_overlap(events: DataFrame) -> DataFrame:
     """For every two referrers, the users reached by either and by both.
 
-    Only the referrers' summaries are paired, one pair for each row of the result; users never are.
+    Only the referrers' summaries are paired, block with block, and two of them meet only inside a task.
     """
     audiences = (
         events.dropna(subset=["user_id", "referrer"])
@@ -99,19 +102,27 @@ def referrer_overlap(events: DataFrame) -> DataFrame:
         .agg(F.hll_union_agg("sketch").alias("sketch"))
     )
     audiences = materialize(audiences, "audiences")
-    places = audiences.select("referrer", F.row_number().over(Window.orderBy("referrer")).alias("place"))
-    placed = audiences.join(places, "referrer").withColumn("users", F.hll_sketch_estimate("sketch"))
-
-    def side(suffix: str) -> DataFrame:
-        return placed.toDF(*[f"{name}_{suffix}" for name in placed.columns])
+    blocks = max(1, ceil(audiences.count() / _BLOCK_SUMMARIES))
+    members = F.collect_list(F.struct("referrer", "sketch", F.hll_sketch_estimate("sketch").alias("users")))
+    packed = audiences.groupBy(F.pmod(F.hash("referrer"), F.lit(blocks)).alias("block")).agg(members.alias("members"))
+    later = packed.select(F.explode(F.sequence(F.lit(0), "block")).alias("partner"), "block", "members")
+    pairs_of_blocks = later.join(packed.toDF("partner", "partners"), "partner")
+
+    def overlap(one: Column, other: Column) -> Column:
+        return F.struct(
+            F.least(one["referrer"], other["referrer"]).alias("referrer_a"),
+            F.greatest(one["referrer"], other["referrer"]).alias("referrer_b"),
+            F.hll_sketch_estimate(F.hll_union(one["sketch"], other["sketch"])).alias("approx_union"),
+            F.least(one["users"], other["users"]).alias("fewer_users"),
+            (one["users"] + other["users"]).alias("summed_users"),
+        )
+
+    def overlaps_of(one: Column) -> Column:
+        apart = F.col("block") != F.col("partner")
+        others = F.filter("partners", lambda other: apart | (one["referrer"] < other["referrer"]))
+        return F.transform(others, lambda other: overlap(one, other))
 
     union = F.col("approx_union")
-    shared = F.least(F.col("users_a") + F.col("users_b") - union, "users_a", "users_b", union)
-    return (
-        side("b")
-        .where(F.col("place_b") > 1)
-        .withColumn("place_a", F.explode(F.sequence(F.lit(1), F.col("place_b") - 1)))
-        .join(side("a"), "place_a")
-        .withColumn("approx_union", F.hll_sketch_estimate(F.hll_union("sketch_a", "sketch_b")))
-        .select("referrer_a", "referrer_b", union, F.greatest(shared, F.lit(0)).alias("approx_shared"))
-    )
+    shared = F.greatest(F.least(F.col("summed_users") - union, "fewer_users", union), F.lit(0))
+    pairs = pairs_of_blocks.select(F.inline(F.flatten(F.transform("members", overlaps_of))))
+    return pairs.select("referrer_a", "referrer_b", union, shared.alias("approx_shared"))

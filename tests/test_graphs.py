@@ -5,9 +5,13 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
+from clickloom.folders import list_names
+from clickloom.operators import baskets as basket_module
+from clickloom.operators import markov
 from clickloom.operators.baskets import bought_together, frequent_sets
 from clickloom.operators.browsing import product_pagerank
 from clickloom.operators.graphs import connected_components, pagerank
+from clickloom.scratch import application_folder
 from tests.compare import assert_rows
 from tests.shops import frame
 
@@ -78,3 +82,52 @@ def test_a_huge_basket_counts_without_being_combined_with_itself(spark):
     huge, singles = products.selectExpr("-1L", "product_id"), products.selectExpr("product_id + 10", "product_id")
     pairs = bought_together(items_of(spark, [[5, 70_000]]).union(huge).union(singles))
     assert_rows(pairs.select("product_id", "other_product_id", "baskets"), [(5, 70_000, 2), (70_000, 5, 2)])
+
+
+def test_equal_large_baskets_are_each_combined_once(spark, monkeypatch):
+    combine, combined = basket_module._combine, []
+
+    def counting(*arguments, **options):
+        pairs = combine(*arguments, **options)
+        combined.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(basket_module, "_combine", counting)
+    pairs = bought_together(items_of(spark, [range(210)] * 20 + [[0, 1], [0, 500]]))
+    assert_rows(pairs.groupBy("baskets").count(), [(20, 210 * 209 - 2), (21, 2)])
+    assert sum(combined) == 20 * 210 * 209 // 2 + 1
+
+
+def test_loops_keep_only_their_latest_state(spark):
+    before = set(list_names(spark, application_folder(spark)))
+    assert connected_components(spark.createDataFrame(list(pairwise(range(20))), "src long, dst long")).count() == 20
+    assert len(set(list_names(spark, application_folder(spark))) - before) == 1
+
+
+def test_thousands_of_linked_rare_states_are_solved_without_pairing_them(spark, monkeypatch):
+    """A ring of states, each of which also steps to and from a hub. Every two reach each other."""
+    size, hub = 2000, -1
+    steps = [(hub, None, 0.1)]
+    for state in range(size):
+        steps += [(state, (state + 1) % size, 0.4), (state, (state - 1) % size, 0.3), (state, hub, 0.1)]
+        steps += [(state, None, 0.1 * state / size), (hub, state, 0.5 / size)]
+    chances = np.zeros((size + 2, size + 2))
+    for src, dst, value in steps:
+        chances[src, size if dst is None else dst] = value
+    orthogonal, triangular = np.linalg.qr(np.identity(size + 2) - chances)
+    visits = orthogonal.T.copy()
+    for row in reversed(range(size + 2)):
+        visits[row] = (visits[row] - triangular[row, row + 1 :] @ visits[row + 1 :]) / triangular[row, row]
+
+    square, squared = markov._sum_of_powers, []
+
+    def counting(identity, matrix):
+        squared.append(identity.count())
+        return square(identity, matrix)
+
+    monkeypatch.setattr(markov, "_sum_of_powers", counting)
+    states = spark.range(hub, size).selectExpr("id AS state", "-id AS traffic")
+    solved = markov.solve_chain(states, spark.createDataFrame(steps, "src long, dst long, value double"))
+    expected = [(state, float(visits[state, size]), float(visits[state, state])) for state in range(hub, size)]
+    assert_rows(solved, expected)
+    assert max(squared) <= 100

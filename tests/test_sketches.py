@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickloom.operators.sketches import heavy_products
+from clickloom.operators.sketches import referrer_overlap
 from clickloom.plans import estimates
 from tests.compare import open_tables
 
@@ -95,3 +96,9 @@ def test_referrer_overlap(spark, data_dir):
         assert abs(union - true_union) <= allowed
         assert abs(shared - len(audiences[first] & audiences[second])) <= allowed
         assert 0 <= shared <= union
+
+
+def test_referrers_in_different_blocks_are_paired_once(spark):
+    events = spark.range(300).selectExpr("id % 2 AS user_id", "CAST(id DIV 2 AS STRING) AS referrer")
+    expected = [(*pair, 2, 2) for pair in combinations(sorted(map(str, range(150))), 2)]
+    assert sorted(map(tuple, referrer_overlap(events).collect())) == expected
