@@ -2,12 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.clock import calendar_day, month_start
+from clickloom.functions.clock import month_start
+from clickloom.functions.frames import join_groups
 from clickloom.incremental.funnel import FunnelTable
-from clickloom.operators.anomalies import flag_anomalies
+from clickloom.operators.anomalies import BASELINE_ROWS, flag_anomalies
+from clickloom.operators.funnel import SEGMENT, count_stages, event_date
+from clickloom.scratch import materialize
 from clickloom.sinks.partitioned import MergeTable
 from clickloom.streaming.job import StreamJob
 
@@ -41,12 +44,20 @@ class HourlyFunnel(StreamJob):
         return self.funnel.read().drop("event_date")
 
 
+def _rescored(funnel: DataFrame, touched: DataFrame) -> DataFrame:
+    """The anomalies of some segments from each one's day ``since`` on. Of older rows only the baseline is sorted."""
+    rows, is_old = join_groups(funnel, touched, SEGMENT), F.col("event_date") < F.col("since")
+    age = F.row_number().over(Window.partitionBy(*SEGMENT).orderBy(F.desc("event_date")))
+    baseline = rows.where(is_old).withColumn("age", age).where(F.col("age") <= BASELINE_ROWS).drop("age")
+    return flag_anomalies(baseline.union(rows.where(~is_old))).where(~is_old)
+
+
 class ConversionAlerts(StreamJob):
     """Keep the daily funnel in ``funnel`` and its current anomalies in ``alerts``.
 
-    A late event changes its own day and the baseline of later ones. So after each micro-batch the alerts are
-    replaced from its earliest month on, which also withdraws those that no longer hold. They are worked out from
-    the stored daily counts, never from past events.
+    A late event changes its own day and the baseline of later ones. So after each micro-batch the segments that it
+    touched are scored again from their first changed day on, which also withdraws alerts that no longer hold. They
+    are worked out from the stored daily counts, never from past events.
     """
 
     def __init__(self, spark: SparkSession, location: str, catalog: DataFrame):
@@ -62,10 +73,14 @@ class ConversionAlerts(StreamJob):
         self.funnel.apply(batch_id, batch, self.catalog)
 
         def change() -> tuple[set[date], DataFrame]:
-            since = batch.agg(month_start(F.min("event_ts"))).first()[0] or date.max
-            months = {day.replace(day=1) for day in self.funnel.table.stored_days() if day >= since}
-            alerts = flag_anomalies(self.funnel.read()).where(F.col("event_date") >= calendar_day(since))
-            return months, alerts.withColumn("month", month_start("event_date"))
+            changed = count_stages(batch, self.catalog, [*SEGMENT, event_date()])
+            touched = materialize(changed.groupBy(*SEGMENT).agg(F.min("event_date").alias("since")), "touched")
+            first_month = touched.agg(month_start(F.min("since"))).first()[0] or date.max
+            months = {day.replace(day=1) for day in self.funnel.table.stored_days() if day >= first_month}
+            stored = join_groups(self.alerts.read(months), touched, SEGMENT, "left")
+            kept = stored.where(F.col("since").isNull() | (F.col("event_date") < F.col("since")))
+            alerts = _rescored(self.funnel.read(), touched).withColumn("month", month_start("event_date"))
+            return months, kept.unionByName(alerts.select(*kept.columns))
 
         self.alerts.replace(batch_id, change)
 
