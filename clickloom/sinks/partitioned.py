@@ -58,9 +58,14 @@ class PartitionedTable:
 
     def overwrite_partitions(self, rows: DataFrame, *subfolders: str) -> None:
         """Replace the partitions that ``rows`` belong to and leave all others."""
-        # Rebalancing gives a small partition one file and shares a large one among several tasks.
-        writer = rows.select(*self.schema.names).hint("rebalance", self.partition_column).write
-        writer.partitionBy(self.partition_column, *subfolders).option("partitionOverwriteMode", "dynamic")
+        self._write(self._arrange(rows.select(*self.schema.names)), *subfolders)
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives a small partition one file and shares a large one among several tasks."""
+        return rows.hint("rebalance", self.partition_column)
+
+    def _write(self, rows: DataFrame, *subfolders: str) -> None:
+        writer = rows.write.partitionBy(self.partition_column, *subfolders).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite")
 
 
@@ -89,7 +94,7 @@ class MergeTable(PartitionedTable):
 
     def applied_batches(self) -> list[str]:
         """The ids of the batches that have changed the table."""
-        self._finish_pending()
+        self.recover()
         return [unquote(name) for name in list_names(self.spark, self._work_path("applied"))]
 
     def merge(self, batch_id: BatchId, delta: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
@@ -104,7 +109,7 @@ class MergeTable(PartitionedTable):
 
     def replace(self, batch_id: BatchId, change: Callable[[], tuple[set[Partition], DataFrame]]) -> None:
         """Unless the batch was applied before, call ``change`` for the partitions to replace and their new rows."""
-        self._finish_pending()
+        self.recover()
         if exists(self.spark, self._applied_marker(batch_id)):
             return
         with scratch_scope(self.spark):
@@ -114,12 +119,19 @@ class MergeTable(PartitionedTable):
             rows.to(self.schema).write.parquet(self._work_path("staged"), mode="overwrite")
         emptied = [self._folder_name(partition) for partition in partitions - self.partitions_of(self._staged())]
         write_text(self.spark, self._work_path("pending"), json.dumps({"batch_id": batch_id, "emptied": emptied}))
-        self._finish_pending()
+        self.recover()
 
     def _staged(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self._work_path("staged"))
 
-    def _finish_pending(self) -> None:
+    def clear_staging(self) -> None:
+        """Empty the copy of the last batch's partitions, which otherwise stays until the next batch replaces it."""
+        self.recover()
+        if exists(self.spark, self._work_path("staged")):
+            self.read([]).write.parquet(self._work_path("staged"), mode="overwrite")
+
+    def recover(self) -> None:
+        """Finish a batch that stopped while its partitions were being copied in."""
         if not exists(self.spark, self._work_path("pending")):
             return
         try:
