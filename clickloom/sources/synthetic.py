@@ -15,13 +15,45 @@ from pyspark.sql import functions as F
 from clickloom.functions.clock import MINUTE, moment
 
 # The values that the text columns cycle through.
-EVENT_TYPES = "view add_to_cart purchase search wishlist share direct".split()
-DEVICES = "desktop mobile tablet".split()
-REFERRERS = "direct google facebook instagram email affiliate newsletter tiktok youtube partner bing x reddit".split()
-CATEGORIES = (
-    "electronics fashion beauty home sports toys books grocery automotive garden "
-    "health pets office gaming music travel baby luxury outdoor fitness"
-).split()
+EVENT_TYPES = ["view", "add_to_cart", "purchase", "search", "wishlist", "share", "direct"]
+DEVICES = ["desktop", "mobile", "tablet"]
+REFERRERS = [
+    "direct",
+    "google",
+    "facebook",
+    "instagram",
+    "email",
+    "affiliate",
+    "newsletter",
+    "tiktok",
+    "youtube",
+    "partner",
+    "bing",
+    "x",
+    "reddit",
+]
+CATEGORIES = [
+    "electronics",
+    "fashion",
+    "beauty",
+    "home",
+    "sports",
+    "toys",
+    "books",
+    "grocery",
+    "automotive",
+    "garden",
+    "health",
+    "pets",
+    "office",
+    "gaming",
+    "music",
+    "travel",
+    "baby",
+    "luxury",
+    "outdoor",
+    "fitness",
+]
 BRANDS = [f"brand{letter}" for letter in ascii_uppercase]
 
 FIRST_DAY = date(2024, 1, 1)

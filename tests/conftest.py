@@ -45,15 +45,21 @@ def either_spark(request) -> SparkSession:
     return request.getfixturevalue(request.param)
 
 
+def _sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
     """Enough data for models to learn from and for summaries to stop being exact."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
