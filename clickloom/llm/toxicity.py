@@ -37,8 +37,10 @@ _TERM = np.dtype("<i8")
 _PADDING = bytes(64)
 _MOST_SAVING = 16
 _SKETCH_FACTORS = np.array([[0x1E3779B97F4A7C15], [0x42B2AE3D27D4EB4F], [0x165667B19E3779F9]])
+# A term sets a class apart if it is this many times commoner there, beyond chance, and not in one text alone.
 _LEAST_LIFT = 10
-_LEAST_G_STATISTIC = 12
+_LEAST_G_STATISTIC = 15
+_USES_PER_TEXT = 3
 _EVEN_SURPRISE = 5.0
 
 
@@ -117,14 +119,15 @@ class ToxicityModel:
 
 
 def _profiles(texts: Ragged) -> pa.Array:
-    """Each text's distinct terms, and three min-hashes of its runs of terms, which near copies tend to share."""
-    distinct, sketches = [], []
+    """Each text's terms, none over ``_USES_PER_TEXT`` times, and three min-hashes that near copies tend to share."""
+    counted, sketches = [], []
     for text in texts:
         terms = np.frombuffer(_terms(text), _TERM)
         runs = np.convolve(terms, [1, 3, 5, 7, 11], "valid") if len(terms) else np.zeros(1, np.int64)
-        distinct.append(np.unique(terms))
+        distinct, uses = np.unique(terms, return_counts=True)
+        counted.append(np.repeat(distinct, np.minimum(uses, _USES_PER_TEXT)))
         sketches.append((runs * _SKETCH_FACTORS).min(axis=1))
-    columns = [pa.array(rows, pa.list_(pa.int64())) for rows in (distinct, sketches)]
+    columns = [pa.array(rows, pa.list_(pa.int64())) for rows in (counted, sketches)]
     return pa.StructArray.from_arrays(columns, ["terms", "sketch"])
 
 
@@ -134,7 +137,7 @@ def _without_copies(sample: DataFrame) -> DataFrame:
     bands = rows.select("label", "text_key", F.posexplode("sketch")).distinct()
     leads = bands.groupBy("label", "pos", "col").agg(F.min("text_key").alias("text_key")).groupBy("text_key").count()
     originals = leads.where(F.col("count") == len(_SKETCH_FACTORS))
-    return rows.join(F.broadcast(originals), "text_key", "semi").dropDuplicates(["text_key"]).select("label", "terms")
+    return rows.join(originals, "text_key", "semi").dropDuplicates(["text_key"]).select("label", "terms")
 
 
 def _train_dictionaries(sample: DataFrame, dictionary_terms: int, window_terms: int) -> Dictionaries:
@@ -142,7 +145,7 @@ def _train_dictionaries(sample: DataFrame, dictionary_terms: int, window_terms:
     term = F.explode(F.array_append("terms", F.lit(None).cast("long"))).alias("term")
     terms = _without_copies(sample).select("label", term)
     counts = terms.groupBy("term").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary"))
-    counts = materialize(counts.where(F.col("toxic") + F.col("ordinary") > 1), "term-counts")
+    counts = materialize(counts.where(F.col("toxic") + F.col("ordinary") > _USES_PER_TEXT), "term-counts")
     texts = counts.where(F.col("term").isNull()).first()
     if not (texts and texts.toxic and texts.ordinary):
         return Dictionaries(b"", b"", window_terms)
