@@ -16,10 +16,12 @@ from clickloom.llm.ragged import Ragged, offsets_of
 # The log weight of a byte piece: so low that it is drawn only where no other piece covers the byte.
 _LAST_RESORT = -1e4
 _CHANCE_BITS = 31
+_LATTICE_BYTES = 5 << 18
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finaliser."""
+    """The SplitMix64 random number at each of these places."""
+    values = values * np.uint64(0x9E3779B97F4A7C15)
     values = (values ^ values >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ values >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
     return values ^ values >> np.uint64(31)
@@ -116,11 +118,14 @@ class PieceSampler:
         cut[1:-1] = ~self._spanned[data[:-1].astype(np.uint16) << 8 | data[1:]]
         cut[texts.offsets] = True
         spans, bounds = texts.split(cut[:-1])
-        distinct, places = spans.distinct()
 
         text_streams = _mix(seeds.view(np.uint64)).view(np.int64) - texts.offsets[:-1]
-        streams = np.repeat(text_streams, np.diff(bounds))
-        ending_at = self._sample_backward(self._filter_forward(distinct), spans, distinct.offsets[places], streams)
+        streams, parts = np.repeat(text_streams, np.diff(bounds)) + spans.offsets[:-1], []
+        for some in spans.chunks(_LATTICE_BYTES):
+            (distinct, places), (own_streams, streams) = some.distinct(), np.split(streams, [len(some)])
+            lattice = self._filter_forward(distinct)
+            parts.append(self._sample_backward(lattice, some, distinct.offsets[places], own_streams))
+        ending_at = np.concatenate(parts)
         ends = np.flatnonzero(ending_at >= 0)
         return Ragged(ending_at[ends], np.searchsorted(ends, texts.offsets))
 
@@ -165,14 +170,13 @@ class PieceSampler:
         ending_at = np.full(len(spans.values), -1, np.int32)
         starts, depth = spans.offsets[:-1], spans.lengths - 1
         while len(depth):
-            at = starts + depth
-            draws = _mix((streams + at).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _CHANCE_BITS)
+            draws = _mix((streams + depth).view(np.uint64)) >> np.uint64(64 - _CHANCE_BITS)
             edges = lattice.first_edge[origins + depth]
             (beyond,) = (lattice.cumulative_chance[edges] <= draws).nonzero()
             while len(beyond):
                 edges[beyond] += 1
                 beyond = beyond[lattice.cumulative_chance[edges[beyond]] <= draws[beyond]]
-            ending_at[at] = pieces = lattice.pieces[edges]
+            ending_at[starts + depth] = pieces = lattice.pieces[edges]
             depth = depth - self._lengths[pieces]
             (unfinished,) = (depth >= 0).nonzero()
             starts, depth, origins, streams = (column[unfinished] for column in (starts, depth, origins, streams))
