@@ -63,7 +63,10 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str | Path, end_id: int, capacit
 
 
 def _slots(spark: SparkSession, patterns: Iterable[Pattern]) -> DataFrame:
-    """One row per run of a pattern: which ranks of its length it takes, and where it puts them."""
+    """One row per run of a pattern: which ranks of its length it takes, and where it puts them.
+
+    Like the patterns, the rows are bounded by the capacity alone, so the table can be broadcast.
+    """
     rows, next_rank, next_sequence = [], {}, 0
     for pattern in patterns:
         offset = 0
@@ -84,8 +87,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     nulls. Repeated rows each get their own place, and the same rows always give the same packing.
     """
     spark = pieces.sparkSession
-    rows = pieces.drop("sequence_id", "offset").select(F.col("length").cast("long"), F.struct("*").alias("row"))
-    rows = materialize(rows.withColumn("lot", F.xxhash64("row")), "pieces")
+    pieces = pieces.drop("sequence_id", "offset")
+    lot = F.xxhash64(*[f"`{name}`" for name, kind in pieces.dtypes if "map<" not in kind]).alias("lot")
+    rows = materialize(pieces.select(F.col("length").cast("long"), F.struct("*").alias("row"), lot), "pieces")
     counts = dict(rows.where(F.col("length") > 0).groupBy(F.least("length", F.lit(capacity + 1))).count().collect())
     slots = _slots(spark, plan_packing(counts, capacity)).withColumnRenamed("length", "slot_length")
 
