@@ -20,7 +20,9 @@ from clickloom.llm.workers import map_texts
 
 _CHUNK_BYTES = 4 << 20
 _LEAST_SPREAD = 0.02
+# Every task hands on one whole matrix, so their number is kept down.
 _EXAMPLES_PER_TASK = 20_000
+_MOST_TASKS = 4096
 # Ridge scores overshoot the labels a little. Raw scores map this span of them to the range from 0 to 1.
 _LOWEST, _HIGHEST = -0.5, 1.5
 
@@ -95,7 +97,7 @@ def _add_equations(parts: pa.Table) -> pa.Table:
 
 
 def _fit_ridge(examples: DataFrame, features: FourierFeatures, ridge: float) -> np.ndarray:
-    tasks = -(-examples.count() // _EXAMPLES_PER_TASK)
+    tasks = min(-(-examples.count() // _EXAMPLES_PER_TASK), _MOST_TASKS)
     if not tasks:
         return np.append(np.zeros(features.width - 1), 0.5)
     schema = "row long, terms array<double>"

@@ -118,6 +118,13 @@ class ToxicityModel:
         return map_texts(self.score_texts, text, "double", _CHUNK_BYTES)
 
 
+def _sample(labels: DataFrame, size: int) -> DataFrame:
+    """The labels with the least hashes. Those far from that end are left out before any task gathers candidates."""
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53
+    likely = labels.where(draw * labels.count() < 2 * size + 100)
+    return materialize(likely.orderBy(draw, "doc_id").limit(size), "sampled-labels")
+
+
 def _profiles(texts: Ragged) -> pa.Array:
     """Each text's terms, none over ``_USES_PER_TEXT`` times, and three min-hashes that near copies tend to share."""
     counted, sketches = [], []
@@ -210,8 +217,7 @@ def fit_toxicity(
     (``usable_labels``), and other columns are ignored. Without examples of both classes no text is found toxic.
     """
     labels = usable_labels(labels)
-    shuffled = labels.where(~F.col("calibrates")).orderBy(F.xxhash64("doc_id"), "doc_id")
-    sampled = materialize(shuffled.limit(max_examples), "sampled-labels")
+    sampled = _sample(labels.where(~F.col("calibrates")), max_examples)
     profiles = map_texts(_profiles, "text", "struct<terms: array<long>, sketch: array<long>>", _CHUNK_BYTES)
     dictionaries = _train_dictionaries(labelled_features(docs, sampled, profiles), dictionary_terms, window_terms)
     return _calibrate(docs, labels.join(F.broadcast(sampled), "doc_id", "anti"), dictionaries)
