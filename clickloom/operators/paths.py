@@ -56,17 +56,33 @@ def event_transitions(events: DataFrame, timeout: timedelta = TIMEOUT) -> DataFr
     return counts.withColumn("probability", F.col("transitions") / leaving)
 
 
-def _count_paths(steps: DataFrame) -> DataFrame:
+def _paths(steps: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("event_ts", "event_type")))
-    paths = steps.groupBy(*SESSION_KEY).agg(F.array_join(in_order["event_type"], SEPARATOR).alias("path"))
-    return paths.groupBy("path").agg(F.count("*").alias("sessions"), F.count_distinct("user_id").alias("users"))
+    return steps.groupBy(*SESSION_KEY).agg(F.array_join(in_order["event_type"], SEPARATOR).alias("path"))
+
+
+def _count_paths(steps: DataFrame) -> DataFrame:
+    return _paths(steps).groupBy("path").agg(F.count("*").alias("sessions"), F.count_distinct("user_id").alias("users"))
+
+
+def _could_pass(long_sessions: DataFrame, steps: DataFrame, sessions: int, path: str) -> DataFrame:
+    """The long sessions whose path could rank above one with so many ``sessions``.
+
+    It needs as many sessions of its own length. With no more than that, its opening steps must win the tie.
+    """
+    lengths = long_sessions.groupBy("length").agg(F.count("*").alias("alike"))
+    hopeful = join_groups(long_sessions, lengths, ["length"]).where(F.col("alike") >= sessions)
+    place = F.row_number().over(Window.partitionBy(*SESSION_KEY).orderBy("event_ts", "event_type"))
+    tied = join_groups(steps, hopeful.where(F.col("alike") == sessions), SESSION_KEY, "semi")
+    openings = _paths(tied.withColumn("place", place).where(F.col("place") <= path.count(SEPARATOR) + 2))
+    return hopeful.join(openings.where(F.col("path") > path), list(SESSION_KEY), "anti")
 
 
 def top_session_paths(events: DataFrame, limit: int = 100, timeout: timedelta = TIMEOUT) -> DataFrame:
     """The most common sequences of action types in a session, with runs of one type written once.
 
     A crawler's path can be too long to build in one task. Equal paths have equal lengths, so very long paths are
-    only measured at first, and built just where enough sessions share a length for one to enter the list.
+    only measured at first, and built just where their length and their opening let them enter the list.
     """
     actions = _actions(events)
     changes = _steps(actions, timeout).where(~F.col("event_type").eqNullSafe(F.col("previous_type")))
@@ -81,9 +97,10 @@ def top_session_paths(events: DataFrame, limit: int = 100, timeout: timedelta =
     leaders = _count_paths(join_groups(steps, long_sessions, SESSION_KEY, "anti")).orderBy(*ranking).limit(limit)
     if not long_sessions.isEmpty():
         leaders = materialize(leaders, "leading-paths")
-        needed = leaders.agg(F.when(F.count("*") == limit, F.min("sessions")).otherwise(0)).first()[0]
-        shared_lengths = long_sessions.groupBy("length").count().where(F.col("count") >= needed)
-        contenders = join_groups(steps, long_sessions.join(shared_lengths, "length", "semi"), SESSION_KEY, "semi")
+        best = leaders.orderBy(*ranking).collect()
+        if len(best) == limit:
+            long_sessions = _could_pass(long_sessions, steps, best[-1].sessions, best[-1].path)
+        contenders = join_groups(steps, long_sessions, SESSION_KEY, "semi")
         leaders = leaders.union(_count_paths(contenders)).orderBy(*ranking).limit(limit)
 
     share = F.col("sessions") / lengths.agg(F.count("*")).scalar()

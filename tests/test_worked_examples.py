@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from clickloom.operators import paths
 from clickloom.plans import available_plans
 from tests.compare import assert_rows
-from tests.shops import Event, Listing, Order, Shop, at, day
+from tests.shops import Event, Listing, Order, Shop, at, day, frame
 
 
 @pytest.fixture
@@ -143,3 +144,17 @@ def test_a_recent_customer_stops_counting_towards_the_repeat_curve(run):
     days = {1: [0, 0, 2, 3], 2: [0, 10], 3: [0], 4: [8]}
     orders = [Order(None, user, at(days=number)) for user, numbers in days.items() for number in numbers]
     assert_rows(run("repeat_order_curve", orders=orders), [(2, 4, 1, 0.25), (10, 2, 1, 0.625)])
+
+
+@pytest.mark.parametrize(("opening", "is_built"), [("add_to_cart", True), ("view", False)])
+def test_a_crawlers_path_is_built_only_if_it_wins_its_tie(splitting_spark, monkeypatch, opening, is_built):
+    count_paths, built = paths._count_paths, []
+
+    def recording(steps):
+        built.append(steps.count())
+        return count_paths(steps)
+
+    monkeypatch.setattr(paths, "_count_paths", recording)
+    crawl = [Event(2, at(seconds=step), kind) for step, kind in enumerate([opening, "search"] * 20)]
+    [leader] = paths.top_session_paths(frame(splitting_spark, [Event(), *crawl]), limit=1).collect()
+    assert built == [1, 40 * is_built] and (leader.path != "view") == is_built
