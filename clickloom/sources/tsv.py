@@ -102,7 +102,7 @@ def parse_lines(files: RawFiles, layout: Layout) -> DataFrame:
     texts = {name: F.nullif(F.get("fields", F.col(f"{name}_at")), F.lit("")) for name in layout.columns}
     bad_number = reduce(or_, [texts[name].isNotNull() & F.isnull(name) for name in layout.numeric], F.lit(False))
     reason = (
-        F.when(F.col("header_text").isNull(), "no_header")
+        F.when(F.col("width").isNull(), "no_header")
         .when(F.size("fields") != F.col("width"), "field_count")
         .when(bad_number, "bad_number")
     )
