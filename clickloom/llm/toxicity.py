@@ -1,8 +1,8 @@
 """A toxicity classifier by compression distance, with one Zstandard dictionary for toxic and one for ordinary text.
 
-Every window of a text is compressed with both. A window is suspect if the toxic dictionary saves at least a
-calibrated number of bytes, and a text is toxic if it has many more suspect windows than ordinary text of its length.
-So a short toxic passage in a long text is found, and a stray hit in one is forgiven.
+Every window of a text is compressed with both. It scores a hit for each time that the toxic dictionary saves a
+calibrated number of bytes, and a text is toxic if it has many more hits than ordinary text of its length. So a short
+toxic passage in a long text is found, and a stray hit in one is forgiven.
 
 Abuse is a few words among many, and on plain letters their saving drowns in chance matches of word fragments. So
 the compressor is given terms, not letters: a word and its stem are each spelled as a code of eight bytes, which
@@ -11,6 +11,7 @@ in the terms that set their class apart.
 """
 
 import unicodedata
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
 from clickloom.functions.frames import stack
-from clickloom.llm.ragged import Ragged
+from clickloom.llm.ragged import Ragged, offsets_of
 from clickloom.llm.supervision import Isotonic, bin_counts, labelled_features, score_bin, usable_labels
 from clickloom.llm.workers import map_texts
 from clickloom.scratch import materialize
@@ -35,7 +36,7 @@ _LONG_TOKEN = 64
 _TERM = np.dtype("<i8")
 # The compressor finds no match at the very end of its input, and stores input that shrinks too little as it is.
 _PADDING = bytes(64)
-_MOST_SAVING = 16
+_THRESHOLDS = range(4, 13)
 _SKETCH_FACTORS = np.array([[0x1E3779B97F4A7C15], [0x42B2AE3D27D4EB4F], [0x165667B19E3779F9]])
 # A term sets a class apart if it is this many times commoner there, beyond chance, and not in one text alone.
 _LEAST_LIFT = 10
@@ -78,8 +79,8 @@ class Dictionaries:
     ordinary: bytes
     window_terms: int
 
-    def suspect_windows(self, texts: Ragged) -> np.ndarray:
-        """For each text, its windows that save at least 0, 1, 2, ... bytes. A loss counts as 0, so the first is all."""
+    def hits(self, texts: Ragged, thresholds: Sequence[int]) -> np.ndarray:
+        """A row for each text: its number of windows, and then its hits under each threshold of bytes saved."""
         size, windows, counts = self.window_terms * _TERM.itemsize, [], []
         for terms in map(_terms, texts):
             starts = range(0, len(terms), size)
@@ -89,14 +90,14 @@ class Dictionaries:
             np.fromiter(map(len, map(_compressor(content).compress, windows)), np.int64, len(windows))
             for content in (self.ordinary, self.toxic)
         )
-        histograms = np.zeros((len(texts), _MOST_SAVING + 1), np.int64)
-        np.add.at(histograms, (np.repeat(np.arange(len(texts)), counts), np.clip(ordinary - toxic, 0, _MOST_SAVING)), 1)
-        return histograms[:, ::-1].cumsum(axis=1)[:, ::-1]
+        savings, bounds = np.maximum(ordinary - toxic, 0), offsets_of(counts)
+        hits = [Ragged(savings // threshold, bounds).sums() for threshold in thresholds]
+        return np.column_stack([np.diff(bounds), *hits])
 
 
-def _raw_scores(suspect: np.ndarray, expected: np.ndarray) -> np.ndarray:
-    """From 0 to 1: how surprising so many suspect windows are, by the Poisson log-likelihood ratio."""
-    excess = np.divide(suspect, expected, out=np.ones(expected.shape), where=suspect > expected)
+def _raw_scores(hits: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """From 0 to 1: how surprising so many hits are, by the Poisson log-likelihood ratio."""
+    excess = np.divide(hits, expected, out=np.ones(expected.shape), where=hits > expected)
     surprise = np.maximum(expected * (excess * np.log(excess) - excess + 1), 0)
     return surprise / (surprise + _EVEN_SURPRISE)
 
@@ -104,17 +105,16 @@ def _raw_scores(suspect: np.ndarray, expected: np.ndarray) -> np.ndarray:
 @dataclass(frozen=True)
 class ToxicityModel:
     dictionaries: Dictionaries
-    least_saving: int
+    threshold: int
     ordinary_rate: float
     calibration: Isotonic
 
     def score_texts(self, texts: Ragged) -> pa.Array:
-        windows = self.dictionaries.suspect_windows(texts)
-        raw = _raw_scores(windows[:, self.least_saving], windows[:, 0] * self.ordinary_rate)
-        return pa.array(self.calibration(raw))
+        windows, hits = self.dictionaries.hits(texts, [self.threshold]).T
+        return pa.array(self.calibration(_raw_scores(hits, windows * self.ordinary_rate)))
 
     def score(self, text: Column | str = "text") -> Column:
-        """The probability that a whole text is toxic. A null or empty text scores as one with no suspect window."""
+        """The probability that a whole text is toxic. A null or empty text scores as one without hits."""
         return map_texts(self.score_texts, text, "double", _CHUNK_BYTES)
 
 
@@ -183,28 +183,27 @@ def _train_dictionaries(sample: DataFrame, dictionary_terms: int, window_terms:
 def _calibrate(docs: DataFrame, labels: DataFrame, dictionaries: Dictionaries) -> ToxicityModel:
     """Try every threshold on a window's saving, and keep the one whose calibrated scores fit the labels best."""
 
-    def count_windows(texts: Ragged) -> pa.Array:
-        return Ragged.of_matrix(dictionaries.suspect_windows(texts)).to_list()
+    def count_hits(texts: Ragged) -> pa.Array:
+        return Ragged.of_matrix(dictionaries.hits(texts, _THRESHOLDS)).to_list()
 
-    counted = map_texts(count_windows, "text", "array<long>", _CHUNK_BYTES)
+    counted = map_texts(count_hits, "text", "array<long>", _CHUNK_BYTES)
     examples = labelled_features(docs, labels, counted)
-    totals = [F.coalesce(F.sum(F.col("features")[saving]), F.lit(0)) for saving in range(_MOST_SAVING + 1)]
+    totals = [F.coalesce(F.sum(F.col("features")[column]), F.lit(0)) for column in range(len(_THRESHOLDS) + 1)]
     ordinary = np.array(examples.where(F.col("label") == 0).agg(*totals).first())
     rates = (ordinary + 1) / (ordinary[0] + 1000)
 
     @F.arrow_udf("array<double>")
     def raw_scores(rows: pa.Array) -> pa.Array:
-        windows = rows.flatten().to_numpy().reshape(-1, len(rates))
-        return Ragged.of_matrix(_raw_scores(windows, windows[:, :1] * rates)).to_list()
-
-    tried = examples.select("label", F.posexplode(raw_scores("features")).alias("saving", "raw"))
-    bins = tried.groupBy("saving", score_bin(F.col("raw"))).agg(*bin_counts()).collect()
-    fits = {
-        saving: Isotonic.fit([tuple(row[1:]) for row in bins if row.saving == saving]) or Isotonic.ramp(0, 1)
-        for saving in range(1, _MOST_SAVING + 1)
-    }
-    best = min(fits, key=lambda saving: fits[saving].error)
-    return ToxicityModel(dictionaries, best, rates[best], fits[best])
+        hits = rows.flatten().to_numpy().reshape(-1, len(rates))
+        return Ragged.of_matrix(_raw_scores(hits[:, 1:], hits[:, :1] * rates[1:])).to_list()
+
+    tried = examples.select("label", F.posexplode(raw_scores("features")).alias("trial", "raw"))
+    bins = tried.groupBy("trial", score_bin(F.col("raw"))).agg(*bin_counts()).collect()
+    models = []
+    for trial, (threshold, rate) in enumerate(zip(_THRESHOLDS, rates[1:], strict=True)):
+        calibration = Isotonic.fit([tuple(row[1:]) for row in bins if row.trial == trial]) or Isotonic.ramp(0, 1)
+        models.append(ToxicityModel(dictionaries, threshold, rate, calibration))
+    return min(models, key=lambda model: model.calibration.error)
 
 
 def fit_toxicity(

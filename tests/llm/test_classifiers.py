@@ -81,6 +81,7 @@ def test_toxicity_finds_a_passage_anywhere_and_is_not_misled_by_copies(spark):
     model = fit_toxicity(*labelled(spark, examples), max_examples=300)
 
     toxic = [insulting(rng, 100), "GROK! Snarp, you blurfwits.", f"{prose(rng, 5000)} {insulting(rng, 300)}"]
+    toxic.append(f"{prose(rng, 5000)} Grok snarp, blurfwit quibblenob! {prose(rng, 100)}")
     clean = [prose(rng, 100), "Harmless xylophones quietly juggle.", LONG_TEXT, *ODD_TEXTS]
     found = scores(spark, model, toxic + clean)
     assert [score >= 0.3 for score in found] == [True] * len(toxic) + [False] * len(clean)
