@@ -4,17 +4,21 @@ Quoted passages are hashed and joined to the messages that wrote them. A message
 the one it answers, unless an earlier reply already does; in that case it opens a branch. So every message appears
 once, without its quotes, right after the message that it answers.
 
-Only built-in functions are used. No task holds a whole thread, nor all the uses of a common sentence.
+Only built-in functions are used. No task holds the whole of a long thread, nor all its uses of a common sentence.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.frames import join_groups
+from clickloom.functions.frames import join_groups, stack
 from clickloom.functions.measures import greatest, tally
-from clickloom.llm.quotations import normalised, own_words, passages, sentences, without_attributions
-from clickloom.operators.skew import with_preceding
+from clickloom.llm.quotations import normalised_sentences, own_words, passages, without_attributions
+from clickloom.operators.skew import split_crowded, with_preceding
 from clickloom.scratch import Generations, materialize
+from clickloom.settings import Threshold
+
+# Messages of one thread whose sentences a single task matches.
+SPLIT_THREADS_ABOVE = Threshold("spark.clickloom.splitThreadsAbove", 2000)
 
 _BLOCK_BITS = 12
 # The ChatML markers around each message.
@@ -27,7 +31,7 @@ def _sentence_hashes(text: Column) -> Column:
             level = passage["level"].alias("level")
             return F.struct(level, F.xxhash64(spelling).alias("hash"), F.length(spelling).alias("size"))
 
-        return F.transform(F.array_remove(F.transform(sentences(passage["text"]), normalised), ""), describe)
+        return F.transform(normalised_sentences(passage["text"]), describe)
 
     return F.flatten(F.transform(passages(text), hashes))
 
@@ -67,17 +71,24 @@ def _quoted_parents(parsed: DataFrame, numbered: DataFrame) -> DataFrame:
     A sentence is credited to the latest earlier message that wrote it unquoted. The outermost quote level decides,
     then the amount quoted, then the later message.
     """
-    messages = parsed.select("message", "sentences").join(numbered, "message")
-    uses = messages.select("message", "conv_id", "number", F.inline("sentences"))
-    writer = {"parent": greatest(F.when(F.col("level") == 0, F.col("number")))}
-    block, order = F.shiftright("number", _BLOCK_BITS), ["number", F.desc("level")]
-    credited = with_preceding(uses, ["conv_id", "hash"], block, order, writer)
-    return (
-        credited.where((F.col("level") > 0) & F.col("parent").isNotNull())
-        .groupBy("message", "level", "parent")
+    ordinary, crowded = split_crowded(numbered, ["conv_id"], SPLIT_THREADS_ABOVE.of(parsed.sparkSession))
+    sentences = parsed.select("message", "sentences")
+    use = ["conv_id", "message", "number", F.inline("sentences")]
+    writer, order = F.when(F.col("level") == 0, F.col("number")), ["number", F.desc("level")]
+
+    earlier = Window.partitionBy("conv_id", "hash").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    uses = sentences.join(ordinary, "message").repartition("conv_id").select(*use)
+    credited = [uses.withColumn("parent", F.max(writer).over(earlier))]
+    if crowded is not None:
+        uses, block = sentences.join(crowded, "message").select(*use), F.shiftright("number", _BLOCK_BITS)
+        credited.append(with_preceding(uses, ["conv_id", "hash"], block, order, {"parent": greatest(writer)}))
+    return stack(
+        rows.where((F.col("level") > 0) & F.col("parent").isNotNull())
+        .groupBy("conv_id", "message", "level", "parent")
         .agg(F.sum("size").alias("size"))
         .groupBy("message")
         .agg(F.max(F.struct(-F.col("level"), "size", "parent"))["parent"].alias("quoted"))
+        for rows in credited
     )
 
 

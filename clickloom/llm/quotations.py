@@ -7,8 +7,7 @@ _QUOTE_PREFIX = r"^[> \t]*+"
 # A line such as "On Monday, Kim wrote:" right before a quoted line, at any level.
 _ATTRIBUTION = r"(?md)^[^\n]*+(?<=\b(?:wrote|writes|schrieb|écrit|escribió) ?:)\n(?=\s*+>)"
 _QUOTED_LINE = r"(?md)^[ \t]*+>[^\n]*+\n?"
-_SENTENCE_BREAK = r"(?<=[.!?。！？])\s++"
-_LETTERS_AND_DIGITS = r"\p{L}\p{M}\p{N}"
+_SENTENCE_END = "[.!?。！？]"
 
 
 def without_attributions(text: Column | str) -> Column:
@@ -43,13 +42,11 @@ def passages(text: Column | str) -> Column:
     return F.transform(F.array_remove(F.split(F.array_join(marked, ""), "\n"), ""), unmark)
 
 
-def sentences(passage: Column | str) -> Column:
-    """The parts in which a passage is matched, so that a quote trimmed to some of them is still recognised."""
-    return F.split(passage, _SENTENCE_BREAK)
+def normalised_sentences(passage: Column | str) -> Column:
+    """A passage's sentences without case, spaces and punctuation, none of which need survive being quoted.
 
-
-def normalised(sentence: Column | str) -> Column:
-    """What survives re-wrapping and changes of case and punctuation: letters and digits, or failing those the signs."""
-    letters = F.regexp_replace(F.lower(sentence), f"[^{_LETTERS_AND_DIGITS}]++", "")
-    signs = F.regexp_replace(sentence, r"\s++", "")
-    return F.when(F.rlike(sentence, F.lit(f"[{_LETTERS_AND_DIGITS}]")), letters).otherwise(signs)
+    Matching by sentence recognises a quote that was trimmed to part of a passage.
+    """
+    unspaced = F.lower(F.replace(passage, F.lit(" "), F.lit("")))
+    bare = F.transform(F.split(unspaced, _SENTENCE_END), lambda each: F.regexp_replace(each, r"[\p{P}\p{Z}\t]", ""))
+    return F.array_remove(bare, "")
