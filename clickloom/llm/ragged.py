@@ -70,7 +70,8 @@ class Ragged:
 
     def to_binary(self) -> pa.Array:
         """Each row's bytes."""
-        buffers = [None, pa.py_buffer(self.offsets * self.values.itemsize), pa.py_buffer(self.values)]
+        bounds = self.offsets if self.values.itemsize == 1 else self.offsets * self.values.itemsize
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(self.values)]
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
 
     def to_list(self, nulls: pa.Array | None = None) -> pa.Array:
@@ -109,8 +110,9 @@ class Ragged:
         encoded = self.to_binary().dictionary_encode()
         return Ragged.from_binary(encoded.dictionary, self.values.dtype), encoded.indices.to_numpy()
 
-    def is_among(self, candidates: Sequence[bytes]) -> np.ndarray:
-        return pc.is_in(self.to_binary(), pa.array(candidates, pa.large_binary())).to_numpy(zero_copy_only=False)
+    def places_in(self, table: Self) -> np.ndarray:
+        """Where each row is in a table of distinct rows, or -1. Only the table is held in a hash index."""
+        return pc.index_in(self.to_binary(), table.to_binary()).fill_null(-1).to_numpy()
 
     def sums(self) -> np.ndarray:
         """The total of each row of whole numbers."""

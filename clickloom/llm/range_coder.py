@@ -26,16 +26,29 @@ _HEADER = struct.Struct("<IHH")
 _WIDE_GAP = 255
 
 # Ranges are whole numbers held as doubles, which are exact up to 2 ** 53 and divide faster than integers.
-# The least range exceeds any total mass that the model can reach within one block.
 _FULL_RANGE = 2.0**52
 _LEAST_RANGE = 2.0**20
 _WORD = 2.0**32
 
-_PAIR_SLOTS = 1 << 10
-_LEARNING_SHIFT = 6
+# Lanes that are handled together where that keeps them in the processor's cache.
+_STRIP = 32
+
+_PAIR_BITS = 10
 _RECOUNT_STEPS = frozenset((256, 768, 2048))
 
 
+def _constant(value: int) -> np.ndarray:
+    """The model works in 16 bits. NumPy would convert a plain number anew in every step."""
+    return np.array(value, np.uint16)
+
+
+_PAIR_FACTORS = _constant(48147), _constant(40503)
+_SLOT_SHIFT, _TAG_SHIFT, _SEEN = _constant(16 - _PAIR_BITS), _constant(13), _constant(MAX_BLOCK_IDS)
+_LEARNING_SHIFT, _ROUND_UP = _constant(6), _constant(63)
+# Two such weights and the counts of a whole block still add up within 16 bits.
+_MAX_WEIGHT = _constant(28_000)
+
+
 class DamagedBlock(ValueError):
     """A block does not match its checksums."""
 
@@ -58,23 +71,25 @@ class _Mixture:
 
         # One table holds the guesses of both orders: a slot per symbol, then hashed slots per lane. The four bits
         # above a guess are a tag that tells a known context from an unseen one, and from most that clash with it.
-        self._successors = np.zeros(len(self._counts) + lanes * _PAIR_SLOTS, np.uint16)
-        self._bases = np.stack([self._first, len(self._counts) + _PAIR_SLOTS * np.arange(lanes)])
+        self._successors = np.zeros(len(self._counts) + (lanes << _PAIR_BITS), np.uint16)
+        self._bases = np.stack([self._first, len(self._counts) + (np.arange(lanes) << _PAIR_BITS)])
         self._contexts = np.zeros((2, lanes), np.uint16)
         self._slots = self._bases.copy()
-        self._tags = np.full((2, lanes), MAX_BLOCK_IDS, np.uint16)
+        self._tags = np.full((2, lanes), _SEEN)
         self._weights = np.tile(self._counted_mass >> 3, (2, 1))
+        self._max_weights = np.full((2, lanes), _MAX_WEIGHT)
 
     def _recount(self, step: int) -> None:
-        recent = np.add(_transposed(self._symbols[self._counted : step]), self._first[:, None])
-        self._counts += np.bincount(recent.ravel(), minlength=len(self._counts))
-        self._counted, self._counted_mass = step, (self._sizes + step).astype(np.int32)
-        self._rewards = np.tile(self._counted_mass, (2, 1))
+        for lane in range(0, len(self._first), _STRIP):
+            first = self._first[lane : lane + _STRIP]
+            seen = np.bincount((self._symbols[self._counted : step, lane : lane + _STRIP] + (first - first[0])).ravel())
+            self._counts[first[0] : first[0] + len(seen)] += seen
+        self._counted, self._counted_mass = step, (self._sizes + step).astype(np.uint16)
+        self._rewards = np.tile((self._counted_mass + _ROUND_UP) >> _LEARNING_SHIFT, (2, 1))
+        # Running totals wrap around in 16 bits, which differences within one lane do not notice.
         cumulative = offsets_of(self._counts)
-        self._origins = cumulative[self._first]
-        self._starts = (cumulative[:-1] - np.repeat(self._origins, self._sizes)).astype(np.int16)
-        self._intervals = self._starts.astype(np.int32) << 16 | self._counts.astype(np.int32)
-        self._owners = None
+        self._cumulative, self._owners_from = cumulative.astype(np.uint16), cumulative[self._first]
+        self._origins, self._owners = self._cumulative[self._first], None
 
     def predict(self, step: int) -> np.ndarray:
         """Prepare the distribution of this step's symbols, and return its total mass."""
@@ -82,7 +97,7 @@ class _Mixture:
             self._recount(step)
         self._guesses = self._successors.take(self._slots, mode="wrap")
         self._guesses ^= self._tags
-        self._known = self._guesses < MAX_BLOCK_IDS
+        self._known = (self._guesses < _SEEN).astype(np.uint16)
         self._masses = self._weights * self._known
         return self._counted_mass + self._masses[0] + self._masses[1]
 
@@ -93,28 +108,31 @@ class _Mixture:
             self._owners = np.repeat(symbols.astype(np.uint16), self._counts)
         guesses, masses = self._guesses * self._known, self._masses
         # Each guess's weight lies just before its count. Taking the weights out leaves a point among the counts.
-        passed = points - self._starts.take(guesses + self._first, mode="wrap")
-        passed[0] -= masses[1] * (guesses[1] < guesses[0])
-        passed[1] -= masses[0] * (guesses[1] >= guesses[0])
-        passed *= passed > 0
-        np.minimum(passed, masses, out=passed)
-        return self._owners.take(self._origins + (points - passed[0] - passed[1]), mode="wrap")
+        begins = self._cumulative.take(guesses + self._first, mode="wrap") - self._origins
+        swapped = guesses[1] < guesses[0]
+        begins[0] += masses[1] * swapped
+        begins[1] += masses[0] * ~swapped
+        passed = np.minimum(np.maximum(begins, points) - begins, masses)
+        return self._owners.take(self._owners_from + (points - passed[0] - passed[1]), mode="wrap")
 
     def observe(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the start and width of the symbols' intervals, and learn from them."""
-        contexts, masses = self._contexts, self._masses
-        pair = (contexts[0] * 773 + symbols) * 40503
+        contexts, masses, weights = self._contexts, self._masses, self._weights
+        pair = contexts[0] * _PAIR_FACTORS[0] + symbols * _PAIR_FACTORS[1]
         contexts[:] = symbols
-        self._successors[self._slots] = self._tags | contexts
-        right = self._guesses == contexts
+        self._successors[self._slots.ravel()] = (self._tags | contexts).ravel()
+        right = (self._guesses == contexts).astype(np.uint16)
         before, won = masses * (self._guesses < contexts), masses * right
-        self._weights += (self._rewards * right + won - masses) >> _LEARNING_SHIFT
+        weights += self._rewards * right
+        weights -= (masses - won + _ROUND_UP) >> _LEARNING_SHIFT
+        np.minimum(weights, self._max_weights, out=weights)
 
-        np.right_shift(pair, 6, out=contexts[1])
-        np.bitwise_or(pair << 13, MAX_BLOCK_IDS, out=self._tags[1])
+        np.right_shift(pair, _SLOT_SHIFT, out=contexts[1])
+        np.bitwise_or(pair << _TAG_SHIFT, _SEEN, out=self._tags[1])
         np.add(contexts, self._bases, out=self._slots)
-        interval = self._intervals.take(self._slots[0], mode="wrap")
-        return (interval >> 16) + before[0] + before[1], (interval & 0xFFFF) + won[0] + won[1]
+        start = self._cumulative.take(self._slots[0], mode="wrap")
+        end = self._cumulative[1:].take(self._slots[0], mode="wrap")
+        return start - self._origins + before[0] + before[1], end - start + won[0] + won[1]
 
 
 def _encode_lanes(symbols: np.ndarray, alphabet_sizes: np.ndarray) -> list[bytes]:
@@ -137,8 +155,8 @@ def _encode_lanes(symbols: np.ndarray, alphabet_sizes: np.ndarray) -> list[bytes
         place[narrow], low[narrow] = at + lanes, 0
         span[narrow] *= _WORD
     sums[place] = low
-    used = _transposed(sums.reshape(-1, lanes)[: (place.max() // lanes + 2) & ~1])
-    return [_carried(lane.astype(">u8")) for lane in used]
+    used = sums.reshape(-1, lanes)[: (place.max() // lanes + 2) & ~1]
+    return [_carried(lane.astype(">u8")) for lane in used.T]
 
 
 def _carried(sums: np.ndarray) -> bytes:
@@ -156,7 +174,7 @@ def _decode_lanes(codes: Sequence[bytes], alphabet_sizes: np.ndarray, steps: int
     point = words[place - 2] * _WORD + words[place - 1]
     for step in range(steps):
         unit = np.floor(span / model.predict(step))
-        symbols[step] = model.symbols_at((point / unit).astype(np.int32))
+        symbols[step] = model.symbols_at((point / unit).astype(np.uint16))
         start, width = model.observe(symbols[step])
         point -= unit * start
         span = unit * width
@@ -203,13 +221,15 @@ def encode_blocks(blocks: Ragged) -> list[bytes]:
     # Short lanes are filled up with symbol 0. Its interval starts at 0, so it adds nothing to their code.
     symbols = np.zeros((len(blocks), blocks.lengths.max()), np.uint16)
     alphabets, symbol_of = [], np.zeros(id_range, np.uint16)
-    for lane, ids in zip(symbols, blocks):
+    for lane, ids in enumerate(blocks):
         ids, present = ids.astype(np.intp), np.zeros(id_range, bool)
         present[ids] = True
-        alphabets.append(np.flatnonzero(present))
-        symbol_of[alphabets[-1]] = np.arange(len(alphabets[-1]), dtype=np.uint16)
-        symbol_of.take(ids, out=lane[: len(ids)], mode="wrap")
-    codes = _encode_lanes(_transposed(symbols), np.array([len(alphabet) for alphabet in alphabets]))
+        (alphabet,) = present.nonzero()
+        symbol_of[alphabet] = np.arange(len(alphabet), dtype=np.uint16)
+        alphabets.append(alphabet.astype(_ID_TYPE))
+        symbol_of.take(ids, out=symbols[lane, : len(ids)], mode="wrap")
+    symbols = _transposed(symbols)
+    codes = _encode_lanes(symbols, np.array([len(alphabet) for alphabet in alphabets]))
     return [_Block(len(ids), zlib.crc32(ids), *coded).to_bytes() for ids, *coded in zip(blocks, alphabets, codes)]
 
 
@@ -228,9 +248,8 @@ def decode_blocks(stored: Sequence[bytes]) -> Ragged:
     return decoded
 
 
-def _transposed(matrix: np.ndarray, strip: int = 32) -> np.ndarray:
-    """A transposed copy, made in strips that fit the processor's cache."""
+def _transposed(matrix: np.ndarray) -> np.ndarray:
     result = np.empty(matrix.shape[::-1], matrix.dtype)
-    for first in range(0, len(matrix), strip):
-        result[:, first : first + strip] = matrix[first : first + strip].T
+    for first in range(0, len(matrix), _STRIP):
+        result[:, first : first + _STRIP] = matrix[first : first + _STRIP].T
     return result

@@ -76,7 +76,7 @@ class TokenCounter:
         pretokens, bounds = self._splitter.split(texts)
         distinct, places = pretokens.distinct()
         counts = np.concatenate([self._surviving_symbols(chunk) for chunk in distinct.chunks(_MERGE_SYMBOLS)])
-        counts[distinct.is_among(list(self._splitter.added))] = 1
+        counts[distinct.places_in(Ragged.from_bytes(list(self._splitter.added))) >= 0] = 1
         return Ragged(counts[places], bounds).sums()
 
     def _surviving_symbols(self, pretokens: Ragged) -> np.ndarray:

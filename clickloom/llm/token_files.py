@@ -23,12 +23,14 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.ragged import Ragged, offsets_of
 from clickloom.llm.range_coder import MAX_BLOCK_IDS, decode_blocks, encode_blocks
-from clickloom.llm.token_ids import BATCH_BYTES, shared_encoder
+from clickloom.llm.token_ids import shared_encoder
 from clickloom.llm.workers import read_tokenizer, rebatched, ship_library
 
 _SEGMENTS = "shard int, start long, doc_ids array<long>, lengths array<long>, blocks array<binary>"
 _SEGMENT_IDS = 32 * MAX_BLOCK_IDS
+# Blocks that are coded side by side, and about the amount of text that fills them.
 _LANES = 2048
+_BATCH_BYTES = 19 << 20
 
 
 def _segment_bounds(documents: Ragged) -> np.ndarray:
@@ -45,7 +47,7 @@ def _compress(segments: Ragged) -> pa.Array:
 
 def _write_shard(batches: Iterable[pa.RecordBatch], tokenizer_file: bytes, end_id: int) -> Iterator[pa.RecordBatch]:
     written = 0
-    for batch in rebatched(batches, lambda rows: Ragged.from_binary(rows["text"]).lengths + 1, BATCH_BYTES):
+    for batch in rebatched(batches, lambda rows: Ragged.from_binary(rows["text"]).lengths + 1, _BATCH_BYTES):
         documents = shared_encoder(tokenizer_file).encode(Ragged.from_binary(batch["text"]), end_id)
         bounds = _segment_bounds(documents)
         segments = documents.joined(bounds)

@@ -3,21 +3,39 @@
 import json
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, pairwise
+from operator import attrgetter
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from clickloom.llm.pretokens import PreTokenizer, byte_letters, is_plain_byte_bpe
 from clickloom.llm.ragged import Ragged, offsets_of
 
 ID_TYPE = np.dtype("<u4")
-# Texts are best handed over in batches of this size, since each batch is matched against all remembered pre-tokens.
-BATCH_BYTES = 19 << 20
+# Texts are looked up in batches of this size, since each batch is matched against all remembered pre-tokens.
+BATCH_BYTES = 20 << 20
 
 _SPLIT_BYTES = 1 << 20
+_ASKED_BYTES = 1 << 13
 _REMEMBERED_BYTES = 12 << 20
 
 
+class _Shelf:
+    """Ragged rows that grow in place, in memory that is reserved once and touched only as it fills."""
+
+    def __init__(self, capacity: int, dtype: np.dtype | type):
+        self._values, self._offsets = np.empty(capacity, dtype), np.zeros(capacity + 1, np.int64)
+        self.rows = Ragged(self._values[:0], self._offsets[:1])
+
+    def add(self, rows: Ragged) -> None:
+        size, count = len(self.rows.values), len(self.rows)
+        self._values[size : size + len(rows.values)] = rows.values
+        self._offsets[count : count + len(rows) + 1] = size + rows.offsets
+        self.rows = Ragged(self._values[: size + len(rows.values)], self._offsets[: count + len(rows) + 1])
+
+
 class TokenEncoder:
     """Encodes batches of texts as ``Tokenizer.encode(text, add_special_tokens=False)`` does, without truncation.
 
@@ -31,14 +49,25 @@ class TokenEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._splitter = PreTokenizer(definition) if is_plain_byte_bpe(definition) else None
+        self._letters = np.array([ord(letter) for letter in byte_letters()], "<u2")
         added = self._splitter.added if self._splitter else {}
-        self._known = Ragged.from_bytes(list(added))
-        self._known_ids = Ragged(np.array(list(added.values()), ID_TYPE), np.arange(len(added) + 1))
+        # No pre-token has more ids than bytes.
+        self._capacity = _REMEMBERED_BYTES + sum(map(len, added))
+        self._known, self._known_ids = _Shelf(self._capacity, np.uint8), _Shelf(self._capacity, ID_TYPE)
+        self._known.add(Ragged.from_bytes(list(added)))
+        self._known_ids.add(Ragged(np.array(list(added.values()), ID_TYPE), np.arange(len(added) + 1)))
 
     def encode(self, texts: Ragged, end_id: int) -> Ragged:
         """The ids of each text, followed by ``end_id``."""
-        parts = self._by_pretoken(texts) if self._splitter else map(self._by_text, texts.chunks(_SPLIT_BYTES))
-        return Ragged.concatenate([ids.ended_with(end_id) for ids in parts])
+        if not self._splitter:
+            return Ragged.concatenate([self._by_text(chunk).ended_with(end_id) for chunk in texts.chunks(_SPLIT_BYTES)])
+        encoded = _Shelf(len(texts.values) + len(texts), ID_TYPE)
+        for batch in texts.chunks(BATCH_BYTES):
+            for ids in self._by_pretoken(batch):
+                encoded.add(ids.ended_with(end_id))
+        # Arrow would keep its freed buffers while the caller goes on to allocate with NumPy.
+        pa.default_memory_pool().release_unused()
+        return encoded.rows
 
     def _by_text(self, texts: Ragged) -> Ragged:
         encodings = (self._tokenizer.encode(text.tobytes().decode(), add_special_tokens=False) for text in texts)
@@ -51,30 +80,30 @@ class TokenEncoder:
             distinct, places = pretokens.distinct()
             vocabularies.append(distinct)
             spelled.append(Ragged(places, bounds))
-        ids, rows = self._look_up(Ragged.concatenate(vocabularies))
+        distinct, rows = Ragged.concatenate(vocabularies).distinct()
+        ids = self._look_up(distinct)
         for own_rows, chunk in zip(Ragged(rows, offsets_of([len(part) for part in vocabularies])), spelled):
             yield ids.take(own_rows).take(chunk.values).joined(chunk.offsets)
 
-    def _look_up(self, pretokens: Ragged) -> tuple[Ragged, np.ndarray]:
-        """A table of ids, and each pre-token's row in it."""
-        known = len(self._known)
-        together, rows = Ragged.concatenate([self._known, pretokens]).distinct()
-        unknown = together.slice(known, len(together))
-        ids = Ragged.concatenate([self._known_ids, *map(self._ask_library, unknown.chunks(_SPLIT_BYTES))])
+    def _look_up(self, pretokens: Ragged) -> Ragged:
+        """The ids of distinct pre-tokens."""
+        places = self._known.rows.places_in(pretokens)
+        recalled = np.flatnonzero(places >= 0)
+        new = np.flatnonzero(np.bincount(places[recalled], minlength=len(pretokens)) == 0)
+        unknown = pretokens.take(new)
+        learned = Ragged.concatenate([self._ask_library(chunk) for chunk in unknown.chunks(_ASKED_BYTES)])
+        ids = Ragged.concatenate([self._known_ids.rows.take(recalled), learned])
         # Frequent pre-tokens are met early, so the earliest are the ones worth keeping.
-        remembered = int(np.searchsorted(together.offsets, _REMEMBERED_BYTES, "right")) - 1
-        self._known, self._known_ids = together.slice(0, remembered), ids.slice(0, remembered)
-        return ids, rows[known:]
+        if len(self._known.rows.values) + len(unknown.values) <= self._capacity:
+            self._known.add(unknown)
+            self._known_ids.add(learned)
+        return ids.take(np.argsort(np.concatenate([places[recalled], new])))
 
     def _ask_library(self, pretokens: Ragged) -> Ragged:
-        letters = np.array([ord(letter) for letter in byte_letters()], "<u2")
-        spelling = letters[pretokens.values].tobytes().decode("utf-16-le")
-        tokenize, bounds = self._tokenizer.model.tokenize, pretokens.offsets.tolist()
-        ids, offsets = [], [0]
-        for start, end in zip(bounds, bounds[1:]):
-            ids += [token.id for token in tokenize(spelling[start:end])]
-            offsets.append(len(ids))
-        return Ragged(np.array(ids, ID_TYPE), np.array(offsets))
+        spelling, bounds = self._letters[pretokens.values].tobytes().decode("utf-16-le"), pretokens.offsets.tolist()
+        tokens = list(map(self._tokenizer.model.tokenize, [spelling[start:end] for start, end in pairwise(bounds)]))
+        ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), ID_TYPE)
+        return Ragged(ids, offsets_of(list(map(len, tokens))))
 
 
 @lru_cache(maxsize=1)

@@ -55,6 +55,10 @@ def map_texts(function: Callable[[Ragged], pa.Array], text: Column | str, result
     return on_texts(F.make_valid_utf8(text))
 
 
+def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    return batches[0] if len(batches) == 1 else pa.concat_batches(batches)
+
+
 def rebatched(
     batches: Iterable[pa.RecordBatch], weigh: Callable[[pa.RecordBatch], np.ndarray], size: int
 ) -> Iterator[pa.RecordBatch]:
@@ -67,10 +71,10 @@ def rebatched(
             held.append(batch.slice(taken, upto - taken))
             room, taken = room - (ends[upto] - ends[taken]), upto
             if room <= 0:
-                yield pa.concat_batches(held)
+                yield _joined(held)
                 held, room = [], size
     if held:
-        yield pa.concat_batches(held)
+        yield _joined(held)
 
 
 def read_tokenizer(name: str | Path) -> bytes:
