@@ -105,20 +105,22 @@ def _links(numbered: DataFrame, quoted: DataFrame) -> DataFrame:
 def _placed(links: DataFrame) -> DataFrame:
     """Each message's ``branch``, the number of its conversation's first message, and its ``place`` after that one.
 
-    By pointer jumping: every pass doubles the distance that an unfinished message has looked back.
+    A window first takes each message back through the run of neighbours that simply follow one another. The rest
+    is pointer jumping, in which every pass doubles the number of runs that an unfinished message has looked back.
     """
-    generations = Generations("places")
-    state = generations.advance(
-        links.withColumns(
-            {
-                "branch": F.when(F.col("continues"), F.col("parent")).otherwise(F.col("number")),
-                "place": F.col("continues").cast("long"),
-            }
-        )
-    )
+    number, continues, generations = F.col("number"), F.col("continues"), Generations("places")
+    block = Window.partitionBy("conv_id", F.shiftright(number, _BLOCK_BITS)).orderBy(number)
+    follows = continues & F.col("parent").eqNullSafe(F.lag(number).over(block))
+    head = F.last(F.when(~F.col("follows"), F.struct(number, "parent", continues)), ignorenulls=True).over(block)
+    pointer = {
+        "branch": F.when(F.col("head.continues"), F.col("head.parent")).otherwise(F.col("head.number")),
+        "place": number - F.col("head.number") + F.col("head.continues").cast("long"),
+        "continues": F.col("head.continues"),
+    }
+    runs = links.withColumn("follows", follows).withColumn("head", head)
+    state = generations.advance(runs.withColumns(pointer).drop("follows", "head"))
     while not state.where("continues").isEmpty():
-        pointer = F.struct("branch", "place", "continues").alias("ahead")
-        ahead = state.select("conv_id", F.col("number").alias("branch"), pointer)
+        ahead = state.select("conv_id", number.alias("branch"), F.struct(*pointer).alias("ahead"))
         jumped = join_groups(state.where("continues"), ahead, ["conv_id", "branch"]).withColumns(
             {
                 "branch": F.col("ahead.branch"),

@@ -1,5 +1,8 @@
 """Column expressions that take a mail-style message apart into what its author wrote and what they quoted."""
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,12 +10,18 @@ _QUOTE_PREFIX = r"^[> \t]*+"
 # A line such as "On Monday, Kim wrote:" right before a quoted line, at any level.
 _ATTRIBUTION = r"(?md)^[^\n]*+(?<=\b(?:wrote|writes|schrieb|écrit|escribió) ?:)\n(?=\s*+>)"
 _QUOTED_LINE = r"(?md)^[ \t]*+>[^\n]*+\n?"
-_SENTENCE_END = "[.!?。！？]"
+_OTHER_STOPS = "!?。！？"
+_SPACES = " \t\u00a0"
+
+
+def _replace_each(text: Column | str, parts: Iterable[str], by: str) -> Column:
+    """A few plain replacements are much faster than one regular expression."""
+    return reduce(lambda done, part: F.replace(done, F.lit(part), F.lit(by)), parts, text)
 
 
 def without_attributions(text: Column | str) -> Column:
     """The text with plain line ends and without the lines that introduce a quote. Null becomes empty."""
-    return F.regexp_replace(F.regexp_replace(F.coalesce(text, F.lit("")), r"\r\n?", "\n"), _ATTRIBUTION, "")
+    return F.regexp_replace(_replace_each(F.coalesce(text, F.lit("")), ["\r\n", "\r"], "\n"), _ATTRIBUTION, "")
 
 
 def own_words(text: Column | str) -> Column:
@@ -47,6 +56,6 @@ def normalised_sentences(passage: Column | str) -> Column:
 
     Matching by sentence recognises a quote that was trimmed to part of a passage.
     """
-    unspaced = F.lower(F.replace(passage, F.lit(" "), F.lit("")))
-    bare = F.transform(F.split(unspaced, _SENTENCE_END), lambda each: F.regexp_replace(each, r"[\p{P}\p{Z}\t]", ""))
+    sentences = F.split(_replace_each(F.lower(_replace_each(passage, _SPACES, "")), _OTHER_STOPS, "."), r"\.")
+    bare = F.transform(sentences, lambda sentence: F.regexp_replace(sentence, r"\p{P}", ""))
     return F.array_remove(bare, "")
