@@ -171,7 +171,7 @@ def hamming_links(
         raise ValueError("max_distance must not be negative, and node_keys must be at least 1")
     spark = fingerprints.sparkSession
     ship_library(spark)
-    keys = _keys(fingerprints, max_distance)
+    keys = _keys(materialize(fingerprints.select("fingerprint").dropna().distinct(), "trie-keys"), max_distance)
     pairs = spark.sql("VALUES (false, 0L, 0L), (true, 0L, 0L) AS roots (swapped, `left`, `right`)")
     small, finished = F.greatest("left_size", "right_size") <= node_keys, []
     for depth in range(_STRIDE, 65, _STRIDE):

@@ -61,8 +61,7 @@ def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 def _grouped(prints: DataFrame, max_distance: int) -> DataFrame:
     """The rows with a ``group``. Only distinct fingerprints are searched, so copies cost nothing there."""
-    distinct = materialize(prints.select("fingerprint").distinct(), "distinct-fingerprints")
-    components = connected_components(hamming_links(distinct, max_distance, spanning=True))
+    components = connected_components(hamming_links(prints, max_distance, spanning=True))
     linked = join_groups(prints, components.withColumnRenamed("node", "fingerprint"), ["fingerprint"], "left")
     return linked.select("identity", "fingerprint", F.coalesce("component", "fingerprint").alias("group"))
 

@@ -53,7 +53,7 @@ def clustered_fingerprints(count: int, bits: range) -> list[int]:
 )
 def test_the_trie_finds_exactly_the_close_pairs(spark, distance, node_keys, bits):
     values = clustered_fingerprints(600, bits)
-    table = spark.createDataFrame([(signed(value),) for value in values], "fingerprint long").coalesce(2).cache()
+    table = spark.createDataFrame([(signed(value),) for value in values] * 2 + [(None,)], "fingerprint long")
     close = [sorted(map(signed, (a, b))) for a, b in combinations(values, 2) if (a ^ b).bit_count() <= distance]
     assert_rows(hamming_links(table, distance, node_keys=node_keys), close)
 
