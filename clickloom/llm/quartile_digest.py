@@ -68,10 +68,14 @@ def quartile_digest(text: Column | str) -> Column:
     return map_texts(_digests, text, "string", _CHUNK_BYTES)
 
 
-def _number(digest: Column | str, position: Column | int, digits: int) -> Column:
+def _number(digest: Column | str, position: int, digits: int) -> Column:
     return F.conv(F.substring(digest, position, digits), 16, 10).try_cast("long")
 
 
+def _body_words(digest: Column | str) -> Column:
+    return F.array(*[_number(digest, position, 8) for position in range(5, 5 + _BUCKETS // 2, 8)])
+
+
 def _bucket_costs(words: Column) -> Column:
     """The cost of 16 pairs of buckets, given as the two-bit fields of ``left`` and ``right``."""
     differing = words["left"].bitwiseXOR(words["right"])
@@ -87,10 +91,7 @@ def digest_difference(left: Column | str, right: Column | str) -> Column:
     A bucket costs the quartiles between its two levels, and double that for opposite ends. Each step of length
     beyond the first costs more, up to a limit, and different checksums cost 1.
     """
-    words = F.transform(
-        F.lit(list(range(5, 5 + _BUCKETS // 2, 8))),
-        lambda at: F.struct(_number(left, at, 8).alias("left"), _number(right, at, 8).alias("right")),
-    )
+    words = F.arrays_zip(_body_words(left).alias("left"), _body_words(right).alias("right"))
     buckets = F.aggregate(words, F.lit(0), lambda total, pair: total + _bucket_costs(pair))
     steps = F.greatest(F.abs(_number(left, 3, 2) - _number(right, 3, 2)) - 1, F.lit(0))
     checksum = (_number(left, 1, 2) != _number(right, 1, 2)).cast("int")

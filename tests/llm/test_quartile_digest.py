@@ -50,8 +50,8 @@ def test_differences_are_bounded_and_follow_the_buckets(spark):
 def test_likeness_falls_as_more_of_a_text_is_replaced(spark):
     original, other = prose(random.Random(1), 300), prose(random.Random(2), 300)
     edits = [(cut, original[: len(original) - cut] + other[:cut]) for cut in (0, 30, 500, len(original))]
-    docs = documents(spark, edits).withColumns({"a": quartile_digest("text"), "b": quartile_digest(F.lit(original))})
-    same, slight, large, whole = (row[0] for row in docs.select(digest_likeness("a", "b")).collect())
+    likeness = digest_likeness(quartile_digest("text"), quartile_digest(F.lit(original)))
+    same, slight, large, whole = (row[0] for row in documents(spark, edits).select(likeness).collect())
     assert 1 == same > slight > 0.9 and slight > large > whole
 
 
