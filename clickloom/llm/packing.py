@@ -5,13 +5,15 @@ piece finds its slot by its rank among the pieces of its length. The packing is
 is partitioned.
 """
 
-from collections.abc import Iterable, Iterator
+import json
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
+from math import isqrt
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.measures import tally
@@ -21,10 +23,10 @@ from clickloom.llm.token_ids import BATCH_BYTES, shared_encoder
 from clickloom.llm.workers import read_tokenizer, rebatched, ship_library
 from clickloom.operators.skew import with_preceding
 from clickloom.scratch import materialize
-from clickloom.settings import SPLIT_SORT_ABOVE
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _OUTPUT_ROWS = 1000
+_LEAST_BLOCK_ROWS = 128
 
 
 def _cut(
@@ -80,6 +82,16 @@ def _slots(spark: SparkSession, patterns: Iterable[Pattern]) -> DataFrame:
     return spark.createDataFrame(pa.table(list(np.array(rows, np.int64).reshape(-1, len(names)).T), names))
 
 
+def _blocks(counts: Mapping[int, int], capacity: int) -> Column:
+    """In how many blocks the pieces of a row's length are ranked.
+
+    A task holds a block's pieces, and another a length's block totals, so both grow with the root of its count.
+    """
+    sizes = [counts.get(length, 0) for length in range(capacity + 1)]
+    blocks = [1 + size // max(_LEAST_BLOCK_ROWS, isqrt(size) // 8) for size in sizes]
+    return F.get(F.from_json(F.lit(json.dumps(blocks)), "array<long>"), F.col("length").try_cast("int"))
+
+
 def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """Add to every row a ``sequence_id`` (from 0) and its ``offset`` there, replacing columns of those names.
 
@@ -93,8 +105,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     counts = dict(rows.where(F.col("length") > 0).groupBy(F.least("length", F.lit(capacity + 1))).count().collect())
     slots = _slots(spark, plan_packing(counts, capacity)).withColumnRenamed("length", "slot_length")
 
-    blocks = max(counts.values(), default=0) // SPLIT_SORT_ABOVE.of(spark) + 64
-    ranked = with_preceding(rows, ["length"], F.pmod("lot", F.lit(blocks)), ["lot"], {"rank": tally()})
+    ranked = with_preceding(rows, ["length"], F.pmod("lot", _blocks(counts, capacity)), ["lot"], {"rank": tally()})
     rank = F.coalesce("rank", F.lit(0))
     own_slot = (F.col("length") == F.col("slot_length")) & (rank >= F.col("first_rank")) & (rank < F.col("end_rank"))
     place = rank - F.col("first_rank")
