@@ -16,7 +16,7 @@ from clickloom.functions.frames import join_groups
 from clickloom.functions.measures import Measure, Measures, greatest, total
 from clickloom.functions.money import money_total
 from clickloom.operators.ranges import bound_pairs, join_ranges, summarize_ranges
-from clickloom.operators.skew import repeat_rows, with_preceding
+from clickloom.operators.skew import repeat_rows, split_off, with_preceding
 from clickloom.scratch import materialize
 from clickloom.settings import SPLIT_SORT_ABOVE
 
@@ -123,15 +123,14 @@ def ranked_touches(events: DataFrame, orders: DataFrame, lookback: timedelta = L
     span = {"keys": ["user_id"], "start": F.col("order_ts") - lookback, "length": lookback, "time": F.col("event_ts")}
     sizes = bound_pairs(orders, touches, **span).groupBy("order_id").agg(F.sum("pairs").alias("pairs"))
     crowded_ids = sizes.where(F.col("pairs") > SPLIT_SORT_ABOVE.of(orders.sparkSession)).drop("pairs")
-    crowded_ids = materialize(crowded_ids, "crowded-orders")
+    ordinary, crowded = split_off(orders, crowded_ids)
 
     recency = [F.desc_nulls_last(name) for name in ("event_ts", "referrer", "user_id", "total_amount", "order_ts")]
-    pairs = join_ranges(join_groups(orders, crowded_ids, ["order_id"], "anti"), touches, **span)
+    pairs = join_ranges(ordinary, touches, **span)
     rank = F.row_number().over(Window.partitionBy("order_id").orderBy(*recency))
     ranked = pairs.withColumn("touch_rank", rank.cast("long"))
-    if not crowded_ids.isEmpty():
-        crowded = join_ranges(join_groups(orders, crowded_ids, ["order_id"], "semi"), touches, **span)
-        collapsed = crowded.groupBy(*pairs.columns).agg(F.count("*").alias("copies"))
+    if crowded is not None:
+        collapsed = join_ranges(crowded, touches, **span).groupBy(*pairs.columns).agg(F.count("*").alias("copies"))
         block = -slot_number("event_ts", _RANK_BLOCK)
         placed = with_preceding(collapsed, ["order_id"], block, recency, {"ahead": total(F.col("copies"))})
         copies = repeat_rows(placed.fillna({"ahead": 0}), F.col("copies"), "copy")

@@ -24,8 +24,12 @@ def split_crowded(rows: DataFrame, keys: Sequence[str], above: int) -> Split:
     This runs one counting job. In return the caller can give ordinary keys the cheapest plan, and pay for a
     splitting plan only on the rows that need it.
     """
-    crowded_keys = rows.groupBy(*keys).count().where(F.col("count") > above).select(*keys)
-    crowded_keys = materialize(crowded_keys, "crowded-keys")
+    return split_off(rows, rows.groupBy(*keys).count().where(F.col("count") > above).select(*keys))
+
+
+def split_off(rows: DataFrame, crowded_keys: DataFrame) -> Split:
+    """Like ``split_crowded``, for keys that were found to be crowded in some other way."""
+    keys, crowded_keys = crowded_keys.columns, materialize(crowded_keys, "crowded-keys")
     if crowded_keys.isEmpty():
         return Split(rows, None)
     return Split(join_groups(rows, crowded_keys, keys, "anti"), join_groups(rows, crowded_keys, keys, "semi"))

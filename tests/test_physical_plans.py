@@ -42,8 +42,7 @@ def test_core_queries_shuffle_little_prune_columns_and_stay_in_the_jvm(spark, sa
 
 def test_touches_are_ranked_without_storing_their_pairs(spark, sample_dir):
     touches = available_plans()["attribution_touches"](spark, sample_dir)
-    stored = [path for path in touches.inputFiles() if "/shop_" not in path]
-    assert spark.read.parquet(*stored).isEmpty()
+    assert {path.rpartition("/")[2] for path in touches.inputFiles()} == {"shop_events.parquet", "shop_orders.parquet"}
 
 
 def test_the_session_summary_numbers_its_sessions_once(spark, sample_dir):
