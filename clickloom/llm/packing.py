@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from clickloom.functions.measures import tally
 from clickloom.llm.pack_plan import Pattern, plan_packing
 from clickloom.llm.ragged import Ragged, offsets_of
-from clickloom.llm.token_ids import BATCH_BYTES, shared_encoder
+from clickloom.llm.token_ids import shared_encoder
 from clickloom.llm.workers import read_tokenizer, rebatched, ship_library
 from clickloom.operators.skew import with_preceding
 from clickloom.scratch import materialize
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
+_BATCH_BYTES = 8 << 20
 _OUTPUT_ROWS = 1000
 _LEAST_BLOCK_ROWS = 128
 
@@ -32,7 +33,7 @@ _LEAST_BLOCK_ROWS = 128
 def _cut(
     batches: Iterable[pa.RecordBatch], tokenizer_file: bytes, end_id: int, capacity: int
 ) -> Iterator[pa.RecordBatch]:
-    for batch in rebatched(batches, lambda rows: Ragged.from_binary(rows["text"]).lengths + 1, BATCH_BYTES):
+    for batch in rebatched(batches, lambda rows: Ragged.from_binary(rows["text"]).lengths + 1, _BATCH_BYTES):
         documents = shared_encoder(tokenizer_file).encode(Ragged.from_binary(batch["text"]), end_id)
         counts = -(-documents.lengths // capacity)
         owner = np.repeat(np.arange(len(documents)), counts)

@@ -14,9 +14,9 @@ from clickloom.llm.pretokens import PreTokenizer, byte_letters, is_plain_byte_bp
 from clickloom.llm.ragged import Ragged, offsets_of
 
 ID_TYPE = np.dtype("<u4")
-# Texts are looked up in batches of this size, since each batch is matched against all remembered pre-tokens.
-BATCH_BYTES = 20 << 20
 
+# Texts are looked up in batches of this size, since each batch is matched against all remembered pre-tokens.
+_BATCH_BYTES = 20 << 20
 _SPLIT_BYTES = 1 << 20
 _ASKED_BYTES = 1 << 13
 _REMEMBERED_BYTES = 12 << 20
@@ -62,7 +62,7 @@ class TokenEncoder:
         if not self._splitter:
             return Ragged.concatenate([self._by_text(chunk).ended_with(end_id) for chunk in texts.chunks(_SPLIT_BYTES)])
         encoded = _Shelf(len(texts.values) + len(texts), ID_TYPE)
-        for batch in texts.chunks(BATCH_BYTES):
+        for batch in texts.chunks(_BATCH_BYTES):
             for ids in self._by_pretoken(batch):
                 encoded.add(ids.ended_with(end_id))
         # Arrow would keep its freed buffers while the caller goes on to allocate with NumPy.

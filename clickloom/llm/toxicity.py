@@ -55,7 +55,7 @@ def _spell(token: bytes) -> bytes:
     return spelling
 
 
-_spell_again = lru_cache(maxsize=1 << 18)(_spell)
+_spell_again = lru_cache(maxsize=1 << 16)(_spell)
 
 
 def _terms(text: np.ndarray) -> bytes:
