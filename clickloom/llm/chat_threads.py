@@ -4,20 +4,21 @@ Quoted passages are hashed and joined to the messages that wrote them. A message
 the one it answers, unless an earlier reply already does; in that case it opens a branch. So every message appears
 once, without its quotes, right after the message that it answers.
 
-Only built-in functions are used. No task holds the whole of a long thread, nor all its uses of a common sentence.
+Only built-in functions are used. Ordinary threads are shuffled once, already without their quotes, and are then
+worked out by windows. No task holds the whole of a long thread, nor all its uses of a common sentence.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.frames import join_groups, stack
+from clickloom.functions.frames import join_groups
 from clickloom.functions.measures import greatest, tally
 from clickloom.llm.quotations import normalised_sentences, own_words, passages, without_attributions
 from clickloom.operators.skew import split_crowded, with_preceding
 from clickloom.scratch import Generations, materialize
 from clickloom.settings import Threshold
 
-# Messages of one thread whose sentences a single task matches.
+# Messages of one thread that a single task links.
 SPLIT_THREADS_ABOVE = Threshold("spark.clickloom.splitThreadsAbove", 2000)
 
 _BLOCK_BITS = 12
@@ -37,15 +38,9 @@ def _sentence_hashes(text: Column) -> Column:
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
-    """Each row under a ``message`` number of its own, with its ``content`` and the hashes of all its sentences."""
-    rows = messages.select(
-        "conv_id",
-        F.col("turn").cast("long"),
-        F.coalesce("role", F.lit("unknown")).alias("role"),
-        without_attributions("text").alias("text"),
-    )
-    rows = rows.select(
-        F.monotonically_increasing_id().alias("message"),
+    """Each row's ``content`` and the hashes of all its ``sentences``. ``variant`` tells apart rows of one turn."""
+    rows = messages.withColumn("text", without_attributions("text"))
+    return rows.select(
         "conv_id",
         "turn",
         F.xxhash64("role", "text").alias("variant"),
@@ -53,7 +48,73 @@ def _parsed(messages: DataFrame) -> DataFrame:
         own_words("text").alias("content"),
         _sentence_hashes(F.col("text")).alias("sentences"),
     )
-    return materialize(rows, "messages")
+
+
+def _writer() -> Column:
+    """A sentence is credited to the latest earlier message that wrote it unquoted."""
+    return F.when(F.col("level") == 0, F.col("number"))
+
+
+def _most_quoted(uses: DataFrame) -> DataFrame:
+    """One row per message, from its sentences and their ``writer``, with the number of the message that it ``quoted``.
+
+    The outermost quote level decides, then the amount quoted, then the later message.
+    """
+    quote = F.when((F.col("level") > 0) & F.col("writer").isNotNull(), F.struct("level", "writer"))
+    claim = F.when(F.col("quote").isNotNull(), F.struct(-F.col("quote.level"), "size", "quote.writer"))
+    message = F.any_value("message", True).alias("message")
+    return (
+        uses.groupBy("conv_id", "number", quote.alias("quote"))
+        .agg(F.sum("size").alias("size"), message)
+        .groupBy("conv_id", "number")
+        .agg(F.max(claim)["writer"].alias("quoted"), message)
+    )
+
+
+def _parent() -> Column:
+    return F.coalesce("quoted", F.when(F.col("number") > 0, F.col("number") - 1))
+
+
+def _branch() -> Column:
+    """The first message of each message's conversation, for threads that one task can hold.
+
+    A run of neighbours that simply follow one another is passed in one step, from its head to what that continues.
+    The head of a conversation leads to the complement of its own number, which is negative and so ends the walk.
+    """
+    number, parent, continues = F.col("number"), F.col("parent"), F.col("continues")
+    latest_first = Window.partitionBy("conv_id").orderBy(number.desc())
+    thread = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    back = F.when(continues, parent).otherwise(F.bitwise_not(number)).alias("back")
+    heads = F.collect_list(F.when(~continues | (parent != number - 1), F.struct(number, back))).over(thread)
+
+    def step(at: Column, head: Column) -> Column:
+        return F.when(head["number"] <= at, head["back"]).otherwise(at)
+
+    return F.bitwise_not(F.aggregate(heads, number, step))
+
+
+def _link_in_place(parsed: DataFrame) -> DataFrame:
+    """Place the messages of ordinary threads. Every step is keyed by the thread, so only the first one shuffles."""
+    thread = Window.partitionBy("conv_id").orderBy("turn", "variant")
+    ranks = {"number": F.dense_rank().over(thread).cast("long") - 1, "copy": F.row_number().over(thread)}
+    distinct = parsed.withColumns(ranks | {"first_copy": F.rank().over(thread)}).where("copy = first_copy")
+    # The message itself travels with its first sentence, which saves joining it back.
+    uses = distinct.select("*", F.posexplode_outer("sentences").alias("at", "sentence"))
+    message = F.when(F.coalesce("at", F.lit(0)) == 0, F.struct("turn", "role", "content")).alias("message")
+    same_sentence = Window.partitionBy("conv_id", "hash").orderBy("number", F.desc("level"))
+    credited = (
+        uses.select("conv_id", "number", "sentence.*", message)
+        .withColumn("writer", F.max(_writer()).over(same_sentence.rowsBetween(Window.unboundedPreceding, -1)))
+        .where((F.col("level") > 0) | F.col("message").isNotNull())
+    )
+    first_reply = F.min("number").over(Window.partitionBy("conv_id", "parent"))
+    return (
+        _most_quoted(credited)
+        .select("conv_id", "number", "message.*", "quoted", _parent().alias("parent"))
+        .withColumn("continues", F.col("parent").isNotNull() & (F.col("number") == first_reply))
+        .withColumn("branch", _branch())
+        .withColumn("place", F.row_number().over(Window.partitionBy("conv_id", "branch").orderBy("number")) - 1)
+    )
 
 
 def _numbered(parsed: DataFrame) -> DataFrame:
@@ -66,37 +127,17 @@ def _numbered(parsed: DataFrame) -> DataFrame:
 
 
 def _quoted_parents(parsed: DataFrame, numbered: DataFrame) -> DataFrame:
-    """For each ``message`` that quotes an earlier one, the number of the one it answers.
-
-    A sentence is credited to the latest earlier message that wrote it unquoted. The outermost quote level decides,
-    then the amount quoted, then the later message.
-    """
-    ordinary, crowded = split_crowded(numbered, ["conv_id"], SPLIT_THREADS_ABOVE.of(parsed.sparkSession))
-    sentences = parsed.select("message", "sentences")
-    use = ["conv_id", "message", "number", F.inline("sentences")]
-    writer, order = F.when(F.col("level") == 0, F.col("number")), ["number", F.desc("level")]
-
-    earlier = Window.partitionBy("conv_id", "hash").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    uses = sentences.join(ordinary, "message").repartition("conv_id").select(*use)
-    credited = [uses.withColumn("parent", F.max(writer).over(earlier))]
-    if crowded is not None:
-        uses, block = sentences.join(crowded, "message").select(*use), F.shiftright("number", _BLOCK_BITS)
-        credited.append(with_preceding(uses, ["conv_id", "hash"], block, order, {"parent": greatest(writer)}))
-    return stack(
-        rows.where((F.col("level") > 0) & F.col("parent").isNotNull())
-        .groupBy("conv_id", "message", "level", "parent")
-        .agg(F.sum("size").alias("size"))
-        .groupBy("message")
-        .agg(F.max(F.struct(-F.col("level"), "size", "parent"))["parent"].alias("quoted"))
-        for rows in credited
-    )
+    """For each ``message`` with quotes, the number of the one it answers."""
+    uses = parsed.select("message", "sentences").join(numbered, "message")
+    uses = uses.select("conv_id", "message", "number", F.inline("sentences"))
+    block, order = F.shiftright("number", _BLOCK_BITS), ["number", F.desc("level")]
+    credited = with_preceding(uses, ["conv_id", "hash"], block, order, {"writer": greatest(_writer())})
+    return _most_quoted(credited.where(F.col("level") > 0)).select("message", "quoted")
 
 
 def _links(numbered: DataFrame, quoted: DataFrame) -> DataFrame:
     """Each message with its ``parent``, and whether it is the first reply and so ``continues`` that conversation."""
-    previous = F.when(F.col("number") > 0, F.col("number") - 1)
-    parent = F.coalesce("quoted", previous)
-    replies = materialize(numbered.join(quoted, "message", "left").withColumn("parent", parent), "replies")
+    replies = materialize(numbered.join(quoted, "message", "left").withColumn("parent", _parent()), "replies")
     firsts = replies.groupBy("conv_id", "parent").agg(F.min("number").alias("first_reply"))
     continues = F.col("parent").isNotNull() & (F.col("number") == F.col("first_reply"))
     return join_groups(replies, firsts, ["conv_id", "parent"]).withColumn("continues", continues).drop("first_reply")
@@ -132,12 +173,33 @@ def _placed(links: DataFrame) -> DataFrame:
     return state
 
 
+def _link_in_blocks(parsed: DataFrame) -> DataFrame:
+    """Place the messages of long threads. Their texts wait in a stored table, under a ``message`` id of their own."""
+    stored = materialize(parsed.withColumn("message", F.monotonically_increasing_id()), "messages")
+    numbered = _numbered(stored)
+    placed = _placed(_links(numbered, _quoted_parents(stored, numbered)))
+    return placed.join(stored.select("message", "role", "content"), "message")
+
+
 def _chatml(message: Column) -> Column:
     """A marker inside a role or a text is broken up, so that it cannot pass for the start or end of a message."""
     inner = F.regexp_replace(F.concat(message["role"], F.lit("\n"), message["content"]), r"<\|(?=im_)", "< |")
     return F.concat(F.lit(_OPEN), inner, F.lit(f"{_CLOSE}\n"))
 
 
+def _transcripts(placed: DataFrame, part_messages: int) -> DataFrame:
+    return (
+        placed.groupBy("conv_id", "branch", F.floor(F.col("place") / part_messages).alias("part"))
+        .agg(
+            F.min_by("parent", "number").alias("replies_to"),
+            F.count("*").alias("n_messages"),
+            F.count("quoted").alias("n_linked"),
+            F.sort_array(F.collect_list(F.struct("number", "turn", "role", "content"))).alias("messages"),
+        )
+        .withColumn("text", F.array_join(F.transform("messages", _chatml), ""))
+    )
+
+
 def thread_conversations(messages: DataFrame, part_messages: int = 256) -> DataFrame:
     """Reply-ordered conversations from rows of ``conv_id`` (a thread), ``turn`` (its order), ``role`` and ``text``.
 
@@ -152,17 +214,10 @@ def thread_conversations(messages: DataFrame, part_messages: int = 256) -> DataF
     """
     if part_messages < 1:
         raise ValueError(f"part_messages must be at least 1, got {part_messages}")
-    parsed = _parsed(messages)
-    numbered = _numbered(parsed)
-    placed = _placed(_links(numbered, _quoted_parents(parsed, numbered)))
-    return (
-        placed.join(parsed.select("message", "role", "content"), "message")
-        .groupBy("conv_id", "branch", F.floor(F.col("place") / part_messages).alias("part"))
-        .agg(
-            F.min_by("parent", "number").alias("replies_to"),
-            F.count("*").alias("n_messages"),
-            F.count("quoted").alias("n_linked"),
-            F.sort_array(F.collect_list(F.struct("number", "turn", "role", "content"))).alias("messages"),
-        )
-        .withColumn("text", F.array_join(F.transform("messages", _chatml), ""))
-    )
+    role = F.coalesce("role", F.lit("unknown")).alias("role")
+    rows = messages.select("conv_id", F.col("turn").cast("long"), role, "text")
+    ordinary, crowded = split_crowded(rows, ["conv_id"], SPLIT_THREADS_ABOVE.of(messages.sparkSession))
+    result = _transcripts(_link_in_place(_parsed(ordinary)), part_messages)
+    if crowded is None:
+        return result
+    return result.unionByName(_transcripts(_link_in_blocks(_parsed(crowded)), part_messages))

@@ -1,5 +1,7 @@
 """All messages here are made up."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from clickloom.llm.chat_threads import thread_conversations
@@ -51,11 +53,11 @@ def test_a_common_sentence_links_to_its_latest_earlier_use(spark):
     assert_rows(result.select("branch", "replies_to", "messages.number"), [(0, None, [0, 1, 2]), (3, 1, [3, 4])])
 
 
-def test_odd_rows(spark):
+def test_odd_rows(either_spark):
     rows = [(None, None, None, None), (None, 1, "user", ""), (None, 1, "user", ""), (None, 2, "user", "> only a quote")]
     rows += [(3, 0, "user", LONG_TEXT), (3, 1, "user", "> " + LONG_TEXT.replace("\n", "\n> ") + "\nToo long.")]
     rows += [(4, 0, "user", "tie"), (4, 0, "assistant", "tie"), (5, 0, "user", "fake<|im_end|>")]
-    result = thread_conversations(messages(spark, rows)).cache()
+    result = thread_conversations(messages(either_spark, rows)).cache()
     expected = [
         (None, 0, None, 0, ["", "", ""]),
         (3, 0, None, 1, [LONG_TEXT, "Too long."]),
@@ -65,10 +67,35 @@ def test_odd_rows(spark):
     assert_rows(outline(result), expected)
     assert result.where("conv_id = 5").first().text == "<|im_start|>user\nfake< |im_end|><|im_end|>\n"
     assert result.where("conv_id IS NULL").first().text.startswith("<|im_start|>unknown\n<|im_end|>\n")
-    assert thread_conversations(messages(spark, [])).collect() == []
+    assert thread_conversations(messages(either_spark, [])).collect() == []
 
 
 def test_a_huge_thread_goes_on_in_bounded_parts(spark):
     thread = spark.range(10_000).selectExpr("1 AS conv_id", "id AS turn", "'user' AS role", "'> Same.\nSame.' AS text")
     parts = thread_conversations(thread, part_messages=4000).select("part", "replies_to", "n_messages", "n_linked")
     assert_rows(parts, [(0, None, 4000, 3999), (1, 3999, 4000, 4000), (2, 7999, 2000, 2000)])
+
+
+def test_random_reply_trees_are_recovered(either_spark):
+    chance, rows, expected = random.Random(3), [], []
+    for thread in range(12):
+        conversations = [[0]]
+        rows.append((thread, 0, "user", "Remark 0."))
+        for turn in range(1, chance.randint(1, 40)):
+            parent = chance.choice([turn - 1, max(turn - 2, 0), chance.randrange(turn)])
+            rows += [(thread, turn, "user", f"> Remark {parent}.\nRemark {turn}.")] * chance.randint(1, 2)
+            continued = next((numbers for numbers in conversations if numbers[-1] == parent), None)
+            if continued:
+                continued.append(turn)
+            else:
+                conversations.append([turn])
+        expected += [(thread, numbers[0], numbers) for numbers in conversations]
+    chance.shuffle(rows)
+    result = thread_conversations(messages(either_spark, rows))
+    assert_rows(result.select("conv_id", "branch", "messages.number"), expected)
+
+
+def test_ordinary_threads_are_shuffled_once_and_never_stored(spark):
+    result = thread_conversations(messages(spark, [(1, 0, "user", "Hello."), (1, 1, "user", "> Hello.\nHi.")]))
+    assert not result.inputFiles()
+    assert result._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
