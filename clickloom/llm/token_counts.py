@@ -2,10 +2,14 @@
 
 The distinct pre-tokens of a batch lie end to end in one array of symbols. In each pass, every one of them merges its
 own lowest-ranked pair, and those with no pair left drop out. No token is ever built as an object.
+
+A sequence needs a pass for each of its distinct merges, which for a long unbroken word would be thousands. So
+pre-tokens are first cut wherever no merge rule can join the two sides, and the parts merge side by side.
 """
 
 import json
 from functools import lru_cache
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +24,7 @@ from clickloom.llm.workers import map_texts, read_tokenizer
 _CHUNK_BYTES = 4 << 20
 _MERGE_SYMBOLS = 1 << 17
 _NO_RANK = np.iinfo(np.int32).max
+_ANY_BYTE = 256
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -51,6 +56,28 @@ class _PairRanks:
         return self._ranks[slots]
 
 
+class _Seams:
+    """The places that no merge can close, judged by the two bytes on either side of each rule's joint."""
+
+    def __init__(self, merges: list[list[str]]):
+        byte_of = {letter: byte for byte, letter in enumerate(byte_letters())} | {"": _ANY_BYTE}
+        before = [byte_of[left[-2:-1]] << 8 | byte_of[left[-1]] for left, _ in merges]
+        after = [byte_of[right[1:2]] << 8 | byte_of[right[0]] for _, right in merges]
+        self._joints = _PairRanks(np.array(before, np.int32), np.array(after, np.int32))
+
+    def cut(self, pretokens: Ragged) -> tuple[Ragged, np.ndarray]:
+        """Parts that give the same tokens on their own as within their pre-token, and the bounds that join them."""
+        here = pretokens.values.astype(np.int32)
+        befores = [outer << 8 | np.roll(here, 1) for outer in (_ANY_BYTE, np.roll(here, 2))]
+        afters = [outer << 8 | here for outer in (_ANY_BYTE, np.roll(here, -1))]
+        seams = np.arange(len(here))
+        for before, after in product(befores, afters):
+            seams = seams[self._joints.of(before[seams], after[seams]) == _NO_RANK]
+        is_start = np.zeros(len(here), bool)
+        is_start[seams] = is_start[pretokens.offsets[:-1]] = True
+        return pretokens.split(is_start)
+
+
 def _without_overlaps(places: np.ndarray) -> np.ndarray:
     """Every other place of each run of neighbours, from the left: ``aaa`` merges to ``aa a``."""
     begins_run = np.diff(places, prepend=-2) > 1
@@ -69,16 +96,22 @@ class TokenCounter:
         rules = np.array([(ids[left], ids[right], ids[left + right]) for left, right in merges], np.int32)
         left, right, self._merged = rules.reshape(-1, 3).T.copy()
         self._ranks = _PairRanks(left, right)
+        self._seams = _Seams(merges)
         self._byte_symbols = np.array([ids[letter] for letter in byte_letters()], np.int32)
         self._splitter = PreTokenizer(definition)
 
     def count(self, texts: Ragged) -> np.ndarray:
         pretokens, bounds = self._splitter.split(texts)
         distinct, places = pretokens.distinct()
-        counts = np.concatenate([self._surviving_symbols(chunk) for chunk in distinct.chunks(_MERGE_SYMBOLS)])
+        counts = np.concatenate([self._count_by_parts(chunk) for chunk in distinct.chunks(_MERGE_SYMBOLS)])
         counts[distinct.places_in(Ragged.from_bytes(list(self._splitter.added))) >= 0] = 1
         return Ragged(counts[places], bounds).sums()
 
+    def _count_by_parts(self, pretokens: Ragged) -> np.ndarray:
+        parts, bounds = self._seams.cut(pretokens)
+        counts = np.concatenate([self._surviving_symbols(chunk) for chunk in parts.chunks(_MERGE_SYMBOLS)])
+        return Ragged(counts, bounds).sums()
+
     def _surviving_symbols(self, pretokens: Ragged) -> np.ndarray:
         symbols, lengths = self._byte_symbols[pretokens.values], pretokens.lengths
         counts, active = lengths.copy(), np.arange(len(lengths))

@@ -1,3 +1,6 @@
+import random
+import string
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -34,6 +37,26 @@ def test_counts_and_ids_are_those_of_the_library(engines, texts):
     assert [ids.tolist() for ids in encoder.encode(batch, 7)] == [[*ids, 7] for ids in expected]
 
 
+@pytest.mark.parametrize("letters", [string.ascii_letters, string.ascii_lowercase, string.digits, "ACGT", "的一是不了人"])
+def test_a_long_unbroken_word_is_counted_exactly(engines, letters):
+    library, counter, _ = engines
+    word = "".join(random.Random(5).choices(letters, k=150_000))
+    assert counter.count(Ragged.from_bytes([word.encode()])).tolist() == [len(library.encode(word).ids)]
+
+
+def test_a_long_unbroken_word_merges_in_short_parts(engines, monkeypatch):
+    _, counter, _ = engines
+    merge, longest = counter._surviving_symbols, []
+
+    def recording(parts):
+        longest.append(parts.lengths.max())
+        return merge(parts)
+
+    monkeypatch.setattr(counter, "_surviving_symbols", recording)
+    counter.count(Ragged.from_bytes([bytes(random.Random(5).choices(string.ascii_letters.encode(), k=150_000))]))
+    assert max(longest) < 100
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_stays_right_when_little_is_remembered(monkeypatch, name):
     monkeypatch.setattr(token_ids, "_REMEMBERED_BYTES", 40)
