@@ -21,13 +21,14 @@ from clickloom.llm.pack_plan import Pattern, plan_packing
 from clickloom.llm.ragged import Ragged, offsets_of
 from clickloom.llm.token_ids import shared_encoder
 from clickloom.llm.workers import read_tokenizer, rebatched, ship_library
-from clickloom.operators.skew import with_preceding
+from clickloom.operators.skew import split_crowded, with_preceding
 from clickloom.scratch import materialize
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _BATCH_BYTES = 8 << 20
 _OUTPUT_ROWS = 1000
 _LEAST_BLOCK_ROWS = 128
+_COPIES_IN_A_BLOCK = 1000
 
 
 def _cut(
@@ -93,6 +94,17 @@ def _blocks(counts: Mapping[int, int], capacity: int) -> Column:
     return F.get(F.from_json(F.lit(json.dumps(blocks)), "array<long>"), F.col("length").try_cast("int"))
 
 
+def _in_blocks(rows: DataFrame, blocks: Column) -> DataFrame:
+    """Add the ``block`` in which a piece is ranked, by its ``lot``.
+
+    Equal rows draw the same lot, so a much-repeated one gets a block for each partition that it came from. Those
+    blocks are neighbours, and so the copies take the same run of ranks however they were partitioned.
+    """
+    ordinary, copied = split_crowded(rows, ["lot"], _COPIES_IN_A_BLOCK)
+    dealt = ordinary.withColumn("block", F.struct(F.pmod("lot", blocks).alias("lot"), F.lit(-1).alias("origin")))
+    return dealt if copied is None else dealt.union(copied.withColumn("block", F.struct("lot", "origin")))
+
+
 def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """Add to every row a ``sequence_id`` (from 0) and its ``offset`` there, replacing columns of those names.
 
@@ -102,11 +114,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     spark = pieces.sparkSession
     pieces = pieces.drop("sequence_id", "offset")
     lot = F.xxhash64(*[f"`{name}`" for name, kind in pieces.dtypes if "map<" not in kind]).alias("lot")
-    rows = materialize(pieces.select(F.col("length").cast("long"), F.struct("*").alias("row"), lot), "pieces")
+    origin = F.spark_partition_id().alias("origin")
+    rows = materialize(pieces.select(F.col("length").cast("long"), F.struct("*").alias("row"), lot, origin), "pieces")
     counts = dict(rows.where(F.col("length") > 0).groupBy(F.least("length", F.lit(capacity + 1))).count().collect())
     slots = _slots(spark, plan_packing(counts, capacity)).withColumnRenamed("length", "slot_length")
 
-    ranked = with_preceding(rows, ["length"], F.pmod("lot", _blocks(counts, capacity)), ["lot"], {"rank": tally()})
+    dealt = _in_blocks(rows, _blocks(counts, capacity))
+    ranked = with_preceding(dealt, ["length"], F.col("block"), ["lot"], {"rank": tally()})
     rank = F.coalesce("rank", F.lit(0))
     own_slot = (F.col("length") == F.col("slot_length")) & (rank >= F.col("first_rank")) & (rank < F.col("end_rank"))
     place = rank - F.col("first_rank")

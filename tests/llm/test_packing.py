@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from clickloom.llm import queries
+from clickloom.llm import packing, queries
 from clickloom.llm.pack_plan import plan_packing
 from clickloom.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from tests.compare import assert_rows
@@ -77,6 +77,24 @@ def test_odd_rows_are_cut_packed_and_assembled(either_spark):
     assert all(sequences[row.sequence_id][4 * row.offset :].startswith(row.ids) for row in placed.collect())
 
 
+def test_a_much_repeated_piece_is_ranked_in_parts_and_packed_alike_under_any_partitioning(spark, monkeypatch):
+    rank, largest_blocks = packing.with_preceding, []
+
+    def recording(rows, keys, block, *rest):
+        largest_blocks.append(max(row["count"] for row in rows.groupBy(*keys, block).count().collect()))
+        return rank(rows, keys, block, *rest)
+
+    def packed(partitions):
+        ids = spark.range(0, 6000, numPartitions=partitions).selectExpr("if(id % 3 = 0, 0, id) AS doc_id")
+        return pack_pieces(ids.selectExpr("doc_id", "1 + doc_id % 7 AS length"), 16).collect()
+
+    monkeypatch.setattr(packing, "with_preceding", recording)
+    placed = packed(8)
+    assert_gapless(placed, 16)
+    assert len(placed) == 6000 and sorted(placed) == sorted(packed(5))
+    assert max(largest_blocks) <= 400
+
+
 def test_empty_tables_and_unusable_lengths(spark):
     assert pack_pieces(cut_into_pieces(documents(spark, []), queries.BYTE_TOKENIZER, 2)).collect() == []
     lengths = spark.createDataFrame([(None,), (0,), (4,)], "length long")
