@@ -91,12 +91,13 @@ def write_token_files(
     """
     ship_library(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    # The hash lets one much-repeated id span several shards.
+    # The hash lets one much-repeated id span several shards, and the input partition does so for a repeated row.
     order = ["doc_id", F.xxhash64("text")]
-    ranges = rows.repartitionByRange(shards, *order) if shards else rows.repartitionByRange(*order)
+    rows, keys = rows.withColumn("origin", F.spark_partition_id()), [*order, "origin"]
+    ranges = rows.repartitionByRange(shards, *keys) if shards else rows.repartitionByRange(*keys)
     segments = (
         ranges.sortWithinPartitions(*order)
-        .withColumn("shard", F.spark_partition_id())
+        .select("doc_id", "text", F.spark_partition_id().alias("shard"))
         .mapInArrow(partial(_write_shard, tokenizer_file=read_tokenizer(tokenizer), end_id=end_id), _SEGMENTS)
     )
     layout = {"compression": "none", "parquet.enable.dictionary": "false", "parquet.block.size": str(32 << 20)}

@@ -75,6 +75,15 @@ def test_odd_rows_come_back_in_order_across_shards(spark, tmp_path):
         read_token_files(spark, str(tmp_path / "damaged")).collect()
 
 
+def test_a_much_repeated_row_is_shared_among_shards(spark, tmp_path):
+    docs = spark.range(0, 4000, numPartitions=8).selectExpr("7L AS doc_id", "'copy' AS text")
+    write_token_files(docs, str(tmp_path / "ids"), queries.BYTE_TOKENIZER, end_id=0, shards=4)
+    shards = spark.read.parquet(str(tmp_path / "ids")).groupBy("shard").agg(F.sum(F.size("doc_ids")))
+    assert max(size for _, size in shards.collect()) <= 1500
+    starts = read_token_files(spark, str(tmp_path / "ids")).select("start")
+    assert_rows(starts, [(start,) for start in range(0, 8000, 2)])
+
+
 def test_an_empty_table(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path / "ids"), queries.BYTE_TOKENIZER, end_id=0)
     assert read_token_files(spark, str(tmp_path / "ids")).collect() == []
