@@ -1,12 +1,14 @@
 """A stored session table that late events can extend and merge."""
 
 from datetime import date, timedelta
+from itertools import groupby
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.clock import DAY, SECOND, calendar_day, days_around
+from clickloom.functions.frames import stack
 from clickloom.functions.stages import stage_counts
 from clickloom.operators.sessions import TIMEOUT, activity_spans, identified, merge_spans, number_spans
 from clickloom.scratch import materialize
@@ -14,7 +16,7 @@ from clickloom.sinks.partitioned import BatchId, MergeTable
 
 _COLUMNS = """
     user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz,
-    events bigint, views bigint, adds bigint, purchases bigint, end_date date
+    events bigint, views bigint, adds bigint, purchases bigint, start_date date, end_date date
 """
 
 
@@ -29,17 +31,29 @@ class SessionTable:
         self.timeout = timeout
         self.table = MergeTable(spark, location, _COLUMNS, "end_date")
 
+    def _running_through(self, days: set[date]) -> list[DataFrame]:
+        """The stored sessions that cover one of ``days`` but end on another, for each stretch of such other days.
+
+        Each stretch has its own bound on ``start_date``, so Parquet's statistics skip nearly all of its rows.
+        """
+
+        def last_before(end: date) -> date | None:
+            return max((day for day in days if day < end), default=None)
+
+        others = [day for day in self.table.stored_days() if day not in days]
+        return [
+            self.table.read(stretch).where(F.col("start_date") <= calendar_day(day))
+            for day, stretch in groupby(others, last_before)
+            if day is not None
+        ]
+
     def _days_in_reach(self, spans: DataFrame) -> set[date]:
         """The days around new pieces of sessions, and the end days of stored sessions that run through those."""
         reach = ceil((self.timeout + SECOND) / DAY)
         ends = spans.select(F.explode(F.array(F.to_date("session_start"), F.to_date("session_end"))).alias("end_date"))
         days = days_around(self.table.partitions_of(ends), before=reach, after=reach)
-        later = [day for day in self.table.stored_days() if day not in days and day > min(days, default=date.max)]
-        if not later:
-            return days
-        covered = F.sequence(F.to_date("session_start"), "end_date")
-        runs_through = F.arrays_overlap(covered, F.array(*map(calendar_day, days)))
-        return days | self.table.partitions_of(self.table.read(later).where(runs_through))
+        longer = self._running_through(days)
+        return days | self.table.partitions_of(stack(longer)) if longer else days
 
     def apply(self, batch_id: BatchId, events: DataFrame) -> None:
         """Merge a batch of events into the stored sessions. A batch id seen before changes nothing."""
@@ -47,14 +61,15 @@ class SessionTable:
         def change() -> tuple[set[date], DataFrame]:
             spans = materialize(activity_spans(identified(events), self.timeout, stage_counts()).drop("slot"), "spans")
             days = self._days_in_reach(spans)
-            pieces = self.table.read(days).drop("end_date").unionByName(spans)
+            pieces = self.table.read(days).drop("start_date", "end_date").unionByName(spans)
             sessions = merge_spans(pieces, self.timeout, stage_counts())
-            return days, sessions.withColumn("end_date", F.to_date("session_end"))
+            dates = {"start_date": F.to_date("session_start"), "end_date": F.to_date("session_end")}
+            return days, sessions.withColumns(dates)
 
         self.table.replace(batch_id, change)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("end_date")
+        return self.table.read().drop("start_date", "end_date")
 
     def read_numbered(self) -> DataFrame:
         """The sessions with ``derived_session_id``, which counts each user's from 1."""

@@ -125,6 +125,16 @@ def test_a_late_event_finds_a_session_that_ended_days_later(spark, tmp_path):
     assert_rows(table.read().select("session_start", "events"), [(at(hours=11.5), 201)])
 
 
+def test_a_late_event_reads_only_the_later_days_that_reach_back_to_it(spark, tmp_path):
+    table = SessionTable(spark, tmp_path)
+    long_visit = [Event(1, at(hours=12 + step / 2)) for step in range(200)]
+    table.apply(0, frame(spark, [*long_visit, *[Event(2, at(days=days)) for days in range(5, 30)]]))
+    scans = table._running_through({day(0), day(20)})
+    assert [[row.user_id for row in scan.collect()] for scan in scans] == [[1], []]
+    leaves = [scan._jdf.queryExecution().executedPlan().collectLeaves().head() for scan in scans]
+    assert [leaf.metrics().apply("numOutputRows").value() for leaf in leaves] == [1, 0]
+
+
 def test_running_a_close_again_replaces_only_its_row(spark, tmp_path):
     history, orders = KpiHistory(spark, tmp_path), frame(spark, [Order()])
     events = frame(spark, [Event(), Event(load_date=day(40))])
