@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from clickloom import scratch
 from clickloom.functions.clock import SECOND, moment
 from clickloom.functions.frames import join_groups
 from clickloom.operators.attribution import last_touch
 from clickloom.operators.funnel import daily_funnel
+from clickloom.operators.graphs import pagerank
 from clickloom.operators.identity import backfill_anonymous
 from clickloom.operators.journeys import journey_touches
 from clickloom.operators.quality import clean_events, robot_users
@@ -109,3 +111,19 @@ def test_join_groups_can_be_split_between_two_aggregates_on_its_key(scaled_down_
 
     assert not is_split(rows.join(sizes, "key"))
     assert is_split(join_groups(rows, sizes, ["key"]))
+
+
+def test_every_pagerank_step_splits_the_links_of_a_hub(scaled_down_spark, monkeypatch):
+    store, plans = scratch._store, []
+
+    def recording(rows, folder):
+        if "score" in rows.columns:
+            plans.append(executed_plan(rows))
+        return store(rows, folder)
+
+    monkeypatch.setattr(scratch, "_store", recording)
+    rows = scaled_down_spark.range(0, 60_000, numPartitions=8)
+    links = rows.select(hot_key().alias("src"), (F.col("id") + 1).alias("dst"), F.lit(1).alias("weight"))
+    pagerank(links, damping=0.1)
+    steps = re.findall(r"Join\S* \[coalesce\(src#", plans[0])
+    assert steps and all("skew=true" in step for step in steps)

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from clickloom.plans import streams
 from clickloom.sources.tables import read_catalog, read_events, read_orders
+from clickloom.streaming import funnel
 from clickloom.streaming.attribution import LiveAttribution
 from clickloom.streaming.dashboards import HourlyKpis, TrendingProducts
 from clickloom.streaming.funnel import ConversionAlerts, HourlyFunnel
@@ -96,6 +97,20 @@ def test_an_alert_is_withdrawn_when_late_events_change_an_old_baseline(spark, tm
     assert deliver(job, frame(spark, [Event(1, at(), "purchase")])).isEmpty()
 
 
+def test_only_touched_segments_are_scored_again_from_their_baseline_on(spark, tmp_path, monkeypatch):
+    job, flag, scored = ConversionAlerts(spark, tmp_path, frame(spark, [Listing()])), funnel.flag_anomalies, []
+
+    def recording(rows):
+        scored.extend(rows.select("referrer", "event_date").collect())
+        return flag(rows)
+
+    history = [Event(1, at(days=days), referrer=referrer) for days in range(20) for referrer in ("ads", "mail")]
+    deliver(job, frame(spark, history))
+    monkeypatch.setattr(funnel, "flag_anomalies", recording)
+    deliver(job, frame(spark, [Event(1, at(days=17), "add_to_cart", referrer="mail")]))
+    assert_rows(scored, [("mail", day(days)) for days in range(10, 20)])
+
+
 def test_a_late_touch_takes_over_the_credit(spark, tmp_path):
     job, no_orders = LiveAttribution(spark, tmp_path), frame(spark, [], Order)
     assert deliver(job, frame(spark, [], Event), frame(spark, [Order(order_ts=at(hours=25))])).isEmpty()
