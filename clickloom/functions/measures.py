@@ -1,10 +1,11 @@
 """Aggregates that can be computed in parts and merged, which is what lets a hot key be split."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 
 class Measure(NamedTuple):
@@ -48,3 +49,25 @@ def aggregated(measures: Measures) -> list[Column]:
 def merged(measures: Measures) -> list[Column]:
     """Aggregates over rows that already hold partial results under the measures' names."""
     return [measure.combine(name).alias(name) for name, measure in measures.items()]
+
+
+def condense(parts: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
+    """Reduce partial results to fewer rows per key, from which ``merged`` gives the same measures.
+
+    To find the least or greatest text or struct, Spark sorts every row of a task. So here a text, or all but the
+    first field of a struct, is grouped by instead, which takes only a hash table entry for each distinct value.
+    Rows without such measures are returned as they are, since ``merged`` does not sort them.
+    """
+    types = {name: parts.schema[name].dataType for name in measures}
+    leads = {name: kind.names[0] for name, kind in types.items() if isinstance(kind, StructType)}
+    labels = {name: F.col(name) for name, kind in types.items() if isinstance(kind, StringType)}
+    labels |= {name: F.col(name).withField(lead, F.lit(0)) for name, lead in leads.items()}
+    if not labels:
+        return parts
+    totals = merged({name: measure for name, measure in measures.items() if name not in labels})
+    totals += [measures[name].combine(F.col(name)[lead]).alias(f"_lead_{name}") for name, lead in leads.items()]
+    if not totals:
+        return parts.select(*keys, *measures).distinct()
+    groups = parts.groupBy(*keys, *[label.alias(name) for name, label in labels.items()]).agg(*totals)
+    restored = {name: F.col(name).withField(lead, F.col(f"_lead_{name}")) for name, lead in leads.items()}
+    return groups.withColumns(restored).select(*keys, *measures)

@@ -47,6 +47,7 @@ def summarize_lookback(
     measures: Measures,
     by: Sequence[str] = (),
     keep_empty: bool = False,
+    partial: bool = False,
 ) -> DataFrame:
     """``summarize_ranges`` over each order's lookback."""
     return summarize_ranges(
@@ -59,6 +60,7 @@ def summarize_lookback(
         measures=measures,
         by=by,
         keep_empty=keep_empty,
+        partial=partial,
     )
 
 
@@ -80,7 +82,8 @@ def best_credit(credits: DataFrame) -> DataFrame:
 
 def last_touch_credits(touches: DataFrame, orders: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
     """``last_touch`` for events already known to be eligible, with the winning touch's time as ``touch_ts``."""
-    credited = summarize_lookback(orders.select(*ORDER_COLUMNS), touches, lookback, {"touch": latest_touch()})
+    measures = {"touch": latest_touch()}
+    credited = summarize_lookback(orders.select(*ORDER_COLUMNS), touches, lookback, measures, partial=True)
     return best_credit(credited.select(*ORDER_COLUMNS, "touch.*"))
 
 

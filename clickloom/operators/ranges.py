@@ -4,7 +4,8 @@ Joining ranges to points by key alone compares every range of a key with every o
 into periods as long as a range, so a range is the tail of one period and the head of the next:
 
 * Where few ranges of a key start in a period, they are joined to the points of their two periods. A point then
-  meets a bounded number of ranges, and adaptive execution can split a period with very many points.
+  meets a bounded number of ranges, and adaptive execution can split a period with very many points. A task holds
+  its ranges and their partial measures; the points stream past them, and neither points nor pairs are sorted.
 * Where many do, ranges and points are swept in time order with running totals, and no pair is ever formed.
 """
 
@@ -16,13 +17,16 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.clock import elapsed, slot_number
 from clickloom.functions.frames import join_groups
-from clickloom.functions.measures import Measure, Measures, merged, row_values
+from clickloom.functions.measures import Measure, Measures, condense, merged, row_values
 from clickloom.operators.skew import split_crowded, with_preceding
 from clickloom.scratch import materialize
-from clickloom.settings import SWEEP_RANGES_ABOVE
+from clickloom.settings import HASH_RANGES_ABOVE, SPLIT_SORT_ABOVE, SWEEP_RANGES_ABOVE
 
 _SWEEP_BLOCK = timedelta(minutes=5)
 
+# A join's hash table cannot spill, so with more ranges than this per shuffle partition the choice is left to Spark.
+_MAX_HASHED_RANGES = 500_000
+
 
 def _place_ranges(ranges: DataFrame, keys: Sequence[str], start: Column, length: timedelta) -> DataFrame:
     placed = ranges.withColumn("_start", start).dropna(subset=[*keys, "_start"])
@@ -37,9 +41,17 @@ def _halves(ranges: DataFrame) -> DataFrame:
     return ranges.withColumn("_period", F.explode(F.array("_period", F.col("_period") + 1)))
 
 
-def _pair_up(ranges: DataFrame, points: DataFrame, keys: Sequence[str], length: timedelta) -> DataFrame:
+def _suits_hash_join(ranges: DataFrame) -> bool:
+    """Whether there are too many ranges to count on a broadcast, but few enough for each task to hold its share."""
+    spark = ranges.sparkSession
+    most = _MAX_HASHED_RANGES * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return HASH_RANGES_ABOVE.of(spark) < ranges.count() <= most
+
+
+def _pair_up(ranges: DataFrame, points: DataFrame, keys: Sequence[str], length: timedelta, hashed: bool) -> DataFrame:
     inside = F.col("_time").between(F.col("_start"), F.col("_start") + F.lit(length))
-    return points.join(_halves(ranges), [*keys, "_period"]).where(inside)
+    halves = _halves(ranges)
+    return points.join(halves.hint("shuffle_hash") if hashed else halves, [*keys, "_period"]).where(inside)
 
 
 def _sweep(
@@ -78,7 +90,9 @@ def join_ranges(
 
     Use this only where the pairs themselves are wanted; ``summarize_ranges`` aggregates without forming them all.
     """
-    pairs = _pair_up(_place_ranges(ranges, keys, start, length), _place_points(points, time, length), keys, length)
+    placed, most = _place_ranges(ranges, keys, start, length), SPLIT_SORT_ABOVE.of(ranges.sparkSession)
+    hashed = _suits_hash_join(ranges) and split_crowded(placed, [*keys, "_period"], most).crowded is None
+    pairs = _pair_up(placed, _place_points(points, time, length), keys, length, hashed)
     return pairs.drop("_start", "_period", "_time")
 
 
@@ -105,13 +119,15 @@ def summarize_ranges(
     measures: Measures,
     by: Sequence[str] = (),
     keep_empty: bool = False,
+    partial: bool = False,
 ) -> DataFrame:
     """Measure the points of the same keys with ``time`` from ``start`` to ``start + length``, both included.
 
     Returns the columns of ``ranges``, the point columns ``by`` and the measures, with one row for each distinct
     range and value of ``by`` among its points. Null keys and times match nothing. With ``keep_empty`` a range
     without points is kept with null measures. Equal rows of ``ranges`` fall together and each adds its points
-    to a sum, so pass distinct rows if a measure is a sum.
+    to a sum, so pass distinct rows if a measure is a sum. With ``partial`` a range's measures may be spread over
+    several rows, which saves a shuffle for a caller that merges them further itself.
     """
     if keep_empty and by:
         raise ValueError("an empty range has no value to group by")
@@ -121,12 +137,13 @@ def summarize_ranges(
     )
 
     grain = [*ranges.columns, *by]
-    parts = _pair_up(ordinary, points, keys, length).select(*grain, *measures)
+    pairs = _pair_up(ordinary, points, keys, length, _suits_hash_join(ranges))
+    parts = condense(pairs.select(*grain, *measures), grain, measures)
     if crowded is not None:
         parts = parts.unionByName(_sweep(crowded, points, keys, length, measures, by).select(*grain, *measures))
     if keep_empty:
         parts = parts.unionByName(ranges, allowMissingColumns=True)
-    return parts.groupBy(*grain).agg(*merged(measures))
+    return parts if partial else parts.groupBy(*grain).agg(*merged(measures))
 
 
 def summarize_nearby(rows: DataFrame, others: DataFrame, tolerance: timedelta, measures: Measures) -> DataFrame:

@@ -29,6 +29,9 @@ SPLIT_SORT_ABOVE = Threshold("spark.clickloom.splitSortAbove", 50_000)
 # Time ranges of one key and period that are joined to their events pair by pair.
 SWEEP_RANGES_ABOVE = Threshold("spark.clickloom.sweepRangesAbove", 100)
 
+# Time ranges that are few enough for Spark to broadcast. More are joined through a hash table in each task.
+HASH_RANGES_ABOVE = Threshold("spark.clickloom.hashRangesAbove", 50_000)
+
 # Products in one basket whose combinations are listed directly.
 INTERSECT_BASKETS_ABOVE = Threshold("spark.clickloom.intersectBasketsAbove", 200)
 

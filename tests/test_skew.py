@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.clock import DAY, SECOND, moment
 from clickloom.functions.frames import join_groups
-from clickloom.functions.measures import greatest, tally, total
+from clickloom.functions.measures import condense, greatest, least, merged, tally, total
 from clickloom.operators.order_statistics import band_edges, band_of, exact_median
 from clickloom.operators.ranges import summarize_ranges
 from clickloom.operators.skew import repeat_rows, split_crowded, with_preceding
@@ -73,6 +73,23 @@ def test_range_summaries_agree_with_checking_every_pair(either_spark, minutes):
     assert_rows(summary, [(*group, sum(values), max(values)) for group, values in inside.items()])
 
 
+@pytest.mark.parametrize("names", [["last"], ["text"], ["first", "last", "text", "sum"]])
+def test_condensed_rows_merge_to_the_same_measures(spark, names):
+    rng = random.Random(5)
+
+    def pair():
+        return rng.choice([None, (rng.choice([None, 1, 2]), rng.choice([None, "a", "b"]))])
+
+    rows = [(rng.choice([None, *range(40)]), pair(), pair(), rng.choice([None, "", "a"]), 1) for _ in range(100)]
+    kind = "struct<time: int, name: string>"
+    parts = spark.createDataFrame(rows * 2, f"key int, first {kind}, last {kind}, text string, sum long")
+    kinds = {"first": least, "last": greatest, "text": least, "sum": total}
+    measures = {name: kinds[name](F.col(name)) for name in names}
+    condensed = condense(parts, ["key"], measures)
+    assert condensed.count() <= len(rows)
+    assert_rows(condensed.groupBy("key").agg(*merged(measures)), parts.groupBy("key").agg(*merged(measures)))
+
+
 def test_ranges_of_a_hot_key_are_summarized_without_forming_their_billions_of_pairs(spark):
     seconds = 150_000
     ticks = spark.range(seconds).select(F.lit(1), moment(at()) + F.lit(SECOND) * F.col("id")).toDF("key", "time")
