@@ -6,6 +6,7 @@ can exceed 1. Events of unlisted products drop out, and a product that is listed
 
 from collections.abc import Sequence
 from datetime import timedelta
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ from clickloom.scratch import materialize
 
 SEGMENT = ("category", "device", "referrer")
 
+# Rows of a user and cell that one task rolls up. Each takes up to 16 entries in the task's hash tables.
+_CUBE_ROWS_PER_TASK = 50_000
+
 
 def event_date() -> Column:
     """The calendar day of an event."""
@@ -76,16 +80,21 @@ def funnel_cube(events: DataFrame, catalog: DataFrame) -> DataFrame:
     Events are reduced to one row per user and cell, and each user's rows are rolled up where they lie. So unlike
     with ``cube`` and a distinct count, the 16 copies are never shuffled, and no user brings a task more rows than
     the result has. Logged-out rows count no user, so they are spread over all tasks.
+
+    The number of tasks follows from the counted rows. Spark would size them by the rows' compressed bytes, before
+    the copies are made, and their hash tables would spill.
     """
     dimensions = [*SEGMENT, "week_start"]
     per_user = count_stages(events, catalog, [*SEGMENT, week_start("event_ts").alias("week_start"), "user_id"])
+    per_user = materialize(per_user, "user-cells")
+    tasks = max(ceil(per_user.count() / _CUBE_ROWS_PER_TASK), events.sparkSession.sparkContext.defaultParallelism)
     kept = {
         name: F.when(F.bit_get("rolled_up", F.lit(bit)) == 0, F.col(name))
         for bit, name in enumerate(reversed(dimensions))
     }
     cells = (
         per_user.withColumn("lot", F.when(F.col("user_id").isNull(), F.hash(*dimensions)))
-        .repartition("user_id", "lot")
+        .repartition(tasks, "user_id", "lot")
         .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(dimensions))))))
         .withColumns(kept)
         .groupBy("user_id", "lot", "rolled_up", *dimensions)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickloom import scratch
 from clickloom.functions.clock import SECOND, moment
 from clickloom.functions.frames import join_groups
+from clickloom.operators import funnel
 from clickloom.operators.attribution import last_touch
 from clickloom.operators.funnel import daily_funnel
 from clickloom.operators.graphs import pagerank
@@ -16,7 +17,8 @@ from clickloom.operators.journeys import journey_touches
 from clickloom.operators.quality import clean_events, robot_users
 from clickloom.operators.sessions import sessionize
 from clickloom.plans import available_plans
-from tests.shops import at
+from tests.compare import assert_rows
+from tests.shops import Event, Listing, at, frame
 
 
 def executed_plan(result) -> str:
@@ -56,6 +58,16 @@ def test_a_line_is_split_only_once(spark, sample_dir):
     assert executed_plan(available_plans()["load_events"](spark, sample_dir)).count("split(line_text") == 1
 
 
+@pytest.mark.parametrize("tasks_per_core", [2, 5])
+def test_the_cube_rolls_up_more_users_in_more_tasks(spark, monkeypatch, tasks_per_core):
+    monkeypatch.setattr(funnel, "_CUBE_ROWS_PER_TASK", 10)
+    tasks = tasks_per_core * spark.sparkContext.defaultParallelism
+    users = 10 * tasks
+    cube = funnel.funnel_cube(frame(spark, [Event(user) for user in range(users)] * 2), frame(spark, [Listing()]))
+    assert re.search(rf"lot#\d+, {tasks}\), REPARTITION_BY_NUM", executed_plan(cube))
+    assert_rows(cube.select("rolled_up", "views", "users"), [(subset, 2 * users, users) for subset in range(16)])
+
+
 HOT_JOINS = {
     "sessionize": lambda events, orders, catalog: sessionize(events),
     "funnel": lambda events, orders, catalog: daily_funnel(events, catalog),
