@@ -1,19 +1,25 @@
 """Get events into a clean stored table: load files as they land, and remove tracker retries."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.functions.clock import calendar_day
 from clickloom.functions.frames import join_groups
 from clickloom.functions.parsing import percent_decode
 from clickloom.operators.funnel import event_date
+from clickloom.operators.skew import split_crowded
 from clickloom.scratch import materialize
-from clickloom.sinks.partitioned import AppendTable, PartitionedTable
+from clickloom.sinks.partitioned import AppendTable, Partition, PartitionedTable
 from clickloom.sources.layouts import EVENTS
 from clickloom.sources.tsv import find_headers, parse_lines, scanned_lines
 from clickloom.streaming.job import StreamJob
 
+# Events of a micro-batch that one task compares, sorts and writes.
+_EVENTS_PER_TASK = 250_000
+
 
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the lines of all files that appear under a folder. A file must be complete when it appears."""
@@ -61,25 +67,55 @@ class EventIngest(StreamJob):
         return self.events.read().drop("batch_id")
 
 
+class _SortedEvents(AppendTable):
+    """Takes rows that are already dealt out by day. Sorted by user and time, a visit's events compress well."""
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(self.partition_column, "batch_id", "user_id", "event_ts")
+
+
+def _without_floods(events: DataFrame, tasks: int) -> DataFrame:
+    """Drop the copies of any event that has more than a task should take, found by counting rows per hash bucket."""
+    if tasks == 1:
+        return events
+    bucketed = events.withColumn("_bucket", F.pmod(F.hash(*events.columns), F.lit(16 * tasks)))
+    ordinary, crowded = split_crowded(bucketed, ["_bucket"], _EVENTS_PER_TASK)
+    return events if crowded is None else ordinary.unionByName(crowded.distinct()).drop("_bucket")
+
+
 class EventDeduplication(StreamJob):
     """Append each distinct event to ``events`` when it is first seen, however long after that a copy comes.
 
     Copies have the same time, so a micro-batch is compared only with the stored days that it has events for.
+    Its rows are shuffled once, into ranges of day, user and time, and each task writes the range that it compared.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self.events = AppendTable(spark, self.path("events"), f"{EVENTS.ddl}, event_date date", "event_date")
+        self.events = _SortedEvents(spark, self.path("events"), f"{EVENTS.ddl}, event_date date", "event_date")
 
     def transform(self, events: DataFrame) -> DataFrame:
         return events.select(*EVENTS.columns, event_date())
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        seen = self.events.read(self.events.partitions_of(batch)).where(F.col("batch_id") != str(batch_id))
-        # A small batch is broadcast here, so that the stored days are only scanned and not shuffled.
+    def _suspects(self, batch: DataFrame, batch_id: int, days: Collection[Partition]) -> DataFrame:
+        """The events of earlier batches that have the user and time of one in this batch."""
+        seen = self.events.read(days).where(F.col("batch_id") != str(batch_id))
+        stored_days = [calendar_day(day) for day in self.events.stored_days() if day in days]
+        late = batch.where(F.col("event_date").isNull() | F.col("event_date").isin(stored_days))
+        # Few late events are broadcast here, so that the stored days are only scanned and not shuffled.
         instant = ["user_id", "event_ts"]
-        suspects = join_groups(seen, batch.select(*instant).distinct(), instant, "semi")
-        both = suspects.unionByName(batch, allowMissingColumns=True)
+        return join_groups(seen, materialize(late.select(*instant).distinct(), "late-events"), instant, "semi")
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        days = dict(batch.groupBy("event_date").count().collect())
+        if not days:
+            return
+        tasks = ceil(sum(days.values()) / _EVENTS_PER_TASK)
+        both = (
+            self._suspects(batch, batch_id, days)
+            .unionByName(_without_floods(batch, tasks), allowMissingColumns=True)
+            .repartitionByRange(tasks, "event_date", *EVENTS.columns)
+        )
         events = both.groupBy(*batch.columns).agg(F.count("batch_id").alias("stored"))
         self.events.append(batch_id, events.where(F.col("stored") == 0))
 
