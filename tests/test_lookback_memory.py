@@ -68,3 +68,7 @@ def test_orders_that_would_not_fit_a_task_get_a_join_that_can_spill(many_orders_
 
 def test_the_lookback_sweep_sorts_no_events(run_unsorted):
     run_unsorted("attribution_lookback_sweep")
+
+
+def test_restatements_sort_no_events(run_unsorted):
+    run_unsorted("attribution_restatements")
