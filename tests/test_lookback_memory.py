@@ -72,3 +72,7 @@ def test_the_lookback_sweep_sorts_no_events(run_unsorted):
 
 def test_restatements_sort_no_events(run_unsorted):
     run_unsorted("attribution_restatements")
+
+
+def test_assists_sort_no_events_to_compare_devices(run_unsorted):
+    run_unsorted("assisted_conversions")
