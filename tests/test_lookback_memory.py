@@ -76,3 +76,7 @@ def test_restatements_sort_no_events(run_unsorted):
 
 def test_assists_sort_no_events_to_compare_devices(run_unsorted):
     run_unsorted("assisted_conversions")
+
+
+def test_exports_sort_no_events_to_attribute_orders(run_unsorted):
+    run_unsorted("export_results_restart")
