@@ -80,3 +80,7 @@ def test_assists_sort_no_events_to_compare_devices(run_unsorted):
 
 def test_exports_sort_no_events_to_attribute_orders(run_unsorted):
     run_unsorted("export_results_restart")
+
+
+def test_last_touch_sorts_no_events(run_unsorted):
+    run_unsorted("last_touch_attribution")
