@@ -84,3 +84,7 @@ def test_exports_sort_no_events_to_attribute_orders(run_unsorted):
 
 def test_last_touch_sorts_no_events(run_unsorted):
     run_unsorted("last_touch_attribution")
+
+
+def test_publishing_sorts_no_events_to_attribute_orders(run_unsorted):
+    run_unsorted("publish_named_tables")
