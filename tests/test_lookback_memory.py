@@ -88,3 +88,7 @@ def test_last_touch_sorts_no_events(run_unsorted):
 
 def test_publishing_sorts_no_events_to_attribute_orders(run_unsorted):
     run_unsorted("publish_named_tables")
+
+
+def test_daily_revenue_sorts_no_events(run_unsorted):
+    run_unsorted("referrer_revenue_daily")
