@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import zstandard
 from pyspark.sql import Column, DataFrame
@@ -31,8 +32,13 @@ from clickloom.scratch import materialize
 
 _CHUNK_BYTES = 1 << 20
 _WORD = regex.compile(r"[\p{Han}\p{Hiragana}\p{Katakana}]|[^\W_\p{Han}\p{Hiragana}\p{Katakana}]+")
+# Han and kana, in which every character is a word, lie from here on.
+_FIRST_IDEOGRAPH = "\u2e80"
+# Each byte, or a space for the ASCII that always ends a word. Normalizing can merge <, = and > with a mark after them.
+_BLANKED = np.array(
+    [byte if byte > 127 or chr(byte).isalnum() or byte in b"<=>" else ord(" ") for byte in range(256)], np.uint8
+)
 _STEM_LETTERS = 5
-_LONG_TOKEN = 64
 _TERM = np.dtype("<i8")
 # The compressor finds no match at the very end of its input, and stores input that shrinks too little as it is.
 _PADDING = bytes(64)
@@ -45,22 +51,29 @@ _USES_PER_TEXT = 3
 _EVEN_SURPRISE = 5.0
 
 
-def _spell(token: bytes) -> bytes:
-    """The terms of one run of characters between white space."""
-    spelling, folded = b"", unicodedata.normalize("NFKC", token.decode()).casefold()
-    for word in [folded] if token.isalnum() else _WORD.findall(folded):
-        if len(word) > _STEM_LETTERS:
-            spelling += xxh3_64_digest(word[:_STEM_LETTERS])
-        spelling += xxh3_64_digest(word)
-    return spelling
+def _spell_word(word: str | bytes) -> bytes:
+    """The code of a word, after that of its stem if it is longer. Bytes must be ASCII."""
+    code = xxh3_64_digest(word)
+    return xxh3_64_digest(word[:_STEM_LETTERS]) + code if len(word) > _STEM_LETTERS else code
 
 
-_spell_again = lru_cache(maxsize=1 << 16)(_spell)
+def _spell(token: bytes) -> bytes:
+    """The terms of one run of characters between white space or ASCII punctuation."""
+    if token.isalnum():
+        return _spell_word(token.lower())
+    folded = unicodedata.normalize("NFKC", token.decode()).casefold()
+    if folded.isalpha() and max(folded) < _FIRST_IDEOGRAPH:
+        return _spell_word(folded)
+    return b"".join(map(_spell_word, _WORD.findall(folded)))
 
 
-def _terms(text: np.ndarray) -> bytes:
-    tokens = text.tobytes().split()
-    return b"".join([_spell_again(token) if len(token) < _LONG_TOKEN else _spell(token) for token in tokens])
+def _terms(texts: Ragged) -> Ragged:
+    """The terms of each text. All texts are split at once, and each distinct token is spelled only once."""
+    blanked = Ragged(_BLANKED[texts.values], texts.offsets).to_binary()
+    tokens = pc.ascii_split_whitespace(blanked.cast(pa.large_string()))
+    encoded = tokens.flatten().cast(pa.large_binary()).dictionary_encode()
+    spellings = Ragged.from_bytes(list(map(_spell, encoded.dictionary.to_numpy(zero_copy_only=False))), _TERM)
+    return spellings.take(encoded.indices.to_numpy()).joined(offsets_of(tokens.value_lengths().to_numpy()))
 
 
 @lru_cache(maxsize=4)
@@ -82,7 +95,7 @@ class Dictionaries:
     def hits(self, texts: Ragged, thresholds: Sequence[int]) -> np.ndarray:
         """A row for each text: its number of windows, and then its hits under each threshold of bytes saved."""
         size, windows, counts = self.window_terms * _TERM.itemsize, [], []
-        for terms in map(_terms, texts):
+        for terms in map(np.ndarray.tobytes, _terms(texts)):
             starts = range(0, len(terms), size)
             windows += [terms[at : at + size] + _PADDING for at in starts]
             counts.append(len(starts))
@@ -128,8 +141,7 @@ def _sample(labels: DataFrame, size: int) -> DataFrame:
 def _profiles(texts: Ragged) -> pa.Array:
     """Each text's terms, none over ``_USES_PER_TEXT`` times, and three min-hashes that near copies tend to share."""
     counted, sketches = [], []
-    for text in texts:
-        terms = np.frombuffer(_terms(text), _TERM)
+    for terms in _terms(texts):
         runs = np.convolve(terms, [1, 3, 5, 7, 11], "valid") if len(terms) else np.zeros(1, np.int64)
         distinct, uses = np.unique(terms, return_counts=True)
         counted.append(np.repeat(distinct, np.minimum(uses, _USES_PER_TEXT)))
