toxicity_scores: skip windows that both dictionaries compress alike

Symptom: Scoring toxicity took 333 CPU seconds per GB, 289 of them in Python.
Evidence: In a profile, over half of scoring went into compressing every window twice. The dictionaries end with the same common terms, and only 223,193 of 6,061,680 windows hold a term on which they can differ.
Fix: Compress those windows with both dictionaries as before, and give the rest their saving of zero. Short dictionaries, which Zstandard searches differently, still compress every window.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 865 -> 385 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 1.88 GB, longest task 42 -> 11 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 8592 -> 2409 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 18.26 -> 18.26 GB, longest task 134 -> 27 s, peak JVM execution memory of a task 74 -> 74 MB; with hot keys, at 0.6 GB of input CPU 326 -> 266 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -1,19 +1,20 @@
 """A toxicity classifier by compression distance, with one Zstandard dictionary for toxic and one for ordinary text.
 
-Every window of a text is compressed with both. It scores a hit for each time that the toxic dictionary saves a
+A text is cut into windows. A window scores a hit for each time that compressing it with the toxic dictionary saves a
 calibrated number of bytes, and a text is toxic if it has many more hits than ordinary text of its length. So a short
 toxic passage in a long text is found, and a stray hit in one is forgiven.
 
 Abuse is a few words among many, and on plain letters their saving drowns in chance matches of word fragments. So
 the compressor is given terms, not letters: a word and its stem are each spelled as a code of eight bytes, which
 either matches whole or not at all. For the same reason both dictionaries end with the same common terms, and differ
-in the terms that set their class apart.
+in the terms that set their class apart. Every window on which that can make a difference is compressed with both.
 """
 
 import unicodedata
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,8 @@ _STEM_LETTERS = 5
 _TERM = np.dtype("<i8")
 # The compressor finds no match at the very end of its input, and stores input that shrinks too little as it is.
 _PADDING = bytes(64)
+# The compressor searches shorter dictionaries by another method, which does not always find the same matches.
+_LONG_DICTIONARY_BYTES = 1 << 14
 _THRESHOLDS = range(4, 13)
 _SKETCH_FACTORS = np.array([[0x1E3779B97F4A7C15], [0x42B2AE3D27D4EB4F], [0x165667B19E3779F9]])
 # A term sets a class apart if it is this many times commoner there, beyond chance, and not in one text alone.
@@ -76,6 +79,15 @@ def _terms(texts: Ragged) -> Ragged:
     return spellings.take(encoded.indices.to_numpy()).joined(offsets_of(tokens.value_lengths().to_numpy()))
 
 
+def _windows(terms: Ragged, size: int) -> tuple[Ragged, np.ndarray]:
+    """Each text's terms in runs of ``size``, the last of which can be shorter, and the bounds of each text's runs."""
+    counts = -(-terms.lengths // size)
+    bounds = offsets_of(counts)
+    place_in_text = np.arange(bounds[-1]) - np.repeat(bounds[:-1], counts)
+    starts = np.repeat(terms.offsets[:-1], counts) + place_in_text * size
+    return Ragged(terms.values, np.append(starts, len(terms.values))), bounds
+
+
 @lru_cache(maxsize=4)
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters(
@@ -92,18 +104,39 @@ class Dictionaries:
     ordinary: bytes
     window_terms: int
 
-    def hits(self, texts: Ragged, thresholds: Sequence[int]) -> np.ndarray:
-        """A row for each text: its number of windows, and then its hits under each threshold of bytes saved."""
-        size, windows, counts = self.window_terms * _TERM.itemsize, [], []
-        for terms in map(np.ndarray.tobytes, _terms(texts)):
-            starts = range(0, len(terms), size)
-            windows += [terms[at : at + size] + _PADDING for at in starts]
-            counts.append(len(starts))
+    @cached_property
+    def _common_terms(self) -> int:
+        """How many terms both dictionaries end with."""
+        return len(commonprefix([self.toxic[::-1], self.ordinary[::-1]])) // _TERM.itemsize
+
+    def _telling(self, windows: Ragged) -> np.ndarray:
+        """The places of the windows that the two dictionaries may compress to different sizes.
+
+        A long common ending gives the same matches at the same distances in both. So it takes a term from before
+        that ending, or its first, from which a match can reach back.
+        """
+        if self._common_terms * _TERM.itemsize < _LONG_DICTIONARY_BYTES:
+            return np.arange(len(windows))
+        heads = [np.frombuffer(content, _TERM)[: 1 - self._common_terms] for content in (self.toxic, self.ordinary)]
+        in_head = pc.is_in(windows.values, pa.array(np.concatenate(heads))).to_numpy(zero_copy_only=False)
+        return np.flatnonzero(Ragged(in_head, windows.offsets).sums())
+
+    def _savings(self, windows: Ragged) -> np.ndarray:
+        """The bytes that the toxic dictionary saves on each window, if any."""
+        telling = self._telling(windows)
+        padded = [window + _PADDING for window in windows.take(telling).to_binary().to_numpy(zero_copy_only=False)]
         ordinary, toxic = (
-            np.fromiter(map(len, map(_compressor(content).compress, windows)), np.int64, len(windows))
+            np.fromiter(map(len, map(_compressor(content).compress, padded)), np.int64, len(padded))
             for content in (self.ordinary, self.toxic)
         )
-        savings, bounds = np.maximum(ordinary - toxic, 0), offsets_of(counts)
+        savings = np.zeros(len(windows), np.int64)
+        savings[telling] = np.maximum(ordinary - toxic, 0)
+        return savings
+
+    def hits(self, texts: Ragged, thresholds: Sequence[int]) -> np.ndarray:
+        """A row for each text: its number of windows, and then its hits under each threshold of bytes saved."""
+        windows, bounds = _windows(_terms(texts), self.window_terms)
+        savings = self._savings(windows)
         hits = [Ragged(savings // threshold, bounds).sums() for threshold in thresholds]
         return np.column_stack([np.diff(bounds), *hits])
 

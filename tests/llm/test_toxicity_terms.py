@@ -3,6 +3,7 @@
 import random
 import sys
 import unicodedata
+from types import SimpleNamespace
 
 import pytest
 from xxhash import xxh3_64_digest
@@ -64,3 +65,47 @@ def test_a_text_has_the_same_hits_alone_and_among_others():
     together = dictionaries.hits(chunk_of(texts), [4, 8]).tolist()
     assert together == [dictionaries.hits(chunk_of([text]), [4, 8])[0].tolist() for text in texts]
     assert together[-2][1] > 0
+
+
+def words(letter: str, count: int) -> list[str]:
+    return [f"{letter}{number}" for number in range(count)]
+
+
+def dictionaries_of(toxic: int, ordinary: int, common: int) -> toxicity.Dictionaries:
+    parts = [words("t", toxic), words("o", ordinary)]
+    return toxicity.Dictionaries(*[word_by_word(" ".join(part + words("c", common))) for part in parts], 32)
+
+
+def window_by_window(dictionaries, text: str | None, thresholds) -> list[int]:
+    terms = word_by_word(text)
+    windows = [terms[at : at + 256] + toxicity._PADDING for at in range(0, len(terms), 256)]
+    ordinary, toxic = map(toxicity._compressor, (dictionaries.ordinary, dictionaries.toxic))
+    savings = [max(len(ordinary.compress(window)) - len(toxic.compress(window)), 0) for window in windows]
+    return [len(windows), *[sum(saving // threshold for saving in savings) for threshold in thresholds]]
+
+
+@pytest.mark.parametrize("common", [0, 10, 1900, 2048])
+@pytest.mark.parametrize(("toxic", "ordinary"), [(0, 0), (130, 1), (5, 2048), (2048, 0)])
+def test_hits_are_those_of_compressing_every_window(toxic, ordinary, common):
+    rng, vocabulary = random.Random(0), words("c", 10) * 100 + words("c", 2500) + words("t", 40) + words("o", 20)
+    texts = [*ODD_TEXTS * 2, *[" ".join(rng.choices(vocabulary, k=length % 100)) for length in range(500)]]
+    dictionaries, thresholds = dictionaries_of(toxic, ordinary, common), [1, 4, 12]
+    for some in (texts, [None, ""], []):
+        expected = [window_by_window(dictionaries, text, thresholds) for text in some]
+        assert dictionaries.hits(chunk_of(some), thresholds).tolist() == expected
+
+
+def test_windows_on_which_the_dictionaries_agree_are_not_compressed(monkeypatch):
+    compressor, compressed = toxicity._compressor, []
+
+    def recording(content):
+        def compress(window):
+            compressed.append(window)
+            return compressor(content).compress(window)
+
+        return SimpleNamespace(compress=compress)
+
+    monkeypatch.setattr(toxicity, "_compressor", recording)
+    text = " ".join([*words("c", 321)[1:], *words("x", 320), "t1", "t7"])
+    [(windows, hits)] = dictionaries_of(10, 10, 2048).hits(chunk_of([text]), [4])
+    assert windows == 21 and hits > 0 and len(compressed) == 2
